@@ -1,9 +1,22 @@
 """Arithmetic on short array columns, spelled out per element so that Spark compiles it."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def number_array(values: Iterable[float], sql_type: str = "double") -> Column:
+    """A constant array. Unlike ``lit``, it takes one call into the JVM rather than several per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{sql_type}>")
+
+
+def weighted_sum(vector: str, weight: str, length: int) -> Column:
+    """Aggregate: the element-wise sum of ``weight`` times an array column of the given length."""
+    return F.expr(f"array({', '.join(f'sum({weight} * {vector}[{i}])' for i in range(length))})")
+
+
 def dot(left: str, right: str, length: int) -> Column:
     """The inner product of two array columns of the given length."""
     return F.expr(" + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(length)))

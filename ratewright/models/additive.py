@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.statistics import shrunk_effect
 from ratewright.operators.enrichment import overall_mean, rated, with_features
+from ratewright.operators.grids import literal_table
 from ratewright.operators.joins import lookup, stack
 from ratewright.runtime.scratch import materialize
 from ratewright.sources.table import Table
@@ -47,16 +48,12 @@ class AdditiveModel:
         ``<factor>_n``, which are null for them. Pass ``movies`` unless the rows already have a
         column for each factor.
         """
-        scored = rows if movies is None else with_features(rows, movies)
-        for factor, table in self.effects.items():
-            named = table.withColumnsRenamed({"n": f"{factor}_n", "effect": f"{factor}_effect"})
-            scored = lookup(
-                scored,
-                named,
-                factor,
-                match_nulls=factor not in ID_FACTORS,
-                keys_like=rows if factor in rows.columns else None,
-            )
+        scored = described = rows if movies is None else with_features(rows, movies)
+        # Users come last. Their table is the likeliest to need a shuffle, and by then no text is needed.
+        for factor in sorted(self.effects, key=lambda factor: factor == "user_id"):
+            table = self.effects[factor].withColumnsRenamed({"n": f"{factor}_n", "effect": f"{factor}_effect"})
+            keys = rows if factor in rows.columns else described
+            scored = lookup(scored, table, factor, match_nulls=factor not in ID_FACTORS, keys_like=keys)
         effects = [F.col(f"{factor}_effect") for factor in self.effects]
         return scored.withColumns(
             {
@@ -91,28 +88,24 @@ class AdditiveModel:
     def as_rows(self) -> DataFrame:
         """The whole model as ``(factor, factor_value, n, effect)``, with the mean as factor ``mu``."""
         tables = [
-            table.select(F.lit(factor).alias("factor"), F.col(factor).cast("string").alias("factor_value"), "n", "effect")
+            table.selectExpr(f"'{factor}' AS factor", f"string({factor}) AS factor_value", "n", "effect")
             for factor, table in self.effects.items()
         ]
-        mean = self._spark().range(1, numPartitions=1).select(
-            F.lit("mu").alias("factor"), F.lit(self.n).alias("n"), F.lit(self.mu).cast("double").alias("effect")
-        )
+        mean = literal_table(self._spark(), [("mu", self.n, self.mu)], "factor string, n bigint, effect double")
         return stack([*tables, mean])
 
     def save(self, path: str) -> None:
         """Publish the model at ``path``. Readers get the previous model until this one is whole."""
         tables = stack(table.withColumn("factor", F.lit(factor)) for factor, table in self.effects.items())
         properties = {"mu": self.mu, "n": self.n, "lam": self.lam, "factors": list(self.effects)}
-        Table(self._spark(), path).replace(tables, ["factor"], properties)
+        Table(self._spark(), path).replace(tables, "factor", **properties)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "AdditiveModel":
         """The model that was last published at ``path``."""
-        tables, stored = Table(spark, path).read_with_properties()
-        effects = {
-            factor: tables.where(F.col("factor") == factor).select(factor, "n", "effect")
-            for factor in stored["factors"]
-        }
+        snapshot = Table(spark, path).snapshot()
+        stored = snapshot.properties
+        effects = {factor: snapshot.partition(factor, factor, "n", "effect") for factor in stored["factors"]}
         return cls(stored["mu"], stored["n"], stored["lam"], effects)
 
     def _spark(self) -> SparkSession:

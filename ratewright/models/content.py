@@ -6,39 +6,45 @@ from pyspark.sql import functions as F
 from ratewright.functions.features import MAX_PLAUSIBLE_YEARS, genre_tags
 from ratewright.functions.statistics import sums
 from ratewright.models.additive import DEFAULT_PENALTY
-from ratewright.operators.enrichment import describe_totals, movie_year_totals, rated
-from ratewright.operators.linear_systems import solve
-from ratewright.runtime.scratch import materialize
+from ratewright.operators.enrichment import describe_totals, movie_year_totals, rated, with_features
+from ratewright.operators.joins import lookup
+from ratewright.operators.linear_systems import ridge_regression
 
-_TERMS = """
-    concat(
-        array(struct('intercept' AS term, 1D AS x), struct('decades' AS term, years_to_rate / 10 AS x)),
-        transform(coalesce(tags, array()), tag -> struct('tag:' || tag AS term, 1D AS x))
-    ) AS terms"""
+_FEATURES = """
+    map_concat(
+        map('intercept', 1D, 'decades', years_to_rate / 10),
+        map_from_entries(transform(coalesce(tags, array()), tag -> struct('tag:' || tag, 1D)))
+    ) AS features"""
 
 
 def content_coefficients(ratings: DataFrame, movies: DataFrame, lam: float = DEFAULT_PENALTY) -> DataFrame:
     """``(term, n, coefficient)`` for the intercept, the decades since release and each genre tag.
 
     All but the intercept are penalised by ``lam`` times their square. Ratings that share a genre
-    string and years-to-rate have the same features, so they enter the normal equations as one row.
+    string and years-to-rate have the same features, so they are fitted as one weighted example.
     """
     totals = describe_totals(movie_year_totals(rated(ratings)), movies)
-    design = (
+    examples = (
         totals.where(F.col("years_to_rate") <= MAX_PLAUSIBLE_YEARS)
         .groupBy("genres", "years_to_rate")
         .agg(*sums("n", "total"))
         .withColumn("tags", genre_tags("genres"))
-        .selectExpr("n", "total", _TERMS)
+        .selectExpr("n", "total", _FEATURES)
     )
-    normal = materialize(
-        design.selectExpr("*", "inline(terms) AS (key, x)")
-        .selectExpr("*", "inline(terms) AS (other, other_x)")
-        .groupBy("key", "other")
-        .agg(F.expr("sum(n * x * other_x) AS entry"), F.expr("sum(total * x) AS value"), F.sum("n").alias("n"))
-    )
-    penalty = F.when(F.expr("key = other AND key != 'intercept'"), lam).otherwise(0)
-    diagonal = normal.where("key = other")
-    entries = normal.select("key", "other", (F.col("entry") + penalty).alias("entry"))
-    solution = solve(entries, diagonal.select("key", "value"))
-    return diagonal.select("key", "n").join(solution, "key").toDF("term", "n", "coefficient")
+    penalty = F.when(F.col("key") == "intercept", 0).otherwise(lam)
+    return ridge_regression(examples, penalty).toDF("term", "n", "coefficient")
+
+
+def predict_from_content(coefficients: DataFrame, rows: DataFrame, movies: DataFrame) -> DataFrame:
+    """Add ``prediction`` to rows with ``movie_id`` and ``ts``; it is null if nothing was fitted.
+
+    A tag without a coefficient adds 0, and so does a missing or implausible release year.
+    """
+    shared = coefficients.where("term IN ('intercept', 'decades')").select("term", "coefficient")
+    intercept, per_decade = map(dict(shared.collect()).get, ("intercept", "decades"))
+    terms = movies.select("movie_id", F.explode(genre_tags("genres"))).selectExpr("movie_id", "'tag:' || col AS term")
+    per_movie = lookup(terms, coefficients, "term").groupBy("movie_id").agg(F.sum("coefficient").alias("from_tags"))
+    decades = F.when(F.col("years_to_rate") <= MAX_PLAUSIBLE_YEARS, F.col("years_to_rate") / 10)
+    prediction = F.zeroifnull("from_tags") + F.zeroifnull(decades * per_decade) + intercept
+    described = lookup(with_features(rows, movies), per_movie, "movie_id", keys_like=rows)
+    return described.select(*rows.columns, prediction.alias("prediction"))

@@ -1,10 +1,10 @@
 """Attaching the catalogue and the year features to ratings, row by row or after reducing them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.features import release_year, utc_year
-from ratewright.functions.statistics import moments
+from ratewright.functions.statistics import merged_moments, moments
 from ratewright.operators.joins import lookup
 
 FEATURE_COLUMNS = ("title", "genres", "year_released", "year_rated", "years_to_rate")
@@ -32,14 +32,17 @@ def with_features(rows: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def movie_totals(ratings: DataFrame) -> DataFrame:
-    """Per movie: ``n_rows``, which counts null ratings too, and the moments of its ratings."""
-    return ratings.groupBy("movie_id").agg(F.count("*").alias("n_rows"), *moments())
+    """Per movie: ``n_rows``, which counts null ratings too, and the moments of its ratings.
+
+    Finer totals can stand in for the ratings, so that several analyses share one scan.
+    """
+    return ratings.groupBy("movie_id").agg(*_totals(ratings))
 
 
 def movie_year_totals(ratings: DataFrame, *by: str) -> DataFrame:
     """Like ``movie_totals``, per movie, ``year_rated`` and any further columns ``by``."""
-    by_year = ratings.groupBy(*by, "movie_id", utc_year(F.col("ts")).alias("year_rated"))
-    return by_year.agg(F.count("*").alias("n_rows"), *moments())
+    year = "year_rated" if "year_rated" in ratings.columns else utc_year(F.col("ts")).alias("year_rated")
+    return ratings.groupBy(*by, "movie_id", year).agg(*_totals(ratings))
 
 
 def describe_totals(totals: DataFrame, movies: DataFrame) -> DataFrame:
@@ -57,5 +60,11 @@ def overall_mean(totals: DataFrame, total: str = "total", n: str = "n") -> tuple
     return (count, rating_sum / count) if count else (0, None)
 
 
+def _totals(rows: DataFrame) -> list[Column]:
+    if "n_rows" in rows.columns:
+        return [F.sum("n_rows").alias("n_rows"), *merged_moments()]
+    return [F.count("*").alias("n_rows"), *moments()]
+
+
 def _with_years_to_rate(rows: DataFrame) -> DataFrame:
     return rows.withColumn("years_to_rate", F.col("year_rated") - F.col("year_released"))

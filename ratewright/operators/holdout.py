@@ -12,13 +12,15 @@ from collections import Counter, defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ratewright.operators.enrichment import rated
 from ratewright.operators.joins import lookup, stack
+from ratewright.runtime.parallel import in_parallel
 from ratewright.runtime.scratch import collect_at_most, materialize
 from ratewright.runtime.session import spread
 from ratewright.sources.dataset import RATING_COLUMNS
@@ -32,8 +34,11 @@ MAX_RATING_VALUES = 101
 SORTABLE_ROWS = 200_000
 
 # A ticket is the first 28 bits of a row's digest. The first pass counts rows by its top 8 bits.
-_TICKET_HEX_DIGITS = 7
+_TICKET_HEX_LENGTH = 7
 _FIRST_PASS_BUCKETS = 256
+# This many digits of a draw's order come from the ticket alone.
+_TICKET_DIGITS = 3
+_LITERAL_SUFFIXES = {int: "L", float: "D", str: ""}
 
 
 @dataclass(frozen=True)
@@ -45,6 +50,8 @@ class Draw:
     share: Fraction = HOLDOUT_SHARE
 
     def __post_init__(self):
+        if not self.salt.isidentifier():
+            raise ValueError(f"The salt must be a plain word, not {self.salt!r}")
         if not 0 < self.share <= 1:
             raise ValueError(f"The share to draw must lie in (0, 1], not {self.share}")
 
@@ -52,26 +59,22 @@ class Draw:
     def ticket(self) -> str:
         return f"{self.salt}_ticket"
 
-    def digest(self) -> Column:
-        return F.md5(F.concat_ws(":", F.lit(f"{self.salt}:{self.seed}"), "user_id", "movie_id"))
+    @property
+    def digest(self) -> str:
+        """SQL for a row's MD5 in this draw."""
+        return f"md5(concat_ws(':', '{self.salt}:{self.seed}', user_id, movie_id))"
+
+    @property
+    def order(self) -> list[str]:
+        """SQL for the order of the draw, as digits that each split a group into boundedly many parts."""
+        ticket, ts = self.ticket, f"coalesce(ts, {-(2**63)}L)"
+        by_ticket = [f"shiftright({ticket}, 20)", f"shiftright({ticket}, 10)", ticket]
+        return [*by_ticket, self.digest, "rating", f"shiftright({ts}, 17)", ts]
 
     def quota(self, rows: int) -> int:
         """How many of ``rows`` to pick. A share such as 0.07 is read as the decimal it spells."""
         return math.ceil(rows * Fraction(str(self.share)))
 
-    def order(self) -> list[Column]:
-        """The order of the draw, as digits that each split a group into a bounded number of parts."""
-        ticket, ts = F.col(self.ticket), F.coalesce("ts", F.lit(-(2**63)))
-        return [
-            F.shiftright(ticket, 20),
-            F.shiftright(ticket, 10),
-            ticket,
-            self.digest(),
-            F.col("rating"),
-            F.shiftright(ts, 17),
-            ts,
-        ]
-
 
 @dataclass(frozen=True)
 class _Cut:
@@ -80,7 +83,22 @@ class _Cut:
     digits: tuple
     wanted: int
     size: int
-    row: Row | None = None
+
+    @property
+    def is_clean(self) -> bool:
+        return self.wanted == self.size
+
+    def compared(self, order: list[str], operator: str) -> str:
+        """SQL that tests a row's leading digits for being ``=`` or ``<=`` those of the cut."""
+        known = len(self.digits)
+        if known <= _TICKET_DIGITS:
+            return f"{order[known - 1]} {operator} {self.digits[-1]}"
+        # The full digest is computed only for the few rows that share their ticket with the cut.
+        ticket, last_ticket = order[_TICKET_DIGITS - 1], self.digits[_TICKET_DIGITS - 1]
+        own = ", ".join(order[_TICKET_DIGITS:known])
+        last = ", ".join(f"{digit!r}{_LITERAL_SUFFIXES[type(digit)]}" for digit in self.digits[_TICKET_DIGITS:])
+        tied = f"{ticket} = {last_ticket} AND struct({own}) {operator} struct({last})"
+        return tied if operator == "=" else f"{ticket} < {last_ticket} OR ({tied})"
 
 
 def stratified_draw(ratings: DataFrame, draw: Draw, sortable_rows: int = SORTABLE_ROWS) -> DataFrame:
@@ -107,9 +125,15 @@ def three_way_split(ratings: DataFrame, seed: int = SEED, share: Fraction = HOLD
 
 
 def in_folds(folds: DataFrame, *names: str) -> DataFrame:
+    """The rows of the named folds."""
     return folds.where(F.col("fold").isin(*names))
 
 
+def working_set(folds: DataFrame) -> DataFrame:
+    """Train and test: all that exploration and tuning may look at."""
+    return in_folds(folds, "train", "test")
+
+
 def with_coverage(candidates: DataFrame, training: DataFrame) -> DataFrame:
     """Add ``user_known`` and ``movie_known``: whether each id occurs anywhere in ``training``."""
     checked = candidates
@@ -135,10 +159,7 @@ def rating_bands(counts: Mapping[float, int]) -> dict[float, int]:
 
 def _with_tickets(ratings: DataFrame, *draws: Draw) -> DataFrame:
     """Hash each row once, so that the counting passes only read small integers."""
-    tickets = {
-        draw.ticket: F.conv(F.substring(draw.digest(), 1, _TICKET_HEX_DIGITS), 16, 10).cast("int")
-        for draw in draws
-    }
+    tickets = {draw.ticket: F.expr(f"int(conv(left({draw.digest}, {_TICKET_HEX_LENGTH}), 16, 10))") for draw in draws}
     return materialize(spread(rated(ratings).select(*RATING_COLUMNS)).withColumns(tickets))
 
 
@@ -146,9 +167,16 @@ def _hold_out(rows: DataFrame, draw: Draw) -> tuple[DataFrame, DataFrame]:
     """The kept and the held-out rows. A picked row is kept if its user or movie has no unpicked row."""
     drawn = _pick(rows, draw, SORTABLE_ROWS).drop("band")
     picked, unpicked = (drawn.where(condition).drop("picked") for condition in ("picked", "NOT picked"))
-    checked = materialize(with_coverage(picked, unpicked))
-    covered = F.col("user_known") & F.col("movie_known")
-    returned, held = (checked.where(condition).select(*rows.columns) for condition in (~covered, covered))
+
+    def only_picked(key: str) -> DataFrame:
+        stranded = f"{key}_stranded"
+        return materialize(drawn.groupBy(key).agg(F.every("picked").alias(stranded)).where(stranded))
+
+    users, movies = in_parallel(rows.sparkSession, partial(only_picked, "user_id"), partial(only_picked, "movie_id"))
+    checked = lookup(lookup(picked, users, "user_id"), movies, "movie_id", keys_like=picked)
+    covered = F.isnull("user_id_stranded") & F.isnull("movie_id_stranded")
+    checked = materialize(checked.select(*rows.columns, covered.alias("held")))
+    returned, held = (checked.where(condition).drop("held") for condition in ("NOT held", "held"))
     return unpicked.unionByName(returned), held
 
 
@@ -157,9 +185,10 @@ def _labelled(column: str, **parts: DataFrame) -> DataFrame:
 
 
 def _pick(rows: DataFrame, draw: Draw, sortable_rows: int) -> DataFrame:
-    order = draw.order()
+    """Add ``band`` and ``picked`` to rows that carry the draw's ticket."""
+    order = draw.order
     histogram = collect_at_most(
-        rows.groupBy("rating", order[0]).count(),
+        rows.groupBy("rating", F.expr(order[0])).count(),
         MAX_RATING_VALUES * _FIRST_PASS_BUCKETS,
         "combinations of rating and hash bucket; ratings must come from a short scale",
     )
@@ -167,15 +196,23 @@ def _pick(rows: DataFrame, draw: Draw, sortable_rows: int) -> DataFrame:
         return rows.withColumns({"band": F.lit(1), "picked": F.lit(False)})
 
     bands, cuts = _first_cuts(histogram, draw)
-    highest = {band: rating for rating, band in sorted(bands.items())}
-    cases = " ".join(f"WHEN rating <= {rating!r}D THEN {band}" for band, rating in highest.items())
-    banded = rows.withColumn("band", F.expr(f"CASE {cases} END"))
+    banded = rows.withColumn("band", _by_band(bands, {band: band for band in cuts}))
+
+    def compared(operator: str, some_cuts: dict[int, _Cut]) -> Column:
+        return _by_band(bands, {band: cut.compared(order, operator) for band, cut in some_cuts.items()})
 
     known = 1
-    while known < len(order):
-        known = len(order) if all(cut.size <= sortable_rows for cut in cuts.values()) else known + 1
-        cuts = _narrowed(banded, cuts, order[:known])
-    return _apply_cuts(banded, cuts, draw)
+    while (unclean := {band: cut for band, cut in cuts.items() if not cut.is_clean}) and known < len(order):
+        if any(cut.size > sortable_rows for cut in unclean.values()):
+            known += 1
+        else:
+            known = _TICKET_DIGITS if known < _TICKET_DIGITS else len(order)
+        cuts |= _narrowed(banded.where(compared("=", unclean)), unclean, order[:known])
+
+    # A cut that is still unclean lies among copies of one row, which no comparison can separate.
+    copies = [_numbered_copies(banded.where(compared("=", {band: cut})), cut) for band, cut in unclean.items()]
+    others = banded.where(~compared("=", unclean)) if unclean else banded
+    return stack([others.withColumn("picked", compared("<=", cuts)), *copies])
 
 
 def _first_cuts(histogram: list[Row], draw: Draw) -> tuple[dict[float, int], dict[int, _Cut]]:
@@ -200,46 +237,25 @@ def _first_cuts(histogram: list[Row], draw: Draw) -> tuple[dict[float, int], dic
     return bands, cuts
 
 
-def _narrowed(banded: DataFrame, cuts: dict[int, _Cut], order: list[Column]) -> dict[int, _Cut]:
+def _narrowed(at_cuts: DataFrame, cuts: dict[int, _Cut], order: list[str]) -> dict[int, _Cut]:
     """Count the rows at each cut by the longer ``order``, and keep the part where the quota runs out."""
-    known = len(next(iter(cuts.values())).digits)
-    for position in range(known):
-        digit = _by_band({band: cut.digits[position] for band, cut in cuts.items()})
-        banded = banded.where(order[position] == digit)
-
-    # Once all digits are known, the rows of a part are identical and any one stands for them all.
-    example = F.struct(*[F.max(name).alias(name) for name in banded.columns])
-    parts = banded.groupBy("band", F.struct(*order).alias("digits")).agg(
-        F.count("*").alias("size"), example.alias("row")
-    )
-    before = F.sum("size").over(Window.partitionBy("band").orderBy("digits")) - F.col("size")
-    wanted = _by_band({band: cut.wanted for band, cut in cuts.items()}) - before
-    last = parts.withColumn("wanted", wanted).where("wanted BETWEEN 1 AND size")
-    return {part.band: _Cut(tuple(part.digits), part.wanted, part.size, part.row) for part in last.collect()}
-
-
-def _apply_cuts(banded: DataFrame, cuts: dict[int, _Cut], draw: Draw) -> DataFrame:
-    _, _, ticket, *rest = draw.order()
-    last_ticket = _by_band({band: cut.digits[2] for band, cut in cuts.items()})
-    last_rest = [_by_band({band: cut.digits[3 + i] for band, cut in cuts.items()}) for i in range(len(rest))]
-    # The full digest is computed only for the few rows that share a ticket with the cut.
-    within = (ticket < last_ticket) | ((ticket == last_ticket) & (F.struct(*rest) <= F.struct(*last_rest)))
-    flagged = banded.withColumn("picked", within)
-
-    # No comparison can separate copies of one row, so those that straddle a cut are generated anew.
-    copies = []
-    for cut in cuts.values():
-        if cut.wanted < cut.size:
-            values = {name: F.lit(cut.row[name]).cast(sql_type) for name, sql_type in banded.dtypes}
-            same_row = F.struct(*RATING_COLUMNS) == F.struct(*[values[name] for name in RATING_COLUMNS])
-            flagged = flagged.where((ticket != values[draw.ticket]) | ~same_row)
-            numbered = banded.sparkSession.range(cut.size, numPartitions=cut.size // SORTABLE_ROWS + 1)
-            copies.append(numbered.withColumns({**values, "picked": F.col("id") < cut.wanted}).drop("id"))
-    return stack([flagged, *copies])
-
-
-def _by_band(values: Mapping[int, object]) -> Column:
-    """The constant that belongs to the row's band."""
-    suffixes = {int: "L", float: "D", str: ""}
-    cases = " ".join(f"WHEN {band} THEN {value!r}{suffixes[type(value)]}" for band, value in sorted(values.items()))
-    return F.expr(f"CASE band {cases} END")
+    parts = at_cuts.groupBy("band", F.expr(f"struct({', '.join(order)}) AS digits")).agg(F.count("*").alias("size"))
+    quota = " ".join(f"WHEN {band} THEN {cut.wanted}" for band, cut in cuts.items())
+    before = "sum(size) OVER (PARTITION BY band ORDER BY digits) - size"
+    last = parts.selectExpr("*", f"CASE band {quota} END - ({before}) AS wanted").where("wanted BETWEEN 1 AND size")
+    return {part.band: _Cut(tuple(part.digits), part.wanted, part.size) for part in last.collect()}
+
+
+def _numbered_copies(copies: DataFrame, cut: _Cut) -> DataFrame:
+    """Generate identical rows anew from a range, so that exactly the wanted number can be picked."""
+    row = copies.first()
+    values = [F.lit(row[name]).cast(sql_type).alias(name) for name, sql_type in copies.dtypes]
+    numbers = copies.sparkSession.range(cut.size, numPartitions=cut.size // SORTABLE_ROWS + 1)
+    return numbers.select(*values, (F.col("id") < cut.wanted).alias("picked"))
+
+
+def _by_band(bands: Mapping[float, int], expressions: Mapping[int, object]) -> Column:
+    """The SQL expression that belongs to the band of the row's rating; false for a band without one."""
+    highest = {band: rating for rating, band in sorted(bands.items())}
+    cases = " ".join(f"WHEN rating <= {top!r}D THEN {expressions.get(band, 'false')}" for band, top in highest.items())
+    return F.expr(f"CASE {cases} END")

@@ -15,6 +15,8 @@ HOT_KEY_EVIDENCE = 100
 # Any key beyond the heaviest thousand holds under 0.1% of the rows; adaptive execution splits those.
 MAX_SALTED_KEYS = 1_000
 
+# Rows that amount to no more than this many broadcasts fit one task, so their skew is not examined.
+_FEW_BROADCASTS = 3
 _SALT = "_salt"
 
 
@@ -37,8 +39,10 @@ def lookup(
     to scan than ``rows`` and has about the same keys; it is sampled in their place.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if source_bytes(table) > broadcast_limit(rows.sparkSession):
-        hashed = (rows if keys_like is None else keys_like).select(F.xxhash64(*keys).alias("key"))
+    sampled = rows if keys_like is None else keys_like
+    limit = broadcast_limit(rows.sparkSession)
+    if source_bytes(table) > limit and source_bytes(sampled) > _FEW_BROADCASTS * limit:
+        hashed = sampled.select(F.xxhash64(*keys).alias("key"))
         heaviest = heavy_keys(hashed, ["key"], hot_key_rows).orderBy(F.desc("slices")).limit(MAX_SALTED_KEYS)
         if hot := [row.key for row in heaviest.collect()]:
             table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})

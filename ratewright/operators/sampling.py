@@ -1,10 +1,10 @@
 """Seeded samples of users and movies that do not depend on row order or repeats."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.functions.vectors import number_array
+
 SAMPLE_SIZE = 180
 SEED = 1
 
@@ -25,7 +25,7 @@ def incidence_sample(ratings: DataFrame, size: int = SAMPLE_SIZE, seed: int = SE
     One row per movie. ``rated`` holds 1 or null for each entry of ``user_ids``.
     """
     users = sorted(row.user_id for row in sample_keys(ratings, "user_id", size, seed).collect())
-    user_ids = F.lit(users).cast("array<bigint>")
+    user_ids = number_array(users, "bigint")
     theirs = ratings.where(F.col("user_id").isin(users))
     raters = theirs.groupBy("movie_id").agg(F.collect_set("user_id").alias("raters"))
     return _lowest_lots(raters, "movie_id", size, seed).select(
@@ -36,15 +36,6 @@ def incidence_sample(ratings: DataFrame, size: int = SAMPLE_SIZE, seed: int = SE
     )
 
 
-def pivot_wide(rows: DataFrame, index: str, key: str, values: Sequence[int], cell: str) -> DataFrame:
-    """A row per ``index`` and a column ``<key>_<value>`` for each of ``values``; absent cells are null.
-
-    A cell holds the greatest ``cell`` of its rows. Swapping ``index`` and ``key`` transposes the matrix.
-    """
-    wide = rows.where(F.col(key).isin(list(values))).groupBy(index).pivot(key, list(values)).max(cell)
-    return wide.toDF(index, *[f"{key}_{value}" for value in values])
-
-
 def _lowest_lots(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     lot = F.md5(F.concat_ws(":", F.lit(f"{key}:{seed}"), key))
     return rows.withColumn("_lot", lot).orderBy("_lot", key).limit(size).drop("_lot")

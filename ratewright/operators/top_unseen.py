@@ -1,29 +1,14 @@
-"""Each user's exact best movies among those they have not seen, without scoring every pair."""
+"""Each user's exact first unseen movies in a ranking that is the same for everyone."""
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.functions.vectors import dot, norm
 from ratewright.operators.joins import lookup, stack
 from ratewright.operators.ranking import Ordering, top_per_group, top_rows, with_position
-from ratewright.runtime.parallel import ship_with_tasks
 from ratewright.runtime.scratch import materialize
 
-ship_with_tasks(__name__)
-
-SHORTLIST = 1_024
-
 _MASK_BITS = 64
 _RANKS_PER_PAGE = 10_000
-# Lengths of user factors and bounds on scores are rounded up to these steps to become join keys.
-_LENGTH_STEP = 0.05
-_SCORE_STEP = 0.05
-_USERS_PER_STEP = 256
 
 
 def first_unseen(users: DataFrame, seen: DataFrame, movies: DataFrame, order: Ordering, k: int) -> DataFrame:
@@ -52,92 +37,11 @@ def first_unseen(users: DataFrame, seen: DataFrame, movies: DataFrame, order: Or
         pages = avid.withColumn("page", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_PAGE))))
         ranks = F.sequence("page", F.least(F.col("page") + _RANKS_PER_PAGE - 1, last))
         candidates = pages.repartition("user_id", "page").withColumn("rank", F.explode(ranks)).join(ranking, "rank")
-        lists.append(top_per_group(_unseen(candidates, seen, avid), ["user_id"], ["rank"], k))
+        lists.append(top_per_group(without_seen(candidates, seen, avid), ["user_id"], ["rank"], k))
     return stack(part.select(*users.columns, "place", *movies.columns) for part in lists)
 
 
-def best_unseen_by_factors(
-    users: DataFrame, seen: DataFrame, movies: DataFrame, rank: int, k: int, shortlist: int = SHORTLIST
-) -> DataFrame:
-    """``(user_id, place, movie_id, score)``: each user's ``k`` unseen movies of highest score.
-
-    A score is the sum of both sides' ``effect`` and the inner product of their ``factors``. Everyone
-    is first scored against a fixed shortlist of promising movies. By the Cauchy-Schwarz inequality
-    a movie adds at most ``effect + |user| * |movie|``, so beyond the shortlist a user needs only
-    the movies whose bound reaches their ``k``-th best so far. For most users there are none.
-    """
-    level = F.ceil(norm("factors", rank) / _LENGTH_STEP)
-    users = users.select("user_id", F.col("effect").alias("user_effect"), "factors", level.alias("level"))
-    movies = movies.select("movie_id", "effect", F.col("factors").alias("movie_factors"))
-    typical_level, top_level = users.agg(F.avg("level"), F.max("level")).first()
-
-    def bound(level: Column | float) -> Column:
-        return F.col("effect") + norm("movie_factors", rank) * level * _LENGTH_STEP
-
-    head = materialize(top_rows(movies, [bound(2 * (typical_level or 0)).desc(), "movie_id"], shortlist, "slot"))
-    first = materialize(_best_of_shortlist(users, seen, head, rank, k))
-
-    rest = movies.join(F.broadcast(head), "movie_id", "left_anti")
-    rest = rest.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(top_level or 0).cast("bigint"))))
-    rest = rest.withColumn("reach", F.ceil(bound(F.col("level")) / _SCORE_STEP))
-    reaches = rest.groupBy("level").agg(F.min("reach").alias("least_reach"), F.max("reach").alias("greatest_reach"))
-    threshold = F.get("scores", k - 1)
-    first = first.join(F.broadcast(reaches), "level", "left").withColumn(
-        "needed_reach", F.greatest(F.ceil(threshold / _SCORE_STEP), "least_reach")
-    )
-    is_open = F.coalesce(F.col("needed_reach") <= F.col("greatest_reach"), F.lit(False))
-    user = ["user_id", "user_effect"]
-    entries = F.posexplode(F.arrays_zip("movie_ids", "scores")).alias("position", "entry")
-    settled, provisional = (
-        first.where(condition)
-        .select(*user, entries)
-        .selectExpr(*user, "position + 1 AS place", "entry.movie_ids AS movie_id", "entry.scores AS score")
-        for condition in (~is_open, is_open)
-    )
-
-    reach = F.explode(F.sequence("needed_reach", "greatest_reach")).alias("reach")
-    probes = first.where(is_open).select(*user, "factors", "level", threshold.alias("threshold"), reach)
-    reached = materialize(rest.join(probes.select("level", "reach").distinct(), ["level", "reach"], "left_semi"))
-    challengers = (
-        lookup(probes, reached, ["level", "reach"], "inner")
-        .withColumn("score", F.col("effect") + dot("factors", "movie_factors", rank))
-        .where("threshold IS NULL OR score >= threshold")
-        .select(*user, "movie_id", "score")
-    )
-    contenders = stack([provisional.drop("place"), _unseen(challengers, seen, first.where(is_open))])
-    lists = stack([settled, top_per_group(contenders, ["user_id"], [F.desc("score"), "movie_id"], k)])
-    return lists.selectExpr("user_id", "place", "movie_id", "user_effect + score AS score")
-
-
-def _unseen(candidates: DataFrame, seen: DataFrame, users: DataFrame) -> DataFrame:
-    theirs = lookup(seen, users.select("user_id"), "user_id", "left_semi").select("user_id", "movie_id")
-    return candidates.join(theirs.distinct(), ["user_id", "movie_id"], "left_anti")
-
-
-def _best_of_shortlist(users: DataFrame, seen: DataFrame, head: DataFrame, rank: int, k: int) -> DataFrame:
-    """Add the ``movie_ids`` and ``scores`` of up to ``k`` best unseen movies of ``head``, best first."""
-    shortlist = sorted(head.collect())
-    ids = np.array([movie.movie_id for movie in shortlist], dtype=np.int64)
-    effects = np.array([movie.effect for movie in shortlist])
-    factors = np.array([movie.movie_factors for movie in shortlist]).reshape(-1, rank)
-
-    def best(batch: pa.RecordBatch) -> pa.RecordBatch:
-        scores = batch["factors"].flatten().to_numpy().reshape(-1, rank) @ factors.T + effects
-        slots = batch["seen_slots"]
-        scores[slots.value_parent_indices().to_numpy(), slots.flatten().to_numpy() - 1] = -math.inf
-        threshold = np.partition(scores, -k, axis=1)[:, -k, None] if len(ids) > k else -math.inf
-        user, slot = np.nonzero((scores >= threshold) & (scores > -math.inf))
-        ranked = np.lexsort((ids[slot], -scores[user, slot], user))
-        ranked = ranked[np.arange(len(user)) - np.searchsorted(user, user) < k]
-        user, slot = user[ranked], slot[ranked]
-        offsets = np.searchsorted(user, np.arange(batch.num_rows + 1)).astype(np.int32)
-        batch = batch.drop_columns("seen_slots").append_column("movie_ids", pa.ListArray.from_arrays(offsets, ids[slot]))
-        return batch.append_column("scores", pa.ListArray.from_arrays(offsets, scores[user, slot]))
-
-    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (best(batch.slice(start, _USERS_PER_STEP)) for start in range(0, len(batch), _USERS_PER_STEP))
-
-    seen_slots = seen.join(F.broadcast(head), "movie_id").groupBy("user_id").agg(F.collect_set("slot").alias("seen_slots"))
-    schema = f"{users.schema.toDDL()}, movie_ids array<bigint>, scores array<double>"
-    return users.join(seen_slots, "user_id", "left").mapInArrow(per_partition, schema)
+def without_seen(candidates: DataFrame, seen: DataFrame, users: DataFrame) -> DataFrame:
+    """The candidate pairs that are not in ``seen``. Only the history of their ``users`` is shuffled."""
+    theirs = lookup(seen, materialize(users.select("user_id")), "user_id", "left_semi")
+    return candidates.join(theirs.select("user_id", "movie_id").distinct(), ["user_id", "movie_id"], "left_anti")

@@ -8,8 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.operators.enrichment import with_features
-from ratewright.operators.holdout import in_folds
-from ratewright.plans.exploration import REPORT_TABLES, publish_report
+from ratewright.operators.holdout import in_folds, working_set
+from ratewright.plans.exploration import publish_report
 from ratewright.plans.ingestion import ingest_movies, ingest_ratings
 from ratewright.plans.modelling import publish_leaderboard
 from ratewright.plans.preparation import missing_values, publish_folds
@@ -42,23 +42,26 @@ def run_analysis(spark: SparkSession, rating_delivery: str, movie_delivery: str,
             logger.info("%s: %s", stage.name, "running" if stage in pending else "already finished")
         in_parallel(spark, *[stage.run for stage in pending])
 
+    load_ratings = partial(ingest_ratings, spark, rating_delivery, output)
+    load_movies = partial(ingest_movies, spark, movie_delivery, output)
     complete(
-        _Stage("ingest ratings", ["ratings", "rating_quarantine"], partial(ingest_ratings, spark, rating_delivery, output)),
-        _Stage("ingest movies", ["movies", "movie_quarantine"], partial(ingest_movies, spark, movie_delivery, output)),
+        _Stage("ingest ratings", ["ratings", "rating_quarantine"], load_ratings),
+        _Stage("ingest movies", ["movies", "movie_quarantine"], load_movies),
     )
     complete(_Stage("split", ["folds"], partial(publish_folds, table("ratings").read(), output)))
-    inputs = (table("folds").read(), table("movies").read(), output)
+    folds, movies = table("folds").read(), table("movies").read()
+    explore = partial(publish_report, working_set(folds).drop("fold"), movies, output)
     complete(
-        _Stage("check", ["missing_values"], partial(_publish_missing_values, *inputs)),
-        _Stage("explore", [f"report/{name}" for name in REPORT_TABLES], partial(publish_report, *inputs)),
-        _Stage("model", ["error_curves", "leaderboard"], partial(publish_leaderboard, *inputs)),
+        _Stage("check", ["missing_values"], partial(_publish_missing_values, folds, movies, output)),
+        _Stage("explore", ["report/group_profiles"], explore),
+        _Stage("model", ["error_curves", "leaderboard"], partial(publish_leaderboard, folds, movies, output)),
     )
     return table("leaderboard").read().orderBy("step")
 
 
 def _publish_missing_values(folds: DataFrame, movies: DataFrame, output: str) -> None:
     checks = missing_values(
-        working=with_features(in_folds(folds, "train", "test"), movies),
+        working=with_features(working_set(folds), movies),
         validation=with_features(in_folds(folds, "validation"), movies),
     )
     Table(folds.sparkSession, f"{output}/missing_values").replace(checks)

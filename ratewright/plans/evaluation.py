@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratewright.functions.statistics import SCORE_DECIMALS, clip, rmse, strict_rmse
 from ratewright.models.additive import DEFAULT_PENALTY, RATING_SCALE, AdditiveModel, fit_additive
 from ratewright.operators.enrichment import rated_events
-from ratewright.operators.ranking import best_first, top_per_group, top_rows
+from ratewright.operators.ranking import Ordering, best_first, top_per_group, top_rows
 from ratewright.runtime.parallel import in_parallel
 from ratewright.runtime.scratch import materialize
 
@@ -44,7 +44,8 @@ def rmse_by_genres(model: AdditiveModel, feed: DataFrame, movies: DataFrame) ->
 
 def error_by_support(ratings: DataFrame, feed: DataFrame, lam: float = DEFAULT_PENALTY) -> DataFrame:
     """Error with and without the penalty, by the order of magnitude of the movie's and user's history."""
-    plain, shrunk = in_parallel(ratings.sparkSession, *[partial(fit_additive, ratings, lam=value) for value in (0, lam)])
+    fits = [partial(fit_additive, ratings, lam=penalty) for penalty in (0, lam)]
+    plain, shrunk = in_parallel(ratings.sparkSession, *fits)
     events = rated_events(feed).select("user_id", "movie_id", "rating")
     both = shrunk.predict(plain.predict(events).select(*events.columns, F.col("prediction").alias("plain")))
     supports = [_power_of_ten_below(F.col(f"{side}_id_n")).alias(f"{side}_support") for side in ("movie", "user")]
@@ -77,14 +78,19 @@ def largest_errors(scored: DataFrame, count: int = LARGEST_ERRORS) -> DataFrame:
 def ranking_quality(scored: DataFrame, depth: int = RANKING_DEPTH) -> DataFrame:
     """Per user with several events: the discounted gain of the predicted order against the ideal one."""
     events = materialize(scored.select("user_id", "event_id", "rating", "prediction"))
-    orders = {"dcg": best_first("prediction", "event_id"), "ideal_dcg": [F.desc("rating")]}
-    gains = [
-        top_per_group(events, ["user_id"], order, depth).groupBy("user_id").agg(F.expr(f"sum(rating / log2(place + 1)) AS {name}"))
-        for name, order in orders.items()
-    ]
-    users = events.groupBy("user_id").agg(F.count("*").alias("n")).where("n > 1")
-    ndcg = F.when(F.col("ideal_dcg") > 0, F.least(F.try_divide("dcg", "ideal_dcg"), F.lit(1.0)))
-    return users.join(gains[0], "user_id").join(gains[1], "user_id").withColumn("ndcg", ndcg)
+
+    def gain(name: str, order: Ordering) -> DataFrame:
+        first = top_per_group(events, ["user_id"], order, depth)
+        return first.groupBy("user_id").agg(F.expr("sum(rating / log2(place + 1))").alias(name))
+
+    return (
+        events.groupBy("user_id")
+        .agg(F.count("*").alias("n"))
+        .where("n > 1")
+        .join(gain("dcg", best_first("prediction", "event_id")), "user_id")
+        .join(gain("ideal_dcg", [F.desc("rating")]), "user_id")
+        .withColumn("ndcg", clip(F.try_divide("dcg", "ideal_dcg"), 0.0, 1.0))
+    )
 
 
 def bootstrap_rmse(scored: DataFrame, resamples: int = RESAMPLES, confidence: float = 0.95, seed: int = 1) -> DataFrame:

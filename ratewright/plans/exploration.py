@@ -1,72 +1,76 @@
 """The exploration job: publish the tables behind the report on the working set."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.functions.statistics import mean, merged_moments, standard_error
+from ratewright.functions.statistics import mean, merged_moments, moments, standard_error
 from ratewright.operators.enrichment import describe_totals, movie_year_totals, with_features
-from ratewright.operators.holdout import in_folds
 from ratewright.operators.joins import stack
 from ratewright.operators.sampling import incidence_sample
 from ratewright.plans import distributions, profiling, trends
 from ratewright.runtime.parallel import in_parallel
-from ratewright.runtime.scratch import discard, materialize
-from ratewright.sources.dataset import RATING_COLUMNS
+from ratewright.runtime.scratch import materialize, transient_scratch
 from ratewright.sources.table import Table
 
 SECTIONS = ("rating", "year_released", "years_to_rate", "genres")
 
 
-def group_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def group_profiles(ratings: DataFrame, movies: DataFrame, totals: DataFrame) -> DataFrame:
     """Rows, users, movies, mean and standard error, overall and by each column of ``SECTIONS``.
 
     The column's name is the ``section``, or ``all``, and its value as text is the ``group_value``.
+    ``totals`` are the ratings' ``movie_year_totals``.
     """
-    per_movie = describe_totals(materialize(movie_year_totals(ratings, "rating")), movies)
-    enriched = with_features(ratings, movies)
+    described, enriched = describe_totals(totals, movies), with_features(ratings, movies)
+    sources = {
+        "all": (totals, ratings),
+        "rating": (ratings.groupBy("rating", "movie_id").agg(*moments()), ratings),
+    }
     parts = []
     for section in ("all", *SECTIONS):
+        per_movie, per_rating = sources.get(section, (described, enriched))
         keys = [] if section == "all" else [section]
         labels = [f"'{section}' AS section", f"string({section if keys else 'NULL'}) AS group_value"]
         stats = per_movie.groupBy(*keys).agg(*merged_moments(), F.count_distinct("movie_id").alias("n_movies"))
-        users = enriched.groupBy(*keys).agg(F.count_distinct("user_id").alias("n_users"))
+        users = per_rating.groupBy(*keys).agg(F.count_distinct("user_id").alias("n_users"))
         parts += [stats.selectExpr(*labels, "n", "total", "squares", "n_movies"), users.selectExpr(*labels, "n_users")]
-    groups = stack(parts).groupBy("section", "group_value")
-    return groups.agg(*merged_moments(), F.max("n_users").alias("n_users"), F.max("n_movies").alias("n_movies")).select(
+    distinct = [F.max(name).alias(name) for name in ("n_users", "n_movies")]
+    groups = stack(parts).groupBy("section", "group_value").agg(*merged_moments(), *distinct)
+    return groups.where("n > 0").select(
         "section", "group_value", "n", "n_users", "n_movies", mean().alias("mean_rating"), standard_error().alias("se")
     )
 
 
-REPORT_TABLES: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
-    "group_profiles": group_profiles,
-    "column_profile": profiling.column_profile,
-    "correlation_matrix": profiling.feature_correlations,
-    "preview_rows": profiling.preview_rows,
-    "incidence_sample": lambda ratings, _: incidence_sample(ratings),
-    "movie_popularity_histogram": lambda ratings, _: distributions.movie_popularity_histogram(ratings),
-    "user_activity_histogram": lambda ratings, _: distributions.user_activity_histogram(ratings),
-    "rating_histogram": lambda ratings, _: distributions.rating_histogram(ratings),
-    "release_year_histogram": distributions.release_year_histogram,
-    "years_trend_smooth": trends.years_trend,
-    "supported_years_trend_band": trends.supported_years_trend,
-    "genre_intervals": trends.genre_intervals,
-}
+@transient_scratch()
+def publish_report(working: DataFrame, movies: DataFrame, output: str) -> DataFrame:
+    """Publish the report's tables under ``report``, and return ``group_profiles``, which comes last.
 
-
-def publish_report(folds: DataFrame, movies: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Publish the ``REPORT_TABLES`` under ``report``, and return them by name.
-
-    They describe train and test only, so that nothing about validation can shape the models.
+    ``working`` should be the stored train and test rows, so that nothing about validation can shape
+    the models. The tables about years and genres share one reduction of these ratings.
     """
-    spark = folds.sparkSession
-    working = materialize(in_folds(folds, "train", "test").select(*RATING_COLUMNS))
+    spark = working.sparkSession
+    totals = materialize(movie_year_totals(working))
+    side_tables = {
+        "column_profile": partial(profiling.column_profile, working, movies, totals),
+        "correlation_matrix": partial(profiling.feature_correlations, working, movies),
+        "preview_rows": partial(profiling.preview_rows, working, movies),
+        "incidence_sample": partial(incidence_sample, working),
+        "movie_popularity_histogram": partial(distributions.movie_popularity_histogram, working),
+        "user_activity_histogram": partial(distributions.user_activity_histogram, working),
+        "rating_histogram": partial(distributions.rating_histogram, working),
+        "genre_intervals": partial(trends.genre_intervals, totals, movies),
+        "release_year_histogram": partial(distributions.release_year_histogram, totals, movies),
+        "years_trend_smooth": partial(trends.years_trend, totals, movies),
+        "supported_years_trend_band": partial(trends.supported_years_trend, totals, movies),
+    }
+
+    def publish(name: str) -> None:
+        Table(spark, f"{output}/report/{name}").replace(side_tables[name]())
 
-    def publish(name: str) -> DataFrame:
-        return Table(spark, f"{output}/report/{name}").replace(REPORT_TABLES[name](working, movies))
+    def profile() -> DataFrame:
+        return materialize(group_profiles(working, movies, totals))
 
-    tables = in_parallel(spark, *[partial(publish, name) for name in REPORT_TABLES])
-    discard(working)
-    return dict(zip(REPORT_TABLES, tables, strict=True))
+    profiles, *_ = in_parallel(spark, profile, *[partial(publish, name) for name in side_tables])
+    return Table(spark, f"{output}/report/group_profiles").replace(profiles)

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.statistics import rmse, shrunk_effect
 from ratewright.models.additive import DEFAULT_PENALTY, TARGET_RMSE, AdditiveModel, fit_additive
+from ratewright.models.content import content_coefficients, predict_from_content
 from ratewright.models.sweep import Penalties, PenaltySweep
-from ratewright.operators.enrichment import movie_totals, overall_mean, rated
+from ratewright.operators.enrichment import movie_totals, overall_mean, rated, rated_events
 from ratewright.operators.grids import literal_table
-from ratewright.operators.holdout import in_folds
+from ratewright.operators.holdout import in_folds, working_set
+from ratewright.operators.joins import lookup
 from ratewright.plans.tuning import COARSE_GRID, FINE_GRID, best_shared_penalty, with_best
 from ratewright.runtime.parallel import in_parallel
-from ratewright.runtime.scratch import materialize
+from ratewright.runtime.scratch import materialize, transient_scratch
 from ratewright.sources.dataset import RATING_COLUMNS
 from ratewright.sources.table import Table
 
@@ -56,6 +58,7 @@ def movie_effects(ratings: DataFrame, grid: Sequence[float] = (0,)) -> DataFrame
     )
 
 
+@transient_scratch()
 def train_model(ratings: DataFrame, movies: DataFrame, output: str, lam: float = DEFAULT_PENALTY) -> AdditiveModel:
     """Fit all four factors, publish them as ``model``, and return the stored copy."""
     fit_additive(ratings, movies, lam=lam).save(f"{output}/model")
@@ -79,6 +82,15 @@ def score_requests(model: AdditiveModel, requests: DataFrame, movies: DataFrame,
     return Table(requests.sparkSession, f"{output}/predictions").replace(predictions)
 
 
+def cold_start_predictions(ratings: DataFrame, movies: DataFrame, feed: DataFrame) -> DataFrame:
+    """``(event_id, movie_id, rating, prediction)`` for the feed's events whose movie has no rating yet."""
+    known = materialize(rated(ratings).select("movie_id").distinct())
+    events = rated_events(lookup(feed, known, "movie_id", "left_anti"))
+    predicted = predict_from_content(content_coefficients(ratings, movies), events, movies)
+    return predicted.select("event_id", "movie_id", "rating", "prediction")
+
+
+@transient_scratch()
 def publish_leaderboard(folds: DataFrame, movies: DataFrame, output: str, target: float = TARGET_RMSE) -> DataFrame:
     """Fit every contender on train in one sweep, and publish ``error_curves`` and ``leaderboard``.
 
@@ -113,6 +125,7 @@ def publish_leaderboard(folds: DataFrame, movies: DataFrame, output: str, target
     return published.orderBy("step")
 
 
+@transient_scratch()
 def validate_final_model(folds: DataFrame, movies: DataFrame, output: str, target: float = TARGET_RMSE) -> DataFrame:
     """Choose the penalty on test, refit on train and test, and predict every validation rating.
 
@@ -121,7 +134,7 @@ def validate_final_model(folds: DataFrame, movies: DataFrame, output: str, targe
     """
     spark = folds.sparkSession
     lam = best_shared_penalty(folds, movies)
-    model = train_model(in_folds(folds, "train", "test"), movies, output, lam)
+    model = train_model(working_set(folds), movies, output, lam)
     scored = model.predict(in_folds(folds, "validation"), movies)
     predictions = Table(spark, f"{output}/validation_predictions").replace(
         scored.select(*RATING_COLUMNS, F.lit(lam).alias("lam"), "prediction")

@@ -11,13 +11,14 @@ from ratewright.operators.holdout import three_way_split, with_coverage, working
 from ratewright.operators.joins import stack
 from ratewright.plans.ingestion import ingest_movies, ingest_ratings
 from ratewright.runtime.parallel import in_parallel
-from ratewright.runtime.scratch import materialize
+from ratewright.runtime.scratch import materialize, transient_scratch
 from ratewright.sources.dataset import RATING_COLUMNS
 from ratewright.sources.table import Table
 
 BASE_COLUMNS = (*RATING_COLUMNS, "title", "genres")
 
 
+@transient_scratch()
 def prepare_holdout(spark: SparkSession, rating_delivery: str, movie_delivery: str, output: str) -> DataFrame:
     """From raw files to enriched ``holdout`` rows, partitioned into the working and validation sets.
 
@@ -30,7 +31,7 @@ def prepare_holdout(spark: SparkSession, rating_delivery: str, movie_delivery: s
     )
     enriched = with_features(working_and_validation(ratings.accepted), movies.accepted)
     subset_last = enriched.select(*enriched.drop("subset").columns, "subset")
-    holdout = Table(spark, f"{output}/holdout").replace(subset_last, ["subset"])
+    holdout = Table(spark, f"{output}/holdout").replace(subset_last, "subset")
     working, validation = (holdout.where(F.col("subset") == name) for name in ("working", "validation"))
     Table(spark, f"{output}/missing_values").replace(missing_values(working=working, validation=validation))
     return holdout
@@ -48,9 +49,10 @@ def missing_values(**subsets: DataFrame) -> DataFrame:
     )
 
 
+@transient_scratch()
 def publish_folds(ratings: DataFrame, output: str) -> DataFrame:
     """Split the ratings and publish them as ``folds``, partitioned so that each fold can be read alone."""
-    return Table(ratings.sparkSession, f"{output}/folds").replace(three_way_split(ratings), ["fold"])
+    return Table(ratings.sparkSession, f"{output}/folds").replace(three_way_split(ratings), "fold")
 
 
 def holdout_from_feed(ratings: DataFrame, feed: DataFrame, output: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewright.functions.features import from_recency_key, recency_key
 from ratewright.functions.statistics import any_missing, mean, merged_moments, moments, standard_deviation
 from ratewright.operators.correlation import correlation_matrix
 from ratewright.operators.enrichment import FEATURE_COLUMNS, describe_totals, movie_year_totals, rated, with_features
@@ -44,13 +43,14 @@ def table_summary(ratings: DataFrame) -> DataFrame:
     )
 
 
-def column_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def column_profile(ratings: DataFrame, movies: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """The type, missing and distinct values and range of each column of the enriched ratings.
 
     Null counts as one distinct value. Columns that depend only on the movie and the year are
-    profiled from counts per movie and year, so titles are never attached to single ratings.
+    profiled from ``movie_year_totals``, so titles are never attached to single ratings. Pass
+    these as ``totals`` if they are already stored.
     """
-    per_movie_year = describe_totals(materialize(movie_year_totals(ratings)), movies)
+    per_movie_year = describe_totals(materialize(movie_year_totals(ratings)) if totals is None else totals, movies)
     return stack(
         _profile(per_movie_year, name, number, F.col("n_rows"))
         if name in per_movie_year.columns
@@ -80,7 +80,8 @@ def movie_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     stats = (
         rows.groupBy("movie_id", "rating")
         .agg(*moments())
-        .withColumns({"lower": F.when(reached >= half, F.col("rating")), "upper": F.when(reached > half, F.col("rating"))})
+        .withColumn("lower", F.when(reached >= half, F.col("rating")))
+        .withColumn("upper", F.when(reached > half, F.col("rating")))
         .groupBy("movie_id")
         .agg(*merged_moments(), ((F.min("lower") + F.min("upper")) / 2).alias("median_rating"))
     )
@@ -109,24 +110,13 @@ def user_rating_stats(ratings: DataFrame) -> DataFrame:
         F.max("ts").alias("last_ts"),
     )
     return stats.select(
-        "user_id", "n", "n_movies", mean().alias("mean_rating"), standard_deviation().alias("sd_rating"), "first_ts", "last_ts"
-    )
-
-
-def rating_matrix_rows(ratings: DataFrame) -> DataFrame:
-    """The user-by-movie matrix as one sparse row per user, holding each pair's latest rating.
-
-    Pairs are resolved before a user's row is gathered, so no row is longer than the list of movies.
-    """
-    latest = F.max(recency_key(F.col("ts"), F.col("rating"))).alias("latest")
-    rating, _ = from_recency_key(F.col("latest"))
-    return (
-        rated(ratings)
-        .groupBy("user_id", "movie_id")
-        .agg(latest)
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list(F.struct("movie_id", rating))).alias("cells"))
-        .selectExpr("user_id", "cells.movie_id AS movie_ids", "cells.rating AS cell_ratings", "size(cells) AS n_movies")
+        "user_id",
+        "n",
+        "n_movies",
+        mean().alias("mean_rating"),
+        standard_deviation().alias("sd_rating"),
+        "first_ts",
+        "last_ts",
     )
 
 

@@ -50,9 +50,9 @@ def activity_quantiles(ratings: DataFrame, percentiles: Sequence[int] = PERCENTI
         "per_movie": ratings.groupBy("movie_id").count().select("count"),
         "ts": ratings.select("ts").coalesce(MAX_SUMMARIES),
     }
-    estimates = F.percentile_approx("value", [pct / 100 for pct in percentiles], QUANTILE_ACCURACY)
+    estimates = F.percentile_approx("value", [pct / 100 for pct in percentiles], QUANTILE_ACCURACY).alias("estimates")
     summaries = stack(
-        values.toDF("value").agg(F.lit(measure).alias("measure"), F.count("value").alias("n"), estimates.alias("estimates"))
+        values.toDF("value").agg(F.lit(measure).alias("measure"), F.count("value").alias("n"), estimates)
         for measure, values in lists.items()
     )
     per_percentile = F.inline(F.arrays_zip(F.lit(list(percentiles)), "estimates")).alias("pct", "estimate")

@@ -50,13 +50,14 @@ def yearly_rating_trend(ratings: DataFrame) -> DataFrame:
         .withColumn("is_new", F.col("year_rated") == first_year)
         .groupBy("year_rated")
         .agg(*sums("n", "total", "halves"), F.count("*").alias("n_users"), F.count_if("is_new").alias("n_new_users"))
-        .select("year_rated", "n", "n_users", "n_new_users", mean().alias("mean_rating"), F.expr("halves / n AS half_star_share"))
+        .withColumns({"mean_rating": mean(), "half_star_share": F.col("halves") / F.col("n")})
+        .drop("total", "halves")
     )
 
 
 def years_to_rate_means(ratings: DataFrame, movies: DataFrame, support: Support = WELL_SUPPORTED) -> DataFrame:
     """``(years_to_rate, n, mean_rating, supported)``. Four-digit years allow about 10,000 rows at most."""
-    groups = describe_totals(movie_year_totals(rated(ratings)), movies).groupBy("years_to_rate").agg(*merged_moments())
+    groups = _rated_groups(movie_year_totals(ratings), movies, "years_to_rate")
     supported = support.is_met(F.col("n"), F.sum("n").over(Window.partitionBy()))
     return groups.select("years_to_rate", "n", mean().alias("mean_rating"), supported.alias("supported"))
 
@@ -81,6 +82,18 @@ def supported_years_trend(ratings: DataFrame, movies: DataFrame, support: Suppor
     return smooth(points.where("supported"), "years_to_rate", "mean_rating")
 
 
+def tag_years_trends(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Like ``years_trend``, with one curve per genre tag, to show which kinds of movie age well."""
+    points = (
+        _rated_groups(movie_year_totals(ratings), movies, "genres", "years_to_rate")
+        .where(F.col("years_to_rate") <= MAX_PLAUSIBLE_YEARS)
+        .withColumn("tag", F.explode(genre_tags("genres")))
+        .groupBy("tag", "years_to_rate")
+        .agg(*merged_moments())
+    )
+    return smooth(points.withColumn("mean_rating", mean()), "years_to_rate", "mean_rating", ["tag"], confidence=None)
+
+
 def genre_string_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Rows and movies per exact genre string, with its ``place`` in code point order, null last."""
     groups = describe_totals(movie_totals(ratings), movies).groupBy("genres")
@@ -109,7 +122,7 @@ def genre_intervals(
     max_tags: int = MAX_TAGS_IN_RANKING,
 ) -> DataFrame:
     """Large enough genre strings of few tags, with error bars and their ``place`` by ascending mean."""
-    groups = materialize(describe_totals(movie_totals(rated(ratings)), movies).groupBy("genres").agg(*merged_moments()))
+    groups = materialize(_rated_groups(movie_totals(ratings), movies, "genres"))
     n_all, _ = overall_mean(groups)
     intervals = groups.where(support.is_met(F.col("n"), n_all) & (tag_count("genres") <= max_tags)).select(
         "genres",
@@ -141,3 +154,8 @@ def popularity_rating_profile(ratings: DataFrame) -> DataFrame:
             F.avg(mean()).alias("mean_of_means"),
         )
     )
+
+
+def _rated_groups(totals: DataFrame, movies: DataFrame, *features: str) -> DataFrame:
+    """The moments of each combination of ``features`` that has a rating."""
+    return describe_totals(totals.where("n > 0"), movies).groupBy(*features).agg(*merged_moments())

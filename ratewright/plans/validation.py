@@ -1,28 +1,22 @@
-"""Judging the additive model by refitting it: across folds, across years and without each factor."""
+"""Judging the additive model by refitting it: across folds and without each factor."""
 
 from collections.abc import Sequence
 from functools import partial
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewright.functions.features import utc_year
-from ratewright.functions.statistics import merged_moments
 from ratewright.models.additive import ALL_FACTORS, DEFAULT_PENALTY, AdditiveModel, fit_additive
 from ratewright.models.sweep import Penalties, PenaltySweep
-from ratewright.operators.enrichment import movie_year_totals, rated, with_features
-from ratewright.operators.grids import literal_table
+from ratewright.operators.enrichment import rated, with_features
 from ratewright.operators.holdout import SEED, Draw, in_folds
-from ratewright.operators.joins import lookup, stack
+from ratewright.operators.joins import stack
 from ratewright.plans.tuning import COARSE_GRID
 from ratewright.runtime.parallel import in_parallel
-from ratewright.runtime.scratch import collect_at_most, materialize
+from ratewright.runtime.scratch import materialize
 from ratewright.runtime.session import spread
 
 CROSS_VALIDATION_FOLDS = 5
-# Unix seconds of at most ten digits span the years 1970 to 2286.
-MAX_YEARS = 317
 
 
 def cross_validate(
@@ -33,16 +27,14 @@ def cross_validate(
     A hash of user and movie assigns the folds, so repeats of a pair are held out together.
     All ``k`` splits and all penalties are fitted in one sweep.
     """
-    fold_no = F.conv(F.substring(Draw("cv", seed).digest(), 1, 8), 16, 10).cast("bigint") % k
-    rows = materialize(spread(rated(ratings).select("user_id", "movie_id", "rating")).withColumn("fold_no", fold_no))
-    occupied = sorted(row.fold_no for row in rows.select("fold_no").distinct().collect())
-    trials = F.lit(occupied if len(occupied) > 1 else []).cast("array<int>")
-    folds = rows.withColumn("trial", F.explode(trials)).selectExpr("*", "if(trial = fold_no, 'test', 'train') AS fold")
-    errors = PenaltySweep(folds, None, [Penalties.shared(lam, 2) for lam in grid]).errors()
+    fold_no = F.expr(f"bigint(conv(left({Draw('cv', seed).digest}, 8), 16, 10))") % k
+    folds = materialize(spread(rated(ratings).select("user_id", "movie_id", "rating")).withColumn("fold", fold_no))
+    settings, trials = [Penalties.shared(lam, 2) for lam in grid], [[fold] for fold in range(k)]
+    errors = PenaltySweep(folds, None, settings, trials).errors()
     same_penalty = Window.partitionBy("setting")
     pooled = F.sqrt(F.sum(F.expr("n * rmse * rmse")).over(same_penalty) / F.sum("n").over(same_penalty))
     return errors.select(
-        F.col("trial").alias("fold_no"),
+        F.col("fold").alias("fold_no"),
         F.get(F.lit(list(grid)), "setting").alias("lam"),
         F.col("n").alias("n_held"),
         "rmse",
@@ -50,60 +42,6 @@ def cross_validate(
     )
 
 
-def yearly_backtest(ratings: DataFrame, lam: float = DEFAULT_PENALTY) -> DataFrame:
-    """Each year's error under the movie-and-user model fitted on all earlier years.
-
-    All years are replayed in one pass. A rating is repeated only for the later years in which its
-    own user is active, as no other year needs that user's effect.
-    """
-    dated = rated(ratings).where("ts IS NOT NULL")
-    totals = materialize(movie_year_totals(dated))
-    years = sorted(collect_at_most(totals.groupBy("year_rated").agg(*merged_moments()), MAX_YEARS, "years"))
-    earlier = zip(accumulate(year.n for year in years), accumulate(year.total for year in years), strict=True)
-    fits = [(year, n, total / n) for year, (n, total) in zip(years[1:], earlier, strict=False)]
-
-    rows = dated.select("user_id", "movie_id", "rating", utc_year(F.col("ts")).alias("year_rated"))
-    active = rows.select("user_id", "year_rated").distinct().groupBy("user_id")
-    means = {year.year_rated: mu for year, _, mu in fits}
-    active, movie_effects = in_parallel(
-        ratings.sparkSession,
-        partial(materialize, active.agg(F.collect_list("year_rated").alias("active_years"))),
-        partial(materialize, _movie_effects_by_year(totals, means, lam)),
-    )
-    targets = literal_table(
-        ratings.sparkSession,
-        [
-            (year.year_rated, slot, n_train, mu, max(year.squares - mu * (2 * year.total - year.n * mu), 0) / year.n)
-            for slot, (year, n_train, mu) in enumerate(fits)
-        ],
-        "target int, slot int, n_train bigint, mu double, baseline_mse double",
-    )
-    per_user = (
-        lookup(lookup(rows, active, "user_id"), movie_effects, "movie_id", keys_like=rows)
-        .withColumn("target", F.explode("active_years"))
-        .where("target >= year_rated")
-        .join(F.broadcast(targets), "target")
-        .selectExpr("user_id", "target", "target > year_rated AS learned", "effects[slot] AS effect", "rating - mu AS centred")
-        .withColumn("residual", F.expr("centred - zeroifnull(effect)"))
-        .groupBy("user_id", "target")
-        .agg(
-            F.try_divide(F.expr("sum(residual) FILTER (WHERE learned)"), F.count_if("learned") + lam).alias("user_effect"),
-            F.expr("count_if(NOT learned) AS n"),
-            F.expr("count_if(NOT learned AND effect IS NULL) AS n_new_movie"),
-            F.expr("sum(residual) FILTER (WHERE NOT learned) AS total"),
-            F.expr("sum(residual * residual) FILTER (WHERE NOT learned) AS squares"),
-        )
-    )
-    per_year = per_user.groupBy("target").agg(
-        F.sum("n").alias("n_scored"),
-        F.expr("sum(if(user_effect IS NULL, n, n_new_movie)) AS n_cold"),
-        F.expr("sum(squares + zeroifnull(user_effect * (n * user_effect - 2 * total))) / sum(n) AS mse"),
-    )
-    return per_year.join(F.broadcast(targets), "target").selectExpr(
-        "target AS year_rated", "n_train", "n_scored", "n_cold", "sqrt(baseline_mse) AS baseline_rmse", "sqrt(greatest(mse, 0)) AS rmse"
-    )
-
-
 def factor_ablation(folds: DataFrame, movies: DataFrame, lam: float = DEFAULT_PENALTY) -> DataFrame:
     """``(dropped, n_test, rmse, mse_increase, se)`` for the full model and for each factor left out.
 
@@ -132,12 +70,3 @@ def factor_ablation(folds: DataFrame, movies: DataFrame, lam: float = DEFAULT_PE
         F.expr("avg(error - full_error) AS mse_increase"),
         F.expr("stddev_samp(error - full_error) / sqrt(count(*)) AS se"),
     )
-
-
-def _movie_effects_by_year(totals: DataFrame, means: dict[int, float], lam: float) -> DataFrame:
-    """Per movie, its ``effects`` going into each year of ``means``; null where it has no earlier rating."""
-    effects = ", ".join(
-        f"sum(total - n * {mu!r}D) FILTER (WHERE year_rated < {year}) / (sum(n) FILTER (WHERE year_rated < {year}) + {lam}D)"
-        for year, mu in means.items()
-    )
-    return totals.groupBy("movie_id").agg(F.expr(f"CAST(array({effects}) AS array<double>) AS effects"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.models.additive import fit_additive
 from ratewright.operators.holdout import three_way_split
-from ratewright.plans import evaluation, validation
+from ratewright.plans import backtest, evaluation, validation
 from ratewright.queries import sql_fragments as sql
 from ratewright.sources.dataset import Dataset
 
@@ -29,7 +29,7 @@ KFOLD_CROSS_VALIDATION_SQL = f"""
 
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each year, the error of a model fitted on all earlier years."""
-    return validation.yearly_backtest(Dataset(spark, data_dir).ratings)
+    return backtest.yearly_backtest(Dataset(spark, data_dir).ratings)
 
 
 YEARLY_BACKTEST_SQL = f"""

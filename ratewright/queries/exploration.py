@@ -2,18 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.operators.holdout import three_way_split
+from ratewright.operators.holdout import three_way_split, working_set
 from ratewright.plans import distributions, exploration, trends
 from ratewright.queries import sql_fragments as sql
-from ratewright.runtime.scratch import output_folder
+from ratewright.runtime.scratch import materialize, output_folder
 from ratewright.sources.dataset import Dataset
 
 
 def exploration_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish every table of the report on the working set, and return its group profiles."""
     data = Dataset(spark, data_dir)
-    report = exploration.publish_report(three_way_split(data.ratings), data.movies, output_folder(spark, output))
-    return report["group_profiles"]
+    working = materialize(working_set(three_way_split(data.ratings)).drop("fold"))
+    return exploration.publish_report(working, data.movies, output_folder(spark, output))
 
 
 EXPLORATION_REPORT_SQL = f"WITH {sql.split()}" + " UNION ALL ".join(
@@ -124,24 +124,43 @@ def years_trend_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.years_trend(data.ratings, data.movies)
 
 
-YEARS_TREND_SMOOTH_SQL = f"""
-    WITH points AS (SELECT years_to_rate AS x, mean_rating AS y FROM ({YEARS_TO_RATE_MEANS_SQL}) WHERE x <= 200),
-    grid AS (SELECT CAST(i + 1 AS INT) AS point_no, low + (high - low) * i / 79 AS x0, m
-             FROM range(80) AS steps(i), (SELECT min(x) AS low, max(x) AS high, count(*) AS m FROM points)
-             WHERE m >= 8),
-    weighted AS (SELECT *, pow(1 - pow(abs(u), 3), 3) AS w
-                 FROM (SELECT *, (x - x0) / list_sort(list(abs(x - x0)) OVER (PARTITION BY point_no))[3 * m // 4] AS u
-                       FROM grid, points)
-                 WHERE abs(u) < 1)
-    SELECT point_no, x0, (t0 * (s2 * s4 - s3 * s3) - t1 * (s1 * s4 - s2 * s3) + t2 * (s1 * s3 - s2 * s2))
-                       / (s0 * (s2 * s4 - s3 * s3) - s1 * (s1 * s4 - s2 * s3) + s2 * (s1 * s3 - s2 * s2)) AS fit
-    FROM (SELECT point_no, x0, sum(w) AS s0, sum(w * u) AS s1, sum(w * u ** 2) AS s2, sum(w * u ** 3) AS s3,
-                 sum(w * u ** 4) AS s4, sum(w * y) AS t0, sum(w * u * y) AS t1, sum(w * u ** 2 * y) AS t2
-          FROM weighted GROUP BY ALL)"""
+def _curves_sql(rows: str) -> str:
+    """Local quadratic fits by Cramer's rule, one curve per ``tag`` of a subquery of enriched ratings."""
+    return f"""
+        WITH points AS (SELECT tag, years_to_rate AS x, avg(rating) AS y FROM {rows} WHERE x <= 200 GROUP BY tag, x),
+        grid AS (SELECT tag, CAST(i + 1 AS INT) AS point_no, low + (high - low) * i / 79 AS x0, m
+                 FROM (SELECT tag, min(x) AS low, max(x) AS high, count(*) AS m FROM points GROUP BY tag),
+                      range(80) AS steps(i)
+                 WHERE m >= 8),
+        radii AS (SELECT tag, point_no, x0, list_sort(list(abs(x - x0)))[3 * m // 4] AS h
+                  FROM grid JOIN points USING (tag) GROUP BY tag, point_no, x0, m),
+        sums AS (SELECT tag, point_no, x0, sum(w * y) AS t0, sum(w * u * y) AS t1, sum(w * u ** 2 * y) AS t2,
+                        sum(w) AS s0, sum(w * u) AS s1, sum(w * u ** 2) AS s2, sum(w * u ** 3) AS s3,
+                        sum(w * u ** 4) AS s4
+                 FROM (SELECT *, (x - x0) / h AS u, pow(1 - pow(abs(u), 3), 3) AS w FROM radii JOIN points USING (tag))
+                 WHERE abs(u) < 1 GROUP BY ALL)
+        SELECT tag, point_no, x0,
+               (t0 * (s2 * s4 - s3 * s3) - t1 * (s1 * s4 - s2 * s3) + t2 * (s1 * s3 - s2 * s2))
+               / (s0 * (s2 * s4 - s3 * s3) - s1 * (s1 * s4 - s2 * s3) + s2 * (s1 * s3 - s2 * s2)) AS fit
+        FROM sums"""
+
+
+_ONE_CURVE = f"(SELECT *, 'all' AS tag FROM {sql.features(sql.RATED)})"
+
+YEARS_TREND_SMOOTH_SQL = f"SELECT * EXCLUDE (tag) FROM ({_curves_sql(_ONE_CURVE)})"
+
+
+def tag_years_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A smoothed years-to-rate curve per genre tag, showing which kinds of movie gain or lose with age."""
+    data = Dataset(spark, data_dir)
+    return trends.tag_years_trends(data.ratings, data.movies)
+
+
+TAG_YEARS_TRENDS_SQL = _curves_sql(f"(FROM {sql.features(sql.RATED)} r JOIN {sql.MOVIE_TAGS} t USING (movie_id))")
 
 
 def supported_years_trend_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same curve through the well-supported groups only, with a 95% confidence band."""
+    """The smoothed years-to-rate curve through well-supported groups only, with a 95% confidence band."""
     data = Dataset(spark, data_dir)
     return trends.supported_years_trend(data.ratings, data.movies)
 

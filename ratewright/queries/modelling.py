@@ -224,3 +224,9 @@ def content_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How genre tags and the years since release predict a rating, for movies without any."""
     data = Dataset(spark, data_dir)
     return content.content_coefficients(data.ratings, data.movies)
+
+
+def cold_start_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the newer ratings of movies without a history from their tags and age alone."""
+    data = Dataset(spark, data_dir)
+    return modelling.cold_start_predictions(data.ratings, data.movies, data.feed)

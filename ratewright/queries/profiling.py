@@ -5,9 +5,10 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.operators.enrichment import with_features
-from ratewright.plans import audits, profiling, sketches
+from ratewright.plans import audits, profiling, reshaping, sketches
 from ratewright.queries import sql_fragments as sql
 from ratewright.runtime.scratch import output_folder
+from ratewright.sources import export
 from ratewright.sources.dataset import Dataset
 
 
@@ -115,17 +116,42 @@ USER_RATING_STATS_SQL = f"""
 
 def rating_matrix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user-by-movie matrix of latest ratings, one sparse row per user."""
-    return profiling.rating_matrix_rows(Dataset(spark, data_dir).ratings)
+    return reshaping.sparse_rows(Dataset(spark, data_dir).ratings)
 
 
+_LATEST_RATINGS = f"""(
+    FROM {sql.RATED}
+    QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC NULLS LAST, rating DESC) = 1)"""
+
 RATING_MATRIX_ROWS_SQL = f"""
     SELECT user_id, list(movie_id ORDER BY movie_id) AS movie_ids, list(rating ORDER BY movie_id) AS cell_ratings,
            CAST(count(*) AS INT) AS n_movies
-    FROM (FROM {sql.RATED}
-          QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC NULLS LAST, rating DESC) = 1)
+    FROM {_LATEST_RATINGS} GROUP BY user_id"""
+
+
+def pivot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's latest ratings of the twenty most rated movies, one column per movie."""
+    return reshaping.most_rated_wide(Dataset(spark, data_dir).ratings)
+
+
+PIVOT_WIDE_SQL = f"""
+    SELECT user_id, {", ".join(f"max(rating) FILTER (WHERE place = {i}) AS top_{i}" for i in range(1, 21))}
+    FROM {_LATEST_RATINGS} cells
+    JOIN (SELECT movie_id, row_number() OVER (ORDER BY count(*) DESC, movie_id) AS place
+          FROM {sql.RATED} GROUP BY movie_id) popularity USING (movie_id)
     GROUP BY user_id"""
 
 
+def write_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export the statistics of every movie as CSV, and return them as read back."""
+    stats, folder = movie_rating_stats(spark, data_dir), f"{output_folder(spark, output)}/movie_rating_stats"
+    export.write_results(stats, folder)
+    return export.read_results(spark, folder, stats.schema)
+
+
+WRITE_RESULTS_SQL = MOVIE_RATING_STATS_SQL
+
+
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count missing values, repeats, conflicts, and movies that are unlisted, unrated or undated."""
     data = Dataset(spark, data_dir)

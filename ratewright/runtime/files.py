@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Location:
-    """A path on a Hadoop-compatible file system. ``location / "name"`` is a child path."""
+    """A path on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -17,9 +17,6 @@ class Location:
     def __str__(self) -> str:
         return self._text
 
-    def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self._text}/{name}")
-
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

@@ -3,11 +3,13 @@
 import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ratewright.runtime.session import shuffle_partitions
 
@@ -17,7 +19,7 @@ MAX_CONCURRENT_JOBS = 6
 def in_parallel(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Run ``jobs`` concurrently and return their results in order. The first failure is raised."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
 
 
@@ -34,7 +36,7 @@ def bucket_count(spark: SparkSession, work: int, work_per_bucket: int) -> int:
 
 
 def apply_to_buckets(
-    rows: DataFrame, buckets: int, kernel: Callable[[pa.Table], pa.Table], schema: str
+    rows: DataFrame, buckets: int, kernel: Callable[[pa.Table], pa.Table], schema: pa.Schema
 ) -> DataFrame:
     """Call ``kernel`` once per value of the ``bucket`` column, which runs from 0 to ``buckets - 1``.
 
@@ -42,4 +44,4 @@ def apply_to_buckets(
     """
     partitions = min(buckets, shuffle_partitions(rows.sparkSession))
     dealt = rows.withColumn("bucket", F.col("bucket").cast("int")).repartitionById(partitions, "bucket")
-    return dealt.groupBy("bucket").applyInArrow(lambda table: kernel(table), schema)
+    return dealt.groupBy("bucket").applyInArrow(lambda table: kernel(table), from_arrow_schema(schema))

@@ -61,7 +61,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def transient_scratch() -> Iterator[None]:
-    """Discard, on leaving the block, whatever this thread materialized inside it."""
+    """Discard, on leaving the block or decorated function, whatever was materialized inside it."""
     frames: list[DataFrame] = []
     token = _transient.set(frames)
     try:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative jobs repeat their plans, so compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording a Python call site for every Column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -20,6 +24,8 @@ DEFAULT_SETTINGS = {
 SMALLEST_SPLIT_BYTES = 4 << 20
 BYTES_WORTH_A_TASK = 512 << 10
 
+_settings_lock = RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Every job also runs on a plain session."""
@@ -29,18 +35,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` inside the block and put the earlier values back afterwards."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    """Apply ``settings`` inside the block, one thread at a time, and then put the earlier values back."""
+    with _settings_lock:
+        earlier = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -65,4 +72,4 @@ def spread(frame: DataFrame) -> DataFrame:
     size = source_bytes(frame)
     if size < BYTES_WORTH_A_TASK or 2 * size >= cores * SMALLEST_SPLIT_BYTES:
         return frame
-    return frame.repartition(min(cores, size // BYTES_WORTH_A_TASK + 1))
+    return frame.repartition(min(cores, size // BYTES_WORTH_A_TASK + 1), *frame.columns)

@@ -9,6 +9,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,6 +20,56 @@ MIN_PARTS_TO_COMPACT = 16
 MAX_PARTS = 1024
 
 
+@dataclass(frozen=True)
+class _Commit:
+    """What a table consists of. ``parts`` gives each subfolder's size, and ``batches`` are inclusive ranges."""
+
+    schema: dict
+    parts: dict[str, int] = field(default_factory=dict)
+    partition_by: str | None = None
+    batches: Sequence[Sequence[int]] = ()
+    properties: dict = field(default_factory=dict)
+
+    def has_batch(self, batch: int) -> bool:
+        return any(low <= batch <= high for low, high in self.batches)
+
+    def with_batch(self, batch: int, part: dict[str, int]) -> "_Commit":
+        ranges: list[list[int]] = []
+        for low, high in sorted([*self.batches, [batch, batch]]):
+            if ranges and low == ranges[-1][1] + 1:
+                ranges[-1][1] = high
+            else:
+                ranges.append([low, high])
+        return replace(self, parts=self.parts | part, batches=ranges)
+
+    @property
+    def worth_compacting(self) -> bool:
+        """Waiting until additions outweigh the first part rewrites each row only a few times."""
+        first, *added = self.parts.values()
+        return len(self.parts) >= (MIN_PARTS_TO_COMPACT if sum(added) >= first else MAX_PARTS)
+
+
+class Snapshot:
+    """A table as of one commit. Later commits do not change it."""
+
+    def __init__(self, spark: SparkSession, path: str, commit: _Commit):
+        self.properties = commit.properties
+        self.folders = [f"{path}/{part}" for part in commit.parts]
+        self._spark = spark
+        self._schema = StructType.fromJson(commit.schema)
+        self._partition_by = commit.partition_by
+
+    def rows(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*self.folders).select(*self._schema.names)
+
+    def partition(self, value: str, *columns: str) -> DataFrame:
+        """Some columns of one partition. Unlike a filter, this shows the planner the partition's own size."""
+        folder = Location(self._spark, f"{self.folders[0]}/{self._partition_by}={value}")
+        if not folder.exists():
+            return self.rows().select(*columns).limit(0)
+        return self._spark.read.schema(StructType([self._schema[name] for name in columns])).parquet(str(folder))
+
+
 class Table:
     """A published table that can be replaced, or appended to once per numbered batch."""
 
@@ -29,82 +80,68 @@ class Table:
     def exists(self) -> bool:
         return self._commit_file(1).exists()
 
+    def snapshot(self) -> Snapshot:
+        _, commit = self._latest()
+        if commit is None:
+            raise FileNotFoundError(f"No table has been committed at {self.path}")
+        return Snapshot(self.spark, self.path, commit)
+
     def read(self) -> DataFrame:
         """The rows of the latest commit. Later commits do not change the returned frame."""
-        return self.read_with_properties()[0]
-
-    def read_with_properties(self) -> tuple[DataFrame, dict]:
-        """The rows of the latest commit, and the values that ``replace`` stored beside them."""
-        state = self._existing_state()
-        schema = StructType.fromJson(state["schema"])
-        folders = [f"{self.path}/{part['folder']}" for part in state["parts"]]
-        rows = self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
-        return (self._combine(rows) if len(folders) > 1 else rows), state["properties"]
-
-    def replace(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), properties: dict | None = None
-    ) -> DataFrame:
+        return self.snapshot().rows()
+
+    def replace(self, rows: DataFrame, partition_by: str | None = None, **properties: object) -> DataFrame:
         """Make ``rows`` the whole table, forget applied batches, and return the table as read back."""
-        version = self._version()
+        version, _ = self._latest()
         part = self._write_part(rows, partition_by)
-        self._commit(version + 1, _new_state(rows, [part], partition_by, properties))
+        self._commit(version + 1, _Commit(rows.schema.jsonValue(), part, partition_by, properties=properties))
         return self.read()
 
     def has_batch(self, batch: int) -> bool:
-        return self.exists() and _covers(self._existing_state()["batches"], batch)
+        _, commit = self._latest()
+        return commit is not None and commit.has_batch(batch)
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add ``rows``, unless batch number ``batch`` was added before."""
-        version = self._version()
-        state = self._state(version) if version else _new_state(rows, [])
-        if _covers(state["batches"], batch):
+        version, commit = self._latest()
+        commit = commit or _Commit(rows.schema.jsonValue())
+        if commit.has_batch(batch):
             return
-        if state["partition_by"]:
+        if commit.partition_by:
             raise ValueError(f"{self.path} is partitioned and can only be replaced")
-        expected = StructType.fromJson(state["schema"]).simpleString()
+        expected = StructType.fromJson(commit.schema).simpleString()
         if rows.schema.simpleString() != expected:
             raise ValueError(f"{self.path} holds {expected}, not {rows.schema.simpleString()}")
-        parts = [*state["parts"], self._write_part(rows)]
-        self._commit(version + 1, {**state, "parts": parts, "batches": _including(state["batches"], batch)})
-        if _worth_compacting(parts):
+        commit = commit.with_batch(batch, self._write_part(rows))
+        self._commit(version + 1, commit)
+        if commit.worth_compacting:
             self.compact()
 
     def compact(self) -> None:
         """Rewrite the table as a single subfolder. Its rows and applied batches stay the same."""
-        version = self._version()
-        state = self._existing_state()
-        if len(state["parts"]) > 1:
-            self._commit(version + 1, {**state, "parts": [self._write_part(self.read())]})
-
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        return rows
+        version, commit = self._latest()
+        if commit and len(commit.parts) > 1:
+            self._commit(version + 1, replace(commit, parts=self._write_part(self.read())))
 
-    def _write_part(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> dict:
+    def _write_part(self, rows: DataFrame, partition_by: str | None = None) -> dict[str, int]:
         folder = f"rows-{uuid.uuid4().hex[:16]}"
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by) or None)
-        return {"folder": folder, "bytes": Location(self.spark, f"{self.path}/{folder}").size()}
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
+        return {folder: Location(self.spark, f"{self.path}/{folder}").size()}
 
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/_commits/{version:010d}.json")
 
-    def _commit(self, version: int, state: dict) -> None:
-        self._commit_file(version).create_text(json.dumps(state))
-
-    def _state(self, version: int) -> dict:
-        return json.loads(self._commit_file(version).read_text())
-
-    def _existing_state(self) -> dict:
-        if version := self._version():
-            return self._state(version)
-        raise FileNotFoundError(f"No table has been committed at {self.path}")
+    def _commit(self, version: int, commit: _Commit) -> None:
+        self._commit_file(version).create_text(json.dumps(asdict(commit)))
 
-    def _version(self) -> int:
-        """The number of commits. They have no gaps, so a few probes replace a long listing."""
+    def _latest(self) -> tuple[int, _Commit | None]:
+        """The number of commits and the last one. They have no gaps, so a few probes replace a long listing."""
         absent = 1
         while self._commit_file(absent).exists():
             absent *= 2
         unknown = range(absent // 2 + 1, absent)
-        return absent // 2 + bisect_left(unknown, True, key=lambda v: not self._commit_file(v).exists())
+        version = absent // 2 + bisect_left(unknown, True, key=lambda number: not self._commit_file(number).exists())
+        return version, _Commit(**json.loads(self._commit_file(version).read_text())) if version else None
 
 
 class KeyedTable(Table):
@@ -123,38 +160,6 @@ class KeyedTable(Table):
         """Merge ``rows`` in, unless batch number ``batch`` was merged before."""
         self.append(self._merge(rows), batch)
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        return self._merge(rows)
-
-
-def _new_state(
-    rows: DataFrame, parts: list[dict], partition_by: Sequence[str] = (), properties: dict | None = None
-) -> dict:
-    return {
-        "schema": rows.schema.jsonValue(),
-        "partition_by": list(partition_by),
-        "parts": parts,
-        "batches": [],
-        "properties": properties or {},
-    }
-
-
-def _worth_compacting(parts: list[dict]) -> bool:
-    """Waiting until additions outweigh the first part rewrites each row only a few times."""
-    added = sum(part["bytes"] for part in parts[1:])
-    return len(parts) >= MAX_PARTS or (len(parts) >= MIN_PARTS_TO_COMPACT and added >= parts[0]["bytes"])
-
-
-def _covers(ranges: list[list[int]], number: int) -> bool:
-    return any(low <= number <= high for low, high in ranges)
-
-
-def _including(ranges: list[list[int]], number: int) -> list[list[int]]:
-    """Add a number to disjoint inclusive ranges, joining those that touch."""
-    joined: list[list[int]] = []
-    for low, high in sorted([*ranges, [number, number]]):
-        if joined and low == joined[-1][1] + 1:
-            joined[-1][1] = high
-        else:
-            joined.append([low, high])
-    return joined
+    def read(self) -> DataFrame:
+        snapshot = self.snapshot()
+        return self._merge(snapshot.rows()) if len(snapshot.folders) > 1 else snapshot.rows()

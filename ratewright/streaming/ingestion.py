@@ -28,7 +28,9 @@ class IngestLines(StreamJob):
         accepted = parsed.accepted.selectExpr(
             "batch_no", "1 AS n_accepted", "0 AS n_quarantined", "rating AS rating_sum", "ts AS min_ts", "ts AS max_ts"
         )
-        rejected = parsed.quarantined.selectExpr("batch_no", "0 AS n_accepted", "1 AS n_quarantined", "0D AS rating_sum")
+        rejected = parsed.quarantined.selectExpr(
+            "batch_no", "0 AS n_accepted", "1 AS n_quarantined", "0D AS rating_sum"
+        )
         in_parallel(
             self.spark,
             partial(Table(self.spark, f"{self.output}/ratings").append, parsed.accepted, batch_id),

@@ -21,6 +21,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _BEFORE_FIRST_BATCH = -1
@@ -65,8 +66,8 @@ class StreamJob(ABC):
 
     def create_tables(self) -> None:
         """Publish the job's tables empty, so that they can be read before any file has arrived."""
-        nothing = self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.stream().schema])
-        self._write_stored(nothing, _BEFORE_FIRST_BATCH)
+        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.stream().schema]
+        self._write_stored(self.spark.range(0).select(*columns), _BEFORE_FIRST_BATCH)
 
     def _parquet_stream(self, folder: str, schema: str) -> DataFrame:
         Location(self.spark, folder).make_folder()

@@ -114,8 +114,9 @@ class RequestOutcomes(FeedJob):
             open_days.join(events.withColumn("day", epoch_day(F.col("ts"))), ["user_id", "movie_id", "day"])
             .withColumn("wait_seconds", F.col("ts") - F.col("asked_ts"))
             .where(F.col("wait_seconds").between(0, SECONDS_PER_DAY))
+            .select("request_id", "event_id", "rating", "wait_seconds")
         )
-        return stack([matches.select("request_id", "event_id", "rating", "wait_seconds"), requests.select("request_id")])
+        return stack([matches, requests.select("request_id")])
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self._outcomes.upsert(batch, batch_id)
@@ -135,6 +136,5 @@ def _per_user(totals: DataFrame) -> DataFrame:
 
 
 def _without_superseded(outcomes: DataFrame) -> DataFrame:
-    answered = outcomes.where("event_id IS NOT NULL")
-    waiting = outcomes.where("event_id IS NULL").join(answered.select("request_id").distinct(), "request_id", "left_anti")
-    return answered.unionByName(waiting)
+    answered, waiting = outcomes.where("event_id IS NOT NULL"), outcomes.where("event_id IS NULL")
+    return answered.unionByName(waiting.join(answered.select("request_id").distinct(), "request_id", "left_anti"))
