@@ -1,11 +1,16 @@
-"""Comparing Spark results with DuckDB and with plain Python rows."""
+"""Comparing Spark results with DuckDB and with plain Python rows, and stopping jobs halfway."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from unittest.mock import patch
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
+from ratewright.sources.table import Table
+
 TABLES = ("ratings", "movies", "rating_lines", "movie_lines", "rating_feed", "score_requests")
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
@@ -23,7 +28,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     """Same column names, types and rows, in any order."""
     with connect(folder) as connection:
         expected = connection.sql(sql)
-        assert frame.dtypes == [(name, _spark_type(str(t))) for name, t in zip(expected.columns, expected.types)]
+        assert frame.dtypes == list(zip(expected.columns, map(_spark_type, map(str, expected.types)), strict=True))
         assert_rows(frame, expected.fetchall())
 
 
@@ -39,6 +44,34 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
 
 
+def records_of(frame: DataFrame) -> list[dict]:
+    return frame.toArrow().to_pylist()
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan that actually ran, after adaptive execution."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
+@contextmanager
+def stopped_at_commit(table_name: str, version: int = 1) -> Iterator[None]:
+    """Expect the block to stop after a table's rows are written, but before that version is committed."""
+    commit = Table._commit
+
+    def failing(table: Table, number: int, contents: object) -> None:
+        if table.path.endswith(f"/{table_name}") and number == version:
+            raise Stopped("stopped on purpose")
+        commit(table, number, contents)
+
+    with patch.object(Table, "_commit", failing), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
 def _spark_type(duckdb_type: str) -> str:
     if duckdb_type.endswith("[]"):
         return f"array<{_spark_type(duckdb_type[:-2])}>"
