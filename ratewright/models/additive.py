@@ -53,7 +53,7 @@ class AdditiveModel:
         for factor in sorted(self.effects, key=lambda factor: factor == "user_id"):
             table = self.effects[factor].withColumnsRenamed({"n": f"{factor}_n", "effect": f"{factor}_effect"})
             keys = rows if factor in rows.columns else described
-            scored = lookup(scored, table, factor, match_nulls=factor not in ID_FACTORS, keys_like=keys)
+            scored = lookup(scored, table, factor, match_nulls=factor not in ID_FACTORS, keys_from=keys)
         effects = [F.col(f"{factor}_effect") for factor in self.effects]
         return scored.withColumns(
             {

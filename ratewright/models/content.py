@@ -46,5 +46,5 @@ def predict_from_content(coefficients: DataFrame, rows: DataFrame, movies: DataF
     per_movie = lookup(terms, coefficients, "term").groupBy("movie_id").agg(F.sum("coefficient").alias("from_tags"))
     decades = F.when(F.col("years_to_rate") <= MAX_PLAUSIBLE_YEARS, F.col("years_to_rate") / 10)
     prediction = F.zeroifnull("from_tags") + F.zeroifnull(decades * per_decade) + intercept
-    described = lookup(with_features(rows, movies), per_movie, "movie_id", keys_like=rows)
+    described = lookup(with_features(rows, movies), per_movie, "movie_id", keys_from=rows)
     return described.select(*rows.columns, prediction.alias("prediction"))

@@ -21,7 +21,7 @@ def dense_core(links: DataFrame, min_movies_per_user: int, min_users_per_movie:
     pairs = materialize(links.select("user_id", "movie_id").distinct())
     required = F.when(F.col("kind") == "user", min_movies_per_user).otherwise(min_users_per_movie)
     degrees = materialize(stack(_degrees(pairs, kind, 1) for kind in _OTHER_SIDE))
-    while not (leaving := degrees.where(F.col("degree") < required)).isEmpty():
+    while not (leaving := materialize(degrees.where(F.col("degree") < required))).isEmpty():
         changes = [degrees.where(F.col("degree") >= required)]
         for kind, other in _OTHER_SIDE.items():
             ids = leaving.where(F.col("kind") == kind).select(F.col("entity_id").alias(f"{kind}_id"))
@@ -30,8 +30,8 @@ def dense_core(links: DataFrame, min_movies_per_user: int, min_users_per_movie:
             F.sum("degree").alias("degree"), (F.max("degree") > 0).alias("is_member")
         )
         previous, degrees = degrees, materialize(updated.where("is_member").drop("is_member"))
-        discard(previous)
-    discard(pairs)
+        discard(previous, leaving)
+    discard(pairs, leaving)
     return degrees
 
 
@@ -72,7 +72,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(materialize(_strongest_neighbours(edges, seed=len(merges))))
         previous = merged = edges
         for end in "ab":
-            merged = _relabelled(merged, end, merges[-1], keys_like=previous)
+            merged = _relabelled(merged, end, merges[-1], keys_from=previous)
         edges = _simple_edges(merged)
         discard(previous)
 
@@ -101,6 +101,6 @@ def _strongest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("vertex").agg(F.max_by("label", "strength").alias("label"))
 
 
-def _relabelled(rows: DataFrame, column: str, labels: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
-    found = lookup(rows, labels.toDF(column, "new_label"), column, keys_like=keys_like)
+def _relabelled(rows: DataFrame, column: str, labels: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+    found = lookup(rows, labels.toDF(column, "new_label"), column, keys_from=keys_from)
     return found.withColumn(column, F.coalesce("new_label", column)).drop("new_label")

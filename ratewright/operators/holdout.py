@@ -139,7 +139,7 @@ def with_coverage(candidates: DataFrame, training: DataFrame) -> DataFrame:
     checked = candidates
     for key, flag in (("user_id", "user_known"), ("movie_id", "movie_known")):
         known = training.select(key).distinct().withColumn(flag, F.lit(True))
-        checked = lookup(checked, known, key, keys_like=candidates).fillna(False, [flag])
+        checked = lookup(checked, known, key, keys_from=candidates).fillna(False, [flag])
     return checked
 
 
@@ -173,7 +173,7 @@ def _hold_out(rows: DataFrame, draw: Draw) -> tuple[DataFrame, DataFrame]:
         return materialize(drawn.groupBy(key).agg(F.every("picked").alias(stranded)).where(stranded))
 
     users, movies = in_parallel(rows.sparkSession, partial(only_picked, "user_id"), partial(only_picked, "movie_id"))
-    checked = lookup(lookup(picked, users, "user_id"), movies, "movie_id", keys_like=picked)
+    checked = lookup(lookup(picked, users, "user_id"), movies, "movie_id", keys_from=picked)
     covered = F.isnull("user_id_stranded") & F.isnull("movie_id_stranded")
     checked = materialize(checked.select(*rows.columns, covered.alias("held")))
     returned, held = (checked.where(condition).drop("held") for condition in ("NOT held", "held"))

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from ratewright.runtime.session import broadcast_limit, shuffle_partitions, source_bytes
 
 # A key with more rows than this is spread over several tasks.
-HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS = 20_000
 # Sampling keeps about this many rows of a key that is just hot.
-HOT_KEY_EVIDENCE = 100
+HOT_KEY_EVIDENCE = 50
 # Any key beyond the heaviest thousand holds under 0.1% of the rows; adaptive execution splits those.
 MAX_SALTED_KEYS = 1_000
 
-# Rows that amount to no more than this many broadcasts fit one task, so their skew is not examined.
+# A side that amounts to no more than this many broadcasts fits one task, and is simply shuffled.
 _FEW_BROADCASTS = 3
 _SALT = "_salt"
 
@@ -27,24 +27,26 @@ def lookup(
     how: str = "left",
     *,
     match_nulls: bool = False,
-    keys_like: DataFrame | None = None,
+    keys_from: DataFrame | None = None,
     hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on equal keys. ``how`` is left, inner, left_semi or left_anti.
 
-    Spark broadcasts a table within the session's size limit, and then skew does no harm. Beyond
-    the limit, the hot keys of ``rows`` are salted and only their table rows are repeated.
+    Spark broadcasts a table within the session's size limit, and then skew does no harm. A larger
+    table is first cut down to the keys asked for if the rows are few. Otherwise the hot keys of
+    ``rows`` are salted, and only their table rows are repeated.
 
-    With ``match_nulls``, null is a key like any other. ``keys_like`` is a frame that is cheaper
-    to scan than ``rows`` and has about the same keys; it is sampled in their place.
+    With ``match_nulls``, null is a key like any other. ``keys_from`` is the frame that the keys of
+    ``rows`` came from, if that is cheaper to scan.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    sampled = rows if keys_like is None else keys_like
     limit = broadcast_limit(rows.sparkSession)
-    if source_bytes(table) > limit and source_bytes(sampled) > _FEW_BROADCASTS * limit:
-        hashed = sampled.select(F.xxhash64(*keys).alias("key"))
-        heaviest = heavy_keys(hashed, ["key"], hot_key_rows).orderBy(F.desc("slices")).limit(MAX_SALTED_KEYS)
-        if hot := [row.key for row in heaviest.collect()]:
+    if (table_bytes := source_bytes(table)) > limit:
+        wanted = (rows if keys_from is None else keys_from).select(*keys)
+        wanted_bytes = source_bytes(wanted)
+        if wanted_bytes <= limit and table_bytes > _FEW_BROADCASTS * limit:
+            table = join_on_keys(table, wanted.distinct(), keys, "left_semi", match_nulls=match_nulls)
+        elif wanted_bytes > _FEW_BROADCASTS * limit and (hot := _hot_hashes(wanted, hot_key_rows)):
             table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
             rows, table = _salted(rows, table, F.xxhash64(*keys).isin(hot))
             keys.append(_SALT)
@@ -77,6 +79,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def _hot_hashes(keys: DataFrame, hot_key_rows: int) -> list[int]:
+    heavy = heavy_keys(keys.select(F.xxhash64(*keys.columns).alias("hash")), ["hash"], hot_key_rows)
+    return [key.hash for key in heavy.orderBy(F.desc("slices")).limit(MAX_SALTED_KEYS).collect()]
+
+
 def _salted(rows: DataFrame, table: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
     # Salting by input partition also separates identical rows, and repeats exactly on a task retry.
     slices = 4 * shuffle_partitions(rows.sparkSession)

@@ -16,7 +16,7 @@ def sample_keys(rows: DataFrame, key: str, size: int = SAMPLE_SIZE, seed: int =
 
 def rows_of_sampled_users(ratings: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """Every row of ``size`` randomly drawn users."""
-    return ratings.join(sample_keys(ratings, "user_id", size, seed), "user_id", "left_semi")
+    return ratings.join(F.broadcast(sample_keys(ratings, "user_id", size, seed)), "user_id", "left_semi")
 
 
 def incidence_sample(ratings: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:

@@ -53,7 +53,7 @@ def yearly_backtest(ratings: DataFrame, lam: float = DEFAULT_PENALTY) -> DataFra
     )
     targets = F.broadcast(literal_table(ratings.sparkSession, fits, _FIT_SCHEMA))
     replayed = (
-        lookup(lookup(dated, active_years, "user_id"), movie_effects, "movie_id", keys_like=dated)
+        lookup(lookup(dated, active_years, "user_id"), movie_effects, "movie_id", keys_from=dated)
         .withColumn("target", F.explode("active_years"))
         .where("target >= year_rated")
         .join(targets, "target")

@@ -28,7 +28,7 @@ def delivery_diff(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``status``: ``same`` if the row is stored, ``changed`` if only its pair is, else ``new``."""
     pairs = stored.select(*_PAIR).distinct().withColumn("has_pair", F.lit(True))
     rows = stored.select(*RATING_COLUMNS).distinct().withColumn("has_row", F.lit(True))
-    checked = lookup(lookup(delivered, pairs, _PAIR), rows, RATING_COLUMNS, keys_like=delivered)
+    checked = lookup(lookup(delivered, pairs, _PAIR), rows, RATING_COLUMNS, keys_from=delivered)
     status = F.when(F.col("has_row"), "same").when(F.col("has_pair"), "changed").otherwise("new")
     return checked.select(*delivered.columns, status.alias("status"))
 

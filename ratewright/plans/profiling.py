@@ -61,7 +61,8 @@ def column_profile(ratings: DataFrame, movies: DataFrame, totals: DataFrame | No
 
 def preview_rows(ratings: DataFrame, movies: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     """The first enriched ratings by user, movie, time and rating, numbered as ``row_no``."""
-    return with_features(top_rows(ratings, ["user_id", "movie_id", "ts", "rating"], count, "row_no"), movies)
+    first = top_rows(ratings, ["user_id", "movie_id", "ts", "rating"], count, "row_no")
+    return with_features(materialize(first), movies).orderBy("row_no")
 
 
 def feature_correlations(ratings: DataFrame, movies: DataFrame, columns=CORRELATED_COLUMNS) -> DataFrame:

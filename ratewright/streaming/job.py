@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratewright.runtime.files import Location
 from ratewright.runtime.scratch import materialize, transient_scratch
-from ratewright.runtime.session import session_settings
+from ratewright.runtime.session import session_settings, shuffle_partitions
 
 # State is kept in RocksDB, off the heap, and each batch uploads only its changes to the checkpoint.
 STATE_SETTINGS = {
@@ -40,6 +40,7 @@ class StreamJob(ABC):
         self.inbox = str(inbox)
         self.output = str(output)
         self.source_options = source_options
+        self._checkpoint = f"{output}/_checkpoint"
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -53,16 +54,23 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of the last finished micro-batch. It can be read while the job runs."""
 
-    def start(self, **trigger: object) -> StreamingQuery:
-        """Start or resume the query with a Spark trigger, such as ``processingTime="1 minute"``."""
+    def start(self, state_partitions: int | None = None, **trigger: object) -> StreamingQuery:
+        """Start or resume the query with a Spark trigger, such as ``processingTime="1 minute"``.
+
+        The first start fixes ``state_partitions`` for good; by default they are the shuffle partitions.
+        """
         writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self._write_stored)
-        writer = writer.option("checkpointLocation", f"{self.output}/_checkpoint")
-        with session_settings(self.spark, STATE_SETTINGS):
+        writer = writer.option("checkpointLocation", self._checkpoint)
+        partitions = str(state_partitions or shuffle_partitions(self.spark))
+        with session_settings(self.spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self) -> None:
+    def catch_up(self, state_partitions: int | None = None) -> None:
         """Process every file that has arrived since the last run, and stop."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(state_partitions, availableNow=True).awaitTermination()
+
+    def has_run(self) -> bool:
+        return Location(self.spark, self._checkpoint).exists()
 
     def create_tables(self) -> None:
         """Publish the job's tables empty, so that they can be read before any file has arrived."""

@@ -2,38 +2,55 @@
 
 import uuid
 from collections.abc import Callable, Sequence
-from functools import partial
+from dataclasses import dataclass
 from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.runtime.session import source_bytes
 from ratewright.sources.lines import write_lines
 from ratewright.streaming.job import StreamJob
 
 ARRIVALS = 3
+SOURCE_BYTES_PER_STATE_PARTITION = 256 << 20
+MAX_STATE_PARTITIONS = 20_000
 
-# Calling an arrival writes its files into an inbox.
-Arrival = Callable[[], object]
+
+@dataclass(frozen=True)
+class Arrival:
+    """Rows that reach an inbox together, and how they are written as files."""
+
+    rows: DataFrame
+    inbox: str
+    write: Callable[[DataFrame, str], object]
+
+    def land(self) -> None:
+        self.write(self.rows, f"{self.inbox}/arrival-{uuid.uuid4().hex[:12]}")
 
 
 def replay(job: StreamJob, *sources: Sequence[Arrival]) -> DataFrame:
     """Land the next arrival of every source and let ``job`` catch up, until none is left.
 
-    The job is stopped while files land, so it never sees part of an arrival.
+    The job is stopped while files land, so it never sees part of an arrival. Its output folder
+    must be new, as a second replay would deliver every row again.
     """
+    if job.has_run():
+        raise FileExistsError(f"A replay needs a new output folder, but a job has already run in {job.output}")
     if not any(sources):
         job.create_tables()
+    needed = sum(source_bytes(source[0].rows) for source in sources if source) // SOURCE_BYTES_PER_STATE_PARTITION
+    partitions = max(job.spark.sparkContext.defaultParallelism, min(needed, MAX_STATE_PARTITIONS))
     for arrivals in zip_longest(*sources):
-        for land in filter(None, arrivals):
-            land()
-        job.catch_up()
+        for arrival in filter(None, arrivals):
+            arrival.land()
+        job.catch_up(partitions)
     return job.result()
 
 
 def row_arrivals(rows: DataFrame, clock: Column, inbox: str, count: int = ARRIVALS) -> list[Arrival]:
     """``rows`` as Parquet files, one equal span of the integer ``clock`` at a time."""
-    return [partial(span.write.parquet, _new_folder(inbox)) for span in _spans(rows, clock, count)]
+    return [Arrival(span, inbox, _write_parquet) for span in _spans(rows, clock, count)]
 
 
 def feed_arrivals(feed: DataFrame, inbox: str, count: int = ARRIVALS) -> list[Arrival]:
@@ -43,7 +60,7 @@ def feed_arrivals(feed: DataFrame, inbox: str, count: int = ARRIVALS) -> list[Ar
 
 def line_arrivals(lines: DataFrame, inbox: str, count: int = ARRIVALS) -> list[Arrival]:
     """``(batch_no, line)`` rows as text files, in the order of their batches."""
-    return [partial(write_lines, span, _new_folder(inbox)) for span in _spans(lines, F.col("batch_no"), count)]
+    return [Arrival(span, inbox, write_lines) for span in _spans(lines, F.col("batch_no"), count)]
 
 
 def _spans(rows: DataFrame, clock: Column, count: int) -> list[DataFrame]:
@@ -54,5 +71,5 @@ def _spans(rows: DataFrame, clock: Column, count: int) -> list[DataFrame]:
     return [rows.where(clock.between(start, start + length - 1)) for start in range(first, last + 1, length)]
 
 
-def _new_folder(inbox: str) -> str:
-    return f"{inbox}/arrival-{uuid.uuid4().hex[:12]}"
+def _write_parquet(rows: DataFrame, folder: str) -> None:
+    rows.write.parquet(folder)

@@ -68,22 +68,22 @@ class LiveUserEffects(FeedJob):
         events = events.select("event_id", "user_id", "received_at", "prediction", "residual")
         # Predictions are committed first, so the totals they read never include their own batch.
         if not self._predictions.has_batch(batch_id):
-            self._predictions.append(self._predicted(events), batch_id)
+            self._predictions.append(self._predicted(events, batch.select("user_id")), batch_id)
         self._learned.upsert(events.selectExpr("user_id", "1 AS n", "residual AS total"), batch_id)
 
     def result(self) -> DataFrame:
         return self._predictions.read()
 
-    def _predicted(self, events: DataFrame) -> DataFrame:
+    def _predicted(self, events: DataFrame, users: DataFrame) -> DataFrame:
         lam = self._model.lam
         history = self._model.effects["user_id"].withColumn("total", F.col("effect") * (F.col("n") + lam))
         known = stack([history, self._learned.read()] if self._learned.exists() else [history])
-        past = _per_user(known.join(events.select("user_id").distinct(), "user_id", "left_semi"))
+        past = _per_user(known.join(users.distinct(), "user_id", "left_semi"))
         earlier = {"batch_n": F.lit(1), "batch_total": F.col("residual")}
         ordered = with_sums_before(events, ["received_at", "event_id"], earlier, by=["user_id"])
         n_before = F.zeroifnull("n") + F.col("batch_n")
         effect = F.zeroifnull(F.try_divide(F.zeroifnull("total") + F.col("batch_total"), n_before + lam))
-        return lookup(ordered, past, "user_id", keys_like=events).select(
+        return lookup(ordered, past, "user_id", keys_from=users).select(
             "event_id",
             "user_id",
             n_before.alias("n_before"),

@@ -1,3 +1,4 @@
+import re
 from itertools import accumulate
 
 import pytest
@@ -33,6 +34,15 @@ def test_salting_never_changes_a_join(frame, skewed, how, match_nulls):
     assert_rows(lookup(skewed, table, "key", how, match_nulls=match_nulls, hot_key_rows=200), rows_of(expected))
 
 
+@pytest.mark.parametrize("match_nulls", [False, True])
+def test_a_large_table_is_cut_down_to_the_keys_of_few_rows(spark, frame, match_nulls):
+    table = spark.range(100_000).selectExpr("nullif(id, 0) AS key", "id * 2 AS label")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        joined = lookup(frame([(5,), (5,), (None,), (-1,)], "key bigint"), table, "key", match_nulls=match_nulls)
+        assert_rows(joined, [(5, 10), (5, 10), (None, 0 if match_nulls else None), (-1, None)])
+        assert re.search("BroadcastHashJoin.*LeftSemi", final_plan(joined))
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_hot_key_is_spread_over_tasks(frame, skewed):
     joined = lookup(skewed, frame([(7, "hot")], "key bigint, label string"), "key", hot_key_rows=200)
