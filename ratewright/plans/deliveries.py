@@ -17,6 +17,7 @@ from ratewright.operators.enrichment import overall_mean, rated
 from ratewright.operators.joins import lookup
 from ratewright.plans.ingestion import parse_movies, parse_ratings
 from ratewright.runtime.parallel import in_parallel
+from ratewright.runtime.scratch import materialize
 from ratewright.sources.dataset import RATING_COLUMNS
 from ratewright.sources.lines import list_batches, read_lines
 from ratewright.sources.table import KeyedTable, Table
@@ -25,9 +26,13 @@ _PAIR = ["user_id", "movie_id"]
 
 
 def delivery_diff(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add ``status``: ``same`` if the row is stored, ``changed`` if only its pair is, else ``new``."""
-    pairs = stored.select(*_PAIR).distinct().withColumn("has_pair", F.lit(True))
-    rows = stored.select(*RATING_COLUMNS).distinct().withColumn("has_row", F.lit(True))
+    """Add ``status``: ``same`` if the row is stored, ``changed`` if only its pair is, else ``new``.
+
+    The stored ratings are joined once, to find the few whose pair was delivered.
+    """
+    overlap = lookup(stored.select(*RATING_COLUMNS), delivered.select(*_PAIR).distinct(), _PAIR, "left_semi")
+    rows = materialize(overlap.distinct()).withColumn("has_row", F.lit(True))
+    pairs = rows.select(*_PAIR).distinct().withColumn("has_pair", F.lit(True))
     checked = lookup(lookup(delivered, pairs, _PAIR), rows, RATING_COLUMNS, keys_from=delivered)
     status = F.when(F.col("has_row"), "same").when(F.col("has_pair"), "changed").otherwise("new")
     return checked.select(*delivered.columns, status.alias("status"))

@@ -67,7 +67,8 @@ STREAM_MOVIE_EFFECTS_SQL = f"""
 
 def stream_daily_genre_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Daily count, mean and standard error per genre string, setting late events aside."""
-    return _replay_feed(DailyGenreProfile(spark, *_folders(spark, output), Dataset(spark, data_dir).movies), data_dir)
+    job = DailyGenreProfile(spark, *_folders(spark, output), Dataset(spark, data_dir).movies, in_order=True)
+    return _replay_feed(job, data_dir)
 
 
 STREAM_DAILY_GENRE_PROFILE_SQL = f"""

@@ -24,9 +24,9 @@ class ModelMonitor(FeedJob):
     """
 
     def __init__(
-        self, spark: SparkSession, inbox: str, output: str, model_path: str, movies: DataFrame, **source_options: object
+        self, spark: SparkSession, inbox: str, output: str, model_path: str, movies: DataFrame, **options: object
     ):
-        super().__init__(spark, inbox, output, **source_options)
+        super().__init__(spark, inbox, output, **options)
         self._model = AdditiveModel.load(spark, model_path)
         self._movies = movies
         self._windows = KeyedTable(spark, f"{output}/windows", _per_window)
@@ -54,8 +54,8 @@ class LiveUserEffects(FeedJob):
     Files must arrive in order of ``received_at``.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, output: str, model: AdditiveModel, **source_options: object):
-        super().__init__(spark, inbox, output, **source_options)
+    def __init__(self, spark: SparkSession, inbox: str, output: str, model: AdditiveModel, **options: object):
+        super().__init__(spark, inbox, output, in_order=True, **options)
         self._model = model
         self._predictions = Table(spark, f"{output}/predictions")
         self._learned = KeyedTable(spark, f"{output}/user_totals", _per_user)
@@ -99,8 +99,8 @@ class RequestOutcomes(FeedJob):
     enters ``outcomes`` as unanswered at once, and that row gives way when a match is found.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, output: str, request_inbox: str, **source_options: object):
-        super().__init__(spark, inbox, output, **source_options)
+    def __init__(self, spark: SparkSession, inbox: str, output: str, request_inbox: str, **options: object):
+        super().__init__(spark, inbox, output, **options)
         self.request_inbox = str(request_inbox)
         self._outcomes = KeyedTable(spark, f"{output}/outcomes", _without_superseded)
 

@@ -121,6 +121,25 @@ def test_figures_can_be_read_while_the_job_runs(spark, folders):
         query.stop()
 
 
+def test_an_ordered_feed_forgets_old_ids_and_still_drops_their_copies(spark, lonely, folders):
+    events = [(day, 1, 10, 4.0, day * DAY, instant(day * DAY)) for day in range(1, 31)]
+    land = lander(folders[0], [*in_three_parts(events), events])
+    job, forgotten = EnrichFeed(spark, *folders, lonely.movies, in_order=True), 0
+    for number in range(4):
+        land(number)
+        query = job.start(availableNow=True)
+        query.awaitTermination()
+        forgotten += query.lastProgress.stateOperators[0].numRowsRemoved
+    assert_rows(job.result().select("event_id"), [event[:1] for event in events])
+    assert forgotten == 29
+
+
+def test_a_replay_refuses_a_used_output_folder(spark, lonely, tmp_path):
+    live.stream_ingest_lines(spark, lonely.folder, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        live.stream_ingest_lines(spark, lonely.folder, str(tmp_path))
+
+
 def test_events_are_set_aside_with_their_reason(spark, lonely, folders):
     events = [
         (1, 1, 10, 4.0, 0, instant(DAY)),
