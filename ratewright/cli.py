@@ -23,7 +23,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ratewright").setLevel(logging.INFO)
-    with build_session(options.master) as spark:
+    with build_session(options.master, dict(setting.split("=", 1) for setting in options.conf)) as spark:
         try:
             run_command(spark, options)
         finally:
@@ -33,6 +33,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master; leave out under spark-submit")
+    common.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
     common.add_argument("--export", metavar="FOLDER", help="also write the whole result to this new folder")
     common.add_argument("--format", choices=FORMATS, default="csv", help="format of the export")

@@ -25,6 +25,7 @@ from ratewright.runtime.scratch import collect_at_most, materialize
 from ratewright.runtime.session import spread
 from ratewright.sources.dataset import RATING_COLUMNS
 
+# The default draw: its seed, the share it picks, and the rating quantiles that bound its bands.
 SEED = 1
 HOLDOUT_SHARE = Fraction(1, 10)
 BAND_QUANTILES = (Fraction(0), Fraction(1, 4), Fraction(1, 2), Fraction(3, 4), Fraction(1))

@@ -41,7 +41,7 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     limit = broadcast_limit(rows.sparkSession)
-    if (table_bytes := source_bytes(table)) > limit:
+    if not rows.isStreaming and (table_bytes := source_bytes(table)) > limit:
         wanted = (rows if keys_from is None else keys_from).select(*keys)
         wanted_bytes = source_bytes(wanted)
         if wanted_bytes <= limit and table_bytes > _FEW_BROADCASTS * limit:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.vectors import number_array
 
+# The users, and the movies, in a picture of how sparse the rating matrix is.
 SAMPLE_SIZE = 180
 SEED = 1
 

@@ -32,6 +32,7 @@ class Support:
         return (n >= self.rows) | (n * self.one_in >= n_all)
 
 
+# The sizes from which a group's mean is trusted, and from which a genre string counts as major.
 WELL_SUPPORTED = Support(rows=10_000, one_in=900)
 MAJOR = Support(rows=100_000, one_in=90)
 

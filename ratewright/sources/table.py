@@ -29,6 +29,7 @@ class _Commit:
     partition_by: str | None = None
     batches: Sequence[Sequence[int]] = ()
     properties: dict = field(default_factory=dict)
+    has_upserts: bool = False
 
     def has_batch(self, batch: int) -> bool:
         return any(low <= batch <= high for low, high in self.batches)
@@ -54,17 +55,18 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, path: str, commit: _Commit):
         self.properties = commit.properties
-        self.folders = [f"{path}/{part}" for part in commit.parts]
+        self.has_pending_upserts = commit.has_upserts and len(commit.parts) > 1
+        self._folders = [f"{path}/{part}" for part in commit.parts]
         self._spark = spark
         self._schema = StructType.fromJson(commit.schema)
         self._partition_by = commit.partition_by
 
     def rows(self) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*self.folders).select(*self._schema.names)
+        return self._spark.read.schema(self._schema).parquet(*self._folders).select(*self._schema.names)
 
     def partition(self, value: str, *columns: str) -> DataFrame:
         """Some columns of one partition. Unlike a filter, this shows the planner the partition's own size."""
-        folder = Location(self._spark, f"{self.folders[0]}/{self._partition_by}={value}")
+        folder = Location(self._spark, f"{self._folders[0]}/{self._partition_by}={value}")
         if not folder.exists():
             return self.rows().select(*columns).limit(0)
         return self._spark.read.schema(StructType([self._schema[name] for name in columns])).parquet(str(folder))
@@ -88,7 +90,10 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows of the latest commit. Later commits do not change the returned frame."""
-        return self.snapshot().rows()
+        snapshot = self.snapshot()
+        if snapshot.has_pending_upserts:
+            raise ValueError(f"{self.path} has pending upserts; compact it, or read it through the job that keeps it")
+        return snapshot.rows()
 
     def replace(self, rows: DataFrame, partition_by: str | None = None, **properties: object) -> DataFrame:
         """Make ``rows`` the whole table, forget applied batches, and return the table as read back."""
@@ -103,6 +108,15 @@ class Table:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add ``rows``, unless batch number ``batch`` was added before."""
+        self._add(rows, batch, has_upserts=False)
+
+    def compact(self) -> None:
+        """Rewrite the table as a single subfolder. Its rows and applied batches stay the same."""
+        version, commit = self._latest()
+        if commit and len(commit.parts) > 1:
+            self._commit(version + 1, replace(commit, parts=self._write_part(self.read())))
+
+    def _add(self, rows: DataFrame, batch: int, has_upserts: bool) -> None:
         version, commit = self._latest()
         commit = commit or _Commit(rows.schema.jsonValue())
         if commit.has_batch(batch):
@@ -112,17 +126,11 @@ class Table:
         expected = StructType.fromJson(commit.schema).simpleString()
         if rows.schema.simpleString() != expected:
             raise ValueError(f"{self.path} holds {expected}, not {rows.schema.simpleString()}")
-        commit = commit.with_batch(batch, self._write_part(rows))
+        commit = replace(commit.with_batch(batch, self._write_part(rows)), has_upserts=has_upserts)
         self._commit(version + 1, commit)
         if commit.worth_compacting:
             self.compact()
 
-    def compact(self) -> None:
-        """Rewrite the table as a single subfolder. Its rows and applied batches stay the same."""
-        version, commit = self._latest()
-        if commit and len(commit.parts) > 1:
-            self._commit(version + 1, replace(commit, parts=self._write_part(self.read())))
-
     def _write_part(self, rows: DataFrame, partition_by: str | None = None) -> dict[str, int]:
         folder = f"rows-{uuid.uuid4().hex[:16]}"
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
@@ -158,8 +166,8 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Merge ``rows`` in, unless batch number ``batch`` was merged before."""
-        self.append(self._merge(rows), batch)
+        self._add(self._merge(rows), batch, has_upserts=True)
 
     def read(self) -> DataFrame:
         snapshot = self.snapshot()
-        return self._merge(snapshot.rows()) if len(snapshot.folders) > 1 else snapshot.rows()
+        return self._merge(snapshot.rows()) if snapshot.has_pending_upserts else snapshot.rows()

@@ -8,7 +8,7 @@ from ratewright.functions.statistics import mean, merged_moments, moments, shrun
 from ratewright.models.additive import DEFAULT_PENALTY
 from ratewright.operators.enrichment import describe_totals, overall_mean, rated, with_features
 from ratewright.sources.dataset import FEED_SCHEMA
-from ratewright.sources.table import KeyedTable, Table
+from ratewright.sources.table import Table
 from ratewright.streaming.job import StreamJob
 
 # An event is late if the service received it more than this long after the user rated.
@@ -42,52 +42,51 @@ class FeedJob(StreamJob):
 
 
 class EnrichFeed(FeedJob):
-    """Appends each event once to ``enriched_ratings``, with its movie's features and ``is_late``."""
+    """Appends each event once to a table, with its movie's features and ``is_late``."""
+
+    table_name = "enriched_ratings"
 
     def __init__(self, spark: SparkSession, inbox: str, output: str, movies: DataFrame, **options: object):
         super().__init__(spark, inbox, output, **options)
         self._movies = movies
-        self._table = Table(spark, f"{output}/enriched_ratings")
 
     def stream(self) -> DataFrame:
         return self.events()
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         enriched = with_features(batch, self._movies).withColumn("is_late", is_late())
-        self._table.append(enriched.drop("received_at"), batch_id)
-
-    def result(self) -> DataFrame:
-        return self._table.read()
+        self.table.append(enriched.drop("received_at"), batch_id)
 
 
 class CurrentRatings(FeedJob):
-    """Keeps each user's latest live rating of each movie in ``current_ratings``.
+    """Keeps each user's latest live rating of each movie.
 
     The greatest ``(ts, event_id)`` wins. Copies and arrival order cannot change a maximum, so this
     job needs no streaming state.
     """
 
+    table_name = "current_ratings"
+
     def stream(self) -> DataFrame:
         return rated(self.deliveries()).drop("received_at")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(batch, batch_id)
+        self.table.upsert(batch, batch_id)
 
-    def result(self) -> DataFrame:
-        return self._table.read()
-
-    @property
-    def _table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output}/current_ratings", _latest_event_per_pair)
+    @staticmethod
+    def merge(events: DataFrame) -> DataFrame:
+        winners = events.groupBy("user_id", "movie_id").agg(F.max(F.struct("ts", "event_id", "rating")).alias("winner"))
+        return winners.select("user_id", "movie_id", "winner.event_id", "winner.rating", "winner.ts")
 
 
 class LiveMovieEffects(FeedJob):
-    """Keeps each movie's live count and rating sum in ``movie_totals``.
+    """Keeps each movie's live count and rating sum.
 
     Every event moves the overall mean and with it every effect, so effects are derived on reading
     and a micro-batch writes only the movies that it touched.
     """
 
+    table_name = "movie_totals"
     output_mode = "update"
 
     def stream(self) -> DataFrame:
@@ -95,29 +94,31 @@ class LiveMovieEffects(FeedJob):
         return per_movie.agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(batch, batch_id)
+        self.table.upsert(batch, batch_id)
+
+    @staticmethod
+    def merge(totals: DataFrame) -> DataFrame:
+        """Counts only grow, so the row with the greatest count is a movie's latest."""
+        return totals.groupBy("movie_id").agg(F.max("n").alias("n"), F.max_by("total", "n").alias("total"))
 
     def result(self, lam: float = DEFAULT_PENALTY) -> DataFrame:
-        totals = self._table.read()
+        totals = self.table.read()
         _, mu = overall_mean(totals)
         return totals.select("movie_id", "n", mean().alias("mean_rating"), shrunk_effect(mu, lam).alias("effect"))
 
-    @property
-    def _table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output}/movie_totals", _latest_totals)
-
 
 class DailyGenreProfile(FeedJob):
-    """Keeps count, mean and standard error per UTC day and genre string in ``daily_genres``.
+    """Keeps count, mean and standard error per UTC day and genre string.
 
     Events that are late or lack a rating or time go to ``set_aside`` with a ``reason``. Lateness is
     judged from each event's own two times, so a device with a wrong clock cannot close a day early.
     """
 
+    table_name = "daily_genres"
+
     def __init__(self, spark: SparkSession, inbox: str, output: str, movies: DataFrame, **options: object):
         super().__init__(spark, inbox, output, **options)
         self._movies = movies
-        self._days = KeyedTable(spark, f"{output}/daily_genres", _per_day_and_genres)
         self._set_aside = Table(spark, f"{output}/set_aside")
 
     def stream(self) -> DataFrame:
@@ -127,27 +128,18 @@ class DailyGenreProfile(FeedJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self._set_aside.append(batch.where("reason IS NOT NULL"), batch_id)
         per_movie = batch.where("reason IS NULL").groupBy("movie_id", utc_date(F.col("ts")).alias("rated_on"))
-        self._days.upsert(describe_totals(per_movie.agg(*moments()), self._movies), batch_id)
+        self.table.upsert(describe_totals(per_movie.agg(*moments()), self._movies), batch_id)
+
+    @staticmethod
+    def merge(totals: DataFrame) -> DataFrame:
+        merged = totals.groupBy("rated_on", "genres").agg(*merged_moments())
+        return merged.withColumns({"mean_rating": mean(), "se": standard_error()})
 
     def result(self) -> DataFrame:
-        return self._days.read().drop("total", "squares")
+        return self.table.read().drop("total", "squares")
 
 
 def is_late() -> Column:
     """Whether an event was received over a day after its own time; false if it has none."""
     delay = F.unix_micros("received_at") - F.col("ts") * 1_000_000
     return F.coalesce(delay > LATE_AFTER_SECONDS * 1_000_000, F.lit(False))
-
-
-def _latest_event_per_pair(events: DataFrame) -> DataFrame:
-    winners = events.groupBy("user_id", "movie_id").agg(F.max(F.struct("ts", "event_id", "rating")).alias("winner"))
-    return winners.select("user_id", "movie_id", "winner.event_id", "winner.rating", "winner.ts")
-
-
-def _latest_totals(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("movie_id").agg(F.max("n").alias("n"), F.max_by("total", "n").alias("total"))
-
-
-def _per_day_and_genres(totals: DataFrame) -> DataFrame:
-    merged = totals.groupBy("rated_on", "genres").agg(*merged_moments())
-    return merged.withColumns({"mean_rating": mean(), "se": standard_error()})

@@ -10,7 +10,7 @@ from ratewright.operators.joins import stack
 from ratewright.plans.ingestion import parse_ratings
 from ratewright.runtime.parallel import in_parallel
 from ratewright.sources.lines import stream_lines
-from ratewright.sources.table import KeyedTable, Table
+from ratewright.sources.table import Table
 from ratewright.streaming.job import StreamJob
 
 
@@ -20,6 +20,8 @@ class IngestLines(StreamJob):
     The ``ledger`` has one row per delivery batch, however its files were spread over micro-batches.
     """
 
+    table_name = "ledger"
+
     def stream(self) -> DataFrame:
         return stream_lines(self.spark, self.inbox, **self.source_options)
 
@@ -35,20 +37,13 @@ class IngestLines(StreamJob):
             self.spark,
             partial(Table(self.spark, f"{self.output}/ratings").append, parsed.accepted, batch_id),
             partial(Table(self.spark, f"{self.output}/rating_quarantine").append, parsed.quarantined, batch_id),
-            partial(self._ledger.upsert, stack([accepted, rejected]), batch_id),
+            partial(self.table.upsert, stack([accepted, rejected]), batch_id),
         )
 
-    def result(self) -> DataFrame:
-        return self._ledger.read()
-
-    @property
-    def _ledger(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output}/ledger", _per_delivery_batch)
-
-
-def _per_delivery_batch(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("batch_no").agg(
-        *sums("n_accepted", "n_quarantined", "rating_sum"),
-        F.min("min_ts").alias("min_ts"),
-        F.max("max_ts").alias("max_ts"),
-    )
+    @staticmethod
+    def merge(entries: DataFrame) -> DataFrame:
+        return entries.groupBy("batch_no").agg(
+            *sums("n_accepted", "n_quarantined", "rating_sum"),
+            F.min("min_ts").alias("min_ts"),
+            F.max("max_ts").alias("max_ts"),
+        )

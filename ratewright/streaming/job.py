@@ -6,6 +6,7 @@ The checkpoint lives in the job's output folder, beside the tables whose batches
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratewright.runtime.files import Location
 from ratewright.runtime.scratch import materialize, transient_scratch
 from ratewright.runtime.session import session_settings, shuffle_partitions
+from ratewright.sources.table import KeyedTable, Table
 
 # State is kept in RocksDB, off the heap, and each batch uploads only its changes to the checkpoint.
 STATE_SETTINGS = {
@@ -32,9 +34,12 @@ _BEFORE_FIRST_BATCH = -1
 class StreamJob(ABC):
     """A streaming query that reads files from ``inbox`` and maintains tables under ``output``.
 
+    A subclass names its main ``table``, and gives a ``merge`` function if that table takes upserts.
     ``source_options`` go to Spark's file source; ``maxBytesPerTrigger``, say, bounds a micro-batch.
     """
 
+    table_name: str
+    merge: Callable[[DataFrame], DataFrame] | None = None
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, inbox: str, output: str, **source_options: object):
@@ -42,6 +47,8 @@ class StreamJob(ABC):
         self.inbox = str(inbox)
         self.output = str(output)
         self.source_options = source_options
+        path = f"{output}/{self.table_name}"
+        self.table = KeyedTable(spark, path, self.merge) if self.merge else Table(spark, path)
         self._checkpoint = f"{output}/_checkpoint"
 
     @abstractmethod
@@ -52,9 +59,9 @@ class StreamJob(ABC):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Store one micro-batch. Doing so again for the same ``batch_id`` must change nothing."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
         """The job's output as of the last finished micro-batch. It can be read while the job runs."""
+        return self.table.read()
 
     def start(self, state_partitions: int | None = None, **trigger: object) -> StreamingQuery:
         """Start or resume the query with a Spark trigger, such as ``processingTime="1 minute"``.

@@ -33,7 +33,7 @@ def replay(job: StreamJob, *sources: Sequence[Arrival]) -> DataFrame:
     """Land the next arrival of every source and let ``job`` catch up, until none is left.
 
     The job is stopped while files land, so it never sees part of an arrival. Its output folder
-    must be new, as a second replay would deliver every row again.
+    must be new, as a second replay would deliver every row again. Upserts are compacted at the end.
     """
     if job.has_run():
         raise FileExistsError(f"A replay needs a new output folder, but a job has already run in {job.output}")
@@ -45,6 +45,8 @@ def replay(job: StreamJob, *sources: Sequence[Arrival]) -> DataFrame:
         for arrival in filter(None, arrivals):
             arrival.land()
         job.catch_up(partitions)
+    if job.merge:
+        job.table.compact()
     return job.result()
 
 

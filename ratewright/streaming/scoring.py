@@ -10,26 +10,27 @@ from ratewright.operators.enrichment import rated
 from ratewright.operators.joins import lookup, stack
 from ratewright.operators.ranking import with_sums_before
 from ratewright.sources.dataset import REQUESTS_SCHEMA
-from ratewright.sources.table import KeyedTable, Table
+from ratewright.sources.table import KeyedTable
 from ratewright.streaming.feed import FeedJob
 
 WINDOW_DAYS = 7
 
 
 class ModelMonitor(FeedJob):
-    """Scores events with the model stored at ``model_path`` and keeps sliding weeks in ``windows``.
+    """Scores events with the model stored at ``model_path`` and keeps its error per sliding week.
 
     A micro-batch is reduced to days before each day is added to its seven windows. Windows never
     close, so an event counts however late it comes.
     """
 
+    table_name = "windows"
+
     def __init__(
         self, spark: SparkSession, inbox: str, output: str, model_path: str, movies: DataFrame, **options: object
     ):
         super().__init__(spark, inbox, output, **options)
         self._model = AdditiveModel.load(spark, model_path)
         self._movies = movies
-        self._windows = KeyedTable(spark, f"{output}/windows", _per_window)
 
     def stream(self) -> DataFrame:
         return self.events().dropna(subset=["rating", "ts"])
@@ -40,24 +41,31 @@ class ModelMonitor(FeedJob):
             *moments("residual"), F.count_if(F.col("n_unseen") > 0).alias("n_unseen")
         )
         starts = F.expr(f"explode(transform(sequence(0, {WINDOW_DAYS - 1}), back -> date_sub(day, back)))")
-        self._windows.upsert(days.withColumn("window_start", starts), batch_id)
+        self.table.upsert(days.withColumn("window_start", starts), batch_id)
+
+    @staticmethod
+    def merge(totals: DataFrame) -> DataFrame:
+        error = F.sqrt(F.col("squares") / F.col("n"))
+        merged = totals.groupBy("window_start").agg(*merged_moments(), *sums("n_unseen"))
+        return merged.withColumns({"bias": mean(), "rmse": error, "meets_target": error <= TARGET_RMSE})
 
     def result(self) -> DataFrame:
-        return self._windows.read().drop("total", "squares")
+        return self.table.read().drop("total", "squares")
 
 
 class LiveUserEffects(FeedJob):
-    """Predicts each event from the user's past alone, appends it to ``predictions``, then learns from it.
+    """Predicts each event from the user's past alone, stores the prediction, and then learns from it.
 
     ``model`` has movie and user effects. Its mean and movie effects stay fixed, and its user
     effects are where each user starts. What was learned since is kept in ``user_totals``.
     Files must arrive in order of ``received_at``.
     """
 
+    table_name = "predictions"
+
     def __init__(self, spark: SparkSession, inbox: str, output: str, model: AdditiveModel, **options: object):
         super().__init__(spark, inbox, output, in_order=True, **options)
         self._model = model
-        self._predictions = Table(spark, f"{output}/predictions")
         self._learned = KeyedTable(spark, f"{output}/user_totals", _per_user)
 
     def stream(self) -> DataFrame:
@@ -67,13 +75,10 @@ class LiveUserEffects(FeedJob):
         events = self._model.first(1).residuals(batch).where("prediction IS NOT NULL")
         events = events.select("event_id", "user_id", "received_at", "prediction", "residual")
         # Predictions are committed first, so the totals they read never include their own batch.
-        if not self._predictions.has_batch(batch_id):
-            self._predictions.append(self._predicted(events, batch.select("user_id")), batch_id)
+        if not self.table.has_batch(batch_id):
+            self.table.append(self._predicted(events, batch.select("user_id")), batch_id)
         self._learned.upsert(events.selectExpr("user_id", "1 AS n", "residual AS total"), batch_id)
 
-    def result(self) -> DataFrame:
-        return self._predictions.read()
-
     def _predicted(self, events: DataFrame, users: DataFrame) -> DataFrame:
         lam = self._model.lam
         history = self._model.effects["user_id"].withColumn("total", F.col("effect") * (F.col("n") + lam))
@@ -96,13 +101,14 @@ class RequestOutcomes(FeedJob):
     """Matches the requests in ``request_inbox`` with the same pair's ratings within the next day.
 
     Either side may be arbitrarily late, so no request can be declared unanswered for good. Each
-    enters ``outcomes`` as unanswered at once, and that row gives way when a match is found.
+    enters the table as unanswered at once, and that row gives way when a match is found.
     """
 
+    table_name = "outcomes"
+
     def __init__(self, spark: SparkSession, inbox: str, output: str, request_inbox: str, **options: object):
         super().__init__(spark, inbox, output, **options)
         self.request_inbox = str(request_inbox)
-        self._outcomes = KeyedTable(spark, f"{output}/outcomes", _without_superseded)
 
     def stream(self) -> DataFrame:
         requests = self._parquet_stream(self.request_inbox, REQUESTS_SCHEMA).withColumnRenamed("ts", "asked_ts")
@@ -119,22 +125,13 @@ class RequestOutcomes(FeedJob):
         return stack([matches, requests.select("request_id")])
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self._outcomes.upsert(batch, batch_id)
+        self.table.upsert(batch, batch_id)
 
-    def result(self) -> DataFrame:
-        return self._outcomes.read()
-
-
-def _per_window(totals: DataFrame) -> DataFrame:
-    error = F.sqrt(F.col("squares") / F.col("n"))
-    merged = totals.groupBy("window_start").agg(*merged_moments(), *sums("n_unseen"))
-    return merged.withColumns({"bias": mean(), "rmse": error, "meets_target": error <= TARGET_RMSE})
+    @staticmethod
+    def merge(outcomes: DataFrame) -> DataFrame:
+        answered, waiting = outcomes.where("event_id IS NOT NULL"), outcomes.where("event_id IS NULL")
+        return answered.unionByName(waiting.join(answered.select("request_id").distinct(), "request_id", "left_anti"))
 
 
 def _per_user(totals: DataFrame) -> DataFrame:
     return totals.groupBy("user_id").agg(*sums("n", "total"))
-
-
-def _without_superseded(outcomes: DataFrame) -> DataFrame:
-    answered, waiting = outcomes.where("event_id IS NOT NULL"), outcomes.where("event_id IS NULL")
-    return answered.unionByName(waiting.join(answered.select("request_id").distinct(), "request_id", "left_anti"))

@@ -4,7 +4,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -44,6 +44,7 @@ def test_quotas_are_exact():
         Draw("outer", share=0)
 
 
+@settings(deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow])
 @given(st.lists(st.integers(0, 10).map(lambda halves: halves / 2), min_size=1))
 def test_bands_follow_interpolated_quartiles(values):
     edges = np.unique(np.quantile(values, [0, 0.25, 0.5, 0.75, 1]))

@@ -52,6 +52,16 @@ def test_each_batch_counts_once_in_any_order_and_across_compactions(spark, frame
     assert len(table.read().inputFiles()) == 1
 
 
+def test_pending_upserts_are_never_read_unmerged(spark, frame, tmp_path):
+    table = KeyedTable(spark, tmp_path, summed)
+    for batch in (0, 1):
+        table.upsert(frame([("a", 1)], SCHEMA), batch)
+    with pytest.raises(ValueError, match="pending upserts"):
+        Table(spark, tmp_path).read()
+    table.compact()
+    assert_rows(Table(spark, tmp_path).read(), [("a", 2)])
+
+
 def test_appending_another_schema_is_refused(spark, frame, tmp_path):
     table = Table(spark, tmp_path)
     table.append(frame([("a", 1)], SCHEMA), 0)
