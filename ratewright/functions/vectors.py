@@ -13,8 +13,8 @@ def number_array(values: Iterable[float], sql_type: str = "double") -> Column:
 
 
 def weighted_sum(vector: str, weight: str, length: int) -> Column:
-    """Aggregate: the element-wise sum of ``weight`` times an array column of the given length."""
-    return F.expr(f"array({', '.join(f'sum({weight} * {vector}[{i}])' for i in range(length))})")
+    """Aggregate: the element-wise sum of ``weight`` times the first ``length`` entries of an array column."""
+    return F.expr(f"array({', '.join(f'sum({weight} * get({vector}, {i}))' for i in range(length))})")
 
 
 def dot(left: str, right: str, length: int) -> Column:

@@ -2,11 +2,16 @@
 
 import warnings
 from collections.abc import Sequence
-from itertools import combinations_with_replacement, product
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewright.functions.vectors import number_array
+
+# A pattern of missing values is held in the bits of one integer.
+MAX_COLUMNS = 63
+
 
 def existing_columns(frame: DataFrame, names: Sequence[str]) -> list[str]:
     """Those of ``names`` that the frame has, each once. Any other name raises a warning."""
@@ -23,8 +28,8 @@ def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     pools the patterns that have both of its columns, by the law of total covariance.
     """
     names = existing_columns(frame, columns)
-    if not names:
-        raise ValueError("None of the columns to correlate exists")
+    if not 0 < len(names) <= MAX_COLUMNS:
+        raise ValueError(f"Expected 1 to {MAX_COLUMNS} existing columns to correlate, got {len(names)}")
 
     per_pair = Window.partitionBy("a", "b")
     shifts = {
@@ -57,22 +62,26 @@ def _pair_summaries(frame: DataFrame, names: list[str]) -> DataFrame:
     blank = frame.sparkSession.range(1, numPartitions=1).select()
     numbers = numbers.unionByName(blank, allowMissingColumns=True)
 
-    summaries = [f"sum(x{i}) / count(*) AS mean{i}" for i in positions]
-    summaries += [f"{bound}(x{i}) AS {bound}{i}" for i in positions for bound in ("min", "max")]
-    summaries += [f"covar_pop(x{i}, x{j}) AS cov{i}_{j}" for i, j in combinations_with_replacement(positions, 2)]
-    patterns = numbers.groupBy(*[F.isnotnull(f"x{i}").alias(f"has{i}") for i in positions]).agg(
-        F.count("*").alias("n"), *map(F.expr, summaries)
-    )
+    def per_column(template: str) -> str:
+        return f"array({', '.join(template.format(x=f'x{i}') for i in positions)})"
 
-    def side(label: str, i: int) -> str:
-        return (
-            f"{i} AS {label}, mean{i} AS mean_{label}, cov{i}_{i} AS variance_{label}, "
-            f"min{i} AS least_{label}, max{i} AS greatest_{label}"
-        )
-
-    pairs = [
-        f"struct({side('a', i)}, {side('b', j)}, cov{min(i, j)}_{max(i, j)} AS covariance, "
-        f"if(has{i} AND has{j}, n, 0) AS n)"
-        for i, j in product(positions, repeat=2)
-    ]
-    return patterns.selectExpr(f"inline(array({', '.join(pairs)}))")
+    covariances = ", ".join(f"covar_pop(x{min(pair)}, x{max(pair)})" for pair in product(positions, repeat=2))
+    pattern = " + ".join(f"if(x{i} IS NULL, 0L, {1 << i}L)" for i in positions)
+    patterns = numbers.groupBy(F.expr(f"{pattern} AS present")).agg(
+        F.count("*").alias("n"),
+        F.expr(per_column("sum({x}) / count(*)")).alias("means"),
+        F.expr(per_column("min({x})")).alias("lows"),
+        F.expr(per_column("max({x})")).alias("highs"),
+        F.expr(f"array({covariances})").alias("covariances"),
+    )
+    columns = ["n * getbit(present, a) * getbit(present, b) AS n", f"covariances[a * {len(names)} + b] AS covariance"]
+    for side in "ab":
+        patterns = patterns.withColumn(side, F.explode(number_array(positions, "int")))
+        columns += [
+            side,
+            f"means[{side}] AS mean_{side}",
+            f"lows[{side}] AS least_{side}",
+            f"highs[{side}] AS greatest_{side}",
+            f"covariances[{side} * {len(names) + 1}] AS variance_{side}",
+        ]
+    return patterns.selectExpr(*columns)

@@ -4,6 +4,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from threading import RLock
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
@@ -12,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The smallest piece into which a scan is cut. Spark's 4 MB would hold 600,000 ratings.
+    "spark.sql.files.openCostInBytes": "512k",
     # Iterative jobs repeat their plans, so compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -20,8 +23,6 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# Spark never cuts a file scan finer than this by default, though it can hold 600,000 ratings.
-SMALLEST_SPLIT_BYTES = 4 << 20
 BYTES_WORTH_A_TASK = 512 << 10
 
 _settings_lock = RLock()
@@ -57,7 +58,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The size in bytes up to which Spark broadcasts a join side; negative if it never does."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _parsed_settings(spark).autoBroadcastJoinThreshold()
 
 
 def source_bytes(frame: DataFrame) -> int:
@@ -70,6 +71,11 @@ def spread(frame: DataFrame) -> DataFrame:
     """Give a small input enough partitions for costly per-row work; leave a large one alone."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     size = source_bytes(frame)
-    if size < BYTES_WORTH_A_TASK or 2 * size >= cores * SMALLEST_SPLIT_BYTES:
+    if size < BYTES_WORTH_A_TASK or 2 * size >= cores * _parsed_settings(frame.sparkSession).filesOpenCostInBytes():
         return frame
     return frame.repartition(min(cores, size // BYTES_WORTH_A_TASK + 1))
+
+
+def _parsed_settings(spark: SparkSession) -> JavaObject:
+    """The session's settings with sizes in bytes, whereas ``spark.conf`` gives text such as ``10MB``."""
+    return spark._jsparkSession.sessionState().conf()
