@@ -31,6 +31,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
+    """The command and its options, from ``argv`` or else the process's arguments."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master; leave out under spark-submit")
     common.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting")
@@ -62,6 +63,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
 
 
 def run_command(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compute the command's result, then export and print it as asked."""
     result = _result(spark, options)
     if options.export:
         write_results(result, options.export, options.format)
@@ -70,6 +72,7 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def query_listing() -> str:
+    """Every query with its purpose, grouped by topic."""
     lines = []
     for topic, queries in groupby(QUERIES.values(), key=lambda query: query.topic):
         lines += [topic, *[f"  {query.name:<34}{query.purpose}" for query in queries]]

@@ -33,6 +33,7 @@ def utc_date(ts: Column) -> Column:
 
 
 def utc_year(ts: Column) -> Column:
+    """The UTC year of Unix seconds."""
     return F.year(utc_date(ts))
 
 

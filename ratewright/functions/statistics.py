@@ -28,6 +28,7 @@ def sums(*columns: str) -> list[Column]:
 
 
 def merged_moments() -> list[Column]:
+    """Aggregates that combine the moments of finer groups."""
     return sums("n", "total", "squares")
 
 

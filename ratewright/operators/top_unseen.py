@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ratewright.operators.joins import lookup, stack
 from ratewright.operators.ranking import Ordering, top_per_group, top_rows, with_position
 from ratewright.runtime.scratch import materialize
+from ratewright.runtime.session import shuffle_partitions
 
 _MASK_BITS = 64
 _RANKS_PER_PAGE = 10_000
@@ -36,7 +37,9 @@ def first_unseen(users: DataFrame, seen: DataFrame, movies: DataFrame, order: Or
         last = F.least(F.col("n_seen") + k, F.lit(ranking.count() + 1))
         pages = avid.withColumn("page", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_PAGE))))
         ranks = F.sequence("page", F.least(F.col("page") + _RANKS_PER_PAGE - 1, last))
-        candidates = pages.repartition("user_id", "page").withColumn("rank", F.explode(ranks)).join(ranking, "rank")
+        # Pages are tiny until they are expanded, so without a fixed count one task would get them all.
+        pages = pages.repartition(shuffle_partitions(users.sparkSession), "user_id", "page")
+        candidates = pages.withColumn("rank", F.explode(ranks)).join(ranking, "rank")
         lists.append(top_per_group(without_seen(candidates, seen, avid), ["user_id"], ["rank"], k))
     return stack(part.select(*users.columns, "place", *movies.columns) for part in lists)
 
