@@ -3,12 +3,20 @@
 Every iteration is written to shared storage, and the loops run until nothing changes.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.operators.joins import lookup, stack
+from ratewright.runtime.parallel import apply_to_buckets, ship_with_tasks
 from ratewright.runtime.scratch import discard, materialize
 
+ship_with_tasks(__name__)
+
+EDGES_PER_TASK = 1_000_000
+
+_LABELS = pa.schema([("vertex", pa.int64()), ("label", pa.int64())])
 _OTHER_SIDE = {"user": "movie", "movie": "user"}
 
 
@@ -59,16 +67,16 @@ def movie_components(links: DataFrame) -> DataFrame:
     return lookup(movies.drop("n_users"), components, "label").drop("label")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``(vertex, label)`` for the ends of the edges ``(a, b)``, ignoring loops.
 
     Connected vertices share a label, which is one of them. Each step merges every vertex into
     its strongest neighbour. Ties in strength are broken by a fresh hash, so that even a long
-    chain shrinks by a constant factor per step.
+    chain shrinks by a constant factor per step. The last ``edges_per_task`` edges take one step.
     """
     edges = _simple_edges(edges)
     merges = []
-    while not edges.isEmpty():
+    while edges.count() > edges_per_task:
         merges.append(materialize(_strongest_neighbours(edges, seed=len(merges))))
         previous = merged = edges
         for end in "ab":
@@ -76,13 +84,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = _simple_edges(merged)
         discard(previous)
 
-    labels = merges.pop() if merges else edges.toDF("vertex", "label")
+    labels = materialize(apply_to_buckets(edges.withColumn("bucket", F.lit(0)), 1, _label_rest, _LABELS))
+    discard(edges)
     for earlier in reversed(merges):
         later, labels = labels, materialize(_relabelled(earlier, "label", labels))
         discard(earlier, later)
     return labels
 
 
+def least_connected(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ends of edges that fit in memory, and for each the least vertex that it is connected to."""
+    vertices, ends = np.unique(np.concatenate((a, b)), return_inverse=True)
+    a, b = np.split(ends, 2)
+    roots = np.arange(len(vertices))
+    while len(a):
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+        apart = roots[a] != roots[b]
+        a, b = roots[a[apart]], roots[b[apart]]
+    return vertices, vertices[roots]
+
+
+def _label_rest(edges: pa.Table) -> pa.Table:
+    return pa.table(list(least_connected(edges["a"].to_numpy(), edges["b"].to_numpy())), schema=_LABELS)
+
+
 def _degrees(pairs: DataFrame, kind: str, sign: int) -> DataFrame:
     counts = pairs.groupBy(F.col(f"{kind}_id").alias("entity_id")).count()
     return counts.select(F.lit(kind).alias("kind"), "entity_id", (F.col("count") * sign).alias("degree"))
