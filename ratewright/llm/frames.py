@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.operators.joins import join_on_keys, lookup
+from ratewright.runtime.scratch import materialize
 from ratewright.runtime.session import broadcast_limit, source_bytes
 
 # Shuffling whole texts is so costly that a stored table up to this size is broadcast to them instead.
@@ -52,6 +53,16 @@ def attach(rows: DataFrame, key: Column, stored: DataFrame, how: str = "left") -
     return joined.select(*own, *added)
 
 
+def one_row_per_id(documents: DataFrame) -> DataFrame:
+    """Of rows that share a non-null id, keep the one with the longest text. Only such rows are shuffled."""
+    repeated = materialize(documents.select(doc_id()).dropna().groupBy("doc_id").count().where("count > 1"))
+    if repeated.isEmpty():
+        return documents
+    longest = F.max_by(F.struct("*"), F.struct(F.length("text"), "text")).alias("longest")
+    one_each = attach(documents, doc_id(), repeated, "left_semi").groupBy("doc_id").agg(longest)
+    return attach(documents, doc_id(), repeated, "left_anti").union(one_each.select("longest.*"))
+
+
 def rewrite_texts(
     documents: DataFrame, key: Column, stored_spans: DataFrame, rewrite: Callable[[Column, Column], Column]
 ) -> DataFrame:

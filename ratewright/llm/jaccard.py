@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.llm.arrays import bounds_of, from_lists, owners_of, ranges, starts_run
-from ratewright.llm.frames import attach, doc_id, unused_name
+from ratewright.llm.frames import attach, doc_id, one_row_per_id
 from ratewright.llm.key_join import BLOCK_RECORDS, copy_classes, link_on_shared_keys, spread_to_copies
 from ratewright.llm.shingles import count_shared, shingle_set
-from ratewright.operators.joins import lookup, stack
+from ratewright.operators.joins import lookup
 from ratewright.runtime.scratch import discard, materialize
 from ratewright.runtime.session import spread
 
@@ -71,14 +71,7 @@ def drop_near_duplicates(
     Of rows that share an id, the one with the longest text stays.
     """
     later = jaccard_join(documents, shingle_words, min_percent).where("doc_id != component_id")
-    kept = attach(documents, doc_id(), materialize(later.select("doc_id")), "left_anti")
-    repeated = materialize(documents.select(doc_id()).dropna().groupBy("doc_id").count().where("count > 1"))
-    if repeated.isEmpty():
-        return kept
-    row = unused_name()
-    longest = F.max_by(F.struct("*"), F.struct(F.length("text"), "text")).alias(row)
-    one_each = attach(kept, doc_id(), repeated, "left_semi").groupBy("doc_id").agg(longest).select(f"{row}.*")
-    return stack([attach(kept, doc_id(), repeated, "left_anti"), one_each])
+    return attach(one_row_per_id(documents), doc_id(), materialize(later.select("doc_id")), "left_anti")
 
 
 class OverlapVerifier:
