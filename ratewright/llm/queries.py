@@ -6,14 +6,32 @@ These return compact, comparable results. The operators themselves give the text
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewright.llm import credentials, decontamination, embedding_dedup, jaccard, packing, toxicity
+from ratewright.llm import (
+    credentials,
+    decontamination,
+    embedding_dedup,
+    html_extraction,
+    jaccard,
+    licenses,
+    packing,
+    passages,
+    token_counts,
+    toxicity,
+)
 from ratewright.llm.corpus import Corpus, tokenizer_file
+from ratewright.llm.license_templates import FAMILY_NAMES, NAME
 from ratewright.llm.tokenizing import token_pieces
 from ratewright.runtime.session import spread
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
+COUNTING_TOKENIZER = "piece_bpe_32k.model"
 TOXIC_LEVELS = 2
 
+_FOLDED_TEXT_SQL = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_WORDS_SQL = rf"regexp_extract_all({_FOLDED_TEXT_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+# For a table of ids and one of links that lists each both ways: who can reach whom.
+_REACH_SQL = "reach(id, root) AS (SELECT id, id FROM ids UNION SELECT b, root FROM reach JOIN links ON a = id)"
+
 
 def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences, with a checksum of its ids."""
@@ -42,6 +60,21 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_CONTAMINATION_SQL = f"""
+    WITH texts AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
+    items AS (SELECT item_id, {_WORDS_SQL} AS words, least(len(words), 10) AS n FROM benchmark),
+    windows AS (SELECT item_id, n, unnest([array_to_string(words[i + 1:i + n], ' ')
+                                           FOR i IN range(len(words) - n + 1)]) AS phrase FROM items WHERE n > 0),
+    phrases AS (SELECT doc_id, unnest(range(len(words) - n + 1)) AS place,
+                       unnest([array_to_string(words[i + 1:i + n], ' ') FOR i IN range(len(words) - n + 1)]) AS phrase
+                FROM texts, (SELECT DISTINCT n FROM windows)),
+    hits AS (SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + n)) AS word
+             FROM phrases JOIN windows USING (phrase))
+    SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+           sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
+    FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words"""
+
+
 def credential_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credential parts in each document: counts and a digest of the strong ones, and the spans of all."""
 
@@ -64,11 +97,75 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_dedup.embedding_duplicates(Corpus(spark, data_dir).embeddings)
 
 
+EMBEDDING_GROUPS_SQL = f"""
+    WITH RECURSIVE ids AS (SELECT vec_id AS id, embedding::DOUBLE[] AS vector FROM embeddings),
+    usable AS MATERIALIZED (FROM ids WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN vector])
+                                       AND list_bool_or([x != 0 FOR x IN vector])),
+    links AS (SELECT l.id AS a, r.id AS b FROM usable l JOIN usable r ON l.id != r.id
+              WHERE list_cosine_similarity(l.vector, r.vector) >= 0.95),
+    {_REACH_SQL}
+    SELECT id AS vec_id, (SELECT count(*) FROM links WHERE a = id) AS n_links, min(root) AS component_id,
+           id = min(root) AS kept
+    FROM reach GROUP BY id"""
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences in each document: where a licence family is named, and the labels of all matching templates."""
+
+    def labels_of(matches: str) -> Column:
+        return _joined(F.sort_array(F.array_distinct(F.col(matches)["label"])))
+
+    names = F.filter("licenses", lambda match: (match["evidence"] == NAME) & match["label"].isin(*FAMILY_NAMES))
+    scanned = licenses.with_licenses(_texts(spark, data_dir)).withColumn("names", names)
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size("names").cast("long").alias("n_base"),
+        F.array_min("names.start").alias("first_word"),
+        F.array_max("names.start").alias("last_word"),
+        labels_of("names").alias("base_labels"),
+        labels_of("licenses").alias("labels"),
+        F.col("license_score").alias("score"),
+    )
+
+
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group and number of links, at a Jaccard similarity of 0.8 over five-word shingles."""
     return jaccard.jaccard_join(Corpus(spark, data_dir).documents)
 
 
+JACCARD_GROUPS_SQL = rf"""
+    WITH RECURSIVE ids AS (
+        SELECT id, list_distinct([array_to_string(words[i + 1:i + 5], ' ')
+                                  FOR i IN range(greatest(len(words) - 4, sign(len(words))))]) AS shingles
+        FROM (SELECT doc_id AS id, regexp_extract_all({_FOLDED_TEXT_SQL}, '[^\x20\x09-\x0D]+') AS words
+              FROM documents)),
+    postings AS (SELECT id, len(shingles) AS n, unnest(shingles) AS shingle FROM ids),
+    links AS (SELECT l.id AS a, r.id AS b FROM postings l JOIN postings r USING (shingle) WHERE l.id != r.id
+              GROUP BY l.id, r.id, l.n, r.n HAVING 100 * count(*) >= 80 * (l.n + r.n - count(*))),
+    {_REACH_SQL}
+    SELECT id AS doc_id, len(shingles) AS n_shingles, component_id, (SELECT count(*) FROM links WHERE a = id) AS n_links
+    FROM ids JOIN (SELECT id, min(root) AS component_id FROM reach GROUP BY id) USING (id)"""
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without what surrounds it, as one line per block."""
+    pages = Corpus(spark, data_dir).pages
+    extracted = html_extraction.with_main_text(spread(pages), html_extraction.fit_block_labeller(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The number of tokens in each document's best segmentation into the vocabulary's scored pieces."""
+    model = tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir)
+    return token_counts.with_token_counts(_texts(spark, data_dir), model).drop("text")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that repeats, with few edits at most, one of an earlier document."""
+    return passages.find_passages(Corpus(spark, data_dir).documents)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(Corpus(spark, data_dir).documents.select("doc_id", "text"))
 
