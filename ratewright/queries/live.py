@@ -65,9 +65,11 @@ STREAM_MOVIE_EFFECTS_SQL = f"""
     FROM (SELECT *, avg(rating) OVER () AS mu FROM {sql.RATED_EVENTS}) GROUP BY movie_id"""
 
 
-def stream_daily_genre_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_daily_genre_profile(
+    spark: SparkSession, data_dir: str, output: str | None = None, **source_options: object
+) -> DataFrame:
     """Daily count, mean and standard error per genre string, setting late events aside."""
-    job = DailyGenreProfile(spark, *_folders(spark, output), Dataset(spark, data_dir).movies, in_order=True)
+    job = DailyGenreProfile(spark, *_folders(spark, output), Dataset(spark, data_dir).movies, **source_options)
     return _replay_feed(job, data_dir)
 
 
@@ -91,10 +93,12 @@ STREAM_MODEL_MONITOR_SQL = f"""
     FROM {sql.SCORED_EVENTS}, range(7) AS days(back) WHERE ts IS NOT NULL GROUP BY window_start"""
 
 
-def stream_user_effects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_user_effects(
+    spark: SparkSession, data_dir: str, output: str | None = None, **source_options: object
+) -> DataFrame:
     """Adapt each user's effect as their ratings arrive, predicting each before learning from it."""
     model = fit_additive(Dataset(spark, data_dir).ratings)
-    return _replay_feed(LiveUserEffects(spark, *_folders(spark, output), model), data_dir)
+    return _replay_feed(LiveUserEffects(spark, *_folders(spark, output), model, **source_options), data_dir)
 
 
 STREAM_USER_EFFECTS_SQL = f"""

@@ -28,6 +28,20 @@ class Location:
         """The bytes stored at or below this path."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def listing(self) -> list[tuple[str, int, int]]:
+        """The path, size and time of last change of every file at or below this path, sorted."""
+        files = []
+        for status in self._system.listStatus(self._path):
+            path = status.getPath().toString()
+            if status.isDirectory():
+                files += Location(self._spark, path).listing()
+            else:
+                files.append((path, status.getLen(), status.getModificationTime()))
+        return sorted(files)
+
+    def set_modified(self, unix_seconds: int) -> None:
+        self._system.setTimes(self._path, 1000 * unix_seconds, -1)
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

@@ -13,32 +13,22 @@ from ratewright.streaming.job import StreamJob
 
 # An event is late if the service received it more than this long after the user rated.
 LATE_AFTER_SECONDS = SECONDS_PER_DAY
-# How far out of order a feed may be and still count as in order.
-ARRIVAL_TOLERANCE = "1 day"
 
 
 class FeedJob(StreamJob):
     """A job whose inbox receives Parquet files of rating events.
 
-    Set ``in_order`` if events first arrive in order of ``received_at``. A copy repeats that time,
-    so any row behind the watermark is then a copy, and only recent ids need to be remembered.
-    Otherwise a watermark would lose events, and the state keeps one id per event for good.
+    An event or a copy of it may arrive with any delay. A watermark would silently lose the late
+    ones, so the state keeps one id per event for good.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, output: str, in_order: bool = False, **source_options: object):
-        super().__init__(spark, inbox, output, **source_options)
-        self.in_order = in_order
-
     def deliveries(self) -> DataFrame:
         """Every delivered row, copies too."""
         return self._parquet_stream(self.inbox, FEED_SCHEMA)
 
     def events(self) -> DataFrame:
         """Each event once, however often and however late it is delivered again."""
-        rows = self.deliveries()
-        if self.in_order:
-            return rows.withWatermark("received_at", ARRIVAL_TOLERANCE).dropDuplicates(["event_id", "received_at"])
-        return rows.dropDuplicates(["event_id"])
+        return self.deliveries().dropDuplicates(["event_id"])
 
 
 class EnrichFeed(FeedJob):

@@ -1,18 +1,25 @@
 """Backfills: feeding stored tables to a streaming job as if their rows were arriving now."""
 
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.runtime.files import Location
 from ratewright.runtime.session import source_bytes
 from ratewright.sources.lines import write_lines
 from ratewright.streaming.job import StreamJob
 
 ARRIVALS = 3
+MIN_FILES_PER_ARRIVAL = 3
+SOURCE_BYTES_PER_FILE = 128 << 20
+# Unless the job sets a bound of its own, a micro-batch reads this much per state partition at most.
+BATCH_BYTES_PER_STATE_PARTITION = 16 << 20
 SOURCE_BYTES_PER_STATE_PARTITION = 256 << 20
 MAX_STATE_PARTITIONS = 20_000
 
@@ -41,6 +48,8 @@ def replay(job: StreamJob, *sources: Sequence[Arrival]) -> DataFrame:
         job.create_tables()
     needed = sum(source_bytes(source[0].rows) for source in sources if source) // SOURCE_BYTES_PER_STATE_PARTITION
     partitions = max(job.spark.sparkContext.defaultParallelism, min(needed, MAX_STATE_PARTITIONS))
+    if "maxFilesPerTrigger" not in job.source_options:
+        job.source_options.setdefault("maxBytesPerTrigger", partitions * BATCH_BYTES_PER_STATE_PARTITION)
     for arrivals in zip_longest(*sources):
         for arrival in filter(None, arrivals):
             arrival.land()
@@ -56,8 +65,10 @@ def row_arrivals(rows: DataFrame, clock: Column, inbox: str, count: int = ARRIVA
 
 
 def feed_arrivals(feed: DataFrame, inbox: str, count: int = ARRIVALS) -> list[Arrival]:
-    """A stored feed, in the order in which its events were received."""
-    return row_arrivals(feed, F.unix_micros("received_at"), inbox, count)
+    """A stored feed, as files that a job reads in order of ``received_at`` and ``event_id``."""
+    files = max(MIN_FILES_PER_ARRIVAL, source_bytes(feed) // count // SOURCE_BYTES_PER_FILE)
+    write = partial(_write_in_order, order=["received_at", "event_id"], files=files)
+    return [Arrival(span, inbox, write) for span in _spans(feed, F.unix_micros("received_at"), count)]
 
 
 def line_arrivals(lines: DataFrame, inbox: str, count: int = ARRIVALS) -> list[Arrival]:
@@ -75,3 +86,12 @@ def _spans(rows: DataFrame, clock: Column, count: int) -> list[DataFrame]:
 
 def _write_parquet(rows: DataFrame, folder: str) -> None:
     rows.write.parquet(folder)
+
+
+def _write_in_order(rows: DataFrame, folder: str, order: Sequence[str], files: int) -> None:
+    """Write a range of ``order`` per file, and date the files in that order, by which Spark picks them up."""
+    spark = rows.sparkSession
+    rows.repartitionByRange(files, *order).write.parquet(folder)
+    names = [name for name in Location(spark, folder).children() if name.startswith("part-")]
+    for moment, name in enumerate(sorted(names, key=lambda name: int(name.split("-")[1])), time.time_ns() // 10**9):
+        Location(spark, f"{folder}/{name}").set_modified(moment)

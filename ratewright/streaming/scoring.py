@@ -58,13 +58,16 @@ class LiveUserEffects(FeedJob):
 
     ``model`` has movie and user effects. Its mean and movie effects stay fixed, and its user
     effects are where each user starts. What was learned since is kept in ``user_totals``.
-    Files must arrive in order of ``received_at``.
+
+    A user's events must first arrive in order of ``received_at`` and ``event_id``; copies may come
+    at any time. A new event that belongs before a prediction already made stops the job with an
+    error, before anything of its micro-batch is stored.
     """
 
     table_name = "predictions"
 
     def __init__(self, spark: SparkSession, inbox: str, output: str, model: AdditiveModel, **options: object):
-        super().__init__(spark, inbox, output, in_order=True, **options)
+        super().__init__(spark, inbox, output, **options)
         self._model = model
         self._learned = KeyedTable(spark, f"{output}/user_totals", _per_user)
 
@@ -73,20 +76,23 @@ class LiveUserEffects(FeedJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         events = self._model.first(1).residuals(batch).where("prediction IS NOT NULL")
-        events = events.select("event_id", "user_id", "received_at", "prediction", "residual")
+        position = F.struct("received_at", "event_id").alias("position")
+        events = events.select("event_id", "user_id", position, "prediction", "residual")
         # Predictions are committed first, so the totals they read never include their own batch.
         if not self.table.has_batch(batch_id):
             self.table.append(self._predicted(events, batch.select("user_id")), batch_id)
-        self._learned.upsert(events.selectExpr("user_id", "1 AS n", "residual AS total"), batch_id)
+        self._learned.upsert(events.selectExpr("user_id", "1 AS n", "residual AS total", "position AS last"), batch_id)
 
     def _predicted(self, events: DataFrame, users: DataFrame) -> DataFrame:
         lam = self._model.lam
         history = self._model.effects["user_id"].withColumn("total", F.col("effect") * (F.col("n") + lam))
+        history = history.withColumn("last", F.lit(None).cast(events.schema["position"].dataType))
         known = stack([history, self._learned.read()] if self._learned.exists() else [history])
         past = _per_user(known.join(users.distinct(), "user_id", "left_semi"))
         earlier = {"batch_n": F.lit(1), "batch_total": F.col("residual")}
-        ordered = with_sums_before(events, ["received_at", "event_id"], earlier, by=["user_id"])
-        n_before = F.zeroifnull("n") + F.col("batch_n")
+        ordered = with_sums_before(events, ["position"], earlier, by=["user_id"])
+        refusal = F.raise_error(F.format_string("Event %d of user %d arrived out of order", "event_id", "user_id"))
+        n_before = F.when(F.col("position") < F.col("last"), refusal).otherwise(F.zeroifnull("n") + F.col("batch_n"))
         effect = F.zeroifnull(F.try_divide(F.zeroifnull("total") + F.col("batch_total"), n_before + lam))
         return lookup(ordered, past, "user_id", keys_from=users).select(
             "event_id",
@@ -134,4 +140,4 @@ class RequestOutcomes(FeedJob):
 
 
 def _per_user(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("user_id").agg(*sums("n", "total"))
+    return totals.groupBy("user_id").agg(*sums("n", "total"), F.max("last").alias("last"))

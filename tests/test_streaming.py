@@ -6,10 +6,12 @@ import pytest
 
 from ratewright.models.additive import fit_additive
 from ratewright.queries import live, loading
+from ratewright.queries.catalogue import QUERIES
 from ratewright.sources.dataset import FEED_SCHEMA, REQUESTS_SCHEMA
 from ratewright.sources.table import Table
 from ratewright.streaming.feed import CurrentRatings, DailyGenreProfile, EnrichFeed, LiveMovieEffects
 from ratewright.streaming.ingestion import IngestLines
+from ratewright.streaming.replay import feed_arrivals
 from ratewright.streaming.scoring import LiveUserEffects, ModelMonitor, RequestOutcomes
 from tests import made_up
 from tests.made_up import DAY, instant
@@ -25,12 +27,12 @@ def shuffled(frame):
     return random.Random(8).sample(rows, len(rows))
 
 
-def run_with_a_stop(make_job, land, stop_at):
+def run_with_a_stop(make_job, land, stop_at, version=2):
     """Land three arrivals, each followed by a fresh job. The second is stopped halfway through its batch."""
     land(0)
     make_job().catch_up()
     land(1)
-    with stopped_at_commit(stop_at, 2):
+    with stopped_at_commit(stop_at, version):
         make_job().catch_up()
     land(2)
     make_job().catch_up()
@@ -121,17 +123,55 @@ def test_figures_can_be_read_while_the_job_runs(spark, folders):
         query.stop()
 
 
-def test_an_ordered_feed_forgets_old_ids_and_still_drops_their_copies(spark, lonely, folders):
-    events = [(day, 1, 10, 4.0, day * DAY, instant(day * DAY)) for day in range(1, 31)]
-    land = lander(folders[0], [*in_three_parts(events), events])
-    job, forgotten = EnrichFeed(spark, *folders, lonely.movies, in_order=True), 0
-    for number in range(4):
+def micro_batches(output):
+    return len(list((output / "_checkpoint" / "commits").glob("[0-9]*")))
+
+
+def test_the_daily_profile_accounts_for_every_event_in_small_batches_and_across_a_stop(spark, small, folders):
+    arrivals = feed_arrivals(small.feed, str(folders[0]))
+    profile = run_with_a_stop(
+        lambda: DailyGenreProfile(spark, *folders, small.movies, maxFilesPerTrigger=1),
+        lambda number: arrivals[number].land(),
+        "daily_genres",
+        version=5,
+    )
+    assert_matches_sql(profile, live.STREAM_DAILY_GENRE_PROFILE_SQL, small.folder)
+    counted, set_aside = sum(n for (n,) in rows_of(profile.select("n"))), Table(spark, folders[1] / "set_aside").read()
+    assert counted + set_aside.count() == small.feed.distinct().count()
+    assert micro_batches(folders[1]) == 9
+
+
+def test_user_effects_predict_every_event_in_small_batches_and_across_a_stop(spark, small, folders):
+    arrivals, model = feed_arrivals(small.feed, str(folders[0])), fit_additive(small.ratings)
+    predictions = run_with_a_stop(
+        lambda: LiveUserEffects(spark, *folders, model, maxFilesPerTrigger=1),
+        lambda number: arrivals[number].land(),
+        "user_totals",
+        version=5,
+    )
+    assert_matches_sql(predictions, live.STREAM_USER_EFFECTS_SQL, small.folder)
+    assert micro_batches(folders[1]) == 9
+
+
+@pytest.mark.parametrize("name", ["stream_daily_genre_profile", "stream_user_effects"])
+def test_a_replay_bounds_its_micro_batches_by_bytes(spark, small, tmp_path, monkeypatch, name):
+    bound = 6_000 // spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("ratewright.streaming.replay.BATCH_BYTES_PER_STATE_PARTITION", bound)
+    assert_matches_sql(QUERIES[name].run(spark, small.folder, str(tmp_path)), QUERIES[name].sql, small.folder)
+    assert micro_batches(tmp_path) > 3
+
+
+def test_a_new_event_behind_a_prediction_stops_the_job(spark, lonely, folders):
+    first, second, other_user = ((n, user, 10, 4.0, 0, instant(n * DAY)) for n, user in ((1, 1), (9, 1), (2, 2)))
+    land = lander(folders[0], [[second], [second, other_user], [first]])
+    job = LiveUserEffects(spark, *folders, fit_additive(lonely.ratings))
+    for number in range(2):
         land(number)
-        query = job.start(availableNow=True)
-        query.awaitTermination()
-        forgotten += query.lastProgress.stateOperators[0].numRowsRemoved
-    assert_rows(job.result().select("event_id"), [event[:1] for event in events])
-    assert forgotten == 29
+        job.catch_up()
+    land(2)
+    with pytest.raises(Exception, match="Event 1 of user 1 arrived out of order"):
+        job.catch_up()
+    assert_rows(job.result().select("event_id"), [(9,), (2,)])
 
 
 def test_a_replay_refuses_a_used_output_folder(spark, lonely, tmp_path):
