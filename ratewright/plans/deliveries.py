@@ -1,7 +1,8 @@
 """Keeping stored tables up to date as new batches of raw lines are delivered.
 
 Each job publishes a starting table on its first run and can then be run again at any time.
-A stopped run leaves the table as it was after the last whole batch.
+A stopped run leaves the table as it was after the last whole batch. A batch counts once however
+often it is offered, and is refused if it comes back with other lines.
 """
 
 from collections.abc import Callable
@@ -19,7 +20,7 @@ from ratewright.plans.ingestion import parse_movies, parse_ratings
 from ratewright.runtime.parallel import in_parallel
 from ratewright.runtime.scratch import materialize
 from ratewright.sources.dataset import RATING_COLUMNS
-from ratewright.sources.lines import list_batches, read_lines
+from ratewright.sources.lines import list_batches, read_lines, seal_batches
 from ratewright.sources.table import KeyedTable, Table
 
 _PAIR = ["user_id", "movie_id"]
@@ -107,7 +108,9 @@ def _apply_batches(table: KeyedTable, delivery: str, to_rows: Callable[[DataFram
     """Upsert the batches that the table has not had yet, and quarantine their unreadable lines."""
     spark = table.spark
     quarantine = Table(spark, f"{table.path}_quarantine")
-    for batch_no, paths in list_batches(spark, delivery).items():
+    batches = list_batches(spark, delivery)
+    seal_batches(spark, batches, f"{table.path}/_batches")
+    for batch_no, paths in batches.items():
         if not (table.has_batch(batch_no) and quarantine.has_batch(batch_no)):
             parsed = parse_ratings(read_lines(spark, *paths))
             in_parallel(

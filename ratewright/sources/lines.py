@@ -2,9 +2,15 @@
 
 A delivery is a folder with one ``batch_no=<n>`` subfolder per batch. Files outside such a
 subfolder, or a single file given by its own path, are batch 0. Lines are read whole and never
-as CSV, because quotes in them are ordinary characters.
+as CSV, because quotes in them are ordinary characters. One byte order mark at the start of a
+file belongs to the file; any other belongs to its line.
 """
 
+import hashlib
+import json
+from collections.abc import Mapping, Sequence
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +19,20 @@ from ratewright.runtime.files import Location
 BATCH_PREFIX = "batch_no="
 TEXT_SCHEMA = "line string"
 
+_BYTE_ORDER_MARK = "\ufeff"
+_MARKED_LINES_PER_FILE = 100_000
+
 
 def write_lines(lines: DataFrame, folder: str) -> str:
     """Lay ``(batch_no, line)`` rows out as a new delivery in ``folder`` and return the folder."""
-    lines.select("line", "batch_no").write.partitionBy("batch_no").text(folder)
+    is_marked = F.col("line").startswith(_BYTE_ORDER_MARK)
+    lines.where(~is_marked).select("line", "batch_no").write.partitionBy("batch_no").text(folder)
+    if not (marked := lines.where(is_marked)).isEmpty():
+        # These go to files that have a mark of their own, so that the first line keeps its one.
+        numbered = marked.withColumn("file", F.floor(F.monotonically_increasing_id() / _MARKED_LINES_PER_FILE))
+        text = F.concat(F.lit(_BYTE_ORDER_MARK), F.array_join(F.collect_list("line"), "\n"))
+        files = numbered.groupBy("batch_no", "file").agg(text.alias("text")).drop("file")
+        files.write.mode("append").option("maxRecordsPerFile", 1).partitionBy("batch_no").text(folder)
     return folder
 
 
@@ -43,6 +59,30 @@ def list_batches(spark: SparkSession, folder: str) -> dict[int, list[str]]:
     return dict(sorted(batches.items()))
 
 
+def seal_batches(spark: SparkSession, batches: Mapping[int, Sequence[str]], ledger: str) -> None:
+    """Record what each new batch holds in the folder ``ledger``, and refuse a known batch with other lines.
+
+    A known batch is read again only if its files have changed. The same lines in other files or in
+    another order are the same batch.
+    """
+    seals = {number: Location(spark, f"{ledger}/{number}.json") for number in batches}
+    known = {number: json.loads(seal.read_text()) for number, seal in seals.items() if seal.exists()}
+    files = {
+        number: hashlib.sha256(repr([Location(spark, path).listing() for path in paths]).encode()).hexdigest()
+        for number, paths in batches.items()
+    }
+    doubtful = [number for number in batches if known.get(number, {}).get("files") != files[number]]
+    if not doubtful:
+        return
+    checksum = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64("line").cast("decimal(38, 0)")))
+    lines = read_lines(spark, *chain.from_iterable(batches[number] for number in doubtful))
+    contents = dict(lines.groupBy("batch_no").agg(checksum).collect())
+    if changed := [number for number in doubtful if number in known and known[number]["lines"] != contents.get(number)]:
+        raise ValueError(f"Batches {changed} have changed since they were accepted; give new lines a new batch number")
+    for number in set(doubtful) - set(known):
+        seals[number].create_text(json.dumps({"files": files[number], "lines": contents.get(number)}))
+
+
 def _with_batch_no(text: DataFrame) -> DataFrame:
     # Partition discovery would fail on a folder that is still empty, so the path is read instead.
     path, marker = F.col("_metadata.file_path"), f"/{BATCH_PREFIX}"
