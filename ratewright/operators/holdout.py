@@ -1,9 +1,10 @@
 """Exact, reproducible holdouts, stratified by the quartile bands of the rating.
 
 A draw orders each band by a salted MD5 of user and movie, then by rating and time, and picks
-the first tenth. Sorting the bands would push the table through four tasks. Instead, a few
-counting passes find the last picked row of each band, and every row compares itself with it,
-so the ratings are neither shuffled nor sorted.
+the first tenth. Sorting the bands would push the table through four tasks. Instead, one
+counting pass tells which tenth or so of the rows can be picked at all. Only these are stored and
+counted further, to find the last picked row of each band, and each compares itself with that row.
+The ratings are neither shuffled nor sorted.
 """
 
 import math
@@ -12,7 +13,6 @@ from collections import Counter, defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from ratewright.operators.enrichment import rated
 from ratewright.operators.joins import lookup, stack
-from ratewright.runtime.parallel import in_parallel
 from ratewright.runtime.scratch import collect_at_most, materialize
 from ratewright.runtime.session import spread
 from ratewright.sources.dataset import RATING_COLUMNS
@@ -104,7 +103,7 @@ class _Cut:
 
 def stratified_draw(ratings: DataFrame, draw: Draw, sortable_rows: int = SORTABLE_ROWS) -> DataFrame:
     """Every rated row with its ``band`` and whether the draw ``picked`` it."""
-    return _pick(_with_tickets(ratings, draw), draw, sortable_rows).drop(draw.ticket)
+    return stack(_pick(_with_tickets(ratings, draw), draw, sortable_rows)).drop(draw.ticket)
 
 
 def working_and_validation(ratings: DataFrame, seed: int = SEED, share: Fraction = HOLDOUT_SHARE) -> DataFrame:
@@ -166,14 +165,12 @@ def _with_tickets(ratings: DataFrame, *draws: Draw) -> DataFrame:
 
 def _hold_out(rows: DataFrame, draw: Draw) -> tuple[DataFrame, DataFrame]:
     """The kept and the held-out rows. A picked row is kept if its user or movie has no unpicked row."""
-    drawn = _pick(rows, draw, SORTABLE_ROWS).drop("band")
-    picked, unpicked = (drawn.where(condition).drop("picked") for condition in ("picked", "NOT picked"))
-
-    def only_picked(key: str) -> DataFrame:
-        stranded = f"{key}_stranded"
-        return materialize(drawn.groupBy(key).agg(F.every("picked").alias(stranded)).where(stranded))
-
-    users, movies = in_parallel(rows.sparkSession, partial(only_picked, "user_id"), partial(only_picked, "movie_id"))
+    near, far = (part.drop("band") for part in _pick(rows, draw, SORTABLE_ROWS))
+    picked, unpicked = near.where("picked").drop("picked"), stack([far, near.where("NOT picked")]).drop("picked")
+    ids = stack([far, near]).selectExpr("stack(2, true, user_id, false, movie_id) AS (is_user, id)", "picked")
+    stranded = materialize(ids.groupBy("is_user", "id").agg(F.every("picked").alias("stranded")).where("stranded"))
+    users = stranded.where("is_user").selectExpr("id AS user_id", "stranded AS user_id_stranded")
+    movies = stranded.where("NOT is_user").selectExpr("id AS movie_id", "stranded AS movie_id_stranded")
     checked = lookup(lookup(picked, users, "user_id"), movies, "movie_id", keys_from=picked)
     covered = F.isnull("user_id_stranded") & F.isnull("movie_id_stranded")
     checked = materialize(checked.select(*rows.columns, covered.alias("held")))
@@ -185,8 +182,11 @@ def _labelled(column: str, **parts: DataFrame) -> DataFrame:
     return stack(rows.select(*RATING_COLUMNS, F.lit(label).alias(column)) for label, rows in parts.items())
 
 
-def _pick(rows: DataFrame, draw: Draw, sortable_rows: int) -> DataFrame:
-    """Add ``band`` and ``picked`` to rows that carry the draw's ticket."""
+def _pick(rows: DataFrame, draw: Draw, sortable_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Add ``band`` and ``picked`` to rows that carry the draw's ticket, and return them in two parts.
+
+    The first part is stored and holds all picked rows. The second is the bulk of the unpicked ones.
+    """
     order = draw.order
     histogram = collect_at_most(
         rows.groupBy("rating", F.expr(order[0])).count(),
@@ -194,7 +194,7 @@ def _pick(rows: DataFrame, draw: Draw, sortable_rows: int) -> DataFrame:
         "combinations of rating and hash bucket; ratings must come from a short scale",
     )
     if not histogram:
-        return rows.withColumns({"band": F.lit(1), "picked": F.lit(False)})
+        return (rows.withColumns({"band": F.lit(1), "picked": F.lit(False)}),) * 2
 
     bands, cuts = _first_cuts(histogram, draw)
     banded = rows.withColumn("band", _by_band(bands, {band: band for band in cuts}))
@@ -202,18 +202,20 @@ def _pick(rows: DataFrame, draw: Draw, sortable_rows: int) -> DataFrame:
     def compared(operator: str, some_cuts: dict[int, _Cut]) -> Column:
         return _by_band(bands, {band: cut.compared(order, operator) for band, cut in some_cuts.items()})
 
+    is_near = compared("<=", cuts)
+    near, far = materialize(banded.where(is_near)), banded.where(~is_near).withColumn("picked", F.lit(False))
     known = 1
     while (unclean := {band: cut for band, cut in cuts.items() if not cut.is_clean}) and known < len(order):
         if any(cut.size > sortable_rows for cut in unclean.values()):
             known += 1
         else:
             known = _TICKET_DIGITS if known < _TICKET_DIGITS else len(order)
-        cuts |= _narrowed(banded.where(compared("=", unclean)), unclean, order[:known])
+        cuts |= _narrowed(near.where(compared("=", unclean)), unclean, order[:known])
 
     # A cut that is still unclean lies among copies of one row, which no comparison can separate.
-    copies = [_numbered_copies(banded.where(compared("=", {band: cut})), cut) for band, cut in unclean.items()]
-    others = banded.where(~compared("=", unclean)) if unclean else banded
-    return stack([others.withColumn("picked", compared("<=", cuts)), *copies])
+    copies = [_numbered_copies(near.where(compared("=", {band: cut})), cut) for band, cut in unclean.items()]
+    others = near.where(~compared("=", unclean)) if unclean else near
+    return stack([others.withColumn("picked", compared("<=", cuts)), *copies]), far
 
 
 def _first_cuts(histogram: list[Row], draw: Draw) -> tuple[dict[float, int], dict[int, _Cut]]:

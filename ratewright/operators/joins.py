@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ MAX_SALTED_KEYS = 1_000
 _FEW_BROADCASTS = 3
 _SALT = "_salt"
 
+_known_hot_hashes: WeakKeyDictionary[DataFrame, dict[tuple, list[int]]] = WeakKeyDictionary()
+
 
 def lookup(
     rows: DataFrame,
@@ -42,11 +45,12 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     limit = broadcast_limit(rows.sparkSession)
     if not rows.isStreaming and (table_bytes := source_bytes(table)) > limit:
-        wanted = (rows if keys_from is None else keys_from).select(*keys)
+        source = rows if keys_from is None else keys_from
+        wanted = source.select(*keys)
         wanted_bytes = source_bytes(wanted)
         if wanted_bytes <= limit and table_bytes > _FEW_BROADCASTS * limit:
             table = join_on_keys(table, wanted.distinct(), keys, "left_semi", match_nulls=match_nulls)
-        elif wanted_bytes > _FEW_BROADCASTS * limit and (hot := _hot_hashes(wanted, hot_key_rows)):
+        elif wanted_bytes > _FEW_BROADCASTS * limit and (hot := _hot_hashes(source, keys, hot_key_rows)):
             table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
             rows, table = _salted(rows, table, F.xxhash64(*keys).isin(hot))
             keys.append(_SALT)
@@ -79,9 +83,13 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def _hot_hashes(keys: DataFrame, hot_key_rows: int) -> list[int]:
-    heavy = heavy_keys(keys.select(F.xxhash64(*keys.columns).alias("hash")), ["hash"], hot_key_rows)
-    return [key.hash for key in heavy.orderBy(F.desc("slices")).limit(MAX_SALTED_KEYS).collect()]
+def _hot_hashes(rows: DataFrame, keys: Sequence[str], hot_key_rows: int) -> list[int]:
+    """Found once per frame, so that an iterative job does not scan its ratings again at every step."""
+    known, question = _known_hot_hashes.setdefault(rows, {}), (*keys, hot_key_rows)
+    if question not in known:
+        heavy = heavy_keys(rows.select(F.xxhash64(*keys).alias("hash")), ["hash"], hot_key_rows)
+        known[question] = [key.hash for key in heavy.orderBy(F.desc("slices")).limit(MAX_SALTED_KEYS).collect()]
+    return known[question]
 
 
 def _salted(rows: DataFrame, table: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
