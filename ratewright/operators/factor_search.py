@@ -2,117 +2,110 @@
 
 A movie's score is its ``effect`` plus the inner product of its ``factors`` with the user's. By
 the Cauchy-Schwarz inequality that is at most ``effect + radius * |factors|`` for any user whose
-factors are no longer than ``radius``. Everyone is first scored against a fixed shortlist of
-promising movies. Beyond it, a user needs only the movies whose bound reaches their ``k``-th best
-score so far, and for most users there are none.
+factors are no longer than ``radius``. The catalogue is walked in broadcast blocks, the most
+promising movies first. Each block raises a user's ``k``-th best score, and the user retires as soon
+as that exceeds the bound of every movie still to come.
 """
 
 import math
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.functions.vectors import dot, norm, number_array
+from ratewright.functions.vectors import norm, number_array
 from ratewright.operators.joins import lookup, stack
-from ratewright.operators.ranking import top_per_group, top_rows
-from ratewright.operators.top_unseen import without_seen
+from ratewright.operators.ranking import with_position
 from ratewright.runtime.parallel import ship_with_tasks
 from ratewright.runtime.scratch import materialize
+from ratewright.runtime.session import shuffle_partitions
 
 ship_with_tasks(__name__)
 
+# The first block holds this many movies. Each later one is four times as large, up to the limit.
 SHORTLIST = 16_384
+MAX_BLOCK_MOVIES = 131_072
 
-# Users fall into this many radii, and bounds into steps of this size, so that both can be join keys.
+# Users fall into this many radii, and those of one radius share an order of each block.
 _RADII = 24
-_BOUND_STEP = 0.05
 _SCORES_PER_STEP = 100_000
-_USER = ("user_id", "user_effect")
+_LISTS = {"movie_ids": "array<bigint>", "scores": "array<double>"}
 
 
 def best_unseen_by_factors(
     users: DataFrame, seen: DataFrame, movies: DataFrame, rank: int, k: int, shortlist: int = SHORTLIST
 ) -> DataFrame:
-    """``(user_id, place, movie_id, score)`` for up to ``k`` movies per user.
+    """``(user_id, place, movie_id, score)`` for up to ``k`` movies per user, ties going to the lower id.
 
     Both sides are ``(<id>, effect, factors)``. The user's own effect is added to the returned score.
     """
-    typical, longest = users.agg(F.avg(norm("factors", rank)), F.max(norm("factors", rank))).first()
+    length = norm("factors", rank)
+    typical, longest = users.agg(F.avg(length), F.max(length)).first()
     step = (longest or 1.0) / (_RADII - 1)
-    radii = number_array(step * level for level in range(_RADII + 1))
-    radius = F.get(radii, F.ceil(norm("factors", rank) / step).cast("int"))
-    users = users.select("user_id", F.col("effect").alias("user_effect"), "factors", radius.alias("radius"))
-    movies = movies.withColumn("length", norm("factors", rank)).withColumnRenamed("factors", "movie_factors")
-
-    promise = F.col("effect") + 2 * (typical or 0.0) * F.col("length")
-    head = materialize(top_rows(movies, [promise.desc(), "movie_id"], shortlist, "slot"))
-    rest = (
-        movies.join(F.broadcast(head), "movie_id", "left_anti")
-        .withColumn("radius", F.explode(radii))
-        .withColumn("bound", F.ceil(F.expr("effect + radius * length") / _BOUND_STEP))
-    )
-    bounds = rest.groupBy("radius").agg(F.min("bound").alias("least_bound"), F.max("bound").alias("greatest_bound"))
-    best = materialize(
-        _best_of_shortlist(users, seen, head, rank, k)
-        .join(F.broadcast(bounds), "radius", "left")
-        .withColumn("to_beat", F.get("scores", k - 1))
-        .withColumn("least_bound", F.greatest(F.ceil(F.col("to_beat") / _BOUND_STEP), "least_bound"))
-        .withColumn("settled", F.expr("coalesce(least_bound > greatest_bound, true)"))
-    )
-
-    lists = [_one_row_per_movie(best.where("settled"))]
-    if not (unsettled := best.where("NOT settled")).isEmpty():
-        challengers = without_seen(_challengers(unsettled, rest, rank), seen, unsettled)
-        contenders = stack([_one_row_per_movie(unsettled).drop("place"), challengers])
-        lists.append(top_per_group(contenders, ["user_id"], [F.desc("score"), "movie_id"], k))
-    return stack(lists).selectExpr("user_id", "place", "movie_id", "user_effect + score AS score")
-
-
-def _one_row_per_movie(best: DataFrame) -> DataFrame:
-    entries = best.select(*_USER, "scores", F.posexplode("movie_ids").alias("position", "movie_id"))
-    return entries.selectExpr(*_USER, "position + 1 AS place", "movie_id", "scores[position] AS score")
-
-
-def _challengers(users: DataFrame, rest: DataFrame, rank: int) -> DataFrame:
-    """The movies outside the shortlist that score at least as well as a user's ``k``-th best in it."""
-    keys = ["radius", "bound"]
-    probes = users.withColumn("bound", F.explode(F.sequence("least_bound", "greatest_bound")))
-    within_reach = materialize(rest.join(probes.select(*keys).distinct(), keys, "left_semi"))
-    return (
-        lookup(probes, within_reach, keys, "inner")
-        .withColumn("score", F.col("effect") + dot("factors", "movie_factors", rank))
-        .where("to_beat IS NULL OR score >= to_beat")
-        .select(*_USER, "movie_id", "score")
-    )
-
-
-def _best_of_shortlist(users: DataFrame, seen: DataFrame, head: DataFrame, rank: int, k: int) -> DataFrame:
-    """Add the ``movie_ids`` and ``scores`` of up to ``k`` best unseen movies of ``head``, best first."""
-    shortlist = users.sparkSession.sparkContext.broadcast(head.toArrow().sort_by("slot"))
+    promise = F.col("effect") + 2 * (typical or 0.0) * length
+    catalogue = materialize(with_position(movies.withColumn("length", length), [promise.desc(), "movie_id"], "slot"))
+    no_lists = {name: F.array().cast(sql_type) for name, sql_type in _LISTS.items()}
+    waiting = users.withColumns({"level": F.ceil(length / step).cast("int"), **no_lists})
+
+    retired, walked, size = [], 0, shortlist
+    while True:
+        block = catalogue.withColumn("slot", F.col("slot") - walked).where(F.col("slot").between(1, size))
+        walked, size = walked + size, min(4 * size, MAX_BLOCK_MOVIES)
+        listed = _with_block(waiting, seen, block, rank, k, step)
+        settled = _is_settled(catalogue.where(F.col("slot") > walked), k, step)
+        retired.append(listed.where(settled))
+        if (waiting := listed.where(~settled)).isEmpty():
+            break
+        theirs = lookup(seen, waiting.select("user_id"), "user_id", "left_semi")
+        seen = materialize(theirs.select("user_id", "movie_id"))
+    entries = stack(retired).select("user_id", "effect", "scores", F.posexplode("movie_ids").alias("at", "movie_id"))
+    return entries.selectExpr("user_id", "at + 1 AS place", "movie_id", "effect + scores[at] AS score")
+
+
+def _is_settled(rest: DataFrame, k: int, step: float) -> Column:
+    """Whether none of the movies in ``rest`` can enter a user's list."""
+    levels = rest.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_RADII))))
+    bounds = sorted(levels.groupBy("level").agg(F.max(F.expr(f"effect + level * {step!r}D * length"))).collect())
+    if not bounds:
+        return F.lit(True)
+    best_to_come = F.get(number_array(bound for _, bound in bounds), "level")
+    return F.coalesce(F.get("scores", k - 1) > best_to_come, F.lit(False))
+
+
+def _with_block(users: DataFrame, seen: DataFrame, block: DataFrame, rank: int, k: int, step: float) -> DataFrame:
+    """The stored users, with their best unseen movies of ``block`` merged into their lists."""
+    spark = users.sparkSession
+    movies = spark.sparkContext.broadcast(block.toArrow().sort_by("slot"))
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ordered_for = cache(partial(_Shortlist, shortlist.value, rank, k))
+        ordered_for = lru_cache(maxsize=1)(partial(_Block, movies.value, rank, k))
         for batch in batches:
-            radii, found = batch["radius"].to_numpy(), []
-            for radius in np.unique(radii):
-                found += ordered_for(radius).contenders(batch, np.flatnonzero(radii == radius))
-            yield _with_lists(batch.drop_columns("seen"), k, *map(np.concatenate, zip(*found, strict=True)))
-
-    seen_slots = seen.join(F.broadcast(head), "movie_id").groupBy("user_id").agg(F.collect_set("slot").alias("seen"))
-    schema = f"{users.schema.toDDL()}, movie_ids array<bigint>, scores array<double>"
-    return users.join(seen_slots, "user_id", "left").mapInArrow(per_partition, schema)
-
-
-class _Shortlist:
-    """The shortlist in descending order of the bound on a score, for users within one ``radius``."""
+            levels, held = batch["level"].to_numpy(), [batch[name].flatten().to_numpy() for name in _LISTS]
+            found = [(batch["scores"].value_parent_indices().to_numpy(), *held)]
+            for level in np.unique(levels):
+                found += ordered_for(level * step).contenders(batch, np.flatnonzero(levels == level))
+            yield _with_lists(batch.select(kept), k, *map(np.concatenate, zip(*found, strict=True)))
+
+    kept = users.drop(*_LISTS).columns
+    schema = ", ".join([users.select(kept).schema.toDDL(), *map(" ".join, _LISTS.items())])
+    slots = F.broadcast(block.select("movie_id", "slot"))
+    seen_slots = seen.join(slots, "movie_id").groupBy("user_id").agg(F.collect_set("slot").alias("seen"))
+    prepared = users.repartition(shuffle_partitions(spark), "user_id").join(seen_slots, "user_id", "left")
+    prepared = prepared.withColumn("to_beat", F.coalesce(F.get("scores", k - 1), F.lit(-math.inf)))
+    listed = materialize(prepared.sortWithinPartitions("level").mapInArrow(per_partition, schema))
+    movies.unpersist()
+    return listed
+
+
+class _Block:
+    """A block of movies in descending order of the bound on a score, for users within one ``radius``."""
 
     def __init__(self, movies: pa.Table, rank: int, k: int, radius: float):
         effects = movies["effect"].to_numpy()
-        factors = movies["movie_factors"].combine_chunks().flatten().to_numpy().reshape(-1, rank)
+        factors = movies["factors"].combine_chunks().flatten().to_numpy().reshape(-1, rank)
         bounds = effects + radius * np.linalg.norm(factors, axis=1)
         order = np.argsort(-bounds)
         self._rank, self._k = rank, k
@@ -125,17 +118,15 @@ class _Shortlist:
 
         A growing head of the list is scored until no later movie can do better.
         """
-        depth = 4 * self._k
+        depth, to_beat = 4 * self._k, users["to_beat"].to_numpy()
         while len(pending):
             depth *= 4
-            beyond = self._bounds[depth] if depth < len(self._ids) else -math.inf
             unsettled = []
-            for rows in np.array_split(pending, len(pending) * depth // _SCORES_PER_STEP + 1):
-                scores = self._scores(users.take(rows), depth)
-                threshold = np.full(len(rows), -math.inf)
+            for rows in np.array_split(pending, min(len(pending), len(pending) * depth // _SCORES_PER_STEP + 1)):
+                scores, threshold = self._scores(users.take(rows), depth), to_beat[rows]
                 if scores.shape[1] >= self._k:
-                    threshold = np.partition(scores, -self._k, axis=1)[:, -self._k]
-                settled = threshold >= beyond
+                    threshold = np.maximum(threshold, np.partition(scores, -self._k, axis=1)[:, -self._k])
+                settled = threshold > self._bounds[depth] if depth < len(self._ids) else np.ones(len(rows), bool)
                 row, position = np.nonzero(scores >= np.where(settled, threshold, math.inf)[:, None])
                 yield rows[row], self._ids[position], scores[row, position]
                 unsettled.append(rows[~settled])

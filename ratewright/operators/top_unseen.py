@@ -40,11 +40,11 @@ def first_unseen(users: DataFrame, seen: DataFrame, movies: DataFrame, order: Or
         # Pages are tiny until they are expanded, so without a fixed count one task would get them all.
         pages = pages.repartition(shuffle_partitions(users.sparkSession), "user_id", "page")
         candidates = pages.withColumn("rank", F.explode(ranks)).join(ranking, "rank")
-        lists.append(top_per_group(without_seen(candidates, seen, avid), ["user_id"], ["rank"], k))
+        lists.append(top_per_group(_without_seen(candidates, seen, avid), ["user_id"], ["rank"], k))
     return stack(part.select(*users.columns, "place", *movies.columns) for part in lists)
 
 
-def without_seen(candidates: DataFrame, seen: DataFrame, users: DataFrame) -> DataFrame:
+def _without_seen(candidates: DataFrame, seen: DataFrame, users: DataFrame) -> DataFrame:
     """The candidate pairs that are not in ``seen``. Only the history of their ``users`` is shuffled."""
     theirs = lookup(seen, materialize(users.select("user_id")), "user_id", "left_semi")
     return candidates.join(theirs.select("user_id", "movie_id").distinct(), ["user_id", "movie_id"], "left_anti")
