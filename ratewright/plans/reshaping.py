@@ -1,6 +1,6 @@
 """The user-by-movie matrix in sparse and in wide form. A cell is the pair's latest rating."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,20 +28,24 @@ def sparse_rows(ratings: DataFrame) -> DataFrame:
     )
 
 
-def wide_rows(ratings: DataFrame, index: str, key: str, columns: Mapping[str, int | None]) -> DataFrame:
-    """One row per ``index`` and one named column per value of ``key``; absent cells are null.
+def wide_rows(ratings: DataFrame, index: str, key: str, columns: Mapping[str, int]) -> DataFrame:
+    """One named column per chosen value of ``key``, and a row per ``index`` that has any; absent cells are null.
 
     Swapping ``index`` and ``key`` transposes the matrix.
     """
     recency = recency_key(F.col("ts"), F.col("rating"))
     latest = [F.max(F.when(F.col(key) == value, recency)).alias(name) for name, value in columns.items()]
     cells = [from_recency_key(F.col(name))[0].alias(name) for name in columns]
-    return rated(ratings).groupBy(index).agg(*latest).select(index, *cells)
+    chosen = rated(ratings).where(F.col(key).isin(list(columns.values())))
+    return chosen.groupBy(index).agg(*latest).select(index, *cells) if columns else chosen.select(index)
 
 
-def most_rated_wide(ratings: DataFrame, count: int = WIDE_COLUMNS) -> DataFrame:
-    """Every user's ratings of the most rated movies, as columns ``top_1`` to ``top_<count>``."""
-    popular = rated(ratings).groupBy("movie_id").count().orderBy(F.desc("count"), "movie_id").limit(count)
-    movie_ids = dict(enumerate((movie.movie_id for movie in popular.collect()), 1))
-    columns = {f"top_{place}": movie_ids.get(place) for place in range(1, count + 1)}
-    return wide_rows(ratings, "user_id", "movie_id", columns)
+def movies_wide(ratings: DataFrame, movie_ids: Sequence[int] | None = None) -> DataFrame:
+    """Each rater's ratings of the given movies, as columns ``movie_<id>``.
+
+    By default these are the twenty most rated movies, with the columns sorted by name.
+    """
+    if movie_ids is None:
+        popular = rated(ratings).groupBy("movie_id").count().orderBy(F.desc("count"), "movie_id").limit(WIDE_COLUMNS)
+        movie_ids = sorted((movie.movie_id for movie in popular.collect()), key=str)
+    return wide_rows(ratings, "user_id", "movie_id", {f"movie_{movie_id}": movie_id for movie_id in movie_ids})

@@ -2,6 +2,8 @@
 
 from itertools import product
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.operators.enrichment import with_features
@@ -129,17 +131,15 @@ RATING_MATRIX_ROWS_SQL = f"""
     FROM {_LATEST_RATINGS} GROUP BY user_id"""
 
 
-def pivot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's latest ratings of the twenty most rated movies, one column per movie."""
-    return reshaping.most_rated_wide(Dataset(spark, data_dir).ratings)
+def pivot_wide(spark: SparkSession, data_dir: str, movie_ids: Sequence[int] | None = None) -> DataFrame:
+    """Users' latest ratings of chosen movies, by default the twenty most rated, as a column per movie."""
+    return reshaping.movies_wide(Dataset(spark, data_dir).ratings, movie_ids)
 
 
 PIVOT_WIDE_SQL = f"""
-    SELECT user_id, {", ".join(f"max(rating) FILTER (WHERE place = {i}) AS top_{i}" for i in range(1, 21))}
-    FROM {_LATEST_RATINGS} cells
-    JOIN (SELECT movie_id, row_number() OVER (ORDER BY count(*) DESC, movie_id) AS place
-          FROM {sql.RATED} GROUP BY movie_id) popularity USING (movie_id)
-    GROUP BY user_id"""
+    PIVOT (FROM {_LATEST_RATINGS} WHERE movie_id IN (
+               SELECT movie_id FROM {sql.RATED} GROUP BY movie_id ORDER BY count(*) DESC, movie_id LIMIT 20))
+    ON 'movie_' || movie_id USING max(rating) GROUP BY user_id"""
 
 
 def write_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from unittest.mock import patch
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.sources.table import Table
 
@@ -54,6 +54,21 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """Once the block has ended, the list holds the physical plan of every step that ran in it."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return [listed.apply(i) for i in range(listed.size())]
+
+    plans: list[str] = []
+    latest = max((execution.executionId() for execution in executions()), default=-1)
+    yield plans
+    plans += [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > latest]
+
+
 class Stopped(Exception):
     """Stands for a job that was killed."""
 

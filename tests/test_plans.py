@@ -5,7 +5,7 @@ import re
 import pytest
 
 from ratewright.queries.catalogue import QUERIES
-from tests.support import final_plan
+from tests.support import final_plan, plans_run
 
 
 @pytest.mark.parametrize(
@@ -33,7 +33,24 @@ def test_a_small_catalogue_is_attached_without_shuffling_the_ratings(spark, smal
     assert "hashpartitioning" not in plan
 
 
-@pytest.mark.parametrize("name", ["supported_years_rows", "similar_movies", "kfold_cross_validation"])
-def test_no_cross_joins_or_row_at_a_time_python(spark, small, name):
-    plan = final_plan(QUERIES[name].run(spark, small.folder))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+def test_the_wide_matrix_names_the_chosen_movies_and_reads_no_others(spark, small):
+    wide = QUERIES["pivot_wide"].run(spark, small.folder, [7, 3])
+    assert wide.columns == ["user_id", "movie_7", "movie_3"]
+    assert re.search(r"PushedFilters: \[.*In\(movie_id, \[3,7]\)", wide._jdf.queryExecution().executedPlan().toString())
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "supported_years_rows",
+        "similar_movies",
+        "kfold_cross_validation",
+        "latent_recommendations",
+        "neighbour_predictions",
+    ],
+)
+def test_no_step_has_a_cross_join_or_row_at_a_time_python(spark, small, name):
+    with plans_run(spark) as plans:
+        QUERIES[name].run(spark, small.folder).collect()
+    assert any("ratings.parquet" in plan for plan in plans)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
