@@ -43,7 +43,7 @@ def dense_core(links: DataFrame, min_movies_per_user: int, min_users_per_movie:
     return degrees
 
 
-def movie_components(links: DataFrame) -> DataFrame:
+def movie_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Per movie: the least ``movie_id`` it is connected to, and the size of that component.
 
     Each user is replaced by links from their lowest movie to their others. That connects the
@@ -51,7 +51,8 @@ def movie_components(links: DataFrame) -> DataFrame:
     """
     links = links.select("user_id", "movie_id")
     anchors = materialize(links.groupBy("user_id").agg(F.min("movie_id").alias("anchor")))
-    labels = connected_components(lookup(links, anchors, "user_id").selectExpr("anchor AS a", "movie_id AS b"))
+    edges = lookup(links, anchors, "user_id").selectExpr("anchor AS a", "movie_id AS b")
+    labels = connected_components(edges, edges_per_task)
     anchored_users = stack(
         [links.selectExpr("movie_id", "0 AS n_users"), anchors.selectExpr("anchor AS movie_id", "1 AS n_users")]
     )

@@ -5,6 +5,8 @@ from itertools import product
 import pytest
 
 from ratewright.operators.graph import dense_core, movie_components
+from ratewright.queries import collaborative
+from tests import made_up
 from tests.support import assert_rows
 
 LINKS = "user_id bigint, movie_id bigint"
@@ -19,15 +21,27 @@ GRAPHS = {
 }
 
 
-@pytest.mark.parametrize("graph", GRAPHS)
-def test_components_equal_repeated_merging(frame, graph):
+def components_by_merging(links):
     components = []
-    for user, movie in GRAPHS[graph]:
+    for user, movie in links:
         touched = [part for part in components if user in part[0] or movie in part[1]]
         merged = ({user}.union(*[part[0] for part in touched]), {movie}.union(*[part[1] for part in touched]))
         components = [part for part in components if part not in touched] + [merged]
-    expected = [(movie, min(movies), len(movies), len(users)) for users, movies in components for movie in movies]
-    assert_rows(movie_components(frame(GRAPHS[graph], LINKS)), expected)
+    return [(movie, min(movies), len(movies), len(users)) for users, movies in components for movie in movies]
+
+
+def core_by_filtering(links, per_user, per_movie):
+    links, previous = set(links), None
+    while links != previous:
+        users, movies = Counter(user for user, _ in links), Counter(movie for _, movie in links)
+        previous, links = links, {(u, m) for u, m in links if users[u] >= per_user and movies[m] >= per_movie}
+    return [("user", *item) for item in users.items()] + [("movie", *item) for item in movies.items()]
+
+
+@pytest.mark.parametrize("edges_per_task", [10**6, 0, 40])
+@pytest.mark.parametrize("graph", GRAPHS)
+def test_components_equal_repeated_merging(frame, graph, edges_per_task):
+    assert_rows(movie_components(frame(GRAPHS[graph], LINKS), edges_per_task), components_by_merging(GRAPHS[graph]))
 
 
 @pytest.mark.parametrize(
@@ -41,9 +55,14 @@ def test_components_equal_repeated_merging(frame, graph):
     ],
 )
 def test_the_core_equals_repeated_filtering(frame, graph, per_user, per_movie):
-    links, previous = set(GRAPHS[graph]), None
-    while links != previous:
-        users, movies = Counter(user for user, _ in links), Counter(movie for _, movie in links)
-        previous, links = links, {(u, m) for u, m in links if users[u] >= per_user and movies[m] >= per_movie}
-    expected = [("user", *item) for item in users.items()] + [("movie", *item) for item in movies.items()]
+    expected = core_by_filtering(GRAPHS[graph], per_user, per_movie)
     assert_rows(dense_core(frame(GRAPHS[graph], LINKS), per_user, per_movie), expected)
+
+
+def test_the_queries_use_rated_rows_only_and_their_stated_thresholds(spark, tmp_path):
+    links = [*product(range(5), range(20)), *product([5], range(19)), (6, 30), (7, 31)]
+    ratings = [(*link, 3.0, 0) for link in links] + [(5, 19, None, 0), (6, 31, None, 0), (8, 32, None, 0)]
+    folder = made_up.write_dataset(tmp_path, ratings=ratings)
+    assert len(core := core_by_filtering(links, 20, 5)) == 25
+    assert_rows(collaborative.dense_rating_core(spark, folder), core)
+    assert_rows(collaborative.rating_graph_components(spark, folder), components_by_merging(links))
