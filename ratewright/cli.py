@@ -3,14 +3,19 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from fractions import Fraction
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratewright.operators.grids import inclusive_grid
 from ratewright.plans.analysis import run_analysis
+from ratewright.plans.experiments import run_experiment
+from ratewright.plans.settings import RunSettings
 from ratewright.queries.catalogue import QUERIES
 from ratewright.runtime.scratch import clear_scratch
 from ratewright.runtime.session import build_session
+from ratewright.sources.dataset import Dataset
 from ratewright.sources.export import FORMATS, write_results
 from ratewright.sources.table import Table
 
@@ -39,14 +44,23 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     common.add_argument("--export", metavar="FOLDER", help="also write the whole result to this new folder")
     common.add_argument("--format", choices=FORMATS, default="csv", help="format of the export")
 
+    tuned, default = argparse.ArgumentParser(add_help=False, parents=[common]), RunSettings()
+    tuned.add_argument("--output", required=True, help="folder for the published tables")
+    tuned.add_argument("--seed", type=int, default=default.seed, help="seed of both holdouts")
+    tuned.add_argument("--share", type=Fraction, default=default.share, help="share of each holdout, such as 0.2")
+    tuned.add_argument("--grid", type=_grid, default=default.full_grid, help="penalties, as 2,3,5 or START:STOP:STEP")
+
     parser = argparse.ArgumentParser(prog="ratewright", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the queries")
 
-    analyse = commands.add_parser("analyse", parents=[common], help="run or resume the whole analysis on raw files")
+    analyse = commands.add_parser("analyse", parents=[tuned], help="run or resume the whole analysis on raw files")
     analyse.add_argument("--ratings", required=True, help="file or folder of user::movie::rating::time lines")
     analyse.add_argument("--movies", required=True, help="file or folder of movie::title::genres lines")
-    analyse.add_argument("--output", required=True, help="folder for the published tables")
+    analyse.add_argument("--movie-grid", type=_grid, default=default.movie_grid, help="penalties of the movie model")
+
+    experiment = commands.add_parser("experiment", parents=[tuned], help="split, tune and validate on Parquet tables")
+    experiment.add_argument("--data", required=True, help="folder with ratings.parquet and movies.parquet")
 
     query = commands.add_parser("query", parents=[common], help="run one query on a folder of Parquet tables")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
@@ -79,9 +93,20 @@ def query_listing() -> str:
     return "\n".join(lines)
 
 
+def _grid(text: str) -> list[float]:
+    if ":" in text:
+        start, stop, step = map(float, text.split(":"))
+        return inclusive_grid(start, stop, step) if step > 0 else []
+    return sorted(set(map(float, text.split(","))))
+
+
 def _result(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.command == "analyse":
-        return run_analysis(spark, options.ratings, options.movies, options.output)
+        settings = RunSettings(options.seed, options.share, options.movie_grid, options.grid)
+        return run_analysis(spark, options.ratings, options.movies, options.output, settings)
+    if options.command == "experiment":
+        data, settings = Dataset(spark, options.data), RunSettings(options.seed, options.share, full_grid=options.grid)
+        return run_experiment(data.ratings, data.movies, options.output, settings)
     if options.command == "table":
         return Table(spark, options.path).read()
     output = [options.output] if options.output else []

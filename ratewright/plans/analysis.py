@@ -13,6 +13,7 @@ from ratewright.plans.exploration import publish_report
 from ratewright.plans.ingestion import ingest_movies, ingest_ratings
 from ratewright.plans.modelling import publish_leaderboard
 from ratewright.plans.preparation import missing_values, publish_folds
+from ratewright.plans.settings import RunSettings
 from ratewright.runtime.parallel import in_parallel
 from ratewright.sources.table import Table
 
@@ -25,13 +26,16 @@ class _Stage(NamedTuple):
     run: Callable[[], object]
 
 
-def run_analysis(spark: SparkSession, rating_delivery: str, movie_delivery: str, output: str) -> DataFrame:
+def run_analysis(
+    spark: SparkSession, rating_delivery: str, movie_delivery: str, output: str, settings: RunSettings = RunSettings()
+) -> DataFrame:
     """Ingest, split, check, explore and model, and return the leaderboard.
 
     A stage reads only what earlier stages have published in ``output``, and is skipped if all its
-    own tables are there. To resume after a stop, run again with the same folder; to analyse a new
-    delivery, give a new one.
+    own tables are there. To resume after a stop, run again with the same folder and settings; to
+    analyse a new delivery or to change a setting, give a new folder.
     """
+    settings.record(spark, output)
 
     def table(name: str) -> Table:
         return Table(spark, f"{output}/{name}")
@@ -48,13 +52,14 @@ def run_analysis(spark: SparkSession, rating_delivery: str, movie_delivery: str,
         _Stage("ingest ratings", ["ratings", "rating_quarantine"], load_ratings),
         _Stage("ingest movies", ["movies", "movie_quarantine"], load_movies),
     )
-    complete(_Stage("split", ["folds"], partial(publish_folds, table("ratings").read(), output)))
+    complete(_Stage("split", ["folds"], partial(publish_folds, table("ratings").read(), output, settings)))
     folds, movies = table("folds").read(), table("movies").read()
     explore = partial(publish_report, working_set(folds).drop("fold"), movies, output)
+    model = partial(publish_leaderboard, folds, movies, output, settings=settings)
     complete(
         _Stage("check", ["missing_values"], partial(_publish_missing_values, folds, movies, output)),
         _Stage("explore", ["report/group_profiles"], explore),
-        _Stage("model", ["error_curves", "leaderboard"], partial(publish_leaderboard, folds, movies, output)),
+        _Stage("model", ["error_curves", "leaderboard"], model),
     )
     return table("leaderboard").read().orderBy("step")
 

@@ -7,15 +7,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.functions.statistics import rmse, shrunk_effect
-from ratewright.models.additive import DEFAULT_PENALTY, TARGET_RMSE, AdditiveModel, fit_additive
+from ratewright.functions.statistics import clip, rmse, shrunk_effect
+from ratewright.models.additive import DEFAULT_PENALTY, RATING_SCALE, TARGET_RMSE, AdditiveModel, fit_additive
 from ratewright.models.content import content_coefficients, predict_from_content
 from ratewright.models.sweep import Penalties, PenaltySweep
 from ratewright.operators.enrichment import movie_totals, overall_mean, rated, rated_events
 from ratewright.operators.grids import literal_table
 from ratewright.operators.holdout import in_folds, working_set
 from ratewright.operators.joins import lookup
-from ratewright.plans.tuning import COARSE_GRID, FINE_GRID, best_shared_penalty, with_best
+from ratewright.plans.settings import RunSettings
+from ratewright.plans.tuning import best_shared_penalty, with_best
 from ratewright.runtime.parallel import in_parallel
 from ratewright.runtime.scratch import materialize, transient_scratch
 from ratewright.sources.dataset import RATING_COLUMNS
@@ -32,16 +33,20 @@ class Contender(NamedTuple):
 
 
 TARGET_METHOD = "Target"
-CONTENDERS = (
-    Contender("Overall mean", 0),
-    Contender("Movie effects", 1),
-    Contender("Movie and user effects", 2),
-    Contender("Movie, user and years-to-rate effects", 3),
-    Contender("All four effects", 4),
-    Contender("Penalised movie effects", 1, grid=COARSE_GRID),
-    Contender("All four effects, penalised", 4, grid=FINE_GRID),
-    Contender("All four effects, penalised, tuned and scored on validation", 4, "validation", FINE_GRID),
-)
+
+
+def contenders(settings: RunSettings) -> list[Contender]:
+    """The models of the leaderboard, from the simplest on."""
+    return [
+        Contender("Overall mean", 0),
+        Contender("Movie effects", 1),
+        Contender("Movie and user effects", 2),
+        Contender("Movie, user and years-to-rate effects", 3),
+        Contender("All four effects", 4),
+        Contender("Penalised movie effects", 1, grid=settings.movie_grid),
+        Contender("All four effects, penalised", 4, grid=settings.full_grid),
+        Contender("All four effects, penalised, tuned and scored on validation", 4, "validation", settings.full_grid),
+    ]
 
 
 def movie_effects(ratings: DataFrame, grid: Sequence[float] = (0,)) -> DataFrame:
@@ -83,15 +88,23 @@ def score_requests(model: AdditiveModel, requests: DataFrame, movies: DataFrame,
 
 
 def cold_start_predictions(ratings: DataFrame, movies: DataFrame, feed: DataFrame) -> DataFrame:
-    """``(event_id, movie_id, rating, prediction)`` for the feed's events whose movie has no rating yet."""
-    known = materialize(rated(ratings).select("movie_id").distinct())
-    events = rated_events(lookup(feed, known, "movie_id", "left_anti"))
-    predicted = predict_from_content(content_coefficients(ratings, movies), events, movies)
-    return predicted.select("event_id", "movie_id", "rating", "prediction")
+    """``(event_id, movie_id, rating, prediction)`` for the feed's events whose movie has no rating yet.
+
+    The prediction is what the movie's tags and age suggest plus the user's own effect, clipped to
+    the rating scale. Tags and age alone predict no better than the overall mean.
+    """
+    effects = fit_additive(ratings).effects
+    events = rated_events(lookup(feed, effects["movie_id"], "movie_id", "left_anti"))
+    from_content = predict_from_content(content_coefficients(ratings, movies), events, movies)
+    prediction = clip(F.col("prediction") + F.zeroifnull("effect"), *RATING_SCALE)
+    with_users = lookup(from_content, effects["user_id"], "user_id", keys_from=feed)
+    return with_users.select("event_id", "movie_id", "rating", prediction.alias("prediction"))
 
 
 @transient_scratch()
-def publish_leaderboard(folds: DataFrame, movies: DataFrame, output: str, target: float = TARGET_RMSE) -> DataFrame:
+def publish_leaderboard(
+    folds: DataFrame, movies: DataFrame, output: str, target: float = TARGET_RMSE, settings: RunSettings = RunSettings()
+) -> DataFrame:
     """Fit every contender on train in one sweep, and publish ``error_curves`` and ``leaderboard``.
 
     The leaderboard is ``(step, method, lam, rmse, n_scored, meets_target)``, with the target as step 1.
@@ -99,7 +112,7 @@ def publish_leaderboard(folds: DataFrame, movies: DataFrame, output: str, target
     spark = folds.sparkSession
     positions: dict[Penalties, int] = {}
     entries = [(1, TARGET_METHOD, None, None, None)]
-    for step, contender in enumerate(CONTENDERS, 2):
+    for step, contender in enumerate(contenders(settings), 2):
         for lam in contender.grid or [None]:
             position = positions.setdefault(Penalties.shared(lam or 0, contender.factors), len(positions))
             entries.append((step, contender.method, contender.fold, position, lam))

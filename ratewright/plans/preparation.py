@@ -10,6 +10,7 @@ from ratewright.operators.enrichment import rated, rated_events, with_features
 from ratewright.operators.holdout import three_way_split, with_coverage, working_and_validation
 from ratewright.operators.joins import stack
 from ratewright.plans.ingestion import ingest_movies, ingest_ratings
+from ratewright.plans.settings import RunSettings
 from ratewright.runtime.parallel import in_parallel
 from ratewright.runtime.scratch import materialize, transient_scratch
 from ratewright.sources.dataset import RATING_COLUMNS
@@ -50,9 +51,10 @@ def missing_values(**subsets: DataFrame) -> DataFrame:
 
 
 @transient_scratch()
-def publish_folds(ratings: DataFrame, output: str) -> DataFrame:
+def publish_folds(ratings: DataFrame, output: str, settings: RunSettings = RunSettings()) -> DataFrame:
     """Split the ratings and publish them as ``folds``, partitioned so that each fold can be read alone."""
-    return Table(ratings.sparkSession, f"{output}/folds").replace(three_way_split(ratings), "fold")
+    folds = three_way_split(ratings, settings.seed, settings.share)
+    return Table(ratings.sparkSession, f"{output}/folds").replace(folds, "fold")
 
 
 def holdout_from_feed(ratings: DataFrame, feed: DataFrame, output: str) -> DataFrame:

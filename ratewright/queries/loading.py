@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.plans import analysis, deliveries, ingestion, preparation
+from ratewright.plans import analysis, deliveries, ingestion, preparation, retraining
 from ratewright.queries import sql_fragments as sql
 from ratewright.queries.modelling import leaderboard_sql
 from ratewright.runtime.scratch import materialize, output_folder, scratch_folder
@@ -106,6 +106,26 @@ REFRESH_MOVIE_EFFECTS_SQL = f"""
     GROUP BY movie_id"""
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Refit the model with the delivery merged in, and put it into use if it predicts the feed better."""
+    data, folders = Dataset(spark, data_dir), (*_both_as_files(spark, data_dir), output_folder(spark, output))
+    return retraining.retrain_and_promote(data.ratings, data.movies, data.feed, *folders)
+
+
+def _assessment_sql(name: str, ratings: str, movies: str) -> str:
+    return f"""(
+        WITH {sql.fit(sql.features(ratings, movies), sql.FOUR_FACTORS)}
+        SELECT '{name}' AS model, (SELECT count(*) FROM fitted) AS n_train, count(*) AS n_events,
+               count(*) FILTER (WHERE n_unseen > 0) AS n_unseen, {sql.rmse()} AS rmse
+        FROM {sql.predict(sql.features(sql.RATED_EVENTS, movies), sql.FOUR_FACTORS)})"""
+
+
+RETRAIN_AND_PROMOTE_SQL = f"""
+    SELECT *, row_number() OVER (ORDER BY n_train = 0, round(rmse, 12) NULLS LAST, model DESC) = 1 AS in_use
+    FROM ({_assessment_sql("current", sql.RATED, "movies")} UNION ALL
+          {_assessment_sql("candidate", f"({MERGE_RATING_DELIVERY_SQL})", f"({MERGE_MOVIE_DELIVERY_SQL})")})"""
+
+
 def _as_files(lines: DataFrame) -> str:
     """Restore archived lines as a delivery of text files, and return its folder."""
     return write_lines(lines, scratch_folder(lines.sparkSession, "delivery"))

@@ -1,5 +1,6 @@
 """Queries that fit, tune, compare and apply the additive model."""
 
+from fractions import Fraction
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewright.models import content, joint
 from ratewright.models.additive import ALL_FACTORS, fit_additive
 from ratewright.operators.holdout import three_way_split
-from ratewright.plans import modelling, tuning
+from ratewright.plans import experiments, modelling, tuning
+from ratewright.plans.settings import RunSettings
 from ratewright.queries import sql_fragments as sql
 from ratewright.runtime.scratch import output_folder
 from ratewright.sources.dataset import Dataset
 
+# The default run, one with another seed, and one with twice the holdout and a coarser grid.
+EXPERIMENTS = (RunSettings(), RunSettings(seed=2), RunSettings(share=Fraction(1, 5), full_grid=tuning.COARSE_GRID))
+
 _FINE_GRID = sql.settings((tenths, [tenths / 10] * 4) for tenths in range(20, 81))
 
 
@@ -107,7 +112,7 @@ def leaderboard_sql(ratings: str, movies: str) -> str:
     """The published leaderboard, for subqueries of rated rows and of movies."""
     fits = [
         (step, contender, lam)
-        for step, contender in enumerate(modelling.CONTENDERS, 2)
+        for step, contender in enumerate(modelling.contenders(RunSettings()), 2)
         for lam in contender.grid or [None]
     ]
     grid = sql.settings(
@@ -195,6 +200,32 @@ FINAL_MODEL_VALIDATION_SQL = f"""
     FROM {sql.predict("validation", sql.FOUR_FACTORS)}"""
 
 
+def holdout_experiments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Split, tune and validate under three settings, to show how far the result depends on them."""
+    data = Dataset(spark, data_dir)
+    results = experiments.run_experiments(data.ratings, data.movies, output_folder(spark, output), EXPERIMENTS)
+    figures = results.drop("experiment", "seed", "share").columns
+    return results.selectExpr("experiment", "int(seed)", "int(round(100 * share)) AS holdout_percent", *figures)
+
+
+def _experiment_sql(number: int, seed: int, percent: int, grid: list[float]) -> str:
+    return f"""(
+        WITH {sql.split(seed=seed, percent=percent)}, {sql.fit("train", sql.FOUR_FACTORS, sql.shared(*grid))},
+        best AS (SELECT setting::DOUBLE AS lam, {sql.rmse(where="fold = 'test'")} AS test_rmse,
+                        {sql.rmse(where="fold = 'validation'")} AS validation_rmse
+                 FROM {sql.predict("(FROM test UNION ALL FROM validation)", sql.FOUR_FACTORS)} GROUP BY setting
+                 HAVING test_rmse IS NOT NULL ORDER BY round(test_rmse, 12), lam LIMIT 1)
+        SELECT * FROM (SELECT {number} AS experiment, {seed} AS seed, {percent} AS holdout_percent,
+                              (SELECT count(*) FROM train) AS n_train, (SELECT count(*) FROM test) AS n_test,
+                              (SELECT count(*) FROM validation) AS n_validation) LEFT JOIN best ON true)"""
+
+
+HOLDOUT_EXPERIMENTS_SQL = f"""
+    {_experiment_sql(1, 1, 10, [tenths / 10 for tenths in range(20, 81)])}
+    UNION ALL {_experiment_sql(2, 2, 10, [tenths / 10 for tenths in range(20, 81)])}
+    UNION ALL {_experiment_sql(3, 1, 20, list(range(11)))}"""
+
+
 def tune_separate_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test error for every combination of a movie penalty and a user penalty."""
     return tuning.tune_separate_penalties(three_way_split(Dataset(spark, data_dir).ratings))
@@ -227,6 +258,6 @@ def content_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cold_start_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the newer ratings of movies without a history from their tags and age alone."""
+    """Predict the newer ratings of movies without a history from tags, age and the user's own effect."""
     data = Dataset(spark, data_dir)
     return modelling.cold_start_predictions(data.ratings, data.movies, data.feed)

@@ -50,36 +50,37 @@ def features(rows: str, movies: str = "movies") -> str:
               FROM {rows} r LEFT JOIN {movies} m USING (movie_id)))"""
 
 
-def draw(rows: str, salt: str) -> str:
+def draw(rows: str, salt: str, seed: int = 1, percent: int = 10) -> str:
     """Subquery: the rated ``rows`` with ``band`` and ``picked``."""
     return f"""(
         SELECT *, (row_number() OVER (PARTITION BY band ORDER BY
-                       md5('{salt}:1:' || user_id || ':' || movie_id), rating, ts NULLS FIRST) - 1) * 10
-                  < count(*) OVER (PARTITION BY band) AS picked
+                       md5('{salt}:{seed}:' || user_id || ':' || movie_id), rating, ts NULLS FIRST) - 1) * 100
+                  < {percent} * count(*) OVER (PARTITION BY band) AS picked
         FROM (SELECT user_id, movie_id, rating, ts,
                      CAST(greatest(1, len([edge FOR edge IN edges IF edge < rating])) AS INT) AS band
               FROM {rows},
                    (SELECT list_distinct(quantile_cont(rating, [0, 0.25, 0.5, 0.75, 1])) AS edges FROM {rows})))"""
 
 
-def holdout(rows: str, salt: str) -> str:
+def holdout(rows: str, salt: str, **drawing: int) -> str:
     """Subquery: the rated ``rows`` with ``held``."""
     return f"""(
         SELECT user_id, movie_id, rating, ts,
                picked AND bool_or(NOT picked) OVER (PARTITION BY user_id)
                       AND bool_or(NOT picked) OVER (PARTITION BY movie_id) AS held
-        FROM {draw(rows, salt)})"""
+        FROM {draw(rows, salt, **drawing)})"""
 
 
-def split(rows: str = RATED, movies: str = "movies") -> str:
+def split(rows: str = RATED, movies: str = "movies", **drawing: int) -> str:
     """Common table expressions: ``folds``, and its enriched parts ``train``, ``test`` and ``validation``."""
     return f"""
         split_input AS MATERIALIZED (SELECT * FROM {rows}),
-        outer_split AS MATERIALIZED {holdout("split_input", "outer")},
+        outer_split AS MATERIALIZED {holdout("split_input", "outer", **drawing)},
         working AS (SELECT * EXCLUDE (held) FROM outer_split WHERE NOT held),
         folds AS MATERIALIZED (
             SELECT * EXCLUDE (held), 'validation' AS fold FROM outer_split WHERE held
-            UNION ALL SELECT * EXCLUDE (held), if(held, 'test', 'train') FROM {holdout("working", "inner")}),
+            UNION ALL SELECT * EXCLUDE (held), if(held, 'test', 'train')
+            FROM {holdout("working", "inner", **drawing)}),
         enriched AS MATERIALIZED {features("folds", movies)},
         train AS (SELECT * FROM enriched WHERE fold = 'train'),
         test AS (SELECT * FROM enriched WHERE fold = 'test'),

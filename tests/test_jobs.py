@@ -1,14 +1,18 @@
 """What the batch jobs publish, and how they behave when stopped and started again."""
 
+from fractions import Fraction
+
 import pytest
 
 from ratewright import cli
 from ratewright.models.additive import AdditiveModel
-from ratewright.plans import deliveries
+from ratewright.plans import deliveries, retraining
 from ratewright.plans.analysis import run_analysis
-from ratewright.queries import loading, modelling, splitting
+from ratewright.plans.experiments import run_experiments
+from ratewright.plans.settings import RunSettings
+from ratewright.queries import loading, modelling, splitting, sql_fragments
 from ratewright.queries.catalogue import QUERIES
-from ratewright.sources.dataset import RATINGS_SCHEMA
+from ratewright.sources.dataset import FEED_SCHEMA, RATINGS_SCHEMA
 from ratewright.sources.lines import write_lines
 from ratewright.sources.table import Table
 from tests import brute_force, made_up
@@ -61,6 +65,52 @@ def test_the_report_describes_the_working_set_only(spark, resumed_analysis, tmp_
             assert_rows(published, rows_of(query.run(spark, folder)))
 
 
+def test_an_analysis_is_not_resumed_with_other_settings(spark, resumed_analysis):
+    with pytest.raises(ValueError, match="another seed and full_grid"):
+        run_analysis(spark, "done", "done", str(resumed_analysis), RunSettings(seed=2, full_grid=[1, 2]))
+
+
+def test_the_command_line_passes_seed_share_and_grids_to_the_analysis(spark, awkward, delivery, tmp_path):
+    arguments = ["analyse", "--ratings", delivery[0], "--movies", delivery[1], "--output", str(tmp_path), "--show", "0"]
+    arguments += ["--seed", "7", "--share", "0.25", "--grid", "1:2:0.5", "--movie-grid", "3,0"]
+    cli.run_command(spark, cli.parse_arguments(arguments))
+    folds = f"WITH {sql_fragments.split(sql_fragments.DELIVERED_RATINGS, seed=7, percent=25)} FROM folds"
+    assert_matches_sql(Table(spark, tmp_path / "folds").read(), folds, awkward.folder)
+    tried = [(7, 0.0), (7, 3.0), *[(step, lam) for step in (8, 9) for lam in (1.0, 1.5, 2.0)]]
+    assert_rows(Table(spark, tmp_path / "error_curves").read().select("step", "lam"), tried)
+
+
+def test_experiments_resume_without_redoing_finished_work_and_only_with_their_settings(small, empty, tmp_path):
+    series = [RunSettings(full_grid=[1, 5]), RunSettings(seed=3, share=Fraction(1, 4), full_grid=[2])]
+    with stopped_at_commit("experiment-2/result"):
+        run_experiments(small.ratings, small.movies, str(tmp_path), series)
+    results = records_of(run_experiments(empty.ratings, empty.movies, str(tmp_path), series))
+    n_rated = small.ratings.dropna(subset="rating").count()
+    assert [row["n_train"] + row["n_test"] + row["n_validation"] for row in results] == [n_rated] * 2
+    assert all(0.5 < row["validation_rmse"] < 1.2 for row in results)
+    with pytest.raises(ValueError, match="another seed"):
+        run_experiments(small.ratings, small.movies, str(tmp_path), series[::-1])
+
+
+def test_a_stopped_promotion_leaves_the_old_model_in_use(spark, frame, lonely, tmp_path):
+    (tmp_path / "ratings").mkdir()
+    # The second line is deliberately corrupted for the test.
+    (tmp_path / "ratings" / "new.dat").write_text("5::6::1::4\nunreadable\n")
+    (tmp_path / "movies.dat").write_text("6::Tide (1995)::Chase\n")
+    feed, output = frame([(1, 5, 6, 1.0, 9, made_up.instant(9))], FEED_SCHEMA), str(tmp_path / "out")
+    arguments = lonely.ratings, lonely.movies, feed, str(tmp_path / "ratings"), str(tmp_path / "movies.dat"), output
+    with stopped_at_commit("decision", 2):
+        retraining.retrain_and_promote(*arguments)
+    model, catalogue = retraining.model_in_use(spark, output)
+    assert (model.n, catalogue.count()) == (1, lonely.movies.count())
+
+    decision = retraining.retrain_and_promote(*arguments)
+    assert_rows(decision.select("model", "n_train", "in_use"), [("current", 1, False), ("candidate", 2, True)])
+    model, catalogue = retraining.model_in_use(spark, output)
+    assert (model.n, catalogue.count()) == (2, lonely.movies.count() + 1)
+    assert_rows(Table(spark, f"{output}/latest_ratings_quarantine").read(), [(0, "unreadable")])
+
+
 def test_the_preparation_job_records_missing_values_per_set(spark, lonely, tmp_path):
     loading.prepare_holdout(spark, lonely.folder, str(tmp_path))
     assert_rows(Table(spark, tmp_path / "missing_values").read(), [("working", 1, False), ("validation", 0, False)])
@@ -100,6 +150,30 @@ def test_batches_and_history_count_once_across_stops(spark, frame, awkward, deli
     assert_matches_sql(Table(spark, tmp_path / f"{table}_quarantine").read().drop("line"), unreadable, awkward.folder)
 
 
+@pytest.mark.parametrize("job", [deliveries.merge_rating_delivery, deliveries.refresh_movie_effects])
+def test_a_new_file_under_an_applied_batch_is_refused(lonely, tmp_path, job):
+    delivery, output = tmp_path / "delivery", str(tmp_path / "out")
+    (delivery / "batch_no=1").mkdir(parents=True)
+    (delivery / "a.dat").write_text("5::6::3::4\n")
+    before = job(lonely.ratings, str(delivery), output).count()
+    (delivery / "b.dat").write_text("7::8::3::4\n")
+    with pytest.raises(ValueError, match=r"Batches \[0\] have changed"):
+        job(lonely.ratings, str(delivery), output)
+    (delivery / "batch_no=2").mkdir()
+    (delivery / "b.dat").rename(delivery / "batch_no=2" / "b.dat")
+    assert job(lonely.ratings, str(delivery), output).count() == before + 1
+
+
+def test_a_batch_offered_again_in_other_files_counts_once(lonely, tmp_path):
+    results = []
+    for name, files in {"first": ["5::6::3::4\n7::6::1::4\n"], "again": ["7::6::1::4", "5::6::3::4"]}.items():
+        (tmp_path / name).mkdir()
+        for number, text in enumerate(files):
+            (tmp_path / name / f"{number}.dat").write_text(text)
+        results.append(deliveries.refresh_movie_effects(lonely.ratings, str(tmp_path / name), str(tmp_path / "out")))
+    assert_rows(results[1], rows_of(results[0]))
+
+
 def test_a_stopped_catalogue_merge_changes_nothing_and_a_repeated_one_no_text(spark, awkward, delivery, tmp_path):
     with stopped_at_commit("catalogue", 2):
         deliveries.merge_movie_delivery(awkward.movies, delivery[1], str(tmp_path))
@@ -109,7 +183,7 @@ def test_a_stopped_catalogue_merge_changes_nothing_and_a_repeated_one_no_text(sp
     assert_rows(second.drop("outcome"), rows_of(first.drop("outcome")))
 
 
-@pytest.mark.parametrize("name", [query.name for query in QUERIES.values() if not query.sql])
+@pytest.mark.parametrize("name", [name for name in QUERIES if not QUERIES[name].sql and "hit_rate" not in name])
 def test_empty_tables_give_no_rows(spark, empty, name):
     assert QUERIES[name].run(spark, empty.folder).collect() == []
 

@@ -4,17 +4,26 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ratewright.models.additive import fit_additive
 from ratewright.models.forest import ForestModel, fit_forest
 from ratewright.models.latent import LatentModel, LatentTrainer, fit_latent
 from ratewright.models.neighbours import DAMPING, fit_neighbours
 from ratewright.models.residuals import ResidualMatrix
+from ratewright.operators import factor_search, similarity
 from ratewright.operators.enrichment import rated, rated_events
 from ratewright.operators.factor_search import best_unseen_by_factors
+from ratewright.operators.group_regression import GroupRegression
+from ratewright.operators.holdout import in_folds, three_way_split
 from ratewright.operators.similarity import movie_similarities
 from ratewright.operators.top_unseen import first_unseen
-from ratewright.plans.recommendations import recommend_by_taste
-from ratewright.queries import collaborative, modelling
+from ratewright.plans.modelling import cold_start_predictions
+from ratewright.plans.recommendations import hit_rates, recommend_by_taste
+from ratewright.queries import collaborative, modelling, recommending
+from ratewright.runtime.scratch import materialize
+from ratewright.sources.dataset import FEED_SCHEMA, MOVIES_SCHEMA
+from ratewright.sources.table import Table
 from tests import brute_force
+from tests.made_up import NEW_YEAR_2025, ODD_TITLES, instant
 from tests.support import assert_rows, records_of, rows_of
 
 PAIRS = "user_id bigint, movie_id bigint"
@@ -65,6 +74,34 @@ def test_similarities_do_not_depend_on_how_hot_keys_are_split(frame, products_pe
     assert_rows(found, [(*pair, *values) for pair, values in brute_force.similarities(cells).items()])
 
 
+@pytest.mark.parametrize(("products_per_tile", "longest_list"), [(10**7, 4_000), (300, 9)])
+def test_only_the_similarities_that_a_question_can_use_are_returned(frame, products_per_tile, longest_list):
+    rng = random.Random(5)
+    pairs = [(user, movie) for user in range(150) for movie in range(40)]
+    cells = [(*pair, rng.gauss(0, 1)) for pair in pairs if rng.random() < (0.8 if pair[0] < 5 or pair[1] < 2 else 0.12)]
+    asked = [*rng.sample(pairs, 60), (0, 7), (1, 8), (2, 9), (999, 3)]
+    rated_by = brute_force.group(cells, lambda cell: cell[0])
+    usable = {(movie, other) for user, movie in asked for _, other, _ in rated_by[user]}
+    every = brute_force.similarities(cells)
+    found = movie_similarities(
+        frame(cells, f"{PAIRS}, value double"), 5, products_per_tile, longest_list, frame(asked * 2, PAIRS)
+    )
+    assert 50 < len(usable & set(every)) < len(every) / 2
+    assert_rows(found, [(*pair, *every[pair]) for pair in usable & set(every)])
+
+
+def test_six_very_active_users_and_a_hot_movie_keep_every_tile_within_its_budget(frame):
+    lists = {user: range(600) for user in range(6)} | {user: (0, user % 599 + 1) for user in range(6, 30_000)}
+    rows = [(user, movie, 1.0, len(movies)) for user, movies in lists.items() for movie in movies]
+    cells = frame(rows, f"{PAIRS}, value double, degree bigint").withColumn("asked", F.lit(True))
+    tiles, _ = similarity._tiles(cells, [], products_per_tile=20_000)
+    per_user = tiles.groupBy("low", "high", "slice", "user_id").agg(F.collect_list(F.size("cells")).alias("n"))
+    products = F.sum(F.expr("if(low = high, n[0] * (n[0] - 1) div 2, n[0] * n[1])"))
+    work = [row[-1] for row in rows_of(per_user.groupBy("low", "high", "slice").agg(products))]
+    assert sum(work) == sum(len(movies) * (len(movies) - 1) // 2 for movies in lists.values())
+    assert max(work) <= 20_000
+
+
 def test_a_common_ranking_gives_true_lists_however_much_was_seen(spark, frame, seen):
     users, movies = spark.range(41).toDF("user_id"), spark.range(150).toDF("movie_id")
     lists = first_unseen(users, frame([*seen, *seen], PAIRS), movies, [F.desc("movie_id")], 10)
@@ -84,11 +121,56 @@ def test_factor_lists_are_exact_whatever_the_shortlist(frame, seen, shortlist):
     assert_rows(lists, best_ten(users, movies, seen))
 
 
-def test_taste_recommendations_equal_scoring_every_listed_movie(small, latent_model, tmp_path):
+def test_users_retire_as_the_catalogue_is_walked(frame, monkeypatch):
+    rng, waiting, merge_block = np.random.default_rng(7), [], factor_search._with_block
+
+    def counted(users, *arguments):
+        waiting.append(users.count())
+        return merge_block(users, *arguments)
+
+    monkeypatch.setattr(factor_search, "_with_block", counted)
+    users, movies = (
+        [(i, round(rng.normal(0, 0.3), 1), list(rng.normal(0, i % 4 / 8, 3))) for i in range(n)] for n in (60, 3_000)
+    )
+    schema = "bigint, effect double, factors array<double>"
+    tables = frame(users, f"user_id {schema}"), frame([], PAIRS), frame(movies, f"movie_id {schema}")
+    assert_rows(best_unseen_by_factors(*tables, rank=3, k=10, shortlist=30), best_ten(users, movies, set()))
+    assert waiting[0] > waiting[1] > 0
+
+
+@pytest.mark.parametrize("share", [1, 0.01])
+def test_taste_recommendations_equal_scoring_every_listed_movie(small, latent_model, tmp_path, share):
     listed = rows_of(latent_model.movies.join(small.movies, "movie_id", "left_semi"))
     expected = best_ten(rows_of(latent_model.users), listed, set(rows_of(small.ratings.select("user_id", "movie_id"))))
-    lists = recommend_by_taste(latent_model, small.ratings, small.movies, str(tmp_path))
-    assert_rows(lists, [(*row[:3], latent_model.mu + row[3]) for row in expected])
+    shortlist = max(1, round(share * len(listed)))
+    lists = recommend_by_taste(latent_model, small.ratings, small.movies, str(tmp_path), shortlist=shortlist)
+    assert_rows(lists.drop("prediction"), [(*row[:3], latent_model.mu + row[3]) for row in expected])
+    assert_rows(lists, rows_of(latent_model.predict(lists.drop("prediction"))))
+
+
+def test_hits_count_each_liked_pair_of_a_served_user_once(frame):
+    lists = {
+        "one": frame([(1, 1, 10), (1, 2, 20), (2, 1, 10)], "user_id bigint, place int, movie_id bigint"),
+        "two": frame([(1, 1, 20), (1, 2, 30), (2, 1, 30)], "user_id bigint, place int, movie_id bigint"),
+    }
+    events = [(1, 20, 4.0), (1, 20, 5.0), (1, 20, 1.0), (1, 99, 4.5), (1, 10, 3.5), (2, 10, None), (3, 10, 5.0)]
+    rates = hit_rates(lists, frame(events, f"{PAIRS}, rating double"), length=2)
+    assert_rows(rates, [(1, 1, 2, 0, 0.0, 1, 0.5), (2, 1, 2, 1, 0.5, 1, 0.5)])
+
+
+def test_hit_rates_follow_from_the_two_published_lists(spark, small, empty):
+    makers = (recommending.recommend_top_movies, recommending.latent_recommendations)
+    places = [{(row[0], row[2]): row[1] for row in rows_of(make(spark, small.folder))} for make in makers]
+    served = {user for user, _ in places[0]}
+    liked = {row[1:3] for row in rows_of(small.feed.where("rating >= 4")) if row[1] in served}
+    expected = []
+    for k in range(1, 11):
+        additive, factor = (sum(lists.get(pair, 11) <= k for pair in liked) for lists in places)
+        sizes = len({user for user, _ in liked}), len(liked)
+        expected.append((k, *sizes, additive, additive / len(liked), factor, factor / len(liked)))
+    assert_rows(recommending.recommendation_hit_rate(spark, small.folder), expected)
+    nothing = [(k, 0, 0, 0, None, 0, None) for k in range(1, 11)]
+    assert_rows(recommending.recommendation_hit_rate(spark, empty.folder), nothing)
 
 
 @pytest.mark.parametrize("dataset", ["small", "medium"])
@@ -107,8 +189,26 @@ def test_predictors_beat_their_baseline_on_newer_ratings(request, spark, dataset
     assert error_of(predictions) <= ratio * baseline_error(data, **baseline)
 
 
-def test_slicing_hot_ids_keeps_the_factors_accurate(medium):
-    model = LatentTrainer(ResidualMatrix.of(medium.ratings), slot_ratings=300).fit()
+@pytest.mark.parametrize("rows_per_slice", [10**6, 10])
+def test_each_id_gets_the_ridge_fit_to_all_of_its_cells(frame, rows_per_slice):
+    rng = np.random.default_rng(3)
+    tastes = rng.standard_normal((200, 3))
+    raters = {movie: rng.permutation(200)[: 200 // movie**2] for movie in range(1, 12)}
+    values = {movie: rng.standard_normal(len(users)) for movie, users in raters.items()}
+    cells = [(user, movie, value) for movie in raters for user, value in zip(raters[movie], values[movie], strict=True)]
+    regression = GroupRegression(frame(cells, f"{PAIRS}, value double"), "movie_id", "user_id", rows_per_slice)
+    fitted = regression.fit(frame(list(enumerate(tastes.tolist())), "user_id bigint, factors array<double>"), 3, 0.1)
+    expected = []
+    for movie, users in raters.items():
+        gram = tastes[users].T @ tastes[users] + 0.1 * len(users) * np.eye(3)
+        expected.append((movie, np.linalg.solve(gram, values[movie] @ tastes[users]).tolist()))
+    assert_rows(fitted, expected)
+
+
+def test_slicing_hot_ids_changes_no_prediction(medium):
+    matrix = ResidualMatrix.of(medium.ratings)
+    model, unsliced = (LatentTrainer(matrix, slice_ratings).fit() for slice_ratings in (2_000, 10**6))
+    assert_rows(model.predict(medium.requests), rows_of(unsliced.predict(medium.requests)))
     assert model.movies.count() == rated(medium.ratings).select("movie_id").distinct().count()
     assert error_of(model.predict(rated_events(medium.feed))) <= 0.95 * baseline_error(medium, movie_id=5, user_id=5)
 
@@ -155,8 +255,67 @@ def test_cold_start_covers_exactly_the_movies_without_history(spark, medium):
     assert_rows(on_scale.select("event_id"), rows_of(expected.select("event_id")))
 
 
-def test_only_the_winner_on_test_is_validated(spark, small):
-    trials = records_of(collaborative.recommender_comparison(spark, small.folder))
+def test_cold_start_beats_the_mean_on_the_feed_and_on_movies_taken_out_of_the_history(spark, medium):
+    taken_out = F.xxhash64("movie_id") % 5 == 0
+    as_feed = medium.ratings.where(taken_out).withColumn("event_id", F.monotonically_increasing_id())
+    for history, feed in ((medium.ratings, medium.feed), (medium.ratings.where(~taken_out), as_feed)):
+        predictions = cold_start_predictions(history, medium.movies, feed)
+        mean = history.agg(F.avg("rating")).first()[0]
+        assert error_of(predictions) < 0.99 * error_of(predictions.withColumn("prediction", F.lit(mean)))
+
+
+def test_cold_start_ignores_an_implausible_year_and_stays_on_the_scale(frame, small):
+    titles = ["No year", "Tide (9999)", "Tide (0001)", *ODD_TITLES]
+    movies = frame([(-number, title, None) for number, title in enumerate(titles, 1)], MOVIES_SCHEMA)
+    events = [(n, -1, -n, 3.0, NEW_YEAR_2025, instant(NEW_YEAR_2025)) for n in range(1, len(titles) + 1)]
+    predicted = cold_start_predictions(small.ratings, small.movies.union(movies), frame(events, FEED_SCHEMA))
+    predictions = [row[-1] for row in sorted(rows_of(predicted))]
+    assert predictions[0] == predictions[1] == predictions[2]
+    assert all(0.5 <= prediction <= 5 for prediction in predictions)
+
+
+@pytest.fixture(scope="module")
+def trials(spark, small):
+    return records_of(collaborative.recommender_comparison(spark, small.folder))
+
+
+@pytest.fixture(scope="module")
+def blend(spark, small, tmp_path_factory):
+    """The blend's rows and its stored coefficients."""
+    output = tmp_path_factory.mktemp("blend")
+    rows = collaborative.blend_recommenders(spark, small.folder, str(output))
+    return rows, dict(rows_of(Table(spark, output / "blend_coefficients").read()))
+
+
+def test_the_blend_is_the_least_squares_fit_on_test_and_helps_on_validation(small, blend):
+    rows, coefficients = blend
+    assert_rows(in_folds(three_way_split(small.ratings), "test", "validation"), [row[:5] for row in rows_of(rows)])
+    scored = rows.toArrow().to_pandas().assign(intercept=1.0)
+    inputs, is_test = scored[list(coefficients)].to_numpy(), scored["fold"] == "test"
+    best = np.linalg.lstsq(inputs[is_test], scored["rating"][is_test])[0]
+    assert list(coefficients.values()) == pytest.approx(best, abs=1e-6)
+    assert scored["prediction"].to_numpy() == pytest.approx(inputs @ best)
+    validation = in_folds(rows, "validation")
+    assert error_of(validation) < error_of(validation.withColumn("prediction", F.col("additive")))
+
+
+def test_compared_and_blended_models_are_those_fitted_on_train_and_unclipped(small, trials, blend):
+    folds = three_way_split(small.ratings)
+    train, test = (materialize(in_folds(folds, fold).drop("fold")) for fold in ("train", "test"))
+    reported = {(trial["family"], trial["setting"]): trial["test_rmse"] for trial in trials}
+    additive, forest = (fit(train, small.movies).predict(test, small.movies) for fit in (fit_additive, fit_forest))
+    for column, trial, predictions in [
+        ("additive", ("additive", "lam=5"), additive),
+        ("factor", ("factors", "rank=8, penalty=0.1"), fit_latent(train).predict(test, clipped=False)),
+        ("neighbour", ("neighbours", "k=30, damping=0.5"), fit_neighbours(train).predict(test)),
+    ]:
+        blended = in_folds(blend[0], "test").withColumn("prediction", F.col(column))
+        assert [reported[trial], error_of(blended)] == pytest.approx([error_of(predictions)] * 2, abs=1e-9)
+    # A forest's bootstrap follows the order of the rows, so its error repeats only roughly.
+    assert reported["forest", "trees=12, depth=5"] == pytest.approx(error_of(forest), abs=0.02)
+
+
+def test_only_the_winner_on_test_is_validated(trials):
     families = brute_force.group(trials, lambda trial: trial["family"])
     assert set(families) == {"additive", "factors", "neighbours", "forest"}
     for family in families.values():
