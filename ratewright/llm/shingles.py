@@ -33,8 +33,9 @@ _PARCELS = pa.schema(
         ("bucket", pa.int32()),
         ("tags", pa.list_(pa.int32())),
         ("owner_steps", pa.list_(pa.int64())),
-        ("n_owned", pa.list_(pa.int32())),
-        ("counts", pa.list_(pa.struct(_COUNTS))),
+        ("n_tags", pa.list_(pa.int32())),
+        ("n_repeated", pa.list_(pa.int32())),
+        ("digests", pa.list_(pa.struct(_COUNTS))),
     ]
 )
 
@@ -87,41 +88,56 @@ def _parcels(shingle_words: int, buckets: int, batches: Iterator[pa.RecordBatch]
 
 
 def _pack(ids: np.ndarray, shingles: np.ndarray, bounds: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """A parcel per bucket in use. Tags come owner by owner; the last ones are shared already and have none."""
-    shared = _repeated(shingles)
-    unowned = np.unique(shingles[shared], return_counts=True)[0]
-    sent = np.concatenate((shingles[~shared], unowned))
-    owners = np.concatenate((owners_of(bounds)[~shared], np.full(len(unowned), -1)))
-    bucket = ((sent >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.min_scalar_type(buckets))
+    """A parcel per bucket in use.
+
+    For each owner it says how many of the tags are theirs, and how many more of their shingles
+    repeat within the slice. Those have one tag each, at the end. What a bucket concludes is then the
+    same however the rows were sliced, so a task may be run again while others keep its first output.
+    """
+    repeated = _repeated(shingles)
+    unowned = np.unique(shingles[repeated], return_counts=True)[0]
+    values = np.concatenate((shingles, unowned))
+    bucket = _bucket_of(values, buckets)
     order = np.argsort(bucket, kind="stable")
-    tags, owners, bucket = sent[order].astype(np.int32), owners[order], bucket[order]
-
-    runs = np.flatnonzero(starts_run(bucket, owners))
-    n_owned = np.diff(runs, append=len(tags)).astype(np.int32)[owners[runs] >= 0]
-    runs = runs[owners[runs] >= 0]
-    # The slice's own counts ride along in one of its parcels.
-    carrier = hash(ids.sum()) % buckets
-    in_use = np.union1d(bucket[starts_run(bucket)], [carrier]).astype(np.int32)
-    tag_bounds = np.append(np.searchsorted(bucket, in_use), len(tags))
-    run_bounds = np.searchsorted(runs, tag_bounds)
+    owners = np.append(owners_of(bounds), np.full(len(unowned), -1))[order]
+    bucket, has_tag = bucket[order], np.append(~repeated, np.ones(len(unowned), bool))[order]
+    tags_before = bounds_of(has_tag)
+
+    edges = np.append(np.flatnonzero(starts_run(bucket, owners)), len(bucket))
+    is_owned = owners[edges[:-1]] >= 0
+    runs, sizes, n_tags = edges[:-1][is_owned], np.diff(edges)[is_owned], np.diff(tags_before[edges])[is_owned]
     owner_ids = ids[owners[runs]]
     steps = np.where(starts_run(bucket[runs]), owner_ids, np.diff(owner_ids, prepend=0))
-    counts = to_struct(id=ids, n_shared=row_sums(shared, bounds), **_digest(shingles, bounds))
-    carried = to_lists(counts, bounds_of((in_use == carrier) * len(ids)))
-    columns = [in_use, to_lists(tags, tag_bounds), to_lists(steps, run_bounds), to_lists(n_owned, run_bounds), carried]
+
+    homes = _bucket_of(mix(ids.view(np.uint64)), buckets)
+    digests = to_struct(id=ids, n_shared=np.zeros_like(ids), **_digest(shingles, bounds)).take(np.argsort(homes))
+    in_use = np.union1d(bucket[edges[:-1]], homes)
+    firsts = np.append(np.searchsorted(bucket, in_use), len(bucket))
+    per_owner = (steps, n_tags.astype(np.int32), (sizes - n_tags).astype(np.int32))
+    columns = [
+        in_use.astype(np.int32),
+        to_lists(values[order[has_tag]].astype(np.int32), tags_before[firsts]),
+        *(to_lists(column, np.searchsorted(runs, firsts)) for column in per_owner),
+        to_lists(digests, np.append(np.searchsorted(np.sort(homes), in_use), len(ids))),
+    ]
     return pa.record_batch(columns, schema=_PARCELS)
 
 
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.min_scalar_type(buckets))
+
+
 def _count_bucket(parcels: pa.Table) -> pa.Table:
-    """A row for the owner of each tag that arrived more than once, and the counts that rode along."""
-    tags, tag_bounds = from_lists(parcels["tags"])
-    (steps, run_bounds), (n_owned, _) = from_lists(parcels["owner_steps"]), from_lists(parcels["n_owned"])
+    """A row for the owner of each shared shingle of the bucket, and one for each digest that rode along."""
+    (tags, tag_bounds), (steps, run_bounds) = from_lists(parcels["tags"]), from_lists(parcels["owner_steps"])
+    (n_tags, _), (n_repeated, _) = from_lists(parcels["n_tags"]), from_lists(parcels["n_repeated"])
     climbed = bounds_of(steps)
-    owners = np.repeat(climbed[1:] - np.repeat(climbed[run_bounds[:-1]], np.diff(run_bounds)), n_owned)
-    sharing = owners[_repeated(tags)[ranges(tag_bounds[:-1], row_sums(n_owned, run_bounds))]]
+    owners = climbed[1:] - np.repeat(climbed[run_bounds[:-1]], np.diff(run_bounds))
+    met_another = _repeated(tags)[ranges(tag_bounds[:-1], row_sums(n_tags, run_bounds))]
+    sharing = np.repeat(owners, n_repeated + row_sums(met_another, bounds_of(n_tags)))
     no_digest = [pa.nulls(len(sharing), pa.int64())] * len(_DIGEST)
-    carried = pa.Table.from_struct_array(parcels["counts"].combine_chunks().flatten())
-    return pa.concat_tables([pa.table([sharing, np.ones_like(sharing), *no_digest], schema=_COUNTS), carried])
+    digests = pa.Table.from_struct_array(parcels["digests"].combine_chunks().flatten())
+    return pa.concat_tables([pa.table([sharing, np.ones_like(sharing), *no_digest], schema=_COUNTS), digests])
 
 
 def _repeated(values: np.ndarray) -> np.ndarray:
