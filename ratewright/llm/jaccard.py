@@ -23,7 +23,13 @@ from pyspark.sql import functions as F
 
 from ratewright.llm.arrays import bounds_of, from_lists, owners_of, ranges, starts_run
 from ratewright.llm.frames import attach, doc_id, one_row_per_id
-from ratewright.llm.key_join import BLOCK_RECORDS, copy_classes, link_on_shared_keys, spread_to_copies
+from ratewright.llm.key_join import (
+    BLOCK_RECORDS,
+    connect_on_shared_keys,
+    copy_classes,
+    link_on_shared_keys,
+    spread_to_copies,
+)
 from ratewright.llm.shingles import count_shared, shingle_set
 from ratewright.operators.joins import lookup
 from ratewright.runtime.scratch import discard, materialize
@@ -40,12 +46,14 @@ def jaccard_join(
     shingle_words: int = SHINGLE_WORDS,
     min_percent: int = MIN_PERCENT,
     block_records: int = BLOCK_RECORDS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     Two documents link when their intersection is at least ``min_percent`` of their union.
     ``n_links`` counts the other documents linked directly, and ``component_id`` is the least id
-    that can be reached by links, the document's own included.
+    that can be reached by links, the document's own included. Without ``count_links`` there is no
+    ``n_links``; the components are the same, and a large group of near copies costs far less.
     """
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("A shingle needs at least one word, and the similarity must be from 1 to 100 percent")
@@ -58,9 +66,10 @@ def jaccard_join(
     )
     classes = materialize(copy_classes(items).select("id", "fingerprint", "n_copies"))
     records = _rare_first(texts, classes, shingle_words, min_percent)
-    linked = link_on_shared_keys(records, partial(OverlapVerifier, min_percent=min_percent), block_records)
+    join = link_on_shared_keys if count_links else connect_on_shared_keys
+    linked = join(records, partial(OverlapVerifier, min_percent=min_percent), block_records)
     discard(records)
-    return spread_to_copies(items, classes, linked).selectExpr("id AS doc_id", "n_shingles", "component_id", "n_links")
+    return spread_to_copies(items, classes, linked).withColumnRenamed("id", "doc_id")
 
 
 def drop_near_duplicates(
@@ -70,7 +79,7 @@ def drop_near_duplicates(
 
     Of rows that share an id, the one with the longest text stays.
     """
-    later = jaccard_join(documents, shingle_words, min_percent).where("doc_id != component_id")
+    later = jaccard_join(documents, shingle_words, min_percent, count_links=False).where("doc_id != component_id")
     return attach(one_row_per_id(documents), doc_id(), materialize(later.select("doc_id")), "left_anti")
 
 

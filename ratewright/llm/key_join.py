@@ -6,10 +6,12 @@ size, chosen by its most popular key so that similar records mostly live togethe
 each later block with which it shares a key. A *tile* is a block with a bounded share of its
 visitors, so every candidate pair meets in exactly one tile, however large its group. A tile joins
 on the keys, verifies, and reports only link counts and a spanning forest.
+
+Counting links means verifying every candidate pair, which is quadratic in a group of near copies.
+Components alone need less: once most holders of a key are connected, only the others go on visiting.
 """
 
 from collections.abc import Callable
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -49,30 +51,52 @@ def link_on_shared_keys(
     ``records`` is materialized and has a unique ``id``, ``n_copies`` (a link to it counts that
     often), distinct ``keys``, ``n_numbers`` (its size) and whatever ``verifier`` reads from a tile.
     """
-    tiles = _tiles(records, block_records).repartition(shuffle_partitions(records.sparkSession), "block", "turn")
-    join = partial(_join_tile, verifier=verifier)
-    joined = tiles.groupBy("block", "turn").applyInArrow(lambda tile: join(tile), from_arrow_schema(_TALLIES))
-    tallies = materialize(joined)
-    labels = connected_components(tallies.selectExpr("id AS a", "root AS b")).withColumnRenamed("vertex", "id")
-    per_record = stack([tallies, labels]).groupBy("id")
-    totals = per_record.agg(F.sum("n_links").alias("n_links"), F.max("label").alias("label"))
-    names = labels.groupBy("label").agg(F.min("id").alias("component_id"))
-    return lookup(totals, names, "label", keys_from=labels).drop("label")
+    hosts = _hosts(records, block_records)
+    offers = _offers(hosts)
+    visits = _visits(offers, offers.select("key", "block").distinct(), "own_block < block")
+    tallies = _verified(_tiles(records, hosts, visits, block_records), verifier)
+    per_record = stack([tallies, _components(tallies)]).groupBy("id")
+    return per_record.agg(F.sum("n_links").alias("n_links"), F.max("component_id").alias("component_id"))
+
+
+def connect_on_shared_keys(
+    records: DataFrame, verifier: Callable[[pa.Table], Verify], block_records: int = BLOCK_RECORDS
+) -> DataFrame:
+    """The ``(id, component_id)`` of ``link_on_shared_keys``, without verifying all links within a component.
+
+    First every record visits only the last block of each of its keys. Then, for each key that has
+    further blocks, the records outside its commonest component visit them all.
+    """
+    hosts = _hosts(records, block_records)
+    offers = _offers(hosts)
+    blocks = materialize(offers.select("key", "block").distinct())
+    per_key = blocks.groupBy("key").agg(F.max("block").alias("block"), F.count("*").alias("n_blocks"))
+    visits = _visits(offers, per_key.where("n_blocks > 1"), "own_block < block")
+    tallies = _verified(_tiles(records, hosts, visits, block_records), verifier)
+
+    labels = connected_components(tallies.selectExpr("id AS a", "root AS b")).toDF("id", "label")
+    unfinished = lookup(offers, per_key.where("n_blocks > 2"), "key", "left_semi").join(labels, "id", "left")
+    unfinished = materialize(unfinished.withColumn("label", F.coalesce("label", "id")))
+    commonest = F.max_by("label", F.struct("count", "label")).alias("commonest")
+    leaders = unfinished.groupBy("key", "label").count().groupBy("key").agg(commonest)
+    visits = _visits(lookup(unfinished, leaders, "key").where("label != commonest"), blocks, "own_block != block")
+    more = _verified(_tiles(records, hosts, visits, block_records, hosts_meet=False), verifier)
+    return _components(stack([tallies, more]))
 
 
 def spread_to_copies(items: DataFrame, classes: DataFrame, linked: DataFrame) -> DataFrame:
-    """Add ``n_links`` and ``component_id`` to all ``items``, given their classes'. Copies link to each other."""
-    n_links = F.zeroifnull("n_links") + F.col("n_copies") - 1
-    per_class = classes.join(linked, "id", "left").select(
-        "fingerprint", n_links.alias("n_links"), F.coalesce("component_id", "id").alias("component_id")
-    )
+    """Give all ``items`` the ``component_id`` of their class, and ``n_links`` if counted. Copies link to each other."""
+    of_class, alone = {"component_id": F.coalesce("component_id", "id")}, {"component_id": F.col("id")}
+    if "n_links" in linked.columns:
+        of_class["n_links"], alone["n_links"] = F.zeroifnull("n_links") + F.col("n_copies") - 1, F.lit(0)
+    per_class = classes.join(linked, "id", "left").withColumns(of_class).select("fingerprint", *of_class)
     comparable = F.col("fingerprint").isNotNull()
-    alone = items.where(~comparable).withColumns({"n_links": F.lit(0).cast("long"), "component_id": F.col("id")})
-    return stack([lookup(items.where(comparable), per_class, "fingerprint"), alone]).drop("fingerprint")
+    grouped = lookup(items.where(comparable), per_class, "fingerprint")
+    return stack([grouped, items.where(~comparable).withColumns(alone)]).drop("fingerprint")
 
 
-def _tiles(records: DataFrame, block_records: int) -> DataFrame:
-    """A record for every tile ``(block, turn)`` that needs it, with ``at_home`` telling hosts from visitors."""
+def _hosts(records: DataFrame, block_records: int) -> DataFrame:
+    """``(id, weight, shared_keys, block)`` for each record that shares a key with another."""
     weight = (F.floor(F.col("n_numbers") / _NUMBERS_PER_RECORD) + 1).alias("weight")
     postings = records.select("id", weight, F.explode("keys").alias("key"))
     popularity = postings.groupBy("key").count().where("count > 1")
@@ -81,18 +105,7 @@ def _tiles(records: DataFrame, block_records: int) -> DataFrame:
     housed = materialize(shared.agg(home, F.collect_list("key").alias("shared_keys")))
     hosts = materialize(_in_blocks(housed, block_records))
     discard(housed)
-
-    offered = hosts.select("id", "weight", "block", F.explode("shared_keys").alias("key"))
-    blocks_of_key = offered.select("key", "block").distinct()
-    met = offered.withColumnRenamed("block", "own_block").join(blocks_of_key, "key").where("own_block < block")
-    visits = materialize(met.select("id", "weight", "block").distinct())
-
-    turns = visits.groupBy("block").agg(F.ceil(F.sum("weight") / block_records).alias("turns"))
-    stays = stack(rows.select("id", "block", F.lit(rows is hosts).alias("at_home")) for rows in (hosts, visits))
-    stays = stays.join(turns, "block", "left").fillna({"turns": 1})
-    own_turn = F.array(F.pmod(F.xxhash64("id", "block"), F.col("turns")))
-    turn = F.explode(F.when(F.col("at_home"), F.sequence(F.lit(0), F.col("turns") - 1)).otherwise(own_turn))
-    return stays.select("id", "block", "at_home", turn.alias("turn")).join(records.drop("n_numbers"), "id")
+    return hosts
 
 
 def _in_blocks(housed: DataFrame, block_records: int) -> DataFrame:
@@ -102,11 +115,43 @@ def _in_blocks(housed: DataFrame, block_records: int) -> DataFrame:
     part = F.pmod(F.xxhash64("id"), F.ceil("blocks"))
     own_block = F.shiftrightunsigned(F.xxhash64("home", part), 2) + _SPLIT_BLOCKS_FROM
     block = F.when(F.col("blocks").isNull(), F.pmod(F.xxhash64("home"), F.lit(shared_blocks))).otherwise(own_block)
-    return housed.join(large, "home", "left").select("id", "weight", "shared_keys", block.alias("block"))
+    return lookup(housed, large, "home").select("id", "weight", "shared_keys", block.alias("block"))
+
+
+def _offers(hosts: DataFrame) -> DataFrame:
+    return hosts.select("id", "weight", "block", F.explode("shared_keys").alias("key"))
+
+
+def _visits(offers: DataFrame, blocks_of_key: DataFrame, condition: str) -> DataFrame:
+    met = lookup(offers.withColumnRenamed("block", "own_block"), blocks_of_key, "key", "inner", keys_from=offers)
+    return materialize(met.where(condition).select("id", "weight", "block").distinct())
+
+
+def _tiles(
+    records: DataFrame, hosts: DataFrame, visits: DataFrame, block_records: int, hosts_meet: bool = True
+) -> DataFrame:
+    """A record for every tile ``(block, turn)`` that needs it. Hosts are ``at_home``, and meet each other in turn 0."""
+    turns = visits.groupBy("block").agg(F.ceil(F.sum("weight") / block_records).alias("turns"))
+    stays = stack(rows.select("id", "block", F.lit(rows is hosts).alias("at_home")) for rows in (hosts, visits))
+    stays = lookup(stays, turns, "block", "left" if hosts_meet else "inner").fillna({"turns": 1})
+    own_turn = F.array(F.pmod(F.xxhash64("id", "block"), F.col("turns")))
+    turn = F.explode(F.when(F.col("at_home"), F.sequence(F.lit(0), F.col("turns") - 1)).otherwise(own_turn))
+    placed = stays.select("id", "block", "at_home", turn.alias("turn")).join(records.drop("n_numbers"), "id")
+    return placed if hosts_meet else placed.withColumn("turn", F.col("turn") + 1)
+
+
+def _verified(tiles: DataFrame, verifier: Callable[[pa.Table], Verify]) -> DataFrame:
+    dealt = tiles.repartition(shuffle_partitions(tiles.sparkSession), "block", "turn").groupBy("block", "turn")
+    return materialize(dealt.applyInArrow(lambda tile: _join_tile(tile, verifier), from_arrow_schema(_TALLIES)))
+
+
+def _components(tallies: DataFrame) -> DataFrame:
+    labels = connected_components(tallies.selectExpr("id AS a", "root AS b")).toDF("id", "label")
+    return lookup(labels, labels.groupBy("label").agg(F.min("id").alias("component_id")), "label").drop("label")
 
 
 def _join_tile(tile: pa.Table, verifier: Callable[[pa.Table], Verify]) -> pa.Table:
-    """Probe the hosts' keys with every visitor, and in a block's first turn also with the hosts themselves."""
+    """Probe the hosts' keys with every visitor, and in turn 0 also with the hosts themselves."""
     tile = tile.sort_by([("at_home", "descending"), ("id", "ascending")]).combine_chunks()
     ids, n_copies = tile["id"].to_numpy(), tile["n_copies"].to_numpy()
     n_hosts = int(tile["at_home"].to_numpy().sum())

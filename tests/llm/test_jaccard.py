@@ -61,12 +61,28 @@ def test_shared_shingles_are_counted_across_slices_and_buckets(table, corpus):
     )
 
 
-def test_a_hot_key_is_spread_over_bounded_tiles(table):
-    rows = [(i, 1, [7, 1000 + i // 2], 1) for i in range(600)]
+def test_components_are_the_same_without_counting_links(table, corpus):
+    found = jaccard.jaccard_join(table(corpus, DOCS), block_records=2, count_links=False)
+    assert_rows(found, [row[:3] for row in brute_force(corpus)])
+
+
+@pytest.mark.parametrize(
+    ("join", "copies_per_record"), [(key_join.link_on_shared_keys, 30), (key_join.connect_on_shared_keys, 4)]
+)
+def test_a_hot_key_is_spread_over_bounded_tiles(table, monkeypatch, join, copies_per_record):
+    sizes, verified = [], key_join._verified
+
+    def measured(tiles, verifier):
+        sizes.extend(size for _, _, size in rows_of(tiles.groupBy("block", "turn").count()))
+        return verified(tiles, verifier)
+
+    monkeypatch.setattr(key_join, "_verified", measured)
+    rows = [(i, 1, [7, 1000 + i // 2], 1) for i in range(1_000)]
     records = materialize(table(rows, "id long, n_copies long, keys array<long>, n_numbers int"))
-    sizes = [size for _, _, size in rows_of(key_join._tiles(records, 50).groupBy("block", "turn").count())]
-    assert len(sizes) > 50
+    linked = join(records, lambda tile: lambda record, others, *places: others, 50)
+    assert_rows(linked.select("id", "component_id"), [(i, 0) for i in range(1_000)])
     assert max(sizes) < 3 * 50
+    assert sum(sizes) < copies_per_record * len(rows)
 
 
 def test_the_suffix_filter_spares_counting_what_length_and_position_allow(monkeypatch):
