@@ -5,7 +5,9 @@ import zlib
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from html.parser import HTMLParser
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -39,10 +41,14 @@ PART_NAMES = {
 }
 _TAGS = "p div section h1 h2 h3 h4 h5 h6 ul ol li dl table td th blockquote pre figure figcaption a label button option"
 _NAME_BITS = {name: 1 << bit for bit, name in enumerate(" ".join([*PART_NAMES.values(), _TAGS]).split())}
+# The bits of the parts that surround a page's content.
+SURROUNDINGS = sum(_NAME_BITS[name] for part in PART_NAMES.keys() - {"content"} for name in PART_NAMES[part].split())
 _HASHED_NAMES = 32
 _PATH_BYTES = (len(_NAME_BITS) + _HASHED_NAMES + 7) // 8
 _WORD_BUCKETS = 32
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes such as "has-sidebar" or "tag-social" do not say what an element is.
+_QUALIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
 _STYLED_AWAY = re.compile(r"display\s*:\s*none")
 
 
@@ -73,6 +79,12 @@ def leaf_blocks(html: str) -> list[Block]:
     reader.feed(html.replace("<![", "<! ["))
     reader.close()
     reader.end_block()
+    # A form or the like that is wrapped around all of a page's different parts says nothing about any of them.
+    parts = [block.path & (SURROUNDINGS | _NAME_BITS["h1"]) for block in reader.blocks]
+    if len(set(parts)) > 1:
+        wrapping = reduce(and_, parts) & SURROUNDINGS
+        for block in reader.blocks:
+            block.path &= ~wrapping
     return reader.blocks
 
 
@@ -120,7 +132,7 @@ class _BlockReader(HTMLParser):
         self._open = [_Element("", 0, False, 0, 0, 0)]
         self._open_tags: Counter[str] = Counter()
         self._chunks: list[str] = []
-        self._path = -1
+        self._path, self._at_line_start = -1, True
         self._linked_chars = self._parent = self._n_closed = self._n_opened = self._n_elements = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -129,8 +141,8 @@ class _BlockReader(HTMLParser):
             self.end_block()
             while (above := self._open[self._open[-1].block_depth].tag) == "p" or above in _ENDS.get(tag, ()):
                 self.handle_endtag(above)
-        elif tag == "br":
-            self.handle_data(" ")
+        elif tag == "br" and not self._open[-1].unseen:
+            self._break_line()
         if tag in _VOID:
             return
         above = self._open[-1]
@@ -156,6 +168,7 @@ class _BlockReader(HTMLParser):
             self._chunks.append(data)
             if not data.isspace():
                 self._path &= element.path
+                self._at_line_start = False
                 self._parent = element.parent
                 self._linked_chars += len(data) if self._open_tags["a"] else 0
 
@@ -166,15 +179,22 @@ class _BlockReader(HTMLParser):
             self._n_closed = self._n_opened = 0
         self._chunks, self._path, self._linked_chars = [], -1, 0
 
+    def _break_line(self) -> None:
+        """One line break is white space, and an empty line ends the block."""
+        if self._at_line_start:
+            self.end_block()
+        self._chunks.append(" ")
+        self._at_line_start = True
+
 
 def _own_path(tag: str, attributes: list[tuple[str, str | None]]) -> int:
-    # The classes of the outermost elements describe the whole page, as in "has-sidebar".
+    # The classes of the outermost elements describe the whole page.
     if tag in ("html", "head", "body"):
         return 0
     path = _NAME_BITS.get(tag, 0)
     for name, value in attributes:
         if name in ("class", "id", "role"):
-            path |= path_of(word.lower() for word in _NAME.findall(value or ""))
+            path |= path_of(word.lower() for word in _NAME.findall(_QUALIFIER.sub("", value or "")))
         elif name == "hidden" or (name == "style" and _STYLED_AWAY.search(value or "")):
             path |= _NAME_BITS["hidden"]
     return path

@@ -6,14 +6,13 @@ pages composed from the usual parts have known labels in every style of markup,
 """
 
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from ratewright.llm.html_blocks import PART_NAMES, Block, leaf_blocks, path_of
+from ratewright.llm.html_blocks import PART_NAMES, SURROUNDINGS, Block, leaf_blocks, path_of
 
 Example = tuple[Sequence[Block], Sequence[bool]]
 
 _ARTICLE, _HEADER, _TITLE = (path_of([name]) for name in ("article", "header", "h1"))
-_AROUND = path_of(name for part, names in PART_NAMES.items() if part != "content" for name in names.split())
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
 # Marks main text while a page is composed. It is taken out before the text is described.
 _MAIN = "\ue000"
@@ -22,7 +21,7 @@ _MAIN = "\ue000"
 def labelled_by_markup(blocks: Sequence[Block]) -> Example | None:
     """A page's labels if it has an article element: what lies in that, but in no part that surrounds content."""
     paths = [block.path & ~_HEADER if block.path & _TITLE else block.path for block in blocks]
-    labels = [bool(path & _ARTICLE) and not path & _AROUND for path in paths]
+    labels = [bool(path & _ARTICLE) and not path & SURROUNDINGS for path in paths]
     return (blocks, labels) if any(labels) else None
 
 
@@ -50,15 +49,18 @@ class _Composer:
             middle = f"<main>{middle}</main>" if self._happens(self._semantic) else self._part("content", middle)
         columns = [middle, self._some(self._sidebar)]
         self._random.shuffle(columns)
-        if self._happens(0.08):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
-        return self._wrapped(top + self._wrapped("".join(columns)) + self._some(self._footer, self._notice, share=0.7))
+        bottom = self._some(self._footer, self._notice, share=0.7)
+        if self._happens(0.1):
+            return f"<table><tr><td>{top}<tr><td>{'<td>'.join(columns)}<tr><td>{bottom}</table>"
+        return self._wrapped(top + self._wrapped("".join(columns)) + bottom)
 
     def _article(self) -> str:
         tag = "div" if self._happens(0.1) else "p"
         body = "".join(self._article_block(tag) for _ in range(round(self._random.lognormvariate(1.7, 0.8)) + 1))
         title = f"<h1>{self._prose(2, 12, _MAIN)}</h1>" if self._happens(0.9) else ""
         body = self._part("content", body) if self._happens(0.25) else self._wrapped(body)
+        if self._happens(0.06):
+            return title + body
         if not self._happens(self._semantic):
             return self._part("content", title + self._some(self._byline, share=0.3 * self._named) + body)
         head = f"<header>{title}{self._some(self._byline)}</header>" if self._happens(0.2) else title
@@ -142,10 +144,10 @@ class _Composer:
         count = round(fewest * (most / fewest) ** self._random.random())
         return " ".join("".join(self._random.choices("aeioubdgklmnprstvz", k=5)) for _ in range(count))
 
-    def _some(self, *parts, share: float = 0.45) -> str:
+    def _some(self, *parts: Callable[[], str], share: float = 0.45) -> str:
         return "".join(part() for part in parts if self._happens(share))
 
-    def _repeated(self, part, most: int) -> str:
+    def _repeated(self, part: Callable[[], str], most: int) -> str:
         return "".join(part() for _ in range(self._random.randint(1, most)))
 
     def _happens(self, share: float) -> bool:

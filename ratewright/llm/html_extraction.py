@@ -28,7 +28,7 @@ COMPOSED_PAGES = 1_400
 _MAX_TRAINING_BYTES = 256 << 10
 _MAX_TRAINING_BLOCKS = 400
 _WIDTH = 24
-_EPOCHS = 5
+_EPOCHS = 7
 
 
 def fit_block_labeller(

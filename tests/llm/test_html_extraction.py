@@ -29,6 +29,8 @@ LAYOUTS = [
     <div class=navbar>{MENU}</div><div class="post-content">{STORY}<form><label>Your email</label></form></div>
     <div class=comment-list><p>{COMMENT}</p></div><div class=site-footer>All rights reserved.</div>""",
     f"<div>{MENU}</div><div>{STORY}</div><div><h3>More</h3>{MENU}</div><div>Example Press 2024</div>",
+    f"""<form><div class="page with-sidebar"><nav>{MENU}</nav><article class="post tag-social">{STORY}</article>
+    <aside><p>{COMMENT}</p></aside></div></form>""",
 ]
 
 
@@ -49,6 +51,7 @@ def labeller(pages):
         ('<title>t</title><script>x="</p><p>"</script>a<style>p{}</style><!-- <p>c -->b', ["ab"]),
         ("<div>a<div>b</div>c</span></p></div><hr>d", ["a", "b", "c", "d"]),
         ("<p>a<svg><title>t</title><text>u</text></svg> <![if x]>b<![bogus]> 1 < 2", ["a b 1 < 2"]),
+        ("a<br>b<br> <br/>c", ["a b", "c"]),
         ("<TABLE><tr><td title='>'>a<td>b<tr><td>c", ["a", "b", "c"]),
     ],
 )
@@ -89,7 +92,7 @@ def test_held_out_composed_pages_need_the_context_of_a_block(labeller):
     assert in_context > max(0.98, alone + 0.02)
 
 
-@pytest.mark.parametrize("layout", LAYOUTS, ids=["semantic", "named", "bare"])
+@pytest.mark.parametrize("layout", LAYOUTS, ids=["semantic", "named", "bare", "wrapped"])
 def test_hand_written_layouts(labeller, layout):
     assert html_extraction.main_texts(pa.array([layout]), labeller).to_pylist() == [f"{TITLE}\n{FIRST}\n{SECOND}"]
 
