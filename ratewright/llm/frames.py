@@ -73,7 +73,8 @@ def rewrite_texts(
     name = unused_name()
     listed = F.col(name).isNotNull()
     rows = attach(documents, key, stored_spans.toDF("key", name))
-    rows = rows.withColumn("text", F.when(listed, rewrite(F.col("text"), F.col(name))).otherwise(F.col("text")))
+    text = F.col("text").cast("string")
+    rows = rows.withColumn("text", F.when(listed, rewrite(text, F.col(name))).otherwise(text))
     if "n_chars" in documents.columns:
         length = F.length("text").cast(documents.schema["n_chars"].dataType)
         rows = rows.withColumn("n_chars", F.when(listed, length).otherwise(F.col("n_chars")))
