@@ -5,6 +5,9 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folde
 Null ids, null or empty texts, repeated rows and empty tables are treated as each operator describes.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.llm.corpus import Corpus, tokenizer_file
@@ -14,7 +17,8 @@ from ratewright.llm.jaccard import drop_near_duplicates
 from ratewright.llm.packing import pack_documents
 from ratewright.llm.queries import PACKING_TOKENIZER, TOXIC_LEVELS
 from ratewright.llm.toxicity import drop_toxic, fit_toxicity
-from ratewright.runtime.scratch import output_folder, transient_scratch
+from ratewright.runtime.scratch import clear_scratch, output_folder, transient_scratch
+from ratewright.runtime.session import build_session
 from ratewright.sources.table import Table
 
 
@@ -67,3 +71,23 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
                 table.replace(stage(spark, docs, sf_dir))
         docs = table.read()
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline in a session of its own, and print how many rows each stage kept."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents, labels and benchmark as Parquet tables")
+    parser.add_argument("--output", required=True, help="folder for a table per stage")
+    parser.add_argument("--master", help="Spark master; leave out under spark-submit")
+    options = parser.parse_args(argv)
+    with build_session(options.master) as spark:
+        try:
+            run(spark, options.data, options.output)
+        finally:
+            clear_scratch(spark)
+        for name, _ in STAGES:
+            print(f"{name}: {Table(spark, f'{options.output}/{name}').read().count()} rows")
+
+
+if __name__ == "__main__":
+    main()
