@@ -49,6 +49,7 @@ _WORD_BUCKETS = 32
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Classes such as "has-sidebar" or "tag-social" do not say what an element is.
 _QUALIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
+_ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _STYLED_AWAY = re.compile(r"display\s*:\s*none")
 
 
@@ -75,8 +76,8 @@ def path_of(names: Iterable[str]) -> int:
 def leaf_blocks(html: str) -> list[Block]:
     """The blocks that a reader could see, in page order, with references decoded and white space collapsed."""
     reader = _BlockReader()
-    # Browsers take a marked section for a comment, whereas some versions of the parser raise an error.
-    reader.feed(html.replace("<![", "<! ["))
+    # The parser can raise an error for marked sections and absurd references. Browsers read them like this.
+    reader.feed(_ABSURD_REFERENCE.sub("\ufffd", html.replace("<![", "<! [")))
     reader.close()
     reader.end_block()
     # A form or the like that is wrapped around all of a page's different parts says nothing about any of them.

@@ -52,6 +52,7 @@ def labeller(pages):
         ("<div>a<div>b</div>c</span></p></div><hr>d", ["a", "b", "c", "d"]),
         ("<p>a<svg><title>t</title><text>u</text></svg> <![if x]>b<![bogus]> 1 < 2", ["a b 1 < 2"]),
         ("a<br>b<br> <br/>c", ["a b", "c"]),
+        pytest.param(f"a&#{'9' * 5_000};", ["a\ufffd"], id="absurd reference"),
         ("<TABLE><tr><td title='>'>a<td>b<tr><td>c", ["a", "b", "c"]),
     ],
 )
