@@ -38,14 +38,14 @@ def content_coefficients(ratings: DataFrame, movies: DataFrame, lam: float = DEF
 def predict_from_content(coefficients: DataFrame, rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Add ``prediction`` to rows with ``movie_id`` and ``ts``; it is null if nothing was fitted.
 
-    A tag without a coefficient adds 0, and so does a release year that is missing, implausibly
-    early or still to come.
+    A tag without a coefficient adds 0, and so does a release year that is missing or implausibly
+    early or late.
     """
     shared = coefficients.where("term IN ('intercept', 'decades')").select("term", "coefficient")
     intercept, per_decade = map(dict(shared.collect()).get, ("intercept", "decades"))
     terms = movies.select("movie_id", F.explode(genre_tags("genres"))).selectExpr("movie_id", "'tag:' || col AS term")
     per_movie = lookup(terms, coefficients, "term").groupBy("movie_id").agg(F.sum("coefficient").alias("from_tags"))
-    decades = F.when(F.col("years_to_rate").between(0, MAX_PLAUSIBLE_YEARS), F.col("years_to_rate") / 10)
+    decades = F.when(F.abs("years_to_rate") <= MAX_PLAUSIBLE_YEARS, F.col("years_to_rate") / 10)
     prediction = F.zeroifnull("from_tags") + F.zeroifnull(decades * per_decade) + intercept
     described = lookup(with_features(rows, movies), per_movie, "movie_id", keys_from=rows)
     return described.select(*rows.columns, prediction.alias("prediction"))
