@@ -85,9 +85,9 @@ def _comparable(documents: DataFrame) -> DataFrame:
 
 def _passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
     seeds = _shared_seeds(texts, search)
-    chains = materialize(_chains(_matches(seeds, search), search))
+    wanted = materialize(_wanted_pages(_chains(_matches(seeds, search), search)))
     discard(seeds)
-    found = _excerpts(chains, texts).select("doc_id", "source_doc_id", _alignments(search).alias("found"))
+    found = _excerpts(wanted, texts).select("doc_id", "source_doc_id", _alignments(search).alias("found"))
     fields = [F.col("alignment")[place].alias(name) for place, name in enumerate(_ALIGNMENT)]
     passages = found.withColumn("alignment", F.explode("found")).select("doc_id", "source_doc_id", *fields)
     longer = F.greatest(F.col("end") - F.col("start"), F.col("source_end") - F.col("source_start"))
@@ -168,8 +168,8 @@ def _chains(matches: DataFrame, search: PassageSearch) -> DataFrame:
     return chained.select("doc_id", "source_doc_id", F.posexplode("chains").alias("chain", "anchors"))
 
 
-def _excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each chain's ``anchors``, with the hashed words around it in both documents and where these begin."""
+def _wanted_pages(chains: DataFrame) -> DataFrame:
+    """A row for each page around a chain in either document. The chain's first row carries its ``anchors``."""
 
     def pages_around(side: int, owner: str) -> Column:
         first, end = F.col("anchors")[side], F.element_at("anchors", side - 3) + F.element_at("anchors", -1)
@@ -182,8 +182,13 @@ def _excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
         )
 
     wanted = chains.select("*", F.inline(F.concat(pages_around(0, "doc_id"), pages_around(1, "source_doc_id"))))
-    wanted = wanted.withColumn("anchors", F.when((F.col("side") == 0) & (F.col("number") == 0), F.col("anchors")))
-    involved = materialize(chains.select(F.explode(F.array("doc_id", "source_doc_id"))).distinct())
+    is_first = (F.col("side") == 0) & (F.col("number") == 0)
+    return wanted.withColumn("anchors", F.when(is_first, F.col("anchors"))).drop("number")
+
+
+def _excerpts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each chain's ``anchors``, with the hashed words around it in both documents and where these begin."""
+    involved = materialize(wanted.select("owner").distinct())
     listed = map_texts("text", _pages, "array<array<int>>")
     paged = attach(texts, doc_id(), involved, "left_semi").withColumn("pages", listed)
     pages = paged.select(F.col("doc_id").alias("owner"), F.posexplode("pages").alias("page", "words"))
