@@ -29,7 +29,7 @@ class Location:
         return self._system.getContentSummary(self._path).getLength()
 
     def listing(self) -> list[tuple[str, int, int]]:
-        """The path, size and time of last change of every file at or below this path, sorted."""
+        """The path, size and last change (Unix milliseconds) of every file at or below this path, sorted."""
         files = []
         for status in self._system.listStatus(self._path):
             path = status.getPath().toString()

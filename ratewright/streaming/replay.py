@@ -1,6 +1,5 @@
 """Backfills: feeding stored tables to a streaming job as if their rows were arriving now."""
 
-import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -89,9 +88,10 @@ def _write_parquet(rows: DataFrame, folder: str) -> None:
 
 
 def _write_in_order(rows: DataFrame, folder: str, order: Sequence[str], files: int) -> None:
-    """Write a range of ``order`` per file, and date the files in that order, by which Spark picks them up."""
+    """Write a range of ``order`` per file. Spark takes files by date, so date them in order, after all the inbox."""
     spark = rows.sparkSession
     rows.repartitionByRange(files, *order).write.parquet(folder)
     names = [name for name in Location(spark, folder).children() if name.startswith("part-")]
-    for moment, name in enumerate(sorted(names, key=lambda name: int(name.split("-")[1])), time.time_ns() // 10**9):
+    latest = max(modified for _, _, modified in Location(spark, folder.rpartition("/")[0]).listing()) // 1000
+    for moment, name in enumerate(sorted(names, key=lambda name: int(name.split("-")[1])), latest + 1):
         Location(spark, f"{folder}/{name}").set_modified(moment)
