@@ -6,7 +6,7 @@ import pytest
 
 from ratewright.llm.cap_filters import CapFilters
 from ratewright.llm.embedding_dedup import embedding_duplicates
-from tests.llm.texts import components
+from tests.llm.plain import components
 from tests.support import assert_rows
 
 VECTORS = "vec_id long, embedding array<double>"

@@ -9,7 +9,8 @@ import pytest
 from ratewright.llm import jaccard, key_join
 from ratewright.llm.shingles import count_shared
 from ratewright.runtime.scratch import materialize
-from tests.llm.texts import DOCS, ODD_TEXTS, components, edited, prose
+from tests.llm.plain import components
+from tests.llm.texts import DOCS, ODD_TEXTS, edited, prose
 from tests.support import assert_rows, rows_of
 
 

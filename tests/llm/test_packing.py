@@ -1,6 +1,4 @@
 import random
-from collections import defaultdict
-from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -14,25 +12,12 @@ from ratewright.llm import packing
 from ratewright.llm.bin_search import best_fit_decreasing, improve
 from ratewright.llm.corpus import tokenizer_file
 from ratewright.llm.tokenizing import Encoder
+from tests.llm.plain import fills_of
 from tests.llm.texts import DOCS, ODD_TEXTS, prose
 from tests.support import records_of
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-FRAGMENTS = [*" \t\n\x0b\x1c\x85  aBΣİJ́̌'sdll1.!😀漢\x00", "<|endoftext|>", "'re", "abcdefghi"]
-
-
-def fills_of(rows, capacity):
-    """Each sequence's length, after checking that its pieces lie gapless from 0 and fit."""
-    sequences = defaultdict(list)
-    for row in rows:
-        sequences[row["sequence_id"]].append((row["offset"], row["length"]))
-    fills = []
-    for pieces in map(sorted, sequences.values()):
-        *offsets, fill = accumulate((length for _, length in pieces), initial=0)
-        assert offsets == [offset for offset, _ in pieces]
-        assert fill <= capacity
-        fills.append(fill)
-    return fills
+FRAGMENTS = [*" \t\n\x0b\x1c\x85\u00a0\u2003aBΣİJ\u0301\u030c'sdll1.!😀漢\x00", "<|endoftext|>", "abcdefghi"]
 
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])

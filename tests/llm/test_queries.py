@@ -12,9 +12,7 @@ from tokenizers import Tokenizer
 from ratewright.llm import queries
 from ratewright.llm.bin_search import best_fit_decreasing
 from ratewright.llm.corpus import Corpus, tokenizer_file
-from tests.llm.test_credentials import STRONG
-from tests.llm.test_decontamination import words_of
-from tests.llm.test_packing import fills_of
+from tests.llm.plain import STRONG, fills_of, words_of
 from tests.support import assert_rows, plans_run, records_of, rows_of
 
 FAMILIES = {"gpl": "gnu general public license", "apache": "apache license", "cc-by": "cc by", "mit": "mit license"}

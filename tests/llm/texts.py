@@ -5,7 +5,7 @@ import random
 DOCS = "doc_id long, text string"
 
 # Texts that every operator must survive.
-ODD_TEXTS = [None, "", " \t\n ", "one", "ÉCOLE école   İ ǅ", "😀 a\x00b 漢字", "x" * 70_000, "ab " * 30_000]
+ODD_TEXTS = [None, "", " \t\n ", "one", "ÉCOLE école \u00a0 İ ǅ", "😀 a\x00b 漢字", "x" * 70_000, "ab " * 30_000]
 
 
 def prose(seed: object, n_words: int, vocabulary: int = 5_000) -> str:
@@ -21,13 +21,3 @@ def edited(text: str, seed: object, n_edits: int) -> str:
         place, new = chance.randrange(len(words)), f"edit{chance.randrange(40)}"
         words[place : place + 1] = chance.choice([[new], [], [words[place], new]])
     return " ".join(words)
-
-
-def components(ids: list[int], links: list[tuple[int, int]]) -> dict[int, tuple[int, int]]:
-    """Per id, its number of links and the least id that it can reach."""
-    group = {one: {one} for one in ids}
-    for a, b in links:
-        if group[a] is not group[b]:
-            merged = group[a] | group[b]
-            group |= dict.fromkeys(merged, merged)
-    return {one: (sum(one in link for link in links), min(group[one])) for one in ids}
