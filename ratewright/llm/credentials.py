@@ -12,6 +12,9 @@ null) and text get the same findings, and rows that differ in text are scanned a
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+from string import digits
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,32 +30,43 @@ REDACTED = "[REDACTED]"
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of part. Matches are leftmost and do not overlap; those without a match of ``must_hold`` are dropped."""
+    """A kind of part. Matches are leftmost and do not overlap; those without a match of ``must_hold`` are dropped.
+
+    A text that contains none of the ``clues``, if there are any, is not searched.
+    """
 
     kind: str
     role: str
     pattern: str
+    clues: Sequence[str] = ()
     must_hold: str = ""
     weak: bool = False
 
 
-_IS = r"""["']?\x20*[:=]\x20*["']?"""
+_IS, _SIGNS = r"""["']?\x20*[:=]\x20*["']?""", (":", "=")
 _VALUE = r"""[^\s"',;<>]"""
+_MIXED = "^(?=.*[0-9])(?=.*[a-z])(?=.+[A-Z])"
+_ACCOUNT = "(?i:user(?:_?name|_?id)?|uid|login|account(?:_?name|_?s?id)?|(?:client|app|key)_?id)"
+_PASSWORD = "(?i:password|passwd|passphrase|pwd|secret|token|_key)"
+_HOST = "(?i:host(?:_?name)?|server|endpoint)"
 
 # The patterns of credential parts, in the order in which findings with the same start are listed.
 RULES = (
-    Rule("assign", SECRET, rf"(?i:password|passwd|secret|token|api_?key){_IS}[A-Za-z0-9+/_.=-]+",
-         must_hold=r"""^[^:=]*[:=][\x20"']*+.{12}"""),
-    Rule("access", IDENTIFIER, r"AKIA[A-Z0-9]{14,}"),
+    Rule(
+        "assign",
+        SECRET,
+        rf"(?i:password|passwd|secret|token|api_?key){_IS}[A-Za-z0-9+/_.=-]+",
+        _SIGNS,
+        must_hold=r"""^[^:=]*[:=][\x20"']*+.{12}""",
+    ),
+    Rule("access", IDENTIFIER, r"AKIA[A-Z0-9]{14,}", ("AKIA",)),
     Rule("hex", SECRET, r"[0-9a-f]{16,}"),
-    Rule("password", SECRET, rf"(?i:password|passwd|passphrase|pwd|secret|token|_key){_IS}{_VALUE}{{4,}}", weak=True),
-    Rule("url_login", SECRET, r"://[^\s/:@]+:[^\s/@]+@", weak=True),
-    Rule("opaque", SECRET, r"[A-Za-z0-9+/_-]{24,}={0,2}", must_hold=r"^(?=.*[0-9])(?=.*[a-z])(?=.+[A-Z])", weak=True),
-    Rule("account", IDENTIFIER,
-         rf"(?i:user(?:_?name|_?id)?|uid|login|account(?:_?name|_?s?id)?|(?:client|app|key)_?id){_IS}{_VALUE}{{2,}}",
-         weak=True),
-    Rule("url", ENDPOINT, rf"(?<![A-Za-z0-9])[a-z][a-z0-9+]{{1,15}}://{_VALUE}+", weak=True),
-    Rule("host", ENDPOINT, rf"(?i:host(?:_?name)?|server|endpoint){_IS}[A-Za-z0-9][A-Za-z0-9.:/-]{{2,}}", weak=True),
+    Rule("password", SECRET, rf"{_PASSWORD}{_IS}{_VALUE}{{4,}}", _SIGNS, weak=True),
+    Rule("url_login", SECRET, r"://[^\s/:@]+:[^\s/@]+@", ("://",), weak=True),
+    Rule("opaque", SECRET, r"[A-Za-z0-9+/_-]{24,}={0,2}", tuple(digits), _MIXED, weak=True),
+    Rule("account", IDENTIFIER, rf"{_ACCOUNT}{_IS}{_VALUE}{{2,}}", _SIGNS, weak=True),
+    Rule("url", ENDPOINT, rf"(?<![A-Za-z0-9])[a-z][a-z0-9+]{{1,15}}://{_VALUE}+", ("://",), weak=True),
+    Rule("host", ENDPOINT, rf"{_HOST}{_IS}[A-Za-z0-9][A-Za-z0-9.:/-]{{2,}}", _SIGNS, weak=True),
 )
 _SCOPE_END = Rule("scope_end", "", r"\n[\x20\t\r]*(?=\n|\[[^\]\n]{1,80}\][\x20\t\r]*\n)")
 
@@ -90,8 +104,9 @@ def _findings(documents: DataFrame, rules: Sequence[Rule], reach: int) -> DataFr
 def _parts(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Every candidate with its places and scope, except weak ones that lie inside a strong one."""
     # Nothing can be reported from a text without a strong part or a possible secret.
-    telling = "|".join(rule.pattern for rule in rules if rule.role == SECRET or not rule.weak)
-    texts = documents.select(row_key().alias("key"), F.col("text").cast("string")).where(F.col("text").rlike(telling))
+    telling = [rule for rule in rules if rule.role == SECRET or not rule.weak]
+    suspect = reduce(or_, [_has_clue(rule) & F.col("text").rlike(rule.pattern) for rule in telling], F.lit(False))
+    texts = documents.select(row_key().alias("key"), F.col("text").cast("string")).where(suspect)
     steps = F.concat(*[_steps(rule, number) for number, rule in enumerate([*rules, _SCOPE_END])])
     matches = texts.select("key", F.inline(steps)).distinct().repartition("key")
 
@@ -132,7 +147,12 @@ def _steps(rule: Rule, number: int) -> Column:
         gaps = F.when(F.size(matches) > 0, F.slice(F.split("text", rule.pattern), 1, F.size(matches)))
         return F.transform(F.arrays_zip(matches.alias("match"), F.coalesce(gaps, matches).alias("gap")), step)
 
-    return evaluated_once(F.regexp_extract_all("text", F.lit(rule.pattern), 0), steps)
+    found = F.when(_has_clue(rule), F.regexp_extract_all("text", F.lit(rule.pattern), 0)).otherwise(F.array())
+    return evaluated_once(found, steps)
+
+
+def _has_clue(rule: Rule) -> Column:
+    return reduce(or_, map(F.col("text").contains, rule.clues), F.lit(not rule.clues))
 
 
 def _linked(parts: DataFrame, reach: int) -> DataFrame:
