@@ -9,14 +9,14 @@ from ratewright.llm.words import hash_spans
 
 Ragged = tuple[np.ndarray, np.ndarray]
 
-SLOT_BITS = 22
+SLOT_BITS = 21
 
 
 class SpanMemo:
     """Caches ``compute``, which maps strings to unsigned 32-bit integers, given as values and bounds.
 
-    Strings are known by a 64-bit hash. The table takes about 28 bytes per slot and starts afresh
-    when half of the slots are in use.
+    Strings are known by a 64-bit hash. The table takes about 32 bytes per slot and starts afresh
+    when three quarters of the slots are in use.
     """
 
     def __init__(self, compute: Callable[[list[str]], Ragged], slot_bits: int = SLOT_BITS):
@@ -29,9 +29,9 @@ class SpanMemo:
         """The values of each span of the UTF-8 ``data``, computing only those not remembered."""
         hashes = np.maximum(hash_spans(data, starts, lengths)[0], np.uint64(1))
         values, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int32)]
-        for first in range(0, len(hashes), self._size // 4):
-            some = slice(first, first + self._size // 4)
-            if 2 * self._n_keys > self._size or self._n_values > 3 * self._size:
+        for first in range(0, len(hashes), self._size // 8):
+            some = slice(first, first + self._size // 8)
+            if 4 * self._n_keys > 3 * self._size or self._n_values > 4 * self._size:
                 self._clear()
             slots, new = self._find_or_claim(hashes[some])
             spans = zip(starts[some][new].tolist(), lengths[some][new].tolist(), strict=True)
@@ -44,7 +44,7 @@ class SpanMemo:
     def _clear(self) -> None:
         self._keys = np.zeros(self._size, np.uint64)
         self._extents = np.zeros((self._size, 2), np.int32)
-        self._values = np.empty(4 * self._size, np.uint32)
+        self._values = np.empty(5 * self._size, np.uint32)
         self._n_keys = self._n_values = 0
 
     def _find_or_claim(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

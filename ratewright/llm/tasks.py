@@ -1,14 +1,18 @@
 """Running NumPy kernels over texts inside Spark tasks, in bounded memory."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.llm.arrays import bytes_of, starts_run
+from ratewright.runtime.scratch import materialize
+from ratewright.runtime.session import session_settings
 
 # A kernel sees about this much text at a time; a longer text is never cut.
 SLICE_BYTES = 2 << 20
@@ -26,14 +30,22 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
 def map_texts(text: Column | str, kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """``kernel``'s value for each text. It gets bounded slices without nulls and returns one value per text."""
 
-    def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(some) for _, some in text_slices(texts)])
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for _, some in text_slices(texts):
+                yield kernel(some)
 
     # Spark would repeat a deterministic call for every filter on its result.
     function = F.arrow_udf(over_slices, result_type).asNondeterministic()
     return function((F.col(text) if isinstance(text, str) else text).cast("string"))
 
 
+def materialize_mapped(frame: DataFrame) -> DataFrame:
+    """Store a frame that maps texts, having Spark hand them to Python a slice at a time rather than by the 64 MB."""
+    with session_settings(frame.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}):
+        return materialize(frame)
+
+
 def once_per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments: object) -> Callable[[], T]:
     """A getter for tasks that returns ``build(*arguments)``, built once in each Python worker.
 
@@ -43,7 +55,15 @@ def once_per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments:
 
     def get() -> T:
         if "built" not in shared.value:
+            _release_freed_memory()
             shared.value["built"] = build(*shared.value["arguments"])
         return shared.value["built"]
 
     return get
+
+
+def _release_freed_memory() -> None:
+    """Workers are reused, and their allocators hold on to what the kernels of earlier stages have freed."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
