@@ -45,6 +45,8 @@ class CapFilters:
         if (1 - found) ** _MAX_CODES > miss_rate:
             raise ValueError(f"A cosine of {min_cosine} is too low for filters that are meant for near-duplicates")
         self.codes = [self._new_code() for _ in range(math.ceil(math.log(miss_rate) / math.log1p(-found)))]
+        # Each code deals the coordinates to its blocks anew, or a vector that fills them unevenly would suffer in all.
+        self._deals = [self._random.permutation(space) for _ in self.codes]
 
     def rotated(self, units: np.ndarray) -> np.ndarray:
         """Unit vectors in the space of the codes."""
@@ -55,8 +57,8 @@ class CapFilters:
         rows, keys = [], []
         for first in range(0, len(units), _ROWS_AT_ONCE):
             points = self.rotated(units[first : first + _ROWS_AT_ONCE])
-            for number, code in enumerate(self.codes):
-                passing, filters = self.decode(points, code)
+            for number, (code, deal) in enumerate(zip(self.codes, self._deals, strict=True)):
+                passing, filters = self.decode(points.take(deal, axis=1), code)
                 rows.append(first + passing)
                 keys.append(mix(mix(filters.view(np.uint64)) + np.uint64(self._dimension * _MAX_CODES + number)))
         return np.concatenate(rows), np.concatenate(keys).view(np.int64)
