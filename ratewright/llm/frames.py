@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from ratewright.operators.joins import join_on_keys, lookup
 from ratewright.runtime.scratch import materialize
-from ratewright.runtime.session import broadcast_limit, source_bytes
+from ratewright.runtime.session import broadcast_limit
 
-# Shuffling whole texts is so costly that a stored table up to this size is broadcast to them instead.
-BROADCAST_TO_TEXTS_BYTES = 8 << 20
+# Shuffling whole texts is so costly that up to this many rows and array elements are broadcast to them instead.
+BROADCAST_ENTRIES = 500_000
 
 
 def doc_id() -> Column:
@@ -44,7 +44,7 @@ def attach(rows: DataFrame, key: Column, stored: DataFrame, how: str = "left") -
     """
     table = stored.withColumnRenamed(stored.columns[0], "_key")
     packed = rows.select(F.struct("*").alias("_row"), key.alias("_key"))
-    if broadcast_limit(rows.sparkSession) >= 0 and source_bytes(stored) <= BROADCAST_TO_TEXTS_BYTES:
+    if broadcast_limit(rows.sparkSession) >= 0 and _entries(stored) <= BROADCAST_ENTRIES:
         joined = join_on_keys(packed, F.broadcast(table), ["_key"], how)
     else:
         joined = lookup(packed, table, "_key", how)
@@ -79,3 +79,9 @@ def rewrite_texts(
         length = F.length("text").cast(documents.schema["n_chars"].dataType)
         rows = rows.withColumn("n_chars", F.when(listed, length).otherwise(F.col("n_chars")))
     return rows.drop(name)
+
+
+def _entries(stored: DataFrame) -> int:
+    """Counted, because the stored size of findings that repeat says little about their size in memory."""
+    elements = [F.size(name) for name, sql_type in stored.dtypes if sql_type.startswith("array")]
+    return stored.agg(F.sum(sum(elements, F.lit(1)))).first()[0] or 0
