@@ -9,11 +9,15 @@ prefix is such is settled after one count over the corpus. Of the rest, one per
 joined on its prefix. A candidate pair is looked at once, for its first shared shingle, and must
 pass the length, positional and suffix filters before its overlap is counted.
 
+A template that is filled in many times gives *twins*: sets of one size that differ only in shingles
+of their own. They overlap every other set alike, so one of them is joined for all.
+
 Odd input: a null, empty or blank text has the empty set and links with nothing. A row with a null
 id is not compared. Rows that share an id are one document, whose set is the largest among them.
 Shingles of equal frequency are ordered by their hash, which does not affect the result.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -40,6 +44,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 
 _SUFFIX_PARTS = 8
+_MIN_TWINS = 16
 
 
 def jaccard_join(
@@ -67,8 +72,13 @@ def jaccard_join(
     )
     classes = materialize(copy_classes(items).select("id", "fingerprint", "n_copies"))
     records = _rare_first(texts, classes, shingle_words, min_percent)
-    join = link_on_shared_keys if count_links else connect_on_shared_keys
-    linked = join(records, partial(OverlapVerifier, min_percent=min_percent), block_records)
+    join = partial(
+        link_on_shared_keys if count_links else connect_on_shared_keys,
+        verifier=partial(OverlapVerifier, min_percent=min_percent),
+        block_records=block_records,
+    )
+    twins = _twins(records, min_percent)
+    linked = join(records) if twins.isEmpty() else _joined_once_for_twins(records, twins, join)
     discard(records)
     return spread_to_copies(items, classes, linked).withColumnRenamed("id", "doc_id")
 
@@ -154,3 +164,25 @@ def _rare_first(texts: DataFrame, classes: DataFrame, shingle_words: int, min_pe
     stored = materialize(records)
     discard(sets)
     return stored
+
+
+def _twins(records: DataFrame, min_percent: int) -> DataFrame:
+    """The members of each large group of twins that link to each other, with its least id and its number of rows."""
+    alike = F.struct("size", F.xxhash64("shingles"), F.xxhash64("size", "shingles")).alias("alike")
+    similar = records.where((100 + min_percent) * F.col("n_numbers").cast("long") >= 2 * min_percent * F.col("size"))
+    listed = materialize(similar.select("id", F.col("n_copies").alias("n_own"), alike))
+    figures = F.min("id").alias("head"), F.sum("n_own").alias("n_all"), F.count("*").alias("n")
+    groups = listed.groupBy("alike").agg(*figures).where(F.col("n") >= _MIN_TWINS)
+    return materialize(lookup(listed, groups, "alike", "inner").drop("alike", "n"))
+
+
+def _joined_once_for_twins(records: DataFrame, twins: DataFrame, join: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    marked = attach(records, F.col("id"), twins).withColumn("n_copies", F.coalesce("n_all", "n_copies"))
+    fewer = materialize(marked.where("head IS NULL OR head = id").select(records.columns))
+    linked = materialize(join(fewer))
+    discard(fewer)
+    inherited = {"component_id": F.coalesce("component_id", "head")}
+    if "n_links" in linked.columns:
+        inherited["n_links"] = F.zeroifnull("n_links") + F.col("n_all") - F.col("n_own")
+    of_twins = lookup(twins, linked.withColumnRenamed("id", "head"), "head").withColumns(inherited)
+    return linked.join(twins, "id", "left_anti").unionByName(of_twins.select(linked.columns))

@@ -131,7 +131,7 @@ def _tiles(
     records: DataFrame, hosts: DataFrame, visits: DataFrame, block_records: int, hosts_meet: bool = True
 ) -> DataFrame:
     """A record for every tile ``(block, turn)`` that needs it. Hosts are ``at_home``, and meet each other in turn 0."""
-    turns = visits.groupBy("block").agg(F.ceil(F.sum("weight") / block_records).alias("turns"))
+    turns = visits.groupBy("block").agg(F.least(F.ceil(F.sum("weight") / block_records), F.count("*")).alias("turns"))
     stays = stack(rows.select("id", "block", F.lit(rows is hosts).alias("at_home")) for rows in (hosts, visits))
     stays = lookup(stays, turns, "block", "left" if hosts_meet else "inner").fillna({"turns": 1})
     own_turn = F.array(F.pmod(F.xxhash64("id", "block"), F.col("turns")))
@@ -167,7 +167,7 @@ def _join_tile(tile: pa.Table, verifier: Callable[[pa.Table], Verify]) -> pa.Tab
         own = slice(bounds[record], bounds[record + 1])
         counts = beyond[own] - firsts[own]
         matches = index[ranges(firsts[own], counts)]
-        candidates, earliest = np.unique(owners[matches], return_index=True)
+        candidates, earliest = _first_places(owners[matches], n_hosts)
         own_place = np.searchsorted(np.cumsum(counts), earliest, "right")
         linked[record] = partners = verify(record, candidates, own_place, matches[earliest] - bounds[candidates])
         n_links[record] += n_copies[partners].sum()
@@ -176,3 +176,11 @@ def _join_tile(tile: pa.Table, verifier: Callable[[pa.Table], Verify]) -> pa.Tab
     probes = np.repeat(list(linked), [len(partners) for partners in linked.values()])
     members, roots = least_connected(probes, np.concatenate(list(linked.values())))
     return pa.table([ids[members], n_links[members], ids[roots]], schema=_TALLIES)
+
+
+def _first_places(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, which are all below ``limit``, and where each occurs first. This needs no sort."""
+    first = np.full(limit, len(values))
+    np.minimum.at(first, values, np.arange(len(values)))
+    present = np.flatnonzero(first < len(values))
+    return present, first[present]

@@ -43,6 +43,24 @@ def test_links_equal_brute_force_however_the_work_is_tiled(table, corpus, size,
     assert_rows(found, brute_force(corpus, size, percent))
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_template_filled_in_many_times_is_joined_once(table, monkeypatch, count_links):
+    joined, hosts = [], key_join._hosts
+
+    def counted(records, block_records):
+        joined.append(records.count())
+        return hosts(records, block_records)
+
+    monkeypatch.setattr(key_join, "_hosts", counted)
+    texts = [f"{prose('form', 100)} number{i // 2} end" for i in range(100)] + [edited(prose("form", 100), 1, 1)]
+    texts += [f"{prose('lone form', 100)} number{i}" for i in range(50)]
+    texts += [f"{prose('short form', 28)} {prose(i, 5)}" for i in range(20)] + [prose("short form", 28)]
+    rows = list(enumerate(reversed(texts)))
+    found = jaccard.jaccard_join(table(rows, DOCS), count_links=count_links)
+    assert_rows(found, [row[: 3 + count_links] for row in brute_force(rows)])
+    assert joined == [2 + 1 + 21]
+
+
 def test_the_threshold_is_inclusive_and_odd_ids_are_defined(table):
     words = prose("edge", 20).split()
     rows = [(1, " ".join(words[:14])), (2, " ".join(words[:12])), (3, " ".join(words[:17]))]
