@@ -35,7 +35,7 @@ from ratewright.llm.key_join import (
     spread_to_copies,
 )
 from ratewright.llm.shingles import count_shared, shingle_set
-from ratewright.llm.tasks import materialize_mapped
+from ratewright.llm.tasks import materialize_lean
 from ratewright.operators.joins import lookup
 from ratewright.runtime.scratch import discard, materialize
 from ratewright.runtime.session import spread
@@ -67,7 +67,7 @@ def jaccard_join(
     size = F.col("fingerprint.size")
     may_link = (size > 0) & (100 * F.col("n_shared") >= min_percent * size)
     counted = count_shared(texts, shingle_words)
-    items = materialize_mapped(
+    items = materialize_lean(
         counted.select("id", size.alias("n_shingles"), F.when(may_link, F.col("fingerprint")).alias("fingerprint"))
     )
     classes = materialize(copy_classes(items).select("id", "fingerprint", "n_copies"))
@@ -146,7 +146,7 @@ class OverlapVerifier:
 def _rare_first(texts: DataFrame, classes: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """Each class's shared shingles from rare to common, with the part of its prefix that is shared as ``keys``."""
     described = attach(texts, F.col("id"), classes, "inner").withColumn("set", shingle_set("text", shingle_words))
-    sets = materialize_mapped(described.where("set.fingerprint = fingerprint").select("id", "set.shingles"))
+    sets = materialize_lean(described.where("set.fingerprint = fingerprint").select("id", "set.shingles"))
     postings = sets.select("id", F.explode("shingles").alias("shingle"))
     frequencies = postings.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1")
     in_order = F.sort_array(F.collect_set(F.struct("frequency", "shingle"))).alias("shared")
@@ -161,7 +161,7 @@ def _rare_first(texts: DataFrame, classes: DataFrame, shingle_words: int, min_pe
         F.col("shared.shingle").alias("shingles"),
         F.col("shared.frequency").alias("frequencies"),
     )
-    stored = materialize(records)
+    stored = materialize_lean(records)
     discard(sets)
     return stored
 

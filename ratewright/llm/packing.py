@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ratewright.llm.arrays import bounds_of, owners_of, row_sums, starts_run
 from ratewright.llm.bin_search import best_fit_decreasing, improve
 from ratewright.llm.frames import unused_name
-from ratewright.llm.tasks import materialize_mapped
+from ratewright.llm.tasks import materialize_lean
 from ratewright.llm.tokenizing import token_pieces
 from ratewright.operators.joins import stack
 from ratewright.runtime.parallel import apply_to_buckets
@@ -48,7 +48,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_size:
     ``capacity`` is an error.
     """
     row = unused_name()
-    stored = materialize_mapped(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()))
+    stored = materialize_lean(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()))
     lengths = stored.select(F.col(row).alias("row"), F.col("length").cast("long"))
     n_pieces, n_valid = lengths.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
     if n_valid < n_pieces:

@@ -17,6 +17,11 @@ from ratewright.runtime.session import session_settings
 # A kernel sees about this much text at a time; a longer text is never cut.
 SLICE_BYTES = 2 << 20
 
+_LEAN_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 def text_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
     """Consecutive runs of whole texts, with the rows they come from. Null becomes the empty text."""
@@ -40,9 +45,9 @@ def map_texts(text: Column | str, kernel: Callable[[pa.Array], pa.Array], result
     return function((F.col(text) if isinstance(text, str) else text).cast("string"))
 
 
-def materialize_mapped(frame: DataFrame) -> DataFrame:
-    """Store a frame that maps texts, having Spark hand them to Python a slice at a time rather than by the 64 MB."""
-    with session_settings(frame.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}):
+def materialize_lean(frame: DataFrame) -> DataFrame:
+    """Materialize a heavy step. Python gets its rows in small batches, and its shuffle files go when it ends."""
+    with session_settings(frame.sparkSession, _LEAN_SETTINGS):
         return materialize(frame)
 
 
