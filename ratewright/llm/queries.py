@@ -65,9 +65,11 @@ BENCHMARK_CONTAMINATION_SQL = f"""
     items AS (SELECT item_id, {_WORDS_SQL} AS words, least(len(words), 10) AS n FROM benchmark),
     windows AS (SELECT item_id, n, unnest([array_to_string(words[i + 1:i + n], ' ')
                                            FOR i IN range(len(words) - n + 1)]) AS phrase FROM items WHERE n > 0),
-    phrases AS (SELECT doc_id, unnest(range(len(words) - n + 1)) AS place,
-                       unnest([array_to_string(words[i + 1:i + n], ' ') FOR i IN range(len(words) - n + 1)]) AS phrase
-                FROM texts, (SELECT DISTINCT n FROM windows)),
+    places AS (SELECT doc_id, unnest(range(len(words))) AS place, unnest(words) AS word FROM texts),
+    phrases AS (SELECT doc_id, place, array_to_string(ahead[:n], ' ') AS phrase
+                FROM (SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place
+                                                 ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead FROM places)
+                JOIN (SELECT DISTINCT n FROM windows) ON n <= len(ahead)),
     hits AS (SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + n)) AS word
              FROM phrases JOIN windows USING (phrase))
     SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
@@ -136,16 +138,19 @@ def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 JACCARD_GROUPS_SQL = rf"""
     WITH RECURSIVE ids AS (
-        SELECT id, list_distinct([array_to_string(words[i + 1:i + 5], ' ')
-                                  FOR i IN range(greatest(len(words) - 4, sign(len(words))))]) AS shingles
-        FROM (SELECT doc_id AS id, regexp_extract_all({_FOLDED_TEXT_SQL}, '[^\x20\x09-\x0D]+') AS words
-              FROM documents)),
-    postings AS (SELECT id, len(shingles) AS n, unnest(shingles) AS shingle FROM ids),
+        SELECT doc_id AS id, regexp_extract_all({_FOLDED_TEXT_SQL}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+    places AS (SELECT id, len(words) AS n_words, unnest(range(len(words))) AS place, unnest(words) AS word FROM ids),
+    shingles AS (
+        SELECT DISTINCT id, string_agg(word, ' ') OVER (PARTITION BY id ORDER BY place
+                                                        ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+        FROM places QUALIFY place <= greatest(n_words - 5, 0)),
+    postings AS (SELECT *, count(*) OVER (PARTITION BY id) AS n FROM shingles),
     links AS (SELECT l.id AS a, r.id AS b FROM postings l JOIN postings r USING (shingle) WHERE l.id != r.id
               GROUP BY l.id, r.id, l.n, r.n HAVING 100 * count(*) >= 80 * (l.n + r.n - count(*))),
     {_REACH_SQL}
-    SELECT id AS doc_id, len(shingles) AS n_shingles, component_id, (SELECT count(*) FROM links WHERE a = id) AS n_links
-    FROM ids JOIN (SELECT id, min(root) AS component_id FROM reach GROUP BY id) USING (id)"""
+    SELECT id AS doc_id, (SELECT count(*) FROM shingles s WHERE s.id = reach.id) AS n_shingles,
+           min(root) AS component_id, (SELECT count(*) FROM links WHERE a = id) AS n_links
+    FROM reach GROUP BY id"""
 
 
 def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
