@@ -2,7 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import accumulate, groupby, pairwise
 from math import inf
 
 # An exact match: its start in the text, its start in the source and its length, in words.
@@ -97,30 +97,22 @@ def best_chains(matches: Iterable[Anchor], min_span: int, min_new_words: int) ->
 
 
 def align_chain(
-    chain: Sequence[Anchor], words: Sequence[int], source: Sequence[int], min_identity: float
+    chain: Sequence[Anchor], words: Sequence[int], source: Sequence[int], min_words: int, min_identity: float
 ) -> Iterator[Alignment]:
-    """Align the gaps of a chain and extend its ends. While the result is too unlike, cut it at its worst gap."""
+    """The passages along a chain: its best pieces that are long enough, and what the anchors of the rest can make."""
     gaps = []
     for (start, source_start, length), (next_start, next_source_start, _) in pairwise(chain):
         own, other = words[start + length : next_start], source[source_start + length : next_source_start]
         edits = edit_distance(own, other)
         gaps.append((edits > max(_MAX_GAP_EDITS, len(own) / 2, len(other) / 2), edits))
 
-    pending = [(0, len(chain) - 1)]
-    while pending:
-        first, last = pending.pop()
-        if unrelated := [gap for gap in range(first, last) if gaps[gap][0]]:
-            pending += zip([first, *(gap + 1 for gap in unrelated)], [*unrelated, last], strict=True)
-            continue
-        found = _extended(chain[first], chain[last], sum(edits for _, edits in gaps[first:last]), words, source)
-        start, end, source_start, source_end, edits = found
-        if 1 - edits / max(end - start, source_end - source_start) >= min_identity:
-            yield found
-        elif first < last:
-            worst = max(range(first, last), key=lambda gap: (gaps[gap], -abs(2 * gap - first - last)))
-            pending += [(first, worst), (worst + 1, last)]
-        else:
-            yield _extended(chain[first], chain[first], 0, words, source, give_up_at=-1)
+    pieces = sorted(_pieces(chain, gaps, words, source, min_identity))
+    for long_enough, some in groupby(pieces, lambda piece: piece[2][1] - piece[2][0] >= min_words):
+        firsts, lasts, found = zip(*some, strict=True)
+        if not long_enough:
+            anchors, between = chain[firsts[0] : lasts[-1] + 1], [edits for _, edits in gaps[firsts[0] : lasts[-1]]]
+            found = _borderline(anchors, between, words, source, min_words, min_identity)
+        yield from found
 
 
 def edit_distance(a: Sequence[int], b: Sequence[int]) -> int:
@@ -148,6 +140,105 @@ def _split_at_long_gaps(chain: list[Anchor]) -> Iterator[list[Anchor]]:
     return (chain[first:beyond] for first, beyond in pairwise([0, *cuts, len(chain)]) if first < beyond)
 
 
+def _pieces(
+    chain: Sequence[Anchor],
+    gaps: Sequence[tuple[bool, int]],
+    words: Sequence[int],
+    source: Sequence[int],
+    min_identity: float,
+) -> Iterator[tuple[int, int, Alignment]]:
+    """Extend a chain, and cut it at its worst gap while it is too unlike. Each piece has its first and last anchor."""
+    pending = [(0, len(chain) - 1)]
+    while pending:
+        first, last = pending.pop()
+        if unrelated := [gap for gap in range(first, last) if gaps[gap][0]]:
+            pending += zip([first, *(gap + 1 for gap in unrelated)], [*unrelated, last], strict=True)
+            continue
+        found = _extended(chain[first], chain[last], sum(edits for _, edits in gaps[first:last]), words, source)
+        if _identity(found) >= min_identity:
+            yield first, last, found
+        elif first < last:
+            worst = max(range(first, last), key=lambda gap: (gaps[gap], -abs(2 * gap - first - last)))
+            pending += [(first, worst), (worst + 1, last)]
+        else:
+            yield first, last, _extended(chain[first], chain[first], 0, words, source, give_up_at=-1)
+
+
+def _identity(alignment: Alignment) -> float:
+    start, end, source_start, source_end, edits = alignment
+    return 1 - edits / max(end - start, source_end - source_start)
+
+
+def _borderline(
+    anchors: Sequence[Anchor],
+    gap_edits: Sequence[int],
+    words: Sequence[int],
+    source: Sequence[int],
+    min_words: int,
+    min_identity: float,
+) -> Iterator[Alignment]:
+    """Passages that are long enough only with their poorer parts: from an anchor, as far as the identity allows."""
+    allowed, spent = 1 - min_identity + 1e-12, [0, *accumulate(gap_edits)]
+    spare = [allowed * (start + length) - edits for (start, _, length), edits in zip(anchors, spent, strict=True)]
+    most_spare, reported = list(accumulate(reversed(spare), max))[::-1], 0
+    for first, (start, source_start, _) in enumerate(anchors):
+        if start < reported:
+            continue
+        furthest = first
+        while furthest + 1 < len(anchors) and most_spare[furthest + 1] >= allowed * start - spent[first]:
+            furthest += 1
+        for last in range(furthest, first - 1, -1):
+            end, source_end = (place + anchors[last][2] for place in anchors[last][:2])
+            core = start, end, source_start, source_end, spent[last] - spent[first]
+            if found := _widened(core, words, source, min_words, min_identity):
+                yield found
+                reported = found[1]
+                break
+
+
+def _widened(
+    core: Alignment, words: Sequence[int], source: Sequence[int], min_words: int, min_identity: float
+) -> Alignment | None:
+    """The longest passage that adds a flank to either end of ``core``, if there is one."""
+    start, end, source_start, source_end, edits = core
+    missing = max(min_words - (end - start), 0)
+    spare = int(max(min_words, end - start) * (1 / min_identity - 1) + 1e-9) - edits
+    # Each word that the source lacks nearby costs an edit, which rules out most short repeats at once.
+    near = set(source[max(source_start - missing - spare, 0) : source_start])
+    left = [0, *accumulate(word not in near for word in reversed(words[max(start - missing, 0) : start]))]
+    near = set(source[source_end : source_end + missing + spare])
+    right = [0, *accumulate(word not in near for word in words[end : end + missing])]
+    if all(left[n] + right[missing - n] > spare for n in range(missing + 1 - len(right), len(left))):
+        return None
+    after = _flanks(words[end:], source[source_end:], spare)
+    widened = (
+        (start - back, end + on, source_start - source_back, source_end + source_on, edits_before + edits + edits_after)
+        for back, source_back, edits_before in _flanks(words[:start][::-1], source[:source_start][::-1], spare)
+        for on, source_on, edits_after in after
+    )
+    passages = (found for found in widened if found[1] - found[0] >= min_words and _identity(found) >= min_identity)
+    return max(passages, key=lambda found: (found[1] - found[0], -found[4]), default=None)
+
+
+def _flanks(a: Sequence[int], b: Sequence[int], max_edits: int) -> list[tuple[int, int, int]]:
+    """The words of ``a`` and ``b`` and the edits in beginnings that end in a match, with two words per edit."""
+    flanks, front = [(0, 0, 0)], {0: 0}
+    for edits in range(max_edits + 1):
+        next_front: dict[int, int] = {}
+        ends = []
+        for diagonal, reached in front.items():
+            i, j = reached, reached - diagonal
+            while i < len(a) and j < len(b) and a[i] == b[j]:
+                i, j = i + 1, j + 1
+            if i > reached and (i + j) / 2 - 2 * edits >= sum(flanks[-1][:2]) / 2 - 2 * flanks[-1][2]:
+                ends.append((i, j, edits))
+            for next_i, next_j in ((i + 1, j + 1), (i + 1, j), (i, j + 1)):
+                if next_front.get(next_i - next_j, -1) < next_i <= len(a) and next_j <= len(b):
+                    next_front[next_i - next_j] = next_i
+        flanks, front = flanks + ends, next_front
+    return flanks
+
+
 def _extended(
     first: Anchor, last: Anchor, edits: int, words: Sequence[int], source: Sequence[int], give_up_at: int = _GIVE_UP_AT
 ) -> Alignment:

@@ -2,16 +2,14 @@
 
 Words are separated by ASCII white space, with A to Z lower-cased.
 
-1. *Seed.* Of every ``window`` consecutive runs of ``seed_words`` words, the one that hashes lowest
-   is a seed. Each seed also has a long form of ``min_words`` words.
+1. *Seed.* Seeds start at every word, in three lengths: a run so short that every passage has some
+   without edits, one of twice that length, which seldom recurs by chance, and one of ``min_words``.
 2. *Join.* A seed is matched with its first occurrence only, the one in the document of least id. A
    passage in a million documents therefore makes a million pairs and not their square.
 3. *Chain.* The matches of a pair are chained in order, with a cost for gaps.
 4. *Align.* Only the pages of words around a promising chain are fetched and aligned.
 
-An exact repeat of ``min_words + window - 1`` words always holds a long seed, and is always
-reported. A shorter or edited one is found through its short seeds, unless they were all seen first
-in yet other documents or edits hit nearly all of them.
+A passage is found through its seeds, unless nearly all of them were seen first in yet other documents.
 
 Odd input: a null or empty text has no passages, and repeats within one document are not reported.
 A row with a null id is not compared. Of rows that share an id, the longest text is compared.
@@ -19,20 +17,25 @@ A row with a null id is not compared. Of rows that share an id, the longest text
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
+from functools import partial
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.llm.arrays import bounds_of, from_lists, ranges, to_lists, to_struct
-from ratewright.llm.chaining import align_chain, best_chains
+from ratewright.llm.arrays import bounds_of, from_lists, ranges, starts_run, to_lists
+from ratewright.llm.chaining import GAP_COST, align_chain, best_chains
 from ratewright.llm.frames import attach, doc_id, one_row_per_id, rewrite_texts, row_key
+from ratewright.llm.seeds import TEXT_BYTES_PER_BUCKET, first_matches, matched_runs
 from ratewright.llm.spans import merge_spans, without_words
-from ratewright.llm.tasks import map_texts
+from ratewright.llm.tasks import map_texts, materialize_lean
 from ratewright.llm.words import AT_SPACES, split_words
-from ratewright.operators.joins import lookup
+from ratewright.operators.joins import lookup, stack
+from ratewright.runtime.parallel import apply_to_buckets, bucket_count
 from ratewright.runtime.scratch import discard, materialize
 from ratewright.runtime.session import spread
 
@@ -40,25 +43,43 @@ _PAGE_WORDS = 128
 # An alignment may extend at least this far beyond its chain.
 _MARGIN_WORDS = 96
 _ALIGNMENT = ("start", "end", "source_start", "source_end", "n_edits")
+_CHAINS = pa.schema(
+    [("doc_id", pa.int64()), ("source_doc_id", pa.int64()), ("chain", pa.int32()), ("anchors", pa.list_(pa.int32()))]
+)
 
 
 @dataclass(frozen=True)
 class PassageSearch:
-    """A passage has ``min_words`` words or more, and at most ``1 - min_identity`` word edits per word."""
+    """A passage has ``min_words`` words or more, and at most ``1 - min_identity`` word edits per word.
+
+    A shorter repeat is not padded into a passage: what is added at either end needs two words per edit.
+    """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 8
-    window: int = 16
 
     def __post_init__(self):
-        if min(self.seed_words, self.window) < 1 or self.seed_words + self.window - 1 > self.min_words:
-            raise ValueError("The shortest passage must hold a whole window of seeds")
+        if self.min_words < 1 or not 0 < self.min_identity <= 1:
+            raise ValueError("A passage needs at least one word, and an identity above 0 and up to 1")
+
+    @property
+    def seed_words(self) -> int:
+        """The longest run without edits that every passage holds, even if its edits are spread evenly."""
+        return ceil((self.min_words - self._edits) / (self._edits + 1))
 
     @property
     def min_span(self) -> int:
-        """How far the seeds of the shortest exact passage reach at least, from the first to the end of the last."""
-        return max(self.seed_words, self.min_words - 2 * (self.window - 1))
+        """How far the intact seeds of a passage reach at least, as each edit spoils ``seed_words`` at most."""
+        return max(self.seed_words, ceil(self.min_words - self.seed_words * self._edits))
+
+    @property
+    def min_source_words(self) -> int:
+        """The length of the shortest text that a passage can repeat."""
+        return ceil(self.min_words - self._edits)
+
+    @property
+    def _edits(self) -> Fraction:
+        return self.min_words * (1 - Fraction(str(self.min_identity)))
 
 
 def find_passages(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -84,9 +105,16 @@ def _comparable(documents: DataFrame) -> DataFrame:
 
 
 def _passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    seeds = _shared_seeds(texts, search)
-    wanted = materialize(_wanted_pages(_chains(_matches(seeds, search), search)))
-    discard(seeds)
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = bucket_count(texts.sparkSession, n_bytes, TEXT_BYTES_PER_BUCKET)
+    # One length at a time, so that the seeds of only one are on disk.
+    matches = [
+        materialize_lean(first_matches(texts, length, search.min_source_words, buckets))
+        for length in sorted({search.seed_words, min(2 * search.seed_words, search.min_words), search.min_words})
+    ]
+    chains = apply_to_buckets(stack(matches), buckets, partial(_chains, search), _CHAINS)
+    wanted = materialize_lean(_wanted_pages(chains))
+    discard(*matches)
     found = _excerpts(wanted, texts).select("doc_id", "source_doc_id", _alignments(search).alias("found"))
     fields = [F.col("alignment")[place].alias(name) for place, name in enumerate(_ALIGNMENT)]
     passages = found.withColumn("alignment", F.explode("found")).select("doc_id", "source_doc_id", *fields)
@@ -94,78 +122,32 @@ def _passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
     return passages.distinct().withColumn("identity", 1 - F.col("n_edits") / longer)
 
 
-def _shared_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """The occurrences of every seed that is in more than one document."""
-
-    def seeds_of(some: pa.Array) -> pa.Array:
-        words = split_words(some, AT_SPACES)
-        counts = np.where(words.counts >= search.min_words * search.min_identity, words.counts, 0)
-        counts = np.maximum(counts - search.seed_words + 1, 0)
-        starts = ranges(words.bounds[:-1], counts)
-        hashes = words.run_hashes(starts, search.seed_words)
-        chosen = _window_minima(hashes, bounds_of(counts), search.window)
-        starts, owners = starts[chosen], words.owners[starts[chosen]]
-        fits = starts + search.min_words <= words.bounds[owners + 1]
-        seeds = to_struct(
-            seed=hashes[chosen].view(np.int64),
-            long_form=pa.array(words.run_hashes(starts, search.min_words * fits).astype(np.int32), mask=~fits),
-            place=(starts - words.bounds[owners]).astype(np.int32),
-        )
-        return to_lists(seeds, np.searchsorted(starts, words.bounds))
-
-    listed = map_texts("text", seeds_of, "array<struct<seed: long, long_form: int, place: int>>")
-    seeds = materialize(texts.select("doc_id", listed.alias("seeds")).select("doc_id", F.inline("seeds")))
-    repeated = seeds.groupBy("seed").agg((F.min("doc_id") < F.max("doc_id")).alias("repeats")).where("repeats")
-    shared = materialize(lookup(seeds, repeated.select("seed"), "seed", "left_semi"))
-    discard(seeds)
-    return shared
-
-
-def _window_minima(hashes: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarray:
-    """The places whose hash is the least of some window that lies within one text."""
-    if len(hashes) < window:
-        return np.zeros(0, np.int64)
-    least = _sliding(np.minimum, hashes, window)
-    within = np.zeros(len(least), bool)
-    within[ranges(bounds[:-1], np.maximum(np.diff(bounds) - window + 1, 0))] = True
-    return np.flatnonzero(_sliding(np.maximum, np.pad(least * within, window - 1), window) == hashes)
-
-
-def _sliding(extreme: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
-    width = 1
-    while width < window:
-        shift = min(width, window - width)
-        values, width = extreme(values[:-shift], values[shift:]), width + shift
-    return values
-
-
-def _matches(seeds: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each seed, short and long, with its first occurrence if that is in another document."""
-    long_key = F.when(F.col("long_form").isNotNull(), F.xxhash64("seed", "long_form"))
-    forms = F.stack(F.lit(2), "seed", F.lit(search.seed_words), long_key, F.lit(search.min_words))
-    keyed = seeds.select("doc_id", "place", forms.alias("key", "length")).dropna()
-    firsts = keyed.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
-    met = lookup(keyed, firsts.where("first.doc_id < last").drop("last"), "key", "inner")
-    return met.where("first.doc_id < doc_id").selectExpr(
-        "doc_id", "first.doc_id AS source_doc_id", "place", "first.place AS source_place", "length"
-    )
-
-
-def _chains(matches: DataFrame, search: PassageSearch) -> DataFrame:
-    """A row per promising chain. A pair has at most two matches per word of one document."""
-
-    def chains_of(pairs: pa.Array) -> pa.Array:
-        found = (best_chains(_triples(listed), search.min_span, search.seed_words) for listed in _each(pairs))
-        flat = [[[number for anchor in chain for number in anchor] for chain in chains] for chains in found]
-        return pa.array(flat, pa.list_(pa.list_(pa.int32())))
-
-    pairs = matches.groupBy("doc_id", "source_doc_id").agg(
-        F.flatten(F.collect_list(F.array("place", "source_place", "length"))).alias("matches"),
-        (F.max(F.col("place") + F.col("length")) - F.min("place")).alias("span"),
-    )
-    chains = F.arrow_udf(chains_of, "array<array<int>>").asNondeterministic()("matches")
-    chained = pairs.where(F.col("span") >= search.min_span).withColumn("chains", chains)
-    return chained.select("doc_id", "source_doc_id", F.posexplode("chains").alias("chain", "anchors"))
+def _chains(search: PassageSearch, parcels: pa.Table) -> pa.Table:
+    """A row per promising chain. A pair has at most three matches per word of one document."""
+    runs = matched_runs(parcels)
+    opens = starts_run(runs[0], runs[1])
+    bounds, rows = np.append(np.flatnonzero(opens), len(opens)), []
+    for pair in _pairs_that_may_chain(np.cumsum(opens) - 1, *runs[2:], search.min_span):
+        own = runs[:, bounds[pair] : bounds[pair + 1]]
+        chains = best_chains(own[2:].T.tolist(), search.min_span, search.seed_words)
+        flat = ([number for anchor in chain for number in anchor] for chain in chains)
+        rows += [(*own[:2, 0].tolist(), *numbered) for numbered in enumerate(flat)]
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct(_CHAINS)))
+
+
+def _pairs_that_may_chain(
+    pairs: np.ndarray, places: np.ndarray, source_places: np.ndarray, lengths: np.ndarray, min_span: int
+) -> np.ndarray:
+    """Most pairs share a few words by chance. A chain needs a long run, or two whose gap a short one can pay for."""
+    reach = 2 * min_span + min_span / GAP_COST
+    promising, open_runs, ahead = lengths >= min_span, np.arange(len(pairs)), 1
+    while len(open_runs := open_runs[~promising[open_runs] & (open_runs + ahead < len(pairs))]):
+        others = open_runs + ahead
+        apart = places[others] - places[open_runs]
+        near = (pairs[others] == pairs[open_runs]) & (apart < reach)
+        promising[open_runs] = near & (apart + np.abs(source_places[others] - source_places[open_runs]) < reach)
+        open_runs, ahead = open_runs[near], ahead + 1
+    return np.unique(pairs[promising])
 
 
 def _wanted_pages(chains: DataFrame) -> DataFrame:
@@ -213,10 +195,10 @@ def _pages(texts: pa.Array) -> pa.Array:
 def _alignments(search: PassageSearch) -> Column:
     def aligned(anchors: list[int], own: list[int], source: list[int], own_from: int, source_from: int) -> list:
         chain = [(start - own_from, there - source_from, length) for start, there, length in _triples(anchors)]
+        found = align_chain(chain, own, source, search.min_words, search.min_identity)
         return [
             (start + own_from, end + own_from, source_start + source_from, source_end + source_from, edits)
-            for start, end, source_start, source_end, edits in align_chain(chain, own, source, search.min_identity)
-            if end - start >= search.min_words
+            for start, end, source_start, source_end, edits in found
         ]
 
     def align(*columns: pa.Array) -> pa.Array:

@@ -1,5 +1,7 @@
-from itertools import pairwise
+import random
+from itertools import pairwise, product
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -64,6 +66,36 @@ def test_edited_passages_are_found_and_every_report_is_true(table):
     assert all(len(words) > 180 and min(words) >= 50 for words in covered.values())
 
 
+@pytest.mark.parametrize(("identity", "seed_words", "min_span"), [(0.8, 4, 10), (0.9, 8, 10), (1.0, 50, 50)])
+def test_seeds_follow_from_what_a_passage_is(identity, seed_words, min_span):
+    search = passages.PassageSearch(50, identity)
+    assert (search.seed_words, search.min_span) == (seed_words, min_span)
+
+
+def test_short_passages_are_found_down_to_the_least_identity(table):
+    # The originals and their corrupted copies are made up for the test.
+    texts = {}
+    cases = product((50, 55, 64, 80, 100), (5, 10, 15, 20), ("even", "random", "block"), ("replace", "drop", "add"))
+    for case, (n_words, percent, layout, edit) in enumerate(cases):
+        passage, n_edits = prose(("passage", case), n_words, 10**6), n_words * percent // 100
+        places = {
+            "even": [(2 * n + 1) * n_words // (2 * n_edits) for n in range(n_edits)],
+            "random": random.Random(case).sample(range(2, n_words - 2, 2), n_edits),
+            "block": range((n_words - n_edits) // 2, (n_words + n_edits) // 2),
+        }[layout]
+        original = passage.split()
+        for place in places:
+            original[place] = {"replace": "other", "drop": "", "add": f"other {original[place]}"}[edit]
+        texts[case] = f"{prose(case, 30)} {' '.join(original)} {prose(-case - 1, 30)}"
+        texts[1000 + case] = f"{prose(1000 + case, 120)} {passage} {prose(2000 + case, 30)}"
+    found = records_of(passages.find_passages(table(list(texts.items()), DOCS)))
+    assert {(row["doc_id"], row["source_doc_id"]) for row in found} == {(1000 + n, n) for n in range(180)}
+    for row in found:
+        own = texts[row["doc_id"]].split()[row["start"] : row["end"]]
+        source = texts[row["source_doc_id"]].split()[row["source_start"] : row["source_end"]]
+        assert len(own) >= 50 and plain_edit_distance(own, source) <= row["n_edits"] <= max(len(own), len(source)) / 5
+
+
 def test_later_occurrences_are_cut_and_odd_rows_stay(table):
     passage = prose("passage", 80)
     kept = [(1, f"First {passage}"), (None, passage), (2, "shorter row"), *enumerate(ODD_TEXTS, 10)]
