@@ -76,11 +76,11 @@ def chain_scores(anchors: Sequence[Anchor]) -> tuple[list[float], list[int]]:
     return scores, before
 
 
-def best_chains(matches: Iterable[Anchor], min_span: int, min_new_words: int) -> list[list[Anchor]]:
-    """Chains without common anchors, best first, that span ``min_span`` words and match words not yet matched."""
+def best_chains(matches: Iterable[Anchor], min_span: int) -> list[list[Anchor]]:
+    """Chains without common anchors, best first, that span ``min_span`` words."""
     anchors = merge_anchors(matches)
     scores, before = chain_scores(anchors)
-    chains, used, matched = [], set(), set()
+    chains, used = [], set()
     for number in sorted(range(len(anchors)), key=lambda n: -scores[n]):
         backwards = []
         while number >= 0 and number not in used:
@@ -89,10 +89,7 @@ def best_chains(matches: Iterable[Anchor], min_span: int, min_new_words: int) ->
             number = before[number]
         for chain in _split_at_long_gaps(backwards[::-1]):
             if chain[-1][0] + chain[-1][2] - chain[0][0] >= min_span:
-                new = set().union(*(range(start, start + length) for start, _, length in chain)) - matched
-                if len(new) >= min_new_words:
-                    matched |= new
-                    chains.append(chain)
+                chains.append(chain)
     return chains
 
 

@@ -9,7 +9,9 @@ Words are separated by ASCII white space, with A to Z lower-cased.
 3. *Chain.* The matches of a pair are chained in order, with a cost for gaps.
 4. *Align.* Only the pages of words around a promising chain are fetched and aligned.
 
-A passage is found through its seeds, unless nearly all of them were seen first in yet other documents.
+Every word of an exact repeat of ``min_words`` words lies in a long seed, and so in a reported
+passage, whichever documents hold parts of it. An edited one is found through its shorter seeds,
+unless nearly all of them were first seen elsewhere, as in a passage made of common lines.
 
 Odd input: a null or empty text has no passages, and repeats within one document are not reported.
 A row with a null id is not compared. Of rows that share an id, the longest text is compared.
@@ -24,7 +26,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewright.llm.arrays import bounds_of, from_lists, ranges, starts_run, to_lists
@@ -119,7 +121,14 @@ def _passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
     fields = [F.col("alignment")[place].alias(name) for place, name in enumerate(_ALIGNMENT)]
     passages = found.withColumn("alignment", F.explode("found")).select("doc_id", "source_doc_id", *fields)
     longer = F.greatest(F.col("end") - F.col("start"), F.col("source_end") - F.col("source_start"))
-    return passages.distinct().withColumn("identity", 1 - F.col("n_edits") / longer)
+    return _outermost(passages).withColumn("identity", 1 - F.col("n_edits") / longer)
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    """Several chains of a pair can align the same words, so drop each passage that lies within another of its pair."""
+    order = ["start", F.desc("end"), "n_edits", "source_start", "source_end"]
+    earlier = Window.partitionBy("doc_id", "source_doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return passages.withColumn("reach", F.max("end").over(earlier)).where("reach IS NULL OR reach < end").drop("reach")
 
 
 def _chains(search: PassageSearch, parcels: pa.Table) -> pa.Table:
@@ -129,7 +138,7 @@ def _chains(search: PassageSearch, parcels: pa.Table) -> pa.Table:
     bounds, rows = np.append(np.flatnonzero(opens), len(opens)), []
     for pair in _pairs_that_may_chain(np.cumsum(opens) - 1, *runs[2:], search.min_span):
         own = runs[:, bounds[pair] : bounds[pair + 1]]
-        chains = best_chains(own[2:].T.tolist(), search.min_span, search.seed_words)
+        chains = best_chains(own[2:].T.tolist(), search.min_span)
         flat = ([number for anchor in chain for number in anchor] for chain in chains)
         rows += [(*own[:2, 0].tolist(), *numbered) for numbered in enumerate(flat)]
     return pa.Table.from_struct_array(pa.array(rows, pa.struct(_CHAINS)))

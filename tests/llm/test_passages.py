@@ -96,6 +96,23 @@ def test_short_passages_are_found_down_to_the_least_identity(table):
         assert len(own) >= 50 and plain_edit_distance(own, source) <= row["n_edits"] <= max(len(own), len(source)) / 5
 
 
+def test_exact_passages_are_found_behind_partial_copies_of_lower_id(table):
+    rows, expected = [], []
+    for n_words in range(50, 65):
+        first, passage = 100 * n_words, prose(("passage", n_words), n_words, 10**6)
+        rows += [(first, " ".join(passage.split()[:49])), (first + 1, " ".join(passage.split()[-49:]))]
+        rows += [(doc, f"{prose(doc, 20)} {passage} {prose(-doc, 20)}") for doc in (first + 10, first + 20, first + 30)]
+        expected += [(doc, first + 10, *[20, 20 + n_words] * 2, 0, 1.0) for doc in (first + 20, first + 30)]
+    assert_rows(passages.find_passages(table(rows, DOCS)), expected)
+
+
+def test_an_exact_passage_counts_even_if_it_adds_one_word_to_another(table):
+    words = prose("passage", 51).split()
+    rows = [(1, " ".join([*words[:50], prose("gap", 300), *words[1:]])), (2, " ".join(words))]
+    expected = [(2, 1, 0, 50, 0, 50, 0, 1.0), (2, 1, 1, 51, 350, 400, 0, 1.0)]
+    assert_rows(passages.find_passages(table(rows, DOCS)), expected)
+
+
 def test_later_occurrences_are_cut_and_odd_rows_stay(table):
     passage = prose("passage", 80)
     kept = [(1, f"First {passage}"), (None, passage), (2, "shorter row"), *enumerate(ODD_TEXTS, 10)]
