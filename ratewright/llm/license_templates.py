@@ -25,7 +25,7 @@ def _either(*wordings: str) -> str:
     return f'<<var;match="{"|".join(wordings)}">>'
 
 
-_HOLDER = '<<var;name="holder";words="12">>'
+_HOLDER = '<<var;name="holder";words="any">>'
 _BULLET = '<<var;name="bullet";words="1">>'
 _UNDER = f"{_either('licensed', 'released', 'distributed', 'available', 'published')} under {_optional('the terms of')}"
 _THE = _optional(_either("the", "a", "an"))

@@ -5,6 +5,7 @@ Case and punctuation do not matter. The markup is that of SPDX licence templates
 - ``<<beginOptional>> ... <<endOptional>>`` may be there or not, and can be nested.
 - ``<<var;match="one|the other">>`` must be one of the listed wordings.
 - Any other ``<<var;...>>`` is replaceable by up to 30 words, or as many as its ``words="n"`` says.
+  With ``words="any"`` it has no limit, and ends where the template's next three words first occur.
 
 All other wording is mandatory and must match word for word.
 """
@@ -25,6 +26,8 @@ REPLACEABLE_WORDS = 30
 _MARKUP = re.compile(r"<<(beginOptional|endOptional|var)((?:;\w+=\"[^\"]*\")*)>>")
 _ANY_WORD, _ACCEPT = -1, -2
 _REMEMBERED_STEPS = 1 << 16
+# Fewer words than these, such as "as is", could be part of a name.
+_CLOSING_WORDS = 3
 
 
 @dataclass(frozen=True)
@@ -36,9 +39,9 @@ class Choice:
 
 @dataclass(frozen=True)
 class Replaceable:
-    """Any words, up to a limit."""
+    """Any words, up to a limit if there is one."""
 
-    max_words: int
+    max_words: int | None
 
 
 def parse_template(markup: str) -> list[object]:
@@ -71,6 +74,8 @@ class TemplateAutomaton:
         # The first states accept, each for the template of its own number.
         self._expects = [_ACCEPT] * len(markups)
         self._follow: list[frozenset[int]] = [frozenset()] * len(markups)
+        # The looping state of each unlimited region, and the states that end it once they are reached.
+        self._loops: dict[int, frozenset[int]] = {}
         entries = [self._compile(parse_template(markup), frozenset({number})) for number, markup in enumerate(markups)]
         self._start = frozenset().union(*entries)
         self._step = lru_cache(_REMEMBERED_STEPS)(self._next_states)
@@ -104,13 +109,20 @@ class TemplateAutomaton:
     def _next_states(self, states: frozenset[int], token: int) -> tuple[frozenset[int], frozenset[int]]:
         reached = frozenset().union(*(self._follow[s] for s in states if self._expects[s] in (token, _ANY_WORD)))
         accepting = frozenset(state for state in reached if self._expects[state] == _ACCEPT)
-        return reached - accepting, accepting
+        closed = {loop for loop, closers in self._loops.items() if closers & reached}
+        return reached - accepting - closed, accepting
 
     def _compile(self, parts: Sequence[object], follow: frozenset[int]) -> frozenset[int]:
         """Add states for ``parts``, last first, and return those in which they can begin."""
+        follows = []
         for part in reversed(parts):
+            follows.append(follow)
             if isinstance(part, Choice):
                 follow = frozenset().union(*(self._compile(wording, follow) for wording in part.wordings))
+            elif isinstance(part, Replaceable) and part.max_words is None:
+                (loop,) = self._new_state(_ANY_WORD, follow)
+                self._follow[loop] = follow = follow | {loop}
+                self._loops[loop] = follows[-1 - _CLOSING_WORDS :][0] if len(follows) > 1 else frozenset()
             elif isinstance(part, Replaceable):
                 after = follow
                 for _ in range(part.max_words):
@@ -132,7 +144,8 @@ def _plain_words(text: str) -> list[str]:
 def _variable(attributes: dict[str, str]) -> Choice | Replaceable:
     if re.fullmatch(r"[\w |-]+", attributes.get("match", "")):
         return Choice([_plain_words(wording) for wording in attributes["match"].split("|")])
-    return Replaceable(int(attributes.get("words", REPLACEABLE_WORDS)))
+    limit = attributes.get("words", REPLACEABLE_WORDS)
+    return Replaceable(None if limit == "any" else int(limit))
 
 
 def _may_be_absent(part: object) -> bool:

@@ -56,7 +56,7 @@ def test_replaceable_parts_may_vary_but_mandatory_wording_may_not(table):
         ISC: (["isc"], 1.0),
         ISC.replace("and distribute", "and/or distribute"): (["isc"], 1.0),
         ISC.replace("for any purpose", "for no purpose"): ([], 0.0),
-        ISC.replace("THE AUTHOR", "someone " * 13): ([], 0.0),
+        ISC.replace("THE AUTHOR", "someone " * 13): (["isc"], 1.0),
         "Licensed under the Apache License, Version 2.0.": (["apache-2.0", "apache"], 0.8),
         "This work is licensed under the GNU General Public License, version 3.": (["gpl-3.0", "gpl"], 0.8),
         "Licensed under CC BY-NC 4.0.": (["cc-by-nc-4.0", "cc-by"], 0.8),
@@ -69,6 +69,16 @@ def test_replaceable_parts_may_vary_but_mandatory_wording_may_not(table):
     assert found == list(expected.values())
 
 
+def test_a_holder_of_any_length_ends_at_the_next_mandatory_wording(table):
+    # The holders and the altered licence are made up for the test.
+    long = ISC.replace("THE AUTHOR", "whoever may be named " * 100)
+    texts = [long, f"{ISC} {ISC}", f"{ISC.replace('ANY SPECIAL', 'NO SPECIAL')} {ISC}"]
+    one, two, altered = records_of(with_licenses(table(list(enumerate(texts)), DOCS)))
+    spans = [[(match["start"], match["end"]) for match in row["licenses"]] for row in (one, two, altered)]
+    half = two["n_words"] // 2
+    assert spans == [[(5, one["n_words"])], [(5, half), (half + 5, 2 * half)], [(half + 5, 2 * half)]]
+
+
 def test_odd_rows(table):
     rows = [(None, text, "x") for text in ODD_TEXTS * 2]
     scanned = records_of(with_licenses(table(rows, f"{DOCS}, n_words string")))
