@@ -6,6 +6,7 @@ Null ids, null or empty texts, repeated rows and empty tables are treated as eac
 """
 
 import argparse
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,9 @@ from ratewright.llm.jaccard import drop_near_duplicates
 from ratewright.llm.packing import pack_documents
 from ratewright.llm.queries import PACKING_TOKENIZER, TOXIC_LEVELS
 from ratewright.llm.toxicity import drop_toxic, fit_toxicity
+from ratewright.runtime.files import Location
 from ratewright.runtime.scratch import clear_scratch, output_folder, transient_scratch
 from ratewright.runtime.session import build_session
-from ratewright.sources.table import Table
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,19 +58,30 @@ STAGES = [
 ]
 
 
+def read_stage(spark: SparkSession, output: str, name: str) -> DataFrame | None:
+    """The stored result of a stage, or None if no write of it has finished."""
+    folder = Location(spark, f"{output}/{name}")
+    for attempt in folder.children() if folder.exists() else []:
+        if attempt.startswith("rows-") and Location(spark, f"{folder}/{attempt}/_SUCCESS").exists():
+            return spark.read.parquet(f"{folder}/{attempt}")
+    return None
+
+
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the corpus's documents, storing each one's result as a Parquet table under ``output``.
 
     A run that was stopped resumes after its last finished stage when given the same ``output``.
+    Every attempt at a stage writes to a new subfolder, so nothing is overwritten.
     """
     folder = output_folder(spark, output)
     docs = Corpus(spark, sf_dir).documents
     for name, stage in STAGES:
-        table = Table(spark, f"{folder}/{name}")
-        if not table.exists():
+        if (stored := read_stage(spark, folder, name)) is None:
+            path = f"{folder}/{name}/rows-{uuid.uuid4().hex[:16]}"
             with transient_scratch():
-                table.replace(stage(spark, docs, sf_dir))
-        docs = table.read()
+                stage(spark, docs, sf_dir).write.parquet(path)
+            stored = spark.read.parquet(path)
+        docs = stored
     return docs
 
 
@@ -86,7 +98,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         finally:
             clear_scratch(spark)
         for name, _ in STAGES:
-            print(f"{name}: {Table(spark, f'{options.output}/{name}').read().count()} rows")
+            print(f"{name}: {read_stage(spark, options.output, name).count()} rows")
 
 
 if __name__ == "__main__":
