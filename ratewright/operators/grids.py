@@ -7,6 +7,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_LITERAL_SUFFIXES = {int: "L", float: "D", str: ""}
+
+
+def sql_literal(value: float | str) -> str:
+    """SQL for a bigint, a finite double or a plain word."""
+    return f"{value!r}{_LITERAL_SUFFIXES[type(value)]}"
+
 
 def inclusive_grid(start: float, stop: float, step: float) -> list[float]:
     """From ``start`` to ``stop`` in exact decimal steps: 4.8 comes out as 4.8, not 4.800000000000001."""

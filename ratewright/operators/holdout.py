@@ -1,26 +1,27 @@
-"""Exact, reproducible holdouts, stratified by the quartile bands of the rating.
+"""Exact, reproducible holdouts, stratified by the quartile bands of the rating or of any numeric column.
 
 A draw orders each band by a salted MD5 of user and movie, then by rating and time, and picks
-the first tenth. Sorting the bands would push the table through four tasks. Instead, one
-counting pass tells which tenth or so of the rows can be picked at all. Only these are stored and
-counted further, to find the last picked row of each band, and each compares itself with that row.
-The ratings are neither shuffled nor sorted.
+the first tenth. Sorting the bands would push the table through four tasks. Instead, counting
+passes find the edges of the bands and then the last picked row of each, and every row compares
+itself with that one. The ratings are neither shuffled nor sorted.
 """
 
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.operators.enrichment import rated
+from ratewright.operators.grids import sql_literal
 from ratewright.operators.joins import lookup, stack
-from ratewright.runtime.scratch import collect_at_most, materialize
+from ratewright.operators.selection import ordinal_key, quantile_brackets
+from ratewright.runtime.scratch import materialize
 from ratewright.runtime.session import spread
 from ratewright.sources.dataset import RATING_COLUMNS
 
@@ -29,7 +30,8 @@ SEED = 1
 HOLDOUT_SHARE = Fraction(1, 10)
 BAND_QUANTILES = (Fraction(0), Fraction(1, 4), Fraction(1, 2), Fraction(3, 4), Fraction(1))
 
-MAX_RATING_VALUES = 101
+# Ratings from a scale this short are banded in the pass that counts the draw.
+SHORT_SCALE_VALUES = 101
 # The search puts this many rows of a band in order at most; more are first narrowed by counting.
 SORTABLE_ROWS = 200_000
 
@@ -38,18 +40,22 @@ _TICKET_HEX_LENGTH = 7
 _FIRST_PASS_BUCKETS = 256
 # This many digits of a draw's order come from the ticket alone.
 _TICKET_DIGITS = 3
-_LITERAL_SUFFIXES = {int: "L", float: "D", str: ""}
+_STRATUM = "_stratum"
+_FLAGS = ("band", "picked", "held_out")
 
 
 @dataclass(frozen=True)
 class Draw:
-    """One seeded draw. Draws with different salts are independent of each other."""
+    """One seeded draw within the bands of the column ``by``. Draws with different salts are independent."""
 
     salt: str
     seed: int = SEED
     share: Fraction = HOLDOUT_SHARE
+    by: str = "rating"
 
     def __post_init__(self):
+        if self.by in _FLAGS:
+            raise ValueError(f"A draw adds the column {self.by}, and so cannot be stratified by it")
         if not self.salt.isidentifier():
             raise ValueError(f"The salt must be a plain word, not {self.salt!r}")
         if not 0 < self.share <= 1:
@@ -69,7 +75,8 @@ class Draw:
         """SQL for the order of the draw, as digits that each split a group into boundedly many parts."""
         ticket, ts = self.ticket, f"coalesce(ts, {-(2**63)}L)"
         by_ticket = [f"shiftright({ticket}, 20)", f"shiftright({ticket}, 10)", ticket]
-        return [*by_ticket, self.digest, "rating", f"shiftright({ts}, 17)", ts]
+        by_stratum = [f"shiftright({_STRATUM}, {bits})" for bits in (48, 32, 16, 0) if self.by not in RATING_COLUMNS]
+        return [*by_ticket, self.digest, "rating", f"shiftright({ts}, 17)", ts, *by_stratum]
 
     def quota(self, rows: int) -> int:
         """How many of ``rows`` to pick. A share such as 0.07 is read as the decimal it spells."""
@@ -96,14 +103,25 @@ class _Cut:
         # The full digest is computed only for the few rows that share their ticket with the cut.
         ticket, last_ticket = order[_TICKET_DIGITS - 1], self.digits[_TICKET_DIGITS - 1]
         own = ", ".join(order[_TICKET_DIGITS:known])
-        last = ", ".join(f"{digit!r}{_LITERAL_SUFFIXES[type(digit)]}" for digit in self.digits[_TICKET_DIGITS:])
+        last = ", ".join(map(sql_literal, self.digits[_TICKET_DIGITS:]))
         tied = f"{ticket} = {last_ticket} AND struct({own}) {operator} struct({last})"
         return tied if operator == "=" else f"{ticket} < {last_ticket} OR ({tied})"
 
 
 def stratified_draw(ratings: DataFrame, draw: Draw, sortable_rows: int = SORTABLE_ROWS) -> DataFrame:
-    """Every rated row with its ``band`` and whether the draw ``picked`` it."""
-    return stack(_pick(_with_tickets(ratings, draw), draw, sortable_rows)).drop(draw.ticket)
+    """Every rated row with its ``band`` and whether the draw ``picked`` it.
+
+    The distinct quartiles of the draw's column bound the bands, which count from 1, are closed on the
+    right and include the lowest edge. Rows where the column is null or NaN form band 0. The column is
+    kept beside the four of a rating.
+    """
+    return _pick(_with_tickets(ratings, draw), draw, sortable_rows).drop(draw.ticket, _STRATUM)
+
+
+def covered_draw(ratings: DataFrame, draw: Draw) -> DataFrame:
+    """The rows of ``stratified_draw`` with ``held_out``: picked, and with its user and its movie among the unpicked."""
+    unpicked, picked = _checked_for_coverage(_with_tickets(ratings, draw), draw)
+    return stack([unpicked.withColumn("held_out", F.lit(False)), picked]).drop(draw.ticket, _STRATUM)
 
 
 def working_and_validation(ratings: DataFrame, seed: int = SEED, share: Fraction = HOLDOUT_SHARE) -> DataFrame:
@@ -160,74 +178,92 @@ def rating_bands(counts: Mapping[float, int]) -> dict[float, int]:
 def _with_tickets(ratings: DataFrame, *draws: Draw) -> DataFrame:
     """Hash each row once, so that the counting passes only read small integers."""
     tickets = {draw.ticket: F.expr(f"int(conv(left({draw.digest}, {_TICKET_HEX_LENGTH}), 16, 10))") for draw in draws}
-    return materialize(spread(rated(ratings).select(*RATING_COLUMNS)).withColumns(tickets))
+    further = {draw.by for draw in draws} - set(RATING_COLUMNS)
+    # A further column breaks the last ties, so that only rows alike in every column count as copies.
+    strata = {_STRATUM: F.coalesce(ordinal_key(ratings, by), F.isnull(by).cast("bigint")) for by in further}
+    return materialize(spread(rated(ratings).select(*RATING_COLUMNS, *further)).withColumns(tickets | strata))
 
 
 def _hold_out(rows: DataFrame, draw: Draw) -> tuple[DataFrame, DataFrame]:
     """The kept and the held-out rows. A picked row is kept if its user or movie has no unpicked row."""
-    near, far = (part.drop("band") for part in _pick(rows, draw, SORTABLE_ROWS))
-    picked, unpicked = near.where("picked").drop("picked"), stack([far, near.where("NOT picked")]).drop("picked")
-    ids = stack([far, near]).selectExpr("stack(2, true, user_id, false, movie_id) AS (is_user, id)", "picked")
+    unpicked, picked = _checked_for_coverage(rows, draw)
+    return stack([unpicked, picked.where("NOT held_out")]).drop(*_FLAGS), picked.where("held_out").drop(*_FLAGS)
+
+
+def _checked_for_coverage(rows: DataFrame, draw: Draw) -> tuple[DataFrame, DataFrame]:
+    """The unpicked rows, and the picked ones stored with ``held_out``."""
+    drawn = _pick(rows, draw, SORTABLE_ROWS)
+    ids = drawn.selectExpr("stack(2, true, user_id, false, movie_id) AS (is_user, id)", "picked")
     stranded = materialize(ids.groupBy("is_user", "id").agg(F.every("picked").alias("stranded")).where("stranded"))
     users = stranded.where("is_user").selectExpr("id AS user_id", "stranded AS user_id_stranded")
     movies = stranded.where("NOT is_user").selectExpr("id AS movie_id", "stranded AS movie_id_stranded")
-    checked = lookup(lookup(picked, users, "user_id"), movies, "movie_id", keys_from=picked)
+    checked = lookup(drawn.where("picked"), users, "user_id", keys_from=rows)
+    checked = lookup(checked, movies, "movie_id", keys_from=rows)
     covered = F.isnull("user_id_stranded") & F.isnull("movie_id_stranded")
-    checked = materialize(checked.select(*rows.columns, covered.alias("held")))
-    returned, held = (checked.where(condition).drop("held") for condition in ("NOT held", "held"))
-    return unpicked.unionByName(returned), held
+    return drawn.where("NOT picked"), materialize(checked.select(*drawn.columns, covered.alias("held_out")))
 
 
 def _labelled(column: str, **parts: DataFrame) -> DataFrame:
     return stack(rows.select(*RATING_COLUMNS, F.lit(label).alias(column)) for label, rows in parts.items())
 
 
-def _pick(rows: DataFrame, draw: Draw, sortable_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Add ``band`` and ``picked`` to rows that carry the draw's ticket, and return them in two parts.
-
-    The first part is stored and holds all picked rows. The second is the bulk of the unpicked ones.
-    """
+def _pick(rows: DataFrame, draw: Draw, sortable_rows: int) -> DataFrame:
+    """Add ``band`` and ``picked`` to rows that carry the draw's ticket."""
     order = draw.order
-    histogram = collect_at_most(
-        rows.groupBy("rating", F.expr(order[0])).count(),
-        MAX_RATING_VALUES * _FIRST_PASS_BUCKETS,
-        "combinations of rating and hash bucket; ratings must come from a short scale",
-    )
-    if not histogram:
-        return (rows.withColumns({"band": F.lit(1), "picked": F.lit(False)}),) * 2
-
-    bands, cuts = _first_cuts(histogram, draw)
-    banded = rows.withColumn("band", _by_band(bands, {band: band for band in cuts}))
+    band, histogram = _short_scale_bands(rows, draw) or _quantile_bands(rows, draw)
+    banded, cuts = rows.withColumn("band", band), _first_cuts(histogram, draw)
+    if not cuts:
+        return banded.withColumn("picked", F.lit(False))
 
     def compared(operator: str, some_cuts: dict[int, _Cut]) -> Column:
-        return _by_band(bands, {band: cut.compared(order, operator) for band, cut in some_cuts.items()})
+        cases = " ".join(f"WHEN {band} THEN {cut.compared(order, operator)}" for band, cut in some_cuts.items())
+        return F.expr(f"CASE band {cases} ELSE false END")
 
-    is_near = compared("<=", cuts)
-    near, far = materialize(banded.where(is_near)), banded.where(~is_near).withColumn("picked", F.lit(False))
     known = 1
     while (unclean := {band: cut for band, cut in cuts.items() if not cut.is_clean}) and known < len(order):
         if any(cut.size > sortable_rows for cut in unclean.values()):
             known += 1
         else:
             known = _TICKET_DIGITS if known < _TICKET_DIGITS else len(order)
-        cuts |= _narrowed(near.where(compared("=", unclean)), unclean, order[:known])
+        cuts |= _narrowed(banded.where(compared("=", unclean)), unclean, order[:known])
 
     # A cut that is still unclean lies among copies of one row, which no comparison can separate.
-    copies = [_numbered_copies(near.where(compared("=", {band: cut})), cut) for band, cut in unclean.items()]
-    others = near.where(~compared("=", unclean)) if unclean else near
-    return stack([others.withColumn("picked", compared("<=", cuts)), *copies]), far
+    copies = [_numbered_copies(banded.where(compared("=", {band: cut})), cut) for band, cut in unclean.items()]
+    others = banded.where(~compared("=", unclean)) if unclean else banded
+    return stack([others.withColumn("picked", compared("<=", cuts)), *copies])
 
 
-def _first_cuts(histogram: list[Row], draw: Draw) -> tuple[dict[float, int], dict[int, _Cut]]:
-    """The band of each rating, and the hash bucket in which each band's quota runs out."""
+def _short_scale_bands(rows: DataFrame, draw: Draw) -> tuple[Column, list[tuple]] | None:
+    """Like ``_quantile_bands`` in a single pass, if the draw is by rating and the ratings have few values."""
+    if draw.by != "rating":
+        return None
+    limit = SHORT_SCALE_VALUES * _FIRST_PASS_BUCKETS
+    histogram = rows.groupBy("rating", F.expr(draw.order[0])).count().limit(limit + 1).collect()
     per_rating: Counter = Counter()
     for rating, _, count in histogram:
         per_rating[rating] += count
-    bands = rating_bands(per_rating)
+    if len(per_rating) > SHORT_SCALE_VALUES:
+        return None
+    bands = rating_bands(per_rating) if per_rating else {}
+    highest = {band: rating for rating, band in sorted(bands.items())}
+    cases = "".join(f"if(rating <= {sql_literal(top)}, {band}, " for band, top in highest.items())
+    return F.expr(f"{cases}0{')' * len(highest)}"), [(bands[rating], *counted) for rating, *counted in histogram]
+
+
+def _quantile_bands(rows: DataFrame, draw: Draw) -> tuple[Column, list[tuple]]:
+    """A row's band, and the number of rows in each band and hash bucket."""
+    key = ordinal_key(rows, draw.by)
+    # No value lies inside a bracket, so a value is beyond an edge if it is beyond the bracket's lower end.
+    inner_edges = sorted(set(quantile_brackets(rows, key, BAND_QUANTILES)[1]))[1:-1]
+    band = F.when(key.isNull(), 0).otherwise(sum(((key > edge.lower).cast("int") for edge in inner_edges), F.lit(1)))
+    return band, rows.groupBy(band, F.expr(draw.order[0])).count().collect()
 
+
+def _first_cuts(histogram: Iterable[tuple], draw: Draw) -> dict[int, _Cut]:
+    """The hash bucket in which each band's quota runs out."""
     per_band: dict[int, Counter] = defaultdict(Counter)
-    for rating, bucket, count in histogram:
-        per_band[bands[rating]][bucket] += count
+    for band, bucket, count in histogram:
+        per_band[band][bucket] += count
 
     cuts = {}
     for band, buckets in per_band.items():
@@ -237,7 +273,7 @@ def _first_cuts(histogram: list[Row], draw: Draw) -> tuple[dict[float, int], dic
                 cuts[band] = _Cut((bucket,), wanted, size)
                 break
             wanted -= size
-    return bands, cuts
+    return dict(sorted(cuts.items()))
 
 
 def _narrowed(at_cuts: DataFrame, cuts: dict[int, _Cut], order: list[str]) -> dict[int, _Cut]:
@@ -255,10 +291,3 @@ def _numbered_copies(copies: DataFrame, cut: _Cut) -> DataFrame:
     values = [F.lit(row[name]).cast(sql_type).alias(name) for name, sql_type in copies.dtypes]
     numbers = copies.sparkSession.range(cut.size, numPartitions=cut.size // SORTABLE_ROWS + 1)
     return numbers.select(*values, (F.col("id") < cut.wanted).alias("picked"))
-
-
-def _by_band(bands: Mapping[float, int], expressions: Mapping[int, object]) -> Column:
-    """The SQL expression that belongs to the band of the row's rating; false for a band without one."""
-    highest = {band: rating for rating, band in sorted(bands.items())}
-    cases = " ".join(f"WHEN rating <= {top!r}D THEN {expressions.get(band, 'false')}" for band, top in highest.items())
-    return F.expr(f"CASE {cases} END")

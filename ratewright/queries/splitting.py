@@ -17,6 +17,14 @@ def stratified_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 STRATIFIED_HOLDOUT_SQL = f"SELECT * FROM {sql.draw(sql.RATED, 'outer')}"
 
 
+def continuous_holdout(spark: SparkSession, data_dir: str, by: str = "ts") -> DataFrame:
+    """Hold out a tenth of each quartile band of a numeric column, by default the time, that training covers."""
+    return holdout.covered_draw(Dataset(spark, data_dir).ratings, holdout.Draw("outer", by=by))
+
+
+CONTINUOUS_HOLDOUT_SQL = f"SELECT *, {sql.PICKED_AND_COVERED} AS held_out FROM {sql.draw(sql.RATED, 'outer', by='ts')}"
+
+
 def three_way_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish train, test and validation folds in which train covers every held-out user and movie."""
     return preparation.publish_folds(Dataset(spark, data_dir).ratings, output_folder(spark, output))

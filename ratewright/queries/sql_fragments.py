@@ -14,6 +14,8 @@ UTC_DATE = "(DATE '1970-01-01' + CAST(ts // 86400 AS INT))"
 UTC_YEAR = f"CAST(year({UTC_DATE}) AS INT)"
 RELEASE_YEAR = "CAST(nullif(regexp_extract(right(left(title, -1), 4), '^ *([0-9]+) *$', 1), '') AS INT)"
 STANDARD_ERROR = "stddev_samp(rating) / sqrt(count(*))"
+PICKED_AND_COVERED = """picked AND bool_or(NOT picked) OVER (PARTITION BY user_id)
+                              AND bool_or(NOT picked) OVER (PARTITION BY movie_id)"""
 
 MOVIE_TAGS = """(
     SELECT DISTINCT movie_id,
@@ -50,25 +52,21 @@ def features(rows: str, movies: str = "movies") -> str:
               FROM {rows} r LEFT JOIN {movies} m USING (movie_id)))"""
 
 
-def draw(rows: str, salt: str, seed: int = 1, percent: int = 10) -> str:
+def draw(rows: str, salt: str, seed: int = 1, percent: int = 10, by: str = "rating") -> str:
     """Subquery: the rated ``rows`` with ``band`` and ``picked``."""
     return f"""(
         SELECT *, (row_number() OVER (PARTITION BY band ORDER BY
                        md5('{salt}:{seed}:' || user_id || ':' || movie_id), rating, ts NULLS FIRST) - 1) * 100
                   < {percent} * count(*) OVER (PARTITION BY band) AS picked
         FROM (SELECT user_id, movie_id, rating, ts,
-                     CAST(greatest(1, len([edge FOR edge IN edges IF edge < rating])) AS INT) AS band
+                     CAST(if({by} IS NULL, 0, greatest(1, len([edge FOR edge IN edges IF edge < {by}]))) AS INT) AS band
               FROM {rows},
-                   (SELECT list_distinct(quantile_cont(rating, [0, 0.25, 0.5, 0.75, 1])) AS edges FROM {rows})))"""
+                   (SELECT list_distinct(quantile_cont({by}, [0, 0.25, 0.5, 0.75, 1])) AS edges FROM {rows})))"""
 
 
 def holdout(rows: str, salt: str, **drawing: int) -> str:
     """Subquery: the rated ``rows`` with ``held``."""
-    return f"""(
-        SELECT user_id, movie_id, rating, ts,
-               picked AND bool_or(NOT picked) OVER (PARTITION BY user_id)
-                      AND bool_or(NOT picked) OVER (PARTITION BY movie_id) AS held
-        FROM {draw(rows, salt, **drawing)})"""
+    return f"(SELECT user_id, movie_id, rating, ts, {PICKED_AND_COVERED} AS held FROM {draw(rows, salt, **drawing)})"
 
 
 def split(rows: str = RATED, movies: str = "movies", **drawing: int) -> str:

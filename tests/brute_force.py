@@ -3,6 +3,7 @@
 import hashlib
 import math
 from collections import defaultdict
+from fractions import Fraction
 
 import numpy as np
 
@@ -19,21 +20,53 @@ def rmse(errors):
     return math.sqrt(sum(error * error for error in errors) / len(errors))
 
 
-def draw(ratings, salt, one_in=10):
-    """Each rated row with its band and whether it is picked."""
+def draw(ratings, salt, one_in=10, by=2):
+    """Each rated row with its band, by the column of that number, and whether it is picked."""
     rows = [tuple(row) for row in ratings if row[2] is not None]
-    edges = np.unique(np.quantile([row[2] for row in rows], [0, 0.25, 0.5, 0.75, 1]))
+    edges = set(quantiles([row[by] for row in rows], [0, 0.25, 0.5, 0.75, 1]))
+
+    def band_of(row):
+        return max(1, sum(edge < row[by] for edge in edges)) if is_number(row[by]) else 0
 
     def order(row):
-        return hashlib.md5(f"{salt}:1:{row[0]}:{row[1]}".encode()).hexdigest(), row[2], -1 if row[3] is None else row[3]
+        digest = hashlib.md5(f"{salt}:1:{row[0]}:{row[1]}".encode()).hexdigest()
+        return digest, row[2], -1 if row[3] is None else row[3], row[by] if is_number(row[by]) else row[by] is None
 
     return [
         (*row, band, position * one_in < len(members))
-        for band, members in group(rows, lambda row: max(1, int((edges < row[2]).sum()))).items()
+        for band, members in group(rows, band_of).items()
         for position, row in enumerate(sorted(members, key=order))
     ]
 
 
+def is_number(value):
+    return value is not None and value == value
+
+
+def quantiles(values, probabilities):
+    """Linearly interpolated quantiles of finite values, as exact fractions."""
+    ordered = sorted(map(Fraction, filter(is_number, values)))
+    positions = [Fraction(str(share)) * (len(ordered) - 1) for share in probabilities if ordered]
+    return [ordered[math.floor(at)] * (1 - at % 1) + ordered[math.ceil(at)] * (at % 1) for at in positions]
+
+
+def local_quadratic(points, curve_points):
+    """``(point_no, x0, bandwidth, fit)``, with every sum and the elimination done in exact fractions."""
+    low, high, curve = min(x for x, _ in points), max(x for x, _ in points), []
+    for step in range(curve_points):
+        x0 = Fraction(low) + Fraction((high - low) * step / (curve_points - 1))
+        radius = sorted(abs(Fraction(x) - x0) for x, _ in points)[3 * len(points) // 4 - 1]
+        near = [((Fraction(x) - x0) / radius, Fraction(y)) for x, y in points if abs(Fraction(x) - x0) < radius]
+        fit = None
+        if len({u for u, _ in near}) >= 3:
+            system = sum(np.outer([1, u, u * u], [1, u, u * u, y]) * (1 - abs(u) ** 3) ** 3 for u, y in near)
+            for last in (2, 1):
+                system = system[:last] - np.outer(system[:last, last] / system[last, last], system[last])
+            fit = float(system[0, 3] / system[0, 0])
+        curve.append((step + 1, float(x0), float(radius), fit))
+    return curve
+
+
 def additive_predictor(train, penalties):
     """Fit effects in the order of ``penalties``, a mapping of factor to penalty, and return a predictor."""
     mu = sum(row["rating"] for row in train) / len(train)

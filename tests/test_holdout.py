@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 from fractions import Fraction
@@ -9,10 +10,17 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ratewright.operators import sampling
-from ratewright.operators.holdout import Draw, rating_bands, stratified_draw, three_way_split, with_coverage
+from ratewright.operators.holdout import (
+    Draw,
+    covered_draw,
+    rating_bands,
+    stratified_draw,
+    three_way_split,
+    with_coverage,
+)
 from ratewright.sources.dataset import RATINGS_SCHEMA
 from tests import brute_force
-from tests.support import assert_rows, final_plan, rows_of
+from tests.support import assert_rows, final_plan, plans_run, rows_of
 
 _rng = random.Random(3)
 SHAPES = {
@@ -37,6 +45,38 @@ def test_another_salt_and_share(frame):
     assert "Exchange" not in final_plan(drawn)
 
 
+@pytest.mark.parametrize("shape", SHAPES)
+def test_a_draw_by_time_equals_sorting_each_band(frame, shape):
+    drawn = stratified_draw(frame(SHAPES[shape], RATINGS_SCHEMA), Draw("outer", by="ts"))
+    assert_rows(drawn, brute_force.draw(SHAPES[shape], "outer", by=3))
+
+
+def test_rows_that_differ_only_in_a_further_stratifying_column_keep_their_values(frame):
+    rows = [(1, 2, 3.0, 7, price) for price in [*(_rng.gauss(0, 1e-3) for _ in range(150)), *[None, math.nan] * 13]]
+    drawn = stratified_draw(frame(rows, f"{RATINGS_SCHEMA}, price double"), Draw("outer", by="price"))
+    assert sorted(map(repr, rows_of(drawn))) == sorted(map(repr, brute_force.draw(rows, "outer", by=4)))
+
+
+def test_ratings_need_not_come_from_a_short_scale(frame):
+    rows = [(user, movie, _rng.uniform(0, 5), ts) for user, movie, _, ts in SHAPES["typical"]]
+    assert_rows(stratified_draw(frame(rows, RATINGS_SCHEMA), Draw("outer")), brute_force.draw(rows, "outer"))
+
+
+def test_a_draw_by_time_sorts_no_ratings_and_holds_out_only_covered_rows(spark, small):
+    with plans_run(spark) as plans:
+        rows = rows_of(covered_draw(small.ratings, Draw("outer", by="ts")))
+    assert "rangepartitioning" not in "".join(plans)
+    users, movies = ({row[column] for row in rows if not row[5]} for column in (0, 1))
+    assert [row[6] for row in rows] == [row[5] and row[0] in users and row[1] in movies for row in rows]
+
+
+def test_only_numbers_can_stratify(frame):
+    with pytest.raises(TypeError, match="numeric"):
+        stratified_draw(frame([], f"{RATINGS_SCHEMA}, note string"), Draw("outer", by="note"))
+    with pytest.raises(ValueError, match="band"):
+        Draw("outer", by="band")
+
+
 def test_quotas_are_exact():
     assert [Draw("outer").quota(rows) for rows in (1, 10, 11)] == [1, 1, 2]
     assert Draw("outer", share=0.07).quota(100) == 7
