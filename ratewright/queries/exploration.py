@@ -1,8 +1,10 @@
 """Queries behind the exploration report: histograms, trends and genre profiles."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratewright.operators.holdout import three_way_split, working_set
+from ratewright.operators.row_smoothing import smooth_rows
 from ratewright.plans import distributions, exploration, trends
 from ratewright.queries import sql_fragments as sql
 from ratewright.runtime.scratch import materialize, output_folder
@@ -150,6 +152,36 @@ _ONE_CURVE = f"(SELECT *, 'all' AS tag FROM {sql.features(sql.RATED)})"
 YEARS_TREND_SMOOTH_SQL = f"SELECT * EXCLUDE (tag) FROM ({_curves_sql(_ONE_CURVE)})"
 
 
+def rating_time_smooth(spark: SparkSession, data_dir: str, x: str = "ts", y: str = "rating") -> DataFrame:
+    """A local quadratic curve through all single ratings over their time, to show how ratings drift."""
+    # A time of 0 comes from a clock that was never set.
+    return smooth_rows(Dataset(spark, data_dir).ratings.withColumn("ts", F.nullif("ts", F.lit(0))), x, y)
+
+
+# The fit is summed in polynomials that are orthogonal under the weights, which keeps it precise far from the points.
+RATING_TIME_SMOOTH_SQL = f"""
+    WITH points AS (SELECT ts - min(ts) OVER () AS x, min(ts) OVER () AS origin, rating AS y
+                    FROM {sql.RATED} WHERE ts > 0),
+    grid AS (SELECT CAST(i + 1 AS INT) AS point_no, origin, width * i / 79 AS at_x, m
+             FROM (SELECT min(origin) AS origin, max(x) AS width, count(*) AS m FROM points), range(80) AS steps(i)
+             WHERE m >= 8),
+    radii AS (SELECT point_no, at_x, at_x + grid.origin AS x0, list_sort(list(abs(x - at_x)))[3 * m // 4] AS bandwidth
+              FROM grid, points GROUP BY point_no, at_x, grid.origin, m),
+    weighed AS (SELECT point_no, at_x, x, y, pow(1 - pow(abs(x - at_x) / bandwidth, 3), 3) AS w
+                FROM radii, points WHERE abs(x - at_x) < bandwidth),
+    lines AS (SELECT *, x - mean_x AS p, at_x - mean_x AS at_p, y - mean_y AS z
+              FROM weighed JOIN (SELECT point_no, fsum(w * x) / fsum(w) AS mean_x, fsum(w * y) / fsum(w) AS mean_y
+                                 FROM weighed GROUP BY point_no) USING (point_no)),
+    parabolas AS (SELECT *, p * (p - skew) - spread AS q, at_p * (at_p - skew) - spread AS at_q
+                  FROM lines JOIN (SELECT point_no, fsum(w * p ** 3) / fsum(w * p * p) AS skew,
+                                          fsum(w * p * p) / fsum(w) AS spread
+                                   FROM lines GROUP BY point_no) USING (point_no)),
+    fits AS (SELECT point_no, mean_y + fsum(w * z * p) / fsum(w * p * p) * at_p
+                                     + fsum(w * z * q) / fsum(w * q * q) * at_q AS fit
+             FROM parabolas GROUP BY point_no, mean_y, at_p, at_q HAVING count(DISTINCT x) >= 3)
+    SELECT point_no, x0, bandwidth, fit FROM radii LEFT JOIN fits USING (point_no)"""
+
+
 def tag_years_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """A smoothed years-to-rate curve per genre tag, showing which kinds of movie gain or lose with age."""
     data = Dataset(spark, data_dir)
