@@ -71,8 +71,13 @@ def clip(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def any_missing(frame: DataFrame) -> Column:
-    """Aggregate: whether any of the frame's columns holds a null or NaN; false without rows."""
+def is_missing(frame: DataFrame) -> Column:
+    """Whether a row has a null or NaN in any of the frame's columns."""
     checks = [F.isnull(name) for name in frame.columns]
     checks += [F.isnan(name) for name, sql_type in frame.dtypes if sql_type in ("float", "double")]
-    return F.count_if(reduce(or_, checks)) > 0
+    return reduce(or_, checks)
+
+
+def any_missing(frame: DataFrame) -> Column:
+    """Aggregate: whether any of the frame's columns holds a null or NaN; false without rows."""
+    return F.count_if(is_missing(frame)) > 0

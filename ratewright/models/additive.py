@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.functions.statistics import shrunk_effect
+from ratewright.operators.colocation import is_sliced, lookup_in_place
 from ratewright.operators.enrichment import overall_mean, rated, with_features
 from ratewright.operators.grids import literal_table
 from ratewright.operators.joins import lookup, stack
@@ -46,14 +47,22 @@ class AdditiveModel:
 
         Also adds ``n_unseen``, the number of such values, and ``<factor>_effect`` and
         ``<factor>_n``, which are null for them. Pass ``movies`` unless the rows already have a
-        column for each factor.
+        column for each factor. Rows of a table that is bucketed by an id meet that id's effects first,
+        where they lie.
         """
-        scored = described = rows if movies is None else with_features(rows, movies)
+        tables = {
+            factor: table.withColumnsRenamed({"n": f"{factor}_n", "effect": f"{factor}_effect"})
+            for factor, table in self.effects.items()
+        }
+        placed = rows
+        for factor in ID_FACTORS:
+            if factor in tables and is_sliced(rows, factor):
+                placed = lookup_in_place(placed, tables.pop(factor), factor)
+        scored = described = placed if movies is None else with_features(placed, movies)
         # Users come last. Their table is the likeliest to need a shuffle, and by then no text is needed.
-        for factor in sorted(self.effects, key=lambda factor: factor == "user_id"):
-            table = self.effects[factor].withColumnsRenamed({"n": f"{factor}_n", "effect": f"{factor}_effect"})
+        for factor in sorted(tables, key=lambda factor: factor == "user_id"):
             keys = rows if factor in rows.columns else described
-            scored = lookup(scored, table, factor, match_nulls=factor not in ID_FACTORS, keys_from=keys)
+            scored = lookup(scored, tables[factor], factor, match_nulls=factor not in ID_FACTORS, keys_from=keys)
         effects = [F.col(f"{factor}_effect") for factor in self.effects]
         return scored.withColumns(
             {

@@ -7,12 +7,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.operators.enrichment import with_features
-from ratewright.operators.holdout import in_folds, working_set
+from ratewright.operators.holdout import working_set
 from ratewright.plans.exploration import publish_report
 from ratewright.plans.ingestion import ingest_movies, ingest_ratings
 from ratewright.plans.modelling import publish_leaderboard
-from ratewright.plans.preparation import missing_values, publish_folds
+from ratewright.plans.preparation import publish_folds, publish_missing_values
 from ratewright.plans.settings import RunSettings
 from ratewright.runtime.parallel import in_parallel
 from ratewright.sources.table import Table
@@ -52,21 +51,14 @@ def run_analysis(
         _Stage("ingest ratings", ["ratings", "rating_quarantine"], load_ratings),
         _Stage("ingest movies", ["movies", "movie_quarantine"], load_movies),
     )
-    complete(_Stage("split", ["folds"], partial(publish_folds, table("ratings").read(), output, settings)))
-    folds, movies = table("folds").read(), table("movies").read()
+    movies = table("movies").read()
+    complete(_Stage("split", ["folds"], partial(publish_folds, table("ratings").read(), output, settings, movies)))
+    folds = table("folds").read()
     explore = partial(publish_report, working_set(folds).drop("fold"), movies, output)
     model = partial(publish_leaderboard, folds, movies, output, settings=settings)
     complete(
-        _Stage("check", ["missing_values"], partial(_publish_missing_values, folds, movies, output)),
+        _Stage("check", ["missing_values"], partial(publish_missing_values, table("folds"), output)),
         _Stage("explore", ["report/group_profiles"], explore),
         _Stage("model", ["error_curves", "leaderboard"], model),
     )
     return table("leaderboard").read().orderBy("step")
-
-
-def _publish_missing_values(folds: DataFrame, movies: DataFrame, output: str) -> None:
-    checks = missing_values(
-        working=with_features(working_set(folds), movies),
-        validation=with_features(in_folds(folds, "validation"), movies),
-    )
-    Table(folds.sparkSession, f"{output}/missing_values").replace(checks)

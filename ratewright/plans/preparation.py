@@ -2,17 +2,19 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewright.functions.statistics import any_missing
-from ratewright.operators.enrichment import rated, rated_events, with_features
+from ratewright.functions.statistics import is_missing
+from ratewright.operators.enrichment import FEATURE_COLUMNS, rated, rated_events, with_features
+from ratewright.operators.grids import literal_table
 from ratewright.operators.holdout import three_way_split, with_coverage, working_and_validation
 from ratewright.operators.joins import stack
 from ratewright.plans.ingestion import ingest_movies, ingest_ratings
 from ratewright.plans.settings import RunSettings
 from ratewright.runtime.parallel import in_parallel
 from ratewright.runtime.scratch import materialize, transient_scratch
+from ratewright.sources.checked import Checks, WriteReport, publish_checked
 from ratewright.sources.dataset import RATING_COLUMNS
 from ratewright.sources.table import Table
 
@@ -32,29 +34,38 @@ def prepare_holdout(spark: SparkSession, rating_delivery: str, movie_delivery: s
     )
     enriched = with_features(working_and_validation(ratings.accepted), movies.accepted)
     subset_last = enriched.select(*enriched.drop("subset").columns, "subset")
-    holdout = Table(spark, f"{output}/holdout").replace(subset_last, "subset")
-    working, validation = (holdout.where(F.col("subset") == name) for name in ("working", "validation"))
-    Table(spark, f"{output}/missing_values").replace(missing_values(working=working, validation=validation))
+    table, checks = Table(spark, f"{output}/holdout"), _completeness(subset_last, F.col("subset") == "validation")
+    holdout = publish_checked(table, subset_last, checks, "subset")
+    publish_missing_values(table, output)
     return holdout
 
 
-def missing_values(**subsets: DataFrame) -> DataFrame:
-    """``(subset, n, any_missing)``: whether a named set of enriched rows has a null in a base column."""
-    return stack(
-        rows.agg(
-            F.lit(name).alias("subset"),
-            F.count("*").alias("n"),
-            any_missing(rows.select(*BASE_COLUMNS)).alias("any_missing"),
-        )
-        for name, rows in subsets.items()
-    )
+def publish_missing_values(written: Table, output: str) -> None:
+    """Publish ``missing_values``: the sizes of the working and validation sets, and whether each has a gap.
+
+    A gap is a null in a base column. All was counted while the sets were ``written``, so no rating is read again.
+    """
+    counts = WriteReport.of(written).counts
+    rows = [(name, counts[name], counts[f"incomplete {name}"] > 0) for name in ("working", "validation")]
+    checks = literal_table(written.spark, rows, "subset string, n bigint, any_missing boolean")
+    Table(written.spark, f"{output}/missing_values").replace(checks)
 
 
 @transient_scratch()
-def publish_folds(ratings: DataFrame, output: str, settings: RunSettings = RunSettings()) -> DataFrame:
-    """Split the ratings and publish them as ``folds``, partitioned so that each fold can be read alone."""
+def publish_folds(
+    ratings: DataFrame, output: str, settings: RunSettings = RunSettings(), movies: DataFrame | None = None
+) -> DataFrame:
+    """Split the ratings and publish them as ``folds``, partitioned so that each fold can be read alone.
+
+    Given the ``movies``, the write also counts what ``publish_missing_values`` needs.
+    """
     folds = three_way_split(ratings, settings.seed, settings.share)
-    return Table(ratings.sparkSession, f"{output}/folds").replace(folds, "fold")
+    table = Table(ratings.sparkSession, f"{output}/folds")
+    if movies is None:
+        return table.replace(folds, "fold")
+    described = with_features(folds, movies)
+    checks = _completeness(described, F.col("fold") == "validation")
+    return publish_checked(table, described, checks, "fold", only_observed=FEATURE_COLUMNS)
 
 
 def holdout_from_feed(ratings: DataFrame, feed: DataFrame, output: str) -> DataFrame:
@@ -73,3 +84,9 @@ def holdout_from_feed(ratings: DataFrame, feed: DataFrame, output: str) -> DataF
         partial(Table(spark, f"{output}/holdout").replace, held.select("event_id", *RATING_COLUMNS)),
     )
     return events.drop("rating", "ts")
+
+
+def _completeness(described: DataFrame, is_validation: Column) -> Checks:
+    sets = {"working": ~is_validation, "validation": is_validation}
+    incomplete = is_missing(described.select(*BASE_COLUMNS))
+    return Checks(counted=sets | {f"incomplete {name}": member & incomplete for name, member in sets.items()})

@@ -17,6 +17,10 @@ class Location:
     def __str__(self) -> str:
         return self._text
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same wherever it is resolved."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

@@ -5,7 +5,7 @@ Everything lives under the folder that the cluster names in ``spark.checkpoint.d
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -49,10 +49,18 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     It is written as Parquet, so later reads prune columns and the planner sees its real size.
     """
-    spark = frame.sparkSession
+
+    def store(path: str) -> DataFrame:
+        frame.write.parquet(path)
+        return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+    return materialize_with(frame.sparkSession, store)
+
+
+def materialize_with(spark: SparkSession, store: Callable[[str], DataFrame]) -> DataFrame:
+    """Like ``materialize``, for rows that ``store`` writes to a new folder in a layout of its own and reads back."""
     path = scratch_folder(spark, "step")
-    frame.write.parquet(path)
-    stored = spark.read.schema(frame.schema).parquet(path)
+    stored = store(path)
     _materialized[stored] = path
     if (transient := _transient.get()) is not None:
         transient.append(stored)

@@ -56,20 +56,20 @@ class Snapshot:
     def __init__(self, spark: SparkSession, path: str, commit: _Commit):
         self.properties = commit.properties
         self.has_pending_upserts = commit.has_upserts and len(commit.parts) > 1
-        self._folders = [f"{path}/{part}" for part in commit.parts]
+        self.folders = [f"{path}/{part}" for part in commit.parts]
         self._spark = spark
-        self._schema = StructType.fromJson(commit.schema)
+        self.schema = StructType.fromJson(commit.schema)
         self._partition_by = commit.partition_by
 
     def rows(self) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*self._folders).select(*self._schema.names)
+        return self._spark.read.schema(self.schema).parquet(*self.folders).select(*self.schema.names)
 
     def partition(self, value: str, *columns: str) -> DataFrame:
         """Some columns of one partition. Unlike a filter, this shows the planner the partition's own size."""
-        folder = Location(self._spark, f"{self._folders[0]}/{self._partition_by}={value}")
+        folder = Location(self._spark, f"{self.folders[0]}/{self._partition_by}={value}")
         if not folder.exists():
             return self.rows().select(*columns).limit(0)
-        return self._spark.read.schema(StructType([self._schema[name] for name in columns])).parquet(str(folder))
+        return self._spark.read.schema(StructType([self.schema[name] for name in columns])).parquet(str(folder))
 
 
 class Table:
@@ -97,9 +97,20 @@ class Table:
 
     def replace(self, rows: DataFrame, partition_by: str | None = None, **properties: object) -> DataFrame:
         """Make ``rows`` the whole table, forget applied batches, and return the table as read back."""
+
+        def write(folder: str) -> dict:
+            rows.write.parquet(folder, partitionBy=partition_by)
+            return properties
+
+        return self.replace_with(write, rows.schema, partition_by)
+
+    def replace_with(
+        self, write: Callable[[str], dict], schema: StructType, partition_by: str | None = None
+    ) -> DataFrame:
+        """Like ``replace``, where ``write`` fills a new folder and returns the properties, or raises to stop it."""
         version, _ = self._latest()
-        part = self._write_part(rows, partition_by)
-        self._commit(version + 1, _Commit(rows.schema.jsonValue(), part, partition_by, properties=properties))
+        part, properties = self._new_part(write)
+        self._commit(version + 1, _Commit(schema.jsonValue(), part, partition_by, properties=properties))
         return self.read()
 
     def has_batch(self, batch: int) -> bool:
@@ -114,7 +125,7 @@ class Table:
         """Rewrite the table as a single subfolder. Its rows and applied batches stay the same."""
         version, commit = self._latest()
         if commit and len(commit.parts) > 1:
-            self._commit(version + 1, replace(commit, parts=self._write_part(self.read())))
+            self._commit(version + 1, replace(commit, parts=self._new_part(self.read().write.parquet)[0]))
 
     def _add(self, rows: DataFrame, batch: int, has_upserts: bool) -> None:
         version, commit = self._latest()
@@ -126,15 +137,15 @@ class Table:
         expected = StructType.fromJson(commit.schema).simpleString()
         if rows.schema.simpleString() != expected:
             raise ValueError(f"{self.path} holds {expected}, not {rows.schema.simpleString()}")
-        commit = replace(commit.with_batch(batch, self._write_part(rows)), has_upserts=has_upserts)
+        commit = replace(commit.with_batch(batch, self._new_part(rows.write.parquet)[0]), has_upserts=has_upserts)
         self._commit(version + 1, commit)
         if commit.worth_compacting:
             self.compact()
 
-    def _write_part(self, rows: DataFrame, partition_by: str | None = None) -> dict[str, int]:
+    def _new_part[T](self, write: Callable[[str], T]) -> tuple[dict[str, int], T]:
         folder = f"rows-{uuid.uuid4().hex[:16]}"
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
-        return {folder: Location(self.spark, f"{self.path}/{folder}").size()}
+        outcome = write(f"{self.path}/{folder}")
+        return {folder: Location(self.spark, f"{self.path}/{folder}").size()}, outcome
 
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/_commits/{version:010d}.json")

@@ -16,6 +16,7 @@ pytest.register_assert_rewrite("tests.support")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         # A zone away from UTC shows up any result that depends on the session's.
         "spark.sql.session.timeZone": "America/New_York",

@@ -7,6 +7,7 @@ from unittest.mock import patch
 
 import duckdb
 import pytest
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.sources.table import Table
@@ -54,6 +55,28 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plan_nodes(frame: DataFrame) -> list[tuple[JavaObject, list[str]]]:
+    """Run the frame, and list every node of its final plan with the names of the nodes that its rows go on to."""
+    frame.collect()
+    found, pending = [], [(frame._jdf.queryExecution().executedPlan(), [])]
+    while pending:
+        node, later = pending.pop()
+        found.append((node, later))
+        if (name := node.nodeName()) == "AdaptiveSparkPlan":
+            children = [node.executedPlan()]
+        elif name.endswith("QueryStage"):
+            children = [node.plan()]
+        else:
+            children = [node.children().apply(i) for i in range(node.children().size())]
+        pending += [(child, [*later, name]) for child in children]
+    return found
+
+
+def scan_metric(frame: DataFrame, metric: str) -> int:
+    """A figure of the frame's file scans. ``numOutputRows`` counts the rows that were not skipped."""
+    return sum(node.metrics().apply(metric).value() for node, _ in plan_nodes(frame) if "Scan" in node.nodeName())
+
+
 @contextmanager
 def plans_run(spark: SparkSession) -> Iterator[list[str]]:
     """Once the block has ended, the list holds the physical plan of every step that ran in it."""
