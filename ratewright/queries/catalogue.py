@@ -14,11 +14,23 @@ from ratewright.queries import (
     loading,
     modelling,
     profiling,
+    publishing,
     recommending,
     splitting,
 )
 
-_TOPICS = (loading, profiling, splitting, exploration, modelling, evaluation, recommending, collaborative, live)
+_TOPICS = (
+    loading,
+    profiling,
+    splitting,
+    exploration,
+    modelling,
+    evaluation,
+    publishing,
+    recommending,
+    collaborative,
+    live,
+)
 
 
 @dataclass(frozen=True)
