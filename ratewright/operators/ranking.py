@@ -63,6 +63,6 @@ def with_sums_before(
     return joined.withColumns(totals).drop(_RANGE, *carried.values())
 
 
-def with_position(rows: DataFrame, order: Ordering, name: str = "place") -> DataFrame:
-    """Number all rows from 1 in ``order``, which must have no ties."""
-    return with_sums_before(rows, order, {name: F.lit(1)}).withColumn(name, F.col(name) + 1)
+def with_position(rows: DataFrame, order: Ordering, name: str = "place", by: Sequence[str] = ()) -> DataFrame:
+    """Number all rows, or those of each group, from 1 in ``order``, which must have no ties."""
+    return with_sums_before(rows, order, {name: F.lit(1)}, by).withColumn(name, F.col(name) + 1)

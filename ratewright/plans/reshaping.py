@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.features import from_recency_key, recency_key
 from ratewright.operators.enrichment import rated
+from ratewright.operators.matrix import PIECE_CELLS, SparseMatrix
+from ratewright.runtime.scratch import materialize
 
 WIDE_COLUMNS = 20
 
@@ -16,18 +18,26 @@ def sparse_rows(ratings: DataFrame) -> DataFrame:
 
     Pairs are resolved before a user's row is gathered, so no row is longer than the list of movies.
     """
-    latest = F.max(recency_key(F.col("ts"), F.col("rating"))).alias("latest")
-    rating, _ = from_recency_key(F.col("latest"))
     return (
-        rated(ratings)
-        .groupBy("user_id", "movie_id")
-        .agg(latest)
+        latest_cells(ratings)
         .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list(F.struct("movie_id", rating))).alias("cells"))
+        .agg(F.sort_array(F.collect_list(F.struct("movie_id", "rating"))).alias("cells"))
         .selectExpr("user_id", "cells.movie_id AS movie_ids", "cells.rating AS cell_ratings", "size(cells) AS n_movies")
     )
 
 
+def movie_pieces(ratings: DataFrame, length: int = PIECE_CELLS) -> DataFrame:
+    """The matrix turned over: each movie's ascending ``user_ids`` and their ``cell_ratings``, cut into pieces."""
+    by_user = SparseMatrix.from_cells(materialize(latest_cells(ratings)), "user_id", "movie_id", "rating")
+    return by_user.transposed().pieces(length).toDF("movie_id", "piece_no", "user_ids", "cell_ratings", "n_users")
+
+
+def latest_cells(ratings: DataFrame) -> DataFrame:
+    """``(user_id, movie_id, rating)`` for each rated pair. A null time is oldest, and ties go to the higher rating."""
+    latest = F.max(recency_key(F.col("ts"), F.col("rating")))
+    return rated(ratings).groupBy("user_id", "movie_id").agg(from_recency_key(latest)[0])
+
+
 def wide_rows(ratings: DataFrame, index: str, key: str, columns: Mapping[str, int]) -> DataFrame:
     """One named column per chosen value of ``key``, and a row per ``index`` that has any; absent cells are null.
 

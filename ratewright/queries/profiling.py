@@ -1,18 +1,23 @@
 """Queries that describe the stored ratings and audit their quality."""
 
-from itertools import product
-
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratewright.models.additive import fit_additive
 from ratewright.operators.enrichment import with_features
+from ratewright.operators.selection import exact_quantiles
 from ratewright.plans import audits, profiling, reshaping, sketches
 from ratewright.queries import sql_fragments as sql
-from ratewright.runtime.scratch import output_folder
+from ratewright.runtime.scratch import materialize, output_folder
 from ratewright.sources import export
 from ratewright.sources.dataset import Dataset
 
+PERCENTS = (0, 1, 5, 25, 50, 75, 95, 99, 100)
+
+_QUANTILE_COLUMNS = ("rating", "ts", "residual")
+
 
 def year_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating with its title, genres, release year, rating year and the years between."""
@@ -131,6 +136,38 @@ RATING_MATRIX_ROWS_SQL = f"""
     FROM {_LATEST_RATINGS} GROUP BY user_id"""
 
 
+def transpose_rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movie-by-user matrix of latest ratings, with each movie's row in pieces of 256 users."""
+    return reshaping.movie_pieces(Dataset(spark, data_dir).ratings)
+
+
+TRANSPOSE_RATING_MATRIX_SQL = f"""
+    SELECT movie_id, piece_no, list(user_id ORDER BY user_id) AS user_ids,
+           list(rating ORDER BY user_id) AS cell_ratings, CAST(count(*) AS INT) AS n_users
+    FROM (SELECT *, CAST((row_number() OVER (PARTITION BY movie_id ORDER BY user_id) + 255) // 256 AS INT) AS piece_no
+          FROM {_LATEST_RATINGS})
+    GROUP BY movie_id, piece_no"""
+
+
+def column_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = PERCENTS) -> DataFrame:
+    """Exact quantiles of the rating, its time and its residual, for cut dates and outlier limits."""
+    ratings = Dataset(spark, data_dir).ratings
+    values = materialize(fit_additive(ratings).residuals(ratings).select(*_QUANTILE_COLUMNS))
+    return exact_quantiles(values, _QUANTILE_COLUMNS, [percent / 100 for percent in percents])
+
+
+COLUMN_QUANTILES_SQL = f"""
+    WITH {sql.fit(sql.RATED, sql.IDS)},
+    scored AS (SELECT rating, ts, rating - prediction AS residual FROM {sql.predict(sql.RATED, sql.IDS)})
+""" + " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, {percent} / 100 AS probability, count({name}) AS n,
+           quantile_cont({name}, {percent / 100}) AS quantile
+    FROM scored"""
+    for name, percent in product(_QUANTILE_COLUMNS, PERCENTS)
+)
+
+
 def pivot_wide(spark: SparkSession, data_dir: str, movie_ids: Sequence[int] | None = None) -> DataFrame:
     """Users' latest ratings of chosen movies, by default the twenty most rated, as a column per movie."""
     return reshaping.movies_wide(Dataset(spark, data_dir).ratings, movie_ids)
