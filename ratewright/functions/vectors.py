@@ -17,9 +17,9 @@ def weighted_sum(vector: str, weight: str, length: int) -> Column:
     return F.expr(f"array({', '.join(f'sum({weight} * get({vector}, {i}))' for i in range(length))})")
 
 
-def dot(left: str, right: str, length: int) -> Column:
-    """The inner product of two array columns of the given length."""
-    return F.expr(" + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(length)))
+def dot(left: str, right: str, length: int, start: int = 0) -> Column:
+    """The inner product of ``length`` entries of two array columns, from ``start`` on."""
+    return F.expr(" + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(start, start + length)))
 
 
 def norm(vector: str, length: int) -> Column:
