@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ratewright.llm.arrays import bounds_of, bytes_of, mix, owners_of, ranges, row_sums, starts_run
+from ratewright.llm.arrays import bounds_of, bytes_of, mix, owners_of, ranges, row_sums, starts_run, to_binaries
 
 _SPACE = ord(" ")
 _BASE = 0x9E3779B97F4A7C15
@@ -68,6 +68,12 @@ def split_words(texts: pa.Array, rule: bytes) -> Words:
     return Words(*hash_spans(data, starts, lengths), bounds)
 
 
+def spell_words(texts: pa.Array, rule: bytes) -> tuple[pa.Array, np.ndarray]:
+    """The words themselves, as bytes, and the bounds of each text's words."""
+    data, _, lengths, bounds = locate_words(texts, rule)
+    return to_binaries(np.frombuffer(data.translate(None, b" "), np.uint8), bounds_of(lengths)), bounds
+
+
 def locate_words(texts: pa.Array, rule: bytes) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
     """The texts as one string of bytes, each word's start and length in it, and the bounds of each text's words."""
     spaced, text_bounds = bytes_of(pc.binary_join_element_wise("", texts.cast(pa.string()), "", " "))
