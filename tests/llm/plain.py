@@ -1,5 +1,6 @@
 """Slow and obvious versions of what several corpus operators compute."""
 
+import hashlib
 import re
 from collections import defaultdict
 from itertools import accumulate
@@ -38,3 +39,38 @@ def components(ids: list[int], links: list[tuple[int, int]]) -> dict[int, tuple[
             merged = group[a] | group[b]
             group |= dict.fromkeys(merged, merged)
     return {one: (sum(one in link for link in links), min(group[one])) for one in ids}
+
+
+def sha256(*texts):
+    return hashlib.sha256("".join(texts).encode()).hexdigest()
+
+
+def leaf_of(values):
+    return sha256(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+
+def merkle_tree(nodes, fan_out=2):
+    """The top of the tree over some digests, and each one's ``(before, after)`` on the way there."""
+    proofs, width = [[] for _ in nodes], 1
+    while len(nodes) > 1:
+        runs = [nodes[start : start + fan_out] for start in range(0, len(nodes), fan_out)]
+        for leaf, proof in enumerate(proofs):
+            run, place = divmod(leaf // width, fan_out)
+            proof.append(("".join(runs[run][:place]), "".join(runs[run][place + 1 :])))
+        nodes, width = [sha256(*run) for run in runs], width * fan_out
+    return nodes[0], proofs
+
+
+def manifest_of(rows, fan_out=2):
+    """``(row, leaf, subroot, root, proof)`` for rows of id, source, language, length and text."""
+    groups = defaultdict(list)
+    for row in sorted(rows, key=lambda row: (row[0] is not None, row[0], leaf_of(row))):
+        groups[row[2]].append(row)
+    ordered = [groups[lang] for lang in sorted(groups, key=lambda lang: (lang is not None, (lang or "").encode()))]
+    trees = [merkle_tree([leaf_of(row) for row in group], fan_out) for group in ordered]
+    root, upper_proofs = merkle_tree([subroot for subroot, _ in trees], fan_out)
+    return [
+        (row, leaf_of(row), subroot, root, lower + upper)
+        for group, (subroot, proofs), upper in zip(ordered, trees, upper_proofs, strict=True)
+        for row, lower in zip(group, proofs, strict=True)
+    ]
