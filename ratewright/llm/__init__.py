@@ -1,4 +1,4 @@
-"""Preparing text corpora for training language models: extract, filter, deduplicate, scan, count and pack.
+"""Preparing text corpora for training language models: extract, filter, deduplicate, scan, search, seal and pack.
 
 Nothing else in the library depends on this package. Operators read documents from the columns
 ``doc_id`` (a 64-bit integer) and ``text``. One that adds columns replaces those of the same name.

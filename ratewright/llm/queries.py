@@ -12,20 +12,31 @@ from ratewright.llm import (
     embedding_dedup,
     html_extraction,
     jaccard,
+    lexical_search,
     licenses,
     packing,
     passages,
     token_counts,
     toxicity,
+    url_filter,
 )
 from ratewright.llm.corpus import Corpus, tokenizer_file
 from ratewright.llm.license_templates import FAMILY_NAMES, NAME
 from ratewright.llm.tokenizing import token_pieces
+from ratewright.operators.grids import literal_table
 from ratewright.runtime.session import spread
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 TOXIC_LEVELS = 2
+# The default rules for URLs: verdict, host and start of the path.
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
 
 _FOLDED_TEXT_SQL = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _WORDS_SQL = rf"regexp_extract_all({_FOLDED_TEXT_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
@@ -171,6 +182,35 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.find_passages(Corpus(spark, data_dir).documents)
 
 
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that BM25 ranks highest for each benchmark item."""
+    corpus = Corpus(spark, data_dir)
+    return lexical_search.rank_documents(corpus.documents, corpus.benchmark)
+
+
+RANKED_SEARCH_SQL = f"""
+    WITH postings AS (SELECT doc_id, term, count(*) AS tf
+                      FROM (SELECT doc_id, unnest({_WORDS_SQL}) AS term FROM documents) GROUP BY doc_id, term),
+    lengths AS (SELECT doc_id, sum(tf) AS n FROM postings GROUP BY doc_id),
+    corpus AS (SELECT count(*) AS n_documents, sum(n) AS all_terms FROM lengths),
+    weights AS (SELECT term, floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) + 1)))::BIGINT AS w
+                FROM postings, corpus GROUP BY term, n_documents),
+    factors AS (SELECT doc_id, 100 - 25 + 25 * n * n_documents // all_terms AS m FROM lengths, corpus),
+    scores AS (SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 12 * m)))::BIGINT AS score
+               FROM (SELECT item_id, unnest({_WORDS_SQL}) AS term FROM benchmark)
+               JOIN postings USING (term) JOIN weights USING (term) JOIN factors USING (doc_id)
+               GROUP BY item_id, doc_id)
+    SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+    FROM scores WHERE score > 0 QUALIFY rank <= 20"""
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by the longest fitting rule or else by the words in its URL."""
+    pages, rules = Corpus(spark, data_dir).pages, literal_table(spark, URL_RULES, url_filter.RULES_SCHEMA)
+    model = url_filter.fit_url_model(pages)
+    return url_filter.with_url_verdicts(pages.select("page_id", "url"), model, rules).drop("url")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(Corpus(spark, data_dir).documents.select("doc_id", "text"))
 

@@ -28,7 +28,7 @@ def texts(spark, folder):
     return {doc: text or "" for doc, text in rows_of(Corpus(spark, folder).documents.select("doc_id", "text"))}
 
 
-@pytest.mark.parametrize("name", ["benchmark_contamination", "embedding_groups", "jaccard_groups"])
+@pytest.mark.parametrize("name", ["benchmark_contamination", "embedding_groups", "jaccard_groups", "ranked_search"])
 def test_query_matches_its_sql(spark, folder, name):
     with duckdb.connect() as connection:
         for table in ("documents", "benchmark", "embeddings"):
