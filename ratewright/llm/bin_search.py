@@ -14,8 +14,6 @@ import numpy as np
 Bin = list[int]
 Offer = tuple[int, ...]
 
-MAX_SWEEPS = 40
-
 
 def best_fit_decreasing(lengths: list[int], capacity: int) -> list[Bin]:
     """Bins of item numbers, made by putting each item, longest first, where it leaves least room."""
@@ -40,16 +38,18 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> list[Bin]:
     return bins
 
 
-def improve(bins: list[Bin], lengths: list[int], capacity: int, max_sweeps: int = MAX_SWEEPS) -> list[Bin]:
-    """The same items in no more bins, after sweeping until no exchange helps or no bin can be saved."""
+def improve(bins: list[Bin], lengths: list[int], capacity: int) -> list[Bin]:
+    """The same items in no more bins, after sweeping until no exchange helps or no bin can be saved.
+
+    Every exchange raises the squared fill, which is bounded, so the search ends.
+    """
     bins = [list(items) for items in bins]
     fewest = -(-sum(lengths) // capacity)
-    for _ in range(max_sweeps):
+    while True:
         changed = _sweep(bins, lengths, capacity)
         bins = [items for items in bins if items]
         if not changed or len(bins) <= fewest:
-            break
-    return bins
+            return bins
 
 
 def _sweep(bins: list[Bin], lengths: list[int], capacity: int) -> bool:

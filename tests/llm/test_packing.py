@@ -1,4 +1,5 @@
 import random
+from itertools import combinations, product
 from pathlib import Path
 
 import numpy as np
@@ -59,6 +60,43 @@ def test_the_search_keeps_every_item_and_never_lowers_squared_fill(lengths):
     assert sum(fill**2 for fill in fills) >= sum(length**2 for length in lengths)
 
 
+def fewest_bins(lengths, capacity, fills=()):
+    """Try every bin for every item."""
+    if not lengths:
+        return len(fills)
+    placings = {tuple(sorted([*fills[:n], fill + lengths[0], *fills[n + 1 :]])) for n, fill in enumerate([*fills, 0])}
+    return min(fewest_bins(lengths[1:], capacity, placing) for placing in placings if placing[-1] <= capacity)
+
+
+def can_be_improved(bins, lengths, capacity):
+    offers = [
+        (number, sum(lengths[item] for item in items), sum(lengths[item] for item in some))
+        for number, items in enumerate(bins)
+        for count in range(3)
+        for some in combinations(items, count)
+    ]
+    return any(
+        taker != giver and 0 < taken - given <= capacity - fill and fill + taken - given > other_fill
+        for (taker, fill, given), (giver, other_fill, taken) in product(offers, repeat=2)
+    )
+
+
+def test_the_search_nearly_always_equals_exhaustive_packing():
+    chance, excess = random.Random(2), []
+    for _ in range(300):
+        lengths = [chance.randint(15, 60) for _ in range(9)]
+        excess.append(len(improve(best_fit_decreasing(lengths, 100), lengths, 100)) - fewest_bins(lengths, 100))
+    assert set(excess) <= {0, 1}
+    assert sum(excess) <= 3
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_the_search_stops_only_when_no_exchange_helps(seed):
+    lengths = random.Random(seed).choices(range(260, 700), k=150)
+    bins = improve([[item] for item in range(len(lengths))], lengths, 1_000)
+    assert len(bins) == -(-sum(lengths) // 1_000) or not can_be_improved(bins, lengths, 1_000)
+
+
 def test_many_small_groups_together_beat_one_global_best_fit(table):
     chance = random.Random(1)
     lengths = [chance.randint(130, 600) for _ in range(8_000)]
