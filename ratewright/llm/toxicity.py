@@ -2,13 +2,14 @@
 
 The features are lower-cased words and their stems. Spark finds those that lean towards toxic
 examples, and a text's value for each is the square root of its share of the words, so that length
-alone makes no text toxic. The model is fitted on at most ``max_examples`` labelled documents and is
-a few thousand numbers. Scoring reads every whole text once and shuffles nothing.
-
-Odd input: a null or empty text has no features and is never called toxic. Labels with a null id or
-grade, or without a document, are ignored, and of several labels for one id the highest counts.
-Repeated document rows are one example, and each is scored. With fewer than two distinct grades
-there is nothing to learn, and every document gets severity 0.
+alone makes no text toxic. The model is fitted on at most ``max_examples`` labelled documents and has a
+weight for every telling term in them. Scoring reads every whole text once and shuffles nothing.
+
+Odd input: a null or empty text has no features, and so has grade 0 and is never called toxic. Labels
+with a null id or grade, or without a document, are ignored, and of several labels for one id the
+highest counts. Repeated document rows are one example, and each is scored. Toxic examples of equal
+intensity share the lower grade. With fewer than two distinct grades, as with no labels at all, there is
+nothing to learn, and every document gets severity 0. No documents give no rows.
 """
 
 from dataclasses import dataclass, field, replace
@@ -28,7 +29,6 @@ from ratewright.runtime.scratch import materialize, transient_scratch
 from ratewright.runtime.session import spread
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 2_048
 MAX_PROBABILITY = 0.5
 PENALTY = 0.01
 
@@ -58,7 +58,7 @@ class ToxicityModel:
             return to_struct(
                 expected_severity=beyond.sum(axis=1),
                 p_toxic=beyond[:, 0],
-                severity_grade=(beyond > 0.5).sum(axis=1, dtype=np.int32),
+                severity_grade=(beyond > 0.5).sum(axis=1, dtype=np.int32) * has_features,
                 toxic=(beyond[:, 0] > max_probability) & has_features,
             )
 
@@ -132,7 +132,7 @@ def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
 
 
 def _telling_terms(examples: DataFrame, clean_grade: int, toxic_share: float) -> tuple[np.ndarray, np.ndarray]:
-    """The terms most clearly over-represented in toxic examples, and the log of how much."""
+    """All terms that are clearly over-represented in toxic examples, and the log of how much."""
     is_toxic = (F.col("grade") > clean_grade).alias("is_toxic")
     listed = examples.select(is_toxic, map_texts("text", _distinct_terms, "array<long>").alias("terms"))
     counts = (
@@ -147,16 +147,15 @@ def _telling_terms(examples: DataFrame, clean_grade: int, toxic_share: float) ->
     )
     best = (
         counts.where((toxic > toxic_share * (toxic + clean)) & (evidence > _MIN_EVIDENCE))
-        .orderBy(evidence.desc(), "term")
-        .limit(MAX_TERMS)
         .select("term", F.log((toxic / toxic_share + 1) / (clean / clean_share + 1)).alias("leaning"))
         .toArrow()
+        .sort_by("term")
     )
     return best["term"].to_numpy().astype(np.uint64), best["leaning"].to_numpy()
 
 
 def _collect_features(examples: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.ndarray]:
-    """The examples' features and grades, which have at most ``MAX_TERMS`` entries each however long a text is."""
+    """The examples' grades, and their features, with one entry for each telling term however often it occurs."""
 
     def listed(texts: pa.Array) -> pa.Array:
         features = _features(texts, terms)

@@ -1,12 +1,18 @@
+import math
 import random
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ratewright.llm import toxicity
 from ratewright.llm.corpus import Corpus
 from ratewright.llm.ordinal import SparseRows, fit_ordinal
+from ratewright.llm.words import AT_PUNCTUATION, split_words
+from tests.llm.plain import words_of
 from tests.llm.texts import DOCS, ODD_TEXTS, prose
 from tests.support import assert_rows, records_of
 
@@ -44,6 +50,31 @@ def test_grades_of_unseen_texts(table, model):
     assert all(row["toxic"] == (row["doc_id"] % 4 > 0) for row in scored)
 
 
+def test_scores_equal_a_plain_computation_from_the_weights(table, model):
+    def terms_of(word):
+        hashed = split_words(pa.array([word.decode()]), AT_PUNCTUATION)
+        return [hashes[0] for hashes in (hashed.hashes, hashed.stem_hashes(5), hashed.stem_hashes(7))]
+
+    texts, expected = [None, "Grobniks, wazzocks!", *(graded_text(doc, doc % 4) for doc in range(2_000, 2_008))], []
+    weights = dict(zip(model.terms, model.weights, strict=True))
+    for doc, words in enumerate(map(words_of, texts)):
+        counts = Counter(term for word in words for term in terms_of(word) if term in weights)
+        score = sum(weights[term] * math.sqrt(count / (len(words) + 50)) for term, count in counts.items())
+        beyond = [1 / (1 + math.exp(threshold - score)) for threshold in model.thresholds]
+        expected.append((doc, sum(beyond), beyond[0], sum(chance > 0.5 for chance in beyond), beyond[0] > 0.5))
+    assert_rows(toxicity.with_toxicity(table(list(enumerate(texts)), DOCS), model).drop("text"), expected)
+
+
+def test_every_telling_term_is_kept_and_equal_intensities_share_a_grade(table):
+    rant = " ".join(f"x{n}" for n in range(3_000))
+    documents = table([(doc, rant if doc < 30 else "calm") for doc in range(40)] + [(40, None)], DOCS)
+    labels = table([(doc, int(doc < 30)) for doc in range(40)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(documents, labels, toxic_levels=2)
+    assert (len(model.terms), len(model.thresholds)) == (3 * 3_000, 1)
+    alarmed = toxicity.with_toxicity(documents, replace(model, thresholds=np.array([-5.0])))
+    assert_rows(alarmed.where("text IS NULL")["severity_grade", "toxic"], [(0, False)])
+
+
 def test_held_out_accuracy_on_the_corpus(spark, data_root):
     corpus = Corpus(spark, str(data_root / "sf0.1"))
     held_out = F.col("doc_id") % 4 == 0
