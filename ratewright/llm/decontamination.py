@@ -2,13 +2,14 @@
 
 Texts are normalised to words: A to Z are lower-cased, and every ASCII character that is no letter
 or digit separates. A *window* is ``window_words`` consecutive words of a benchmark item, or the
-whole of a shorter item. The windows are broadcast as a hash table. Each place in a document is
+whole of a shorter item. The distinct windows are broadcast as a hash table. Each place in a document is
 looked up in it, and a hit counts only once the words themselves compare equal. Nothing but hits
 is shuffled. A benchmark too large for one broadcast is taken in blocks, at one scan per block.
 
 Odd input: a null or empty text has no words, whether document or item. Repeated items count once.
 An item with a null id still hits words but is not listed. Rows with the same ``doc_id`` (which may
-be null) and text are one document, and rows that differ in text are judged apart.
+be null) and text are one document, and rows that differ in text are judged apart. Texts of any
+length are read whole. No documents give no rows, and an empty benchmark hits nothing.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ratewright.llm.frames import attach, rewrite_texts, row_key
 from ratewright.llm.spans import covered, merge_spans, without_words
-from ratewright.operators.joins import stack
+from ratewright.operators.joins import lookup, stack
 from ratewright.runtime.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -35,20 +36,22 @@ def find_contamination(
     ``benchmark`` has ``item_id`` and ``text``. A word is hit if it lies in any occurrence of a
     window. Spans count words from 0 and exclude their end.
     """
-    found = merge_spans(
-        _hits(documents, benchmark, window_words, block_bytes),
-        "key",
-        F.max("n_words").cast("long").alias("n_words"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
-    return found.select("key.doc_id", "n_words", covered(F.col("spans")).alias("n_hit"), "item_ids", "spans")
+    windows = _windows(benchmark, window_words)
+    hits = materialize(_hits(documents, windows, block_bytes))
+    # Items are looked up once per document and window, however often the window occurs there.
+    seen = hits.select("key", "window").where("window IS NOT NULL").distinct()
+    items = lookup(seen, windows.select("window", "item_id"), "window", "inner", keys_from=hits)
+    items = items.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    found = merge_spans(hits, "key", F.max("n_words").cast("long").alias("n_words")).join(items, "key", "left")
+    item_ids = F.coalesce("item_ids", F.array()).alias("item_ids")
+    return found.select("key.doc_id", "n_words", covered(F.col("spans")).alias("n_hit"), item_ids, "spans")
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The rows of ``documents``, unchanged and repeats too, in which no window occurs."""
-    hits = _hits(documents, benchmark, window_words, block_bytes).where(F.col("start").isNotNull())
+    hits = _hits(documents, _windows(benchmark, window_words), block_bytes).where(F.col("start").isNotNull())
     return attach(documents, row_key(), materialize(hits.select("key").distinct()), "left_anti")
 
 
@@ -56,7 +59,7 @@ def cut_contamination(
     documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """All rows of ``documents``, with the hit words cut out of ``text``."""
-    hits = _hits(documents, benchmark, window_words, block_bytes).where(F.col("start").isNotNull())
+    hits = _hits(documents, _windows(benchmark, window_words), block_bytes).where(F.col("start").isNotNull())
     spans = materialize(merge_spans(hits, "key"))
     return rewrite_texts(documents, row_key(), spans, lambda text, hit: without_words(text, hit, _SEPARATORS))
 
@@ -71,34 +74,34 @@ def _phrase() -> Column:
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+    if window_words < 1:
+        raise ValueError("A window needs at least one word")
     items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
     items = items.withColumn("length", F.least(F.size("words"), F.lit(window_words)))
     places = items.withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("length"))))
-    first_word = F.xxhash64(F.get("words", F.col("place")))
-    return places.select("item_id", "length", first_word.alias("first_word"), _phrase().alias("window")).distinct()
+    first_word = F.xxhash64(F.get("words", F.col("place"))).alias("first_word")
+    return materialize(places.select("item_id", "length", first_word, _phrase().alias("window")).distinct())
 
 
-def _hits(documents: DataFrame, benchmark: DataFrame, window_words: int, block_bytes: int) -> DataFrame:
-    if window_words < 1:
-        raise ValueError("A window needs at least one word")
-    windows = materialize(_windows(benchmark, window_words))
+def _hits(documents: DataFrame, windows_of_items: DataFrame, block_bytes: int) -> DataFrame:
+    windows = windows_of_items.drop("item_id").distinct()
     size = windows.agg(F.sum(F.octet_length("window") + _BYTES_PER_ENTRY)).first()[0] or 0
     blocks = size // block_bytes + 1
     if blocks == 1:
         return _scan(documents, windows)
     # Storing each block's hits keeps one broadcast in use at a time.
-    block_of_window = F.pmod(F.xxhash64("window", "item_id"), F.lit(blocks))
+    block_of_window = F.pmod(F.xxhash64("window"), F.lit(blocks))
     return stack(materialize(_scan(documents, windows.where(block_of_window == block))) for block in range(blocks))
 
 
 def _scan(documents: DataFrame, windows: DataFrame) -> DataFrame:
-    """A row per occurrence of an item's window. Rows with a null ``start`` keep the other documents present."""
+    """A row per occurrence of a window. Rows with a null ``start`` keep the other documents present."""
     # Passing the words through a generator stops the optimiser from splitting a text once per use.
     texts = documents.select(row_key().alias("key"), F.explode(F.array(_words())).alias("words"))
     places = texts.select("key", "words", F.posexplode_outer("words").alias("place", "word"))
     lengths = windows.select("first_word", "length").distinct()
     openings = places.join(F.broadcast(lengths), F.xxhash64("word") == F.col("first_word"), "left")
-    table = windows.select(F.xxhash64("window").alias("window_hash"), "window", "item_id")
+    table = windows.select(F.xxhash64("window").alias("window_hash"), "window")
     own_hash = F.when(F.col("place") + F.col("length") <= F.size("words"), F.xxhash64(_phrase()))
     probed = openings.join(F.broadcast(table), own_hash == F.col("window_hash"), "left")
     verified = F.col("window").isNotNull() & (F.col("window") == _phrase())
@@ -107,5 +110,5 @@ def _scan(documents: DataFrame, windows: DataFrame) -> DataFrame:
         F.size("words").alias("n_words"),
         F.when(verified, F.col("place")).alias("start"),
         F.when(verified, F.col("place") + F.col("length")).alias("end"),
-        F.when(verified, F.col("item_id")).alias("item_id"),
+        F.when(verified, F.col("window")).alias("window"),
     )
