@@ -4,9 +4,15 @@ A filter is a direction, and a unit vector passes it if their inner product exce
 Close vectors tend to pass the same filters. A product code cuts the rotated space into blocks and
 makes a direction from one random word per block, so a few hundred words per block stand for
 millions of filters. List decoding finds all that a vector passes without visiting the others.
+
+Real embeddings often share a direction, and would all crowd into the filters around it. So filters
+see a vector's direction from the centre of the collection. Moving the origin keeps distances, which
+bounds the angle between a vector and any near-duplicate by how far from the centre it lies. Each
+vector uses as many codes as that angle needs. A poor centre therefore costs time, but never recall.
 """
 
 import math
+from itertools import accumulate, takewhile
 
 import numpy as np
 
@@ -21,17 +27,32 @@ _MIN_DIMENSION = 32
 _TRIAL_PAIRS = 4_000
 _MAX_CODES = 4_096
 _ROWS_AT_ONCE = 512
+# Below this mean cosine between vectors, centring saves less than it costs.
+_MIN_MEAN_COSINE = 0.1
+# The cosines, seen from the centre, for which the codes needed are measured.
+_CENTRED_COSINES = np.linspace(1, 0.7, 21)
 
 
 class CapFilters:
     """Enough independent codes that a pair at ``min_cosine`` shares no filter with chance ``miss_rate``.
 
     The codes are random, so that chance is the same for any pair at this angle. It is measured on
-    random pairs, and the data play no part beyond their number and dimension.
+    random pairs, and the data play no part beyond their number, their dimension and their ``centre``,
+    which is about the mean of the unit vectors.
     """
 
-    def __init__(self, dimension: int, n_vectors: int, min_cosine: float, miss_rate: float, seed: int):
+    def __init__(
+        self,
+        dimension: int,
+        n_vectors: int,
+        min_cosine: float,
+        miss_rate: float,
+        seed: int,
+        centre: np.ndarray | None = None,
+    ):
         self._random = np.random.default_rng([seed, dimension])
+        self._centre = centre if centre is not None and centre @ centre >= _MIN_MEAN_COSINE else None
+        self._squared_reach = 2 * (1 - min_cosine)
         self._dimension = dimension
         n_filters = _FILTERS_PER_VECTOR * max(n_vectors, 1)
         self._blocks = max(2, math.ceil(math.log(n_filters, _MAX_WORDS)))
@@ -41,10 +62,12 @@ class CapFilters:
         self._rotation = np.linalg.qr(self._random.standard_normal((space, dimension)))[0].T
         self.threshold = _cap_height(space, _PASSED_PER_CODE / self._words**self._blocks)
 
-        found = self._share_found(min_cosine)
-        if (1 - found) ** _MAX_CODES > miss_rate:
+        self._plain_codes = self._codes_needed(min_cosine, miss_rate)
+        if self._plain_codes > _MAX_CODES:
             raise ValueError(f"A cosine of {min_cosine} is too low for filters that are meant for near-duplicates")
-        self.codes = [self._new_code() for _ in range(math.ceil(math.log(miss_rate) / math.log1p(-found)))]
+        needed = (self._codes_needed(cosine, miss_rate) for cosine in _CENTRED_COSINES if self._centre is not None)
+        self._centred_codes = list(takewhile(lambda count: count <= _MAX_CODES, accumulate(needed, max)))
+        self.codes = [self._new_code() for _ in range(max([self._plain_codes, *self._centred_codes]))]
         # Each code deals the coordinates to its blocks anew, or a vector that fills them unevenly would suffer in all.
         self._deals = [self._random.permutation(space) for _ in self.codes]
 
@@ -54,14 +77,20 @@ class CapFilters:
 
     def keys_of(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A row number and a 64-bit key for every filter that one of the unit vectors passes."""
-        rows, keys = [], []
-        for first in range(0, len(units), _ROWS_AT_ONCE):
-            points = self.rotated(units[first : first + _ROWS_AT_ONCE])
-            for number, (code, deal) in enumerate(zip(self.codes, self._deals, strict=True)):
-                passing, filters = self.decode(points.take(deal, axis=1), code)
-                rows.append(first + passing)
-                keys.append(mix(mix(filters.view(np.uint64)) + np.uint64(self._dimension * _MAX_CODES + number)))
-        return np.concatenate(rows), np.concatenate(keys).view(np.int64)
+        everyone = np.arange(len(units))
+        if self._centre is None:
+            return self._passed(everyone, units, np.full(len(units), self._plain_codes), centred=False)
+        offsets = units - self._centre
+        squared_radii = np.maximum((offsets**2).sum(axis=1), np.finfo(np.float32).tiny)
+        least_cosines = np.sqrt(np.maximum(1 - self._squared_reach / squared_radii, 0))
+        levels = np.searchsorted(-_CENTRED_COSINES, -least_cosines)
+        # Of a pair, the outer vector needs the fewer codes, and the inner one uses all of these too.
+        n_codes = np.take(self._centred_codes, levels, mode="clip")
+        found = self._passed(everyone, offsets / np.sqrt(squared_radii)[:, None], n_codes, centred=True)
+        # Two vectors that are both too near the centre for its codes meet in filters around the origin.
+        inner = np.flatnonzero(levels >= len(self._centred_codes))
+        more = self._passed(inner, units[inner], np.full(len(inner), self._plain_codes), centred=False)
+        return np.append(found[0], more[0]), np.append(found[1], more[1])
 
     def decode(self, points: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ``(row, filter number)`` of one code whose inner product reaches the threshold.
@@ -81,6 +110,26 @@ class CapFilters:
             lacking = lacking[choice] - scores[block][rows, word]
         return rows, filters
 
+    def _passed(
+        self, numbers: np.ndarray, directions: np.ndarray, n_codes: np.ndarray, centred: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers and keys for the filters that each direction passes in its first ``n_codes`` codes."""
+        rows, keys = [numbers[:0]], [np.zeros(0, np.uint64)]
+        order, family = np.argsort(-n_codes, kind="stable"), (2 * self._dimension + centred) * _MAX_CODES
+        for first in range(0, len(order), _ROWS_AT_ONCE):
+            some = order[first : first + _ROWS_AT_ONCE]
+            points = self.rotated(directions[some])
+            for number in range(n_codes[some[0]]):
+                using = points[: np.count_nonzero(n_codes[some] > number)]
+                passing, filters = self.decode(using.take(self._deals[number], axis=1), self.codes[number])
+                rows.append(numbers[some[passing]])
+                keys.append(mix(mix(filters.view(np.uint64)) + np.uint64(family + number)))
+        return np.concatenate(rows), np.concatenate(keys).view(np.int64)
+
+    def _codes_needed(self, cosine: float, miss_rate: float) -> float:
+        found = self._share_found(cosine)
+        return math.ceil(math.log(miss_rate) / math.log1p(-found)) if found else math.inf
+
     def _new_code(self) -> np.ndarray:
         """Words as ``[block, coordinate, word]``, scaled so that one from each block makes a unit vector."""
         words = self._random.standard_normal((self._blocks, self._width, self._words))

@@ -7,7 +7,7 @@ meet equally seldom at every size.
 
 Odd input: a vector that is null, empty or zero, or holds a null or non-finite number, links with
 nothing, and neither do vectors of different dimensions. A row with a null id is left out. Rows
-that share an id are one vector, the greatest of them in array order.
+that share an id are one vector, the greatest of them in array order. No vectors give no rows.
 """
 
 from functools import cache, partial
@@ -26,6 +26,10 @@ from ratewright.runtime.session import shuffle_partitions
 
 MIN_COSINE = 0.95
 MISS_RATE = 0.001
+# The vectors from which the centre of the collection is estimated. It steers the filters, but not their recall.
+CENTRE_SAMPLE = 2_048
+
+_MIN_FOR_CENTRE = 32
 
 
 def embedding_duplicates(
@@ -49,7 +53,7 @@ def embedding_duplicates(
     classes = materialize(copy_classes(vectors))
 
     distinct = classes.select("id", "n_copies").join(vectors.repartition(shuffle_partitions(spark), "id"), "id")
-    keys = _filter_keys(spark, classes.count(), min_cosine, miss_rate, seed).alias("keys")
+    keys = _filter_keys(spark, _centres(vectors, classes), classes.count(), min_cosine, miss_rate, seed).alias("keys")
     records = materialize(distinct.select("id", "n_copies", "vector", F.size("vector").alias("n_numbers"), keys))
     linked = link_on_shared_keys(records, partial(_cosine_verifier, min_cosine=min_cosine), block_records)
     discard(records)
@@ -64,8 +68,22 @@ def _fingerprint(vector: Column) -> Column:
     return F.when(finite & F.exists(vector, lambda number: number != 0), digest)
 
 
-def _filter_keys(spark: SparkSession, *settings: float) -> Column:
-    filters_by_dimension = once_per_worker(spark, lambda: cache(lambda dimension: CapFilters(dimension, *settings)))
+def _centres(vectors: DataFrame, classes: DataFrame) -> dict[int, np.ndarray]:
+    """The mean unit vector of each dimension that is common in a sample of the distinct vectors."""
+    drawn = classes.select("id").orderBy(F.xxhash64("id"), "id").limit(CENTRE_SAMPLE)
+    sample = vectors.join(F.broadcast(drawn), "id", "left_semi").select("id", "vector").toArrow().sort_by("id")
+    units, bounds = _unit_vectors(sample["vector"])
+    dimensions, counts = np.unique(np.diff(bounds), return_counts=True)
+    return {
+        dimension: _rows(units, bounds[:-1][np.diff(bounds) == dimension], dimension).mean(axis=0)
+        for dimension in dimensions[counts >= _MIN_FOR_CENTRE].tolist()
+    }
+
+
+def _filter_keys(spark: SparkSession, centres: dict[int, np.ndarray], *settings: float) -> Column:
+    filters_by_dimension = once_per_worker(
+        spark, lambda: cache(lambda dimension: CapFilters(dimension, *settings, centres.get(dimension)))
+    )
 
     def keys_of(vectors: pa.Array) -> pa.Array:
         units, bounds = _unit_vectors(vectors)

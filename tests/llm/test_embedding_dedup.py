@@ -1,11 +1,12 @@
 import math
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 
 from ratewright.llm.cap_filters import CapFilters
 from ratewright.llm.embedding_dedup import embedding_duplicates
+from tests.brute_force import group
 from tests.llm.plain import components
 from tests.support import assert_rows
 
@@ -41,6 +42,45 @@ def test_pairs_at_the_threshold_share_a_filter_at_every_size(dimension, n_vector
     assert len({row for row, _ in passed[0] & passed[1]}) >= 0.99 * len(left)
 
 
+def leaning(count, mean_cosine, chance):
+    """Unrelated unit vectors that share a direction."""
+    return units(math.sqrt(mean_cosine) + math.sqrt(1 - mean_cosine) * chance.standard_normal((count, 64)))
+
+
+def recall_of(filters, left, right):
+    passed = [set(zip(*filters.keys_of(side), strict=True)) for side in (left, right)]
+    return len({row for row, _ in passed[0] & passed[1]}) / len(left)
+
+
+@pytest.mark.parametrize("mean_cosine", [0.5, 0.7])
+def test_vectors_that_share_a_direction_seldom_meet_by_chance(mean_cosine):
+    chance = np.random.default_rng(4)
+    vectors = leaning(1_000, mean_cosine, chance)
+    filters = CapFilters(64, 100_000, min_cosine=0.95, miss_rate=0.001, seed=1, centre=vectors.mean(axis=0))
+    holders = group(sorted(zip(*filters.keys_of(vectors), strict=True)), lambda passed: passed[1]).values()
+    candidates = {(a, b) for some in holders for (a, _), (b, _) in combinations(some, 2)}
+    assert len(candidates) < 0.01 * math.comb(len(vectors), 2)
+    assert recall_of(filters, vectors, at_cosine(vectors, 0.95, chance)) >= 0.99
+
+
+@pytest.mark.parametrize("mean_cosine", [0.0, 0.85, 0.99])
+def test_recall_holds_however_near_the_centre_a_pair_lies(mean_cosine):
+    chance = np.random.default_rng(5)
+    vectors = leaning(400, mean_cosine, chance)
+    filters = CapFilters(64, 1_000, min_cosine=0.95, miss_rate=0.001, seed=1, centre=np.full(64, 0.1))
+    assert recall_of(filters, vectors, at_cosine(vectors, 0.95, chance)) >= 0.99
+
+
+def test_links_equal_brute_force_among_vectors_that_share_a_direction(table):
+    chance = np.random.default_rng(6)
+    vectors = np.vstack([leaning(150, 0.7, chance), leaning(30, 0.94, chance)])
+    vectors = np.vstack([vectors, at_cosine(vectors[::3], 0.9501, chance)])
+    links = [tuple(pair) for pair in np.argwhere(np.triu(vectors @ vectors.T >= 0.95, 1)).tolist()]
+    expected = components(list(range(len(vectors))), links)
+    found = embedding_duplicates(table(list(enumerate(vectors.tolist())), VECTORS), miss_rate=1e-7)
+    assert_rows(found, [(one, n, least, one == least) for one, (n, least) in expected.items()])
+
+
 @pytest.mark.parametrize("block_records", [1024, 12])
 def test_links_equal_brute_force_however_the_work_is_tiled(table, block_records):
     chance = np.random.default_rng(3)
