@@ -11,7 +11,7 @@ from ratewright.llm.frames import with_fields
 from ratewright.llm.license_templates import EVIDENCE_SCORES, TEMPLATES, Template
 from ratewright.llm.tasks import map_texts, once_per_worker
 from ratewright.llm.template_automata import TemplateAutomaton, parse_template
-from ratewright.llm.words import AT_PUNCTUATION, split_words
+from ratewright.llm.words import AT_PUNCTUATION, paragraph_starts, split_words
 
 _SCAN = (
     "n_words long, licenses array<struct<label: string, evidence: string, start: long, end: long>>, "
@@ -28,7 +28,7 @@ def with_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     excluded. The score, from 0 to 1, is that of the strongest evidence.
 
     A null or empty text has no words, no licences and score 0. Each row is scanned on its own, so
-    ids may be null or repeated.
+    ids may be null or repeated, and whole, in time linear in its length. No documents give no rows.
     """
     for template in templates:
         parse_template(template.markup)
@@ -39,7 +39,8 @@ def with_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
 
     def scan(texts: pa.Array) -> pa.Array:
         words = split_words(texts, AT_PUNCTUATION)
-        text, template, start, end = np.array(list(automaton().matches(words)), np.int64).reshape(-1, 4).T
+        matches = automaton().matches(words, paragraph_starts(texts, words))
+        text, template, start, end = np.array(list(matches), np.int64).reshape(-1, 4).T
         found = to_struct(label=labels.take(template), evidence=evidence.take(template), start=start, end=end)
         scores = np.zeros(len(texts))
         np.maximum.at(scores, text, strengths[template])

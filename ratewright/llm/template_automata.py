@@ -5,15 +5,18 @@ Case and punctuation do not matter. The markup is that of SPDX licence templates
 - ``<<beginOptional>> ... <<endOptional>>`` may be there or not, and can be nested.
 - ``<<var;match="one|the other">>`` must be one of the listed wordings.
 - Any other ``<<var;...>>`` is replaceable by up to 30 words, or as many as its ``words="n"`` says.
-  With ``words="any"`` it has no limit, and ends where the template's next three words first occur.
+  With ``words="any"`` it has no limit, and ends where the template's next three words first occur,
+  which must be within its paragraph.
 
 All other wording is mandatory and must match word for word.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -85,26 +88,43 @@ class TemplateAutomaton:
         self._opens_alone = np.array([first for first, second in openings if second < 0], np.int64)
         self._opens_in_pair = np.array([first << 32 | second for first, second in openings if second >= 0], np.int64)
 
-    def matches(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """``(text, template, start, end)`` of the longest passage that each template accepts from each word."""
+    def matches(self, words: Words, paragraph_starts: Container[int] = ()) -> Iterator[tuple[int, int, int, int]]:
+        """``(text, template, start, end)`` of the longest passage that each template accepts from each word.
+
+        ``paragraph_starts`` holds the places, among all the words, of those that follow an empty line.
+        """
         places, known = self._index.find(words.hashes)
         tokens = np.full(len(words.hashes) + 1, len(self._vocabulary))
         tokens[places] = known
         may_open = np.isin(known, self._opens_alone) | np.isin(known << 32 | tokens[places + 1], self._opens_in_pair)
         starts = places[may_open]
-        for start, text in zip(starts.tolist(), (np.searchsorted(words.bounds, starts, "right") - 1).tolist()):
+        texts = np.searchsorted(words.bounds, starts, "right") - 1
+        for text, own in groupby(zip(texts.tolist(), starts.tolist(), strict=True), itemgetter(0)):
             first, beyond = words.bounds[text : text + 2].tolist()
-            for template, length in sorted(self._accepted(tokens[start:beyond]).items()):
-                yield text, template, start - first, start - first + length
-
-    def _accepted(self, tokens: np.ndarray) -> dict[int, int]:
-        states, lengths = self._start, {}
-        for length, token in enumerate(tokens, 1):
-            states, accepting = self._step(states, int(token))
-            lengths |= dict.fromkeys(accepting, length)
-            if not states:
-                break
-        return lengths
+            ends = self._accepted(tokens, [start for _, start in own], beyond, paragraph_starts)
+            for (start, template), end in sorted(ends.items()):
+                yield text, template, start - first, end - first
+
+    def _accepted(
+        self, tokens: np.ndarray, starts: list[int], beyond: int, paragraph_starts: Container[int]
+    ) -> dict[tuple[int, int], int]:
+        """The end for each start and template. Starts in the same states go on as one, so a word is read once."""
+        ends: dict[tuple[int, int], int] = {}
+        running: dict[frozenset[int], list[int]] = {}
+        for opening, next_opening in pairwise([*starts, beyond]):
+            running.setdefault(self._start, []).append(opening)
+            for place in range(opening, next_opening):
+                stepped, running, token = running, {}, int(tokens[place])
+                for states, own in stepped.items():
+                    states = states.difference(self._loops) if place in paragraph_starts else states
+                    states, accepting = self._step(states, token)
+                    ends.update(((start, template), place + 1) for template in accepting for start in own)
+                    if states:
+                        fewer, running[states] = sorted((running.get(states, []), own), key=len)
+                        running[states] += fewer
+                if not running:
+                    break
+        return ends
 
     def _next_states(self, states: frozenset[int], token: int) -> tuple[frozenset[int], frozenset[int]]:
         reached = frozenset().union(*(self._follow[s] for s in states if self._expects[s] in (token, _ANY_WORD)))
@@ -121,7 +141,9 @@ class TemplateAutomaton:
                 follow = frozenset().union(*(self._compile(wording, follow) for wording in part.wordings))
             elif isinstance(part, Replaceable) and part.max_words is None:
                 (loop,) = self._new_state(_ANY_WORD, follow)
-                self._follow[loop] = follow = follow | {loop}
+                self._follow[loop] = follow | {loop}
+                # The region's first word has a state of its own, as it may open a paragraph.
+                follow |= self._new_state(_ANY_WORD, self._follow[loop])
                 self._loops[loop] = follows[-1 - _CLOSING_WORDS :][0] if len(follows) > 1 else frozenset()
             elif isinstance(part, Replaceable):
                 after = follow

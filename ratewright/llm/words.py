@@ -34,6 +34,7 @@ class Words:
     hashes: np.ndarray
     first_bytes: np.ndarray
     bounds: np.ndarray
+    offsets: np.ndarray
 
     @cached_property
     def counts(self) -> np.ndarray:
@@ -65,7 +66,13 @@ class Words:
 def split_words(texts: pa.Array, rule: bytes) -> Words:
     """The words of ``texts``, which must hold no nulls, under one of this module's rules."""
     data, starts, lengths, bounds = locate_words(texts, rule)
-    return Words(*hash_spans(data, starts, lengths), bounds)
+    return Words(*hash_spans(data, starts, lengths), bounds, starts)
+
+
+def paragraph_starts(texts: pa.Array, words: Words) -> set[int]:
+    """The places of the words that have two line breaks or more between them and the word before."""
+    following = np.searchsorted(words.offsets, np.flatnonzero(_spaced(texts)[0] == ord("\n")))
+    return set(following[~starts_run(following)].tolist())
 
 
 def spell_words(texts: pa.Array, rule: bytes) -> tuple[pa.Array, np.ndarray]:
@@ -76,7 +83,7 @@ def spell_words(texts: pa.Array, rule: bytes) -> tuple[pa.Array, np.ndarray]:
 
 def locate_words(texts: pa.Array, rule: bytes) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
     """The texts as one string of bytes, each word's start and length in it, and the bounds of each text's words."""
-    spaced, text_bounds = bytes_of(pc.binary_join_element_wise("", texts.cast(pa.string()), "", " "))
+    spaced, text_bounds = _spaced(texts)
     data = spaced.tobytes().translate(rule)
     inside = np.frombuffer(data, np.uint8) != _SPACE
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
@@ -108,5 +115,9 @@ def distinct_per_text(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarra
     return values[first], bounds_of(first)[bounds]
 
 
+def _spaced(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return bytes_of(pc.binary_join_element_wise("", texts.cast(pa.string()), "", " "))
+
+
 def _chunk_hashes(chunks: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
     return mix(chunks + bytes_left.view(np.uint64) * np.uint64(_BASE))

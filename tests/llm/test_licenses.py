@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ratewright.llm import license_templates
 from ratewright.llm.licenses import with_licenses
 from ratewright.llm.template_automata import TemplateAutomaton, parse_template
 from ratewright.llm.words import AT_PUNCTUATION, split_words
@@ -79,6 +80,21 @@ def test_a_holder_of_any_length_ends_at_the_next_mandatory_wording(table):
     assert spans == [[(5, one["n_words"])], [(5, half), (half + 5, 2 * half)], [(half + 5, 2 * half)]]
 
 
+def test_a_holder_may_open_a_paragraph_but_not_span_two(table):
+    # The added condition is made up for the test.
+    holders = {"\n\nTHE\n * AUTHOR\n\n": 1, "THE AUTHOR.\n *\n * No commercial use. Nor shall they": 0}
+    texts = [(doc, ISC.replace("THE AUTHOR", holder)) for doc, holder in enumerate(holders)]
+    assert [len(row["licenses"]) for row in records_of(with_licenses(table(texts, DOCS)))] == list(holders.values())
+
+
+def test_licences_that_break_off_in_a_holder_are_scanned_in_linear_time(monkeypatch):
+    automaton, steps = TemplateAutomaton([template.markup for template in license_templates.TEMPLATES]), []
+    monkeypatch.setattr(automaton, "_step", lambda *move, step=automaton._step: steps.append(move) or step(*move))
+    words = split_words(pa.array([ISC[: ISC.index("THE AUTHOR")] * 4_000]), AT_PUNCTUATION)
+    assert not list(automaton.matches(words))
+    assert len(steps) < 3 * len(words.hashes)
+
+
 def test_odd_rows(table):
     rows = [(None, text, "x") for text in ODD_TEXTS * 2]
     scanned = records_of(with_licenses(table(rows, f"{DOCS}, n_words string")))
