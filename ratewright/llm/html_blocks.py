@@ -37,12 +37,16 @@ PART_NAMES = {
     "advert": "ad ads advert adverts advertisement adslot sponsor sponsored promo promotion",
     "form": "form search newsletter subscribe signup login",
     "byline": "byline meta author share sharing social tags",
-    "comments": "comment comments reply replies discussion responses thread feedback",
+    "comments": "comment comments reply replies",
+    # These head reader comments as often as a section of the article itself.
+    "talk": "discussion responses thread feedback",
 }
 _TAGS = "p div section h1 h2 h3 h4 h5 h6 ul ol li dl table td th blockquote pre figure figcaption a label button option"
 _NAME_BITS = {name: 1 << bit for bit, name in enumerate(" ".join([*PART_NAMES.values(), _TAGS]).split())}
-# The bits of the parts that surround a page's content.
-SURROUNDINGS = sum(_NAME_BITS[name] for part in PART_NAMES.keys() - {"content"} for name in PART_NAMES[part].split())
+PART_BITS = {part: sum(_NAME_BITS[name] for name in names.split()) for part, names in PART_NAMES.items()}
+# The bits of the parts that surround a page's content, and of those that can also interrupt a line of it.
+SURROUNDINGS = sum(bits for part, bits in PART_BITS.items() if part not in ("content", "talk"))
+_INTERRUPTIONS = PART_BITS["advert"] | PART_BITS["notice"]
 _HASHED_NAMES = 32
 _PATH_BYTES = (len(_NAME_BITS) + _HASHED_NAMES + 7) // 8
 _WORD_BUCKETS = 32
@@ -55,7 +59,11 @@ _STYLED_AWAY = re.compile(r"display\s*:\s*none")
 
 @dataclass
 class Block:
-    """A run of text between block-level tags. ``path`` has a bit for each name on the way down to it."""
+    """A run of text between block-level tags. ``path`` has a bit for each name on the way down to it.
+
+    An advert or notice within a line is a block of its own, and the blocks after the line's first one
+    ``continue`` it. ``spaced`` tells whether white space lies between such a block and the one before.
+    """
 
     text: str
     path: int
@@ -63,6 +71,18 @@ class Block:
     parent: int
     n_closed: int
     n_opened: int
+    continues: bool
+    spaced: bool
+
+
+def joined_text(blocks: Sequence[Block], kept: Sequence[bool]) -> str:
+    """The text of the kept blocks, with those of one line joined again."""
+    lines: list[list[str]] = []
+    for block, is_kept in zip(blocks, kept, strict=True):
+        if not block.continues:
+            lines.append([])
+        lines[-1] += [" " * block.spaced, block.text if is_kept else ""]
+    return "\n".join(filter(None, (line[1] if len(line) == 2 else " ".join("".join(line).split()) for line in lines)))
 
 
 def path_of(names: Iterable[str]) -> int:
@@ -94,6 +114,8 @@ def block_features(pages: Sequence[Sequence[Block]]) -> tuple[np.ndarray, np.nda
     blocks, bounds = [block for page in pages for block in page], bounds_of([len(page) for page in pages])
     packed = np.frombuffer(b"".join(block.path.to_bytes(_PATH_BYTES) for block in blocks), np.uint8)
     paths = np.unpackbits(packed).reshape(len(blocks), 8 * _PATH_BYTES)
+    masks = (np.frombuffer(bits.to_bytes(_PATH_BYTES), np.uint8) for bits in PART_BITS.values())
+    in_parts = [(packed.reshape(-1, _PATH_BYTES) & mask).any(axis=1) for mask in masks]
 
     words = split_words(pa.array([block.text for block in blocks], pa.string()), AT_PUNCTUATION)
     cells = words.owners * _WORD_BUCKETS + (words.hashes % np.uint64(_WORD_BUCKETS)).view(np.int64)
@@ -110,6 +132,8 @@ def block_features(pages: Sequence[Sequence[Block]]) -> tuple[np.ndarray, np.nda
         np.minimum(n_closed, 4) / 2,
         np.minimum(n_opened, 4) / 2,
         starts_run(family),
+        [block.continues for block in blocks],
+        *in_parts,
         np.bincount(family, n_chars)[family] / np.bincount(page, n_chars)[page],
     ]
     return np.hstack((paths, bags / (words.counts[:, None] + 2), np.column_stack(shape)), dtype=np.float32), bounds
@@ -133,7 +157,7 @@ class _BlockReader(HTMLParser):
         self._open = [_Element("", 0, False, 0, 0, 0)]
         self._open_tags: Counter[str] = Counter()
         self._chunks: list[str] = []
-        self._path, self._at_line_start = -1, True
+        self._path, self._at_line_start, self._continues = -1, True, False
         self._linked_chars = self._parent = self._n_closed = self._n_opened = self._n_elements = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -166,19 +190,23 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
         if not element.unseen:
-            self._chunks.append(data)
             if not data.isspace():
+                if self._path != -1 and (self._path ^ element.path) & _INTERRUPTIONS:
+                    self.end_block(line_goes_on=True)
                 self._path &= element.path
                 self._at_line_start = False
                 self._parent = element.parent
                 self._linked_chars += len(data) if self._open_tags["a"] else 0
+            self._chunks.append(data)
 
-    def end_block(self) -> None:
-        if text := " ".join("".join(self._chunks).split()):
-            block = Block(text, self._path, self._linked_chars, self._parent, self._n_closed, self._n_opened)
-            self.blocks.append(block)
+    def end_block(self, line_goes_on: bool = False) -> None:
+        raw = "".join(self._chunks)
+        if text := " ".join(raw.split()):
+            place = self._parent, self._n_closed, self._n_opened, self._continues, raw[0].isspace()
+            self.blocks.append(Block(text, self._path, self._linked_chars, *place))
             self._n_closed = self._n_opened = 0
-        self._chunks, self._path, self._linked_chars = [], -1, 0
+        self._chunks = [" "] if line_goes_on and raw[-1:].isspace() else []
+        self._path, self._linked_chars, self._continues = -1, 0, line_goes_on and (self._continues or bool(text))
 
     def _break_line(self) -> None:
         """One line break is white space, and an empty line ends the block."""

@@ -8,7 +8,7 @@ pages composed from the usual parts have known labels in every style of markup,
 import random
 from collections.abc import Callable, Sequence
 
-from ratewright.llm.html_blocks import PART_NAMES, SURROUNDINGS, Block, leaf_blocks, path_of
+from ratewright.llm.html_blocks import PART_BITS, PART_NAMES, SURROUNDINGS, Block, leaf_blocks, path_of
 
 Example = tuple[Sequence[Block], Sequence[bool]]
 
@@ -19,10 +19,14 @@ _MAIN = "\ue000"
 
 
 def labelled_by_markup(blocks: Sequence[Block]) -> Example | None:
-    """A page's labels if it has an article element: what lies in that, but in no part that surrounds content."""
+    """A page's labels if it has an article element: what lies in that, but in no part that surrounds content.
+
+    A page has none if markup alone cannot tell whether a part of its article is reader comments.
+    """
     paths = [block.path & ~_HEADER if block.path & _TITLE else block.path for block in blocks]
     labels = [bool(path & _ARTICLE) and not path & SURROUNDINGS for path in paths]
-    return (blocks, labels) if any(labels) else None
+    is_unclear = any(label and path & PART_BITS["talk"] for label, path in zip(labels, paths, strict=True))
+    return (blocks, labels) if any(labels) and not is_unclear else None
 
 
 def composed_example(seed: object) -> Example:
@@ -44,6 +48,7 @@ class _Composer:
     def page(self) -> str:
         top = self._some(self._notice, self._header, self._menu, self._menu, self._advert)
         after = self._some(self._byline, self._advert, self._sidebar, self._comments, self._comments, self._form)
+        after += self._some(lambda: self._part("talk", self._heading() + self._lines(3, 70)), share=0.1)
         middle = (self._article() if self._happens(0.95) else "") + after
         if self._happens(0.4):
             middle = f"<main>{middle}</main>" if self._happens(self._semantic) else self._part("content", middle)
@@ -57,6 +62,8 @@ class _Composer:
     def _article(self) -> str:
         tag = "div" if self._happens(0.1) else "p"
         body = "".join(self._article_block(tag) for _ in range(round(self._random.lognormvariate(1.7, 0.8)) + 1))
+        if self._happens(0.25 * self._semantic):
+            body = body * self._happens(0.4) + self._repeated(self._section, 4)
         title = f"<h1>{self._prose(2, 12, _MAIN)}</h1>" if self._happens(0.9) else ""
         body = self._part("content", body) if self._happens(0.25) else self._wrapped(body)
         if self._happens(0.06):
@@ -67,7 +74,24 @@ class _Composer:
         end = self._some(self._footer, self._byline, self._comments, self._form, self._menu, share=0.1)
         return f"<article>{head}{body}{end}</article>"
 
+    def _section(self) -> str:
+        """A part of the article that is named after its topic, which can sound like reader comments."""
+        name = self._random.choice(PART_NAMES["talk"].split()) if self._happens(0.4) else self._words(1, 1)
+        heading = f"<h2>{self._prose(1, 4, _MAIN)}</h2>" * self._happens(0.8)
+        tag = self._random.choice(["section", "section", "div"])
+        return f'<{tag} id="{name}">{heading}{self._repeated(lambda: self._article_block("p"), 3)}</{tag}>'
+
+    def _interrupted(self) -> str:
+        """A line of the article with an advert or a notice at its start, in its middle or at its end."""
+        name = self._random.choice(["hidden", *PART_NAMES[self._random.choice(["advert", "notice"])].split()])
+        tag = self._random.choice(["span", "span", "a"])
+        line = [self._prose(1, 60, _MAIN) for _ in range(self._random.randint(1, 2))]
+        line.insert(self._random.choice([0, 1, 1, 1]), f'<{tag} class="{name}">{self._prose(1, 30)}</{tag}>')
+        return " ".join(line)
+
     def _article_block(self, tag: str) -> str:
+        if self._happens(0.06):
+            return f"<{tag}>{self._interrupted()}</{tag}>"
         if self._happens(0.08 * (self._named == 1)):
             return self._random.choice([self._advert, self._advert, self._sidebar, self._notice, self._form])()
         if self._happens(0.75):
@@ -108,6 +132,8 @@ class _Composer:
         tag = self._random.choice(["div", "div", "li", "article"] if self._named == 1 else ["div", "li"])
         author = self._random.choice(["div", "b", "a", "h4"])
         entries = self._repeated(lambda: f"<{tag}>{self._line(1, 2, author)}{self._line(3, 70, 'p')}</{tag}>", 5)
+        if self._happens(0.3):
+            return self._part("talk", self._heading() + entries)
         return self._part("comments", self._heading() + (entries if self._happens(0.8) else self._lines(3, 70)))
 
     def _links(self) -> str:

@@ -7,43 +7,64 @@ then applied to every whole page without a shuffle.
 
 Odd input: null or empty HTML, and a page without main text, give the empty text. Broken markup is
 read much as a browser would. Each row is extracted on its own, so ids may be null or repeated.
+Pages of any length are read whole, and no pages give no rows.
 """
 
-from itertools import compress
+import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.llm.html_blocks import block_features, leaf_blocks
+from ratewright.llm.arrays import from_lists, to_lists
+from ratewright.llm.html_blocks import block_features, joined_text, leaf_blocks
 from ratewright.llm.html_examples import composed_example, labelled_by_markup
 from ratewright.llm.lstm import BiLstm, train
 from ratewright.llm.tasks import map_texts
 
 MAX_SAMPLED_PAGES = 200
 COMPOSED_PAGES = 1_400
+# A longer page is learned from in several stretches of this many blocks.
+STRETCH_BLOCKS = 200
 
-# Larger pages are extracted like any other, but are not used for training.
-_MAX_TRAINING_BYTES = 256 << 10
-_MAX_TRAINING_BLOCKS = 400
 _WIDTH = 24
 _EPOCHS = 7
 
 
 def fit_block_labeller(
-    pages: DataFrame, max_sampled: int = MAX_SAMPLED_PAGES, n_composed: int = COMPOSED_PAGES, seed: int = 1
+    pages: DataFrame,
+    max_sampled: int = MAX_SAMPLED_PAGES,
+    n_composed: int = COMPOSED_PAGES,
+    seed: int = 1,
+    stretch_blocks: int = STRETCH_BLOCKS,
 ) -> BiLstm:
-    """Train on ``n_composed`` composed pages, and on those of ``max_sampled`` real pages that mark their article."""
-    draw = F.xxhash64("html", F.lit(seed))
+    """Train on ``n_composed`` composed pages, and on ``max_sampled`` stretches of real pages that mark their article.
+
+    Pages of every size are drawn alike. They are labelled and described whole, in Spark's tasks.
+    """
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for html in (html for batch in batches for html in batch["html"].to_pylist()):
+            if example := labelled_by_markup(leaf_blocks(html)):
+                features, labels = block_features([example[0]])[0], np.array(example[1], np.float32)
+                cuts = np.append(np.arange(0, len(labels), stretch_blocks), len(labels))
+                lots = np.random.default_rng([seed, zlib.crc32(html.encode())]).random(len(cuts) - 1)
+                columns = [lots, to_lists(features.ravel(), cuts * features.shape[1]), to_lists(labels, cuts)]
+                yield pa.record_batch(columns, ["lot", "features", "labels"])
+
     one_in = pages.count() // (2 * max_sampled + 1) + 1
-    eligible = pages.select("html").where((F.octet_length("html") <= _MAX_TRAINING_BYTES) & (draw % one_in == 0))
-    sampled = eligible.distinct().orderBy(draw).limit(max_sampled).collect()
+    drawn = pages.select("html").dropna().where(F.xxhash64("html", F.lit(seed)) % one_in == 0).distinct()
+    real = drawn.mapInArrow(stretches, "lot double, features array<float>, labels array<float>")
+    real = real.orderBy("lot").limit(max_sampled).toArrow()
+    (real_features, _), (real_labels, real_bounds) = from_lists(real["features"]), from_lists(real["labels"])
 
-    examples = filter(None, (labelled_by_markup(leaf_blocks(page.html)) for page in sampled))
-    examples = [*examples, *(composed_example((seed, number)) for number in range(n_composed))]
-    blocks, labels = zip(*(example for example in examples if 0 < len(example[0]) <= _MAX_TRAINING_BLOCKS), strict=True)
-    return train(*block_features(blocks), np.concatenate(labels).astype(np.float32), _WIDTH, _EPOCHS, seed)
+    composed = [example for number in range(n_composed) if (example := composed_example((seed, number)))[0]]
+    features, bounds = block_features([blocks for blocks, _ in composed])
+    features = np.vstack((features, real_features.reshape(-1, features.shape[1])))
+    labels = np.concatenate([*(labels for _, labels in composed), real_labels], dtype=np.float32)
+    return train(features, np.append(bounds, bounds[-1] + real_bounds[1:]), labels, _WIDTH, _EPOCHS, seed)
 
 
 def with_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
@@ -56,5 +77,4 @@ def main_texts(htmls: pa.Array, labeller: BiLstm) -> pa.Array:
     pages = [leaf_blocks(html) for html in htmls.to_pylist()]
     features, bounds = block_features(pages)
     is_main = np.split(labeller.logits(features, bounds) > 0, bounds[1:-1])
-    kept = map(compress, pages, is_main)
-    return pa.array(["\n".join(block.text for block in blocks) for blocks in kept], pa.string())
+    return pa.array(map(joined_text, pages, is_main), pa.string())

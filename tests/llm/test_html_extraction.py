@@ -60,6 +60,25 @@ def test_leaf_blocks(markup, blocks):
     assert [block.text for block in leaf_blocks(markup)] == blocks
 
 
+def test_the_network_equals_a_plain_forward_pass():
+    chance = np.random.default_rng(2)
+    weights = {name: chance.normal(0, 0.7, own.shape) for name, own in BiLstm.untrained(4, 3, chance).weights.items()}
+    features, bounds, expected = chance.standard_normal((9, 4)), [0, 3, 3, 8, 9], []
+
+    def states(sequence, direction):
+        state = cell = np.zeros(3)
+        for element in sequence:
+            sums = np.append(element, state) @ weights["gates"][direction] + weights["gate_bias"][direction, 0]
+            admit, keep, show = np.split(1 / (1 + np.exp(-sums[:9])), 3)
+            cell = admit * np.tanh(sums[9:]) + keep * cell
+            yield (state := show * np.tanh(cell))
+
+    for embedded in np.split(np.tanh(features @ weights["embed"] + weights["embed_bias"]), bounds[1:-1]):
+        readings = zip(embedded, states(embedded, 0), reversed(list(states(embedded[::-1], 1))), strict=True)
+        expected += [np.concatenate(reading) @ weights["label"] + weights["label_bias"][0] for reading in readings]
+    assert BiLstm(weights).logits(features, np.array(bounds)) == pytest.approx(expected)
+
+
 def test_gradients_equal_finite_differences():
     chance = np.random.default_rng(1)
     shapes = BiLstm.untrained(4, 3, chance).weights
@@ -98,6 +117,38 @@ def test_hand_written_layouts(labeller, layout):
     assert html_extraction.main_texts(pa.array([layout]), labeller).to_pylist() == [f"{TITLE}\n{FIRST}\n{SECOND}"]
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        f'{FIRST} <span class="ad">Buy two umbrellas today!</span>',
+        f"<span hidden>We use cookies to improve this site.</span>{FIRST}",
+        FIRST.replace("Monday ", 'Monday<a class=sponsored> Cheap <b>flights</b></a> <i style="display:none">x</i>'),
+        FIRST.replace("harbour", "har<span class=promo>Sale!</span>bour"),
+        FIRST.replace("people", "<span class=author>people</span>"),
+    ],
+)
+def test_adverts_and_notices_within_a_line_go_and_the_line_is_joined_again(labeller, line):
+    page = f"<nav>{MENU}</nav><article>{STORY.replace(FIRST, line)}</article>"
+    assert html_extraction.main_texts(pa.array([page]), labeller).to_pylist() == [f"{TITLE}\n{FIRST}\n{SECOND}"]
+
+
+def test_an_articles_own_discussion_stays_and_that_of_its_readers_goes(labeller):
+    sections = {"Results": FIRST, "Discussion": SECOND}
+    own = "".join(f"<section id={name.lower()}><h2>{name}</h2><p>{text}</section>" for name, text in sections.items())
+    readers = f"<div class=discussion><h2>Discussion</h2>{f'<div><b>ann</b><p>{COMMENT}</div>' * 2}</div>"
+    pages = [f"<article><h1>{TITLE}</h1>{own}</article>{after}" for after in ("", readers)]
+    expected = f"{TITLE}\nResults\n{FIRST}\nDiscussion\n{SECOND}"
+    assert html_extraction.main_texts(pa.array(pages), labeller).to_pylist() == [expected] * 2
+
+
+def test_a_large_page_is_learned_from_in_bounded_stretches(table, monkeypatch):
+    monkeypatch.setattr(html_extraction, "train", lambda features, bounds, labels, *_: (np.diff(bounds), labels.sum()))
+    pages = table([(f"<article>{f'<p>{FIRST}' * 5_000}</article>",)], "html string")
+    for max_sampled, n_stretches in ((100, 25), (4, 4)):
+        lengths, n_main = html_extraction.fit_block_labeller(pages, max_sampled, n_composed=0)
+        assert (lengths.tolist(), n_main) == ([200] * n_stretches, 200 * n_stretches)
+
+
 def test_odd_pages(table, labeller):
     expected = dict.fromkeys([None, "", " ", "<p></div><b>", "<script>never closed", f"<nav>{MENU}</nav>"], "")
     expected[f"<article>{f'<p>{FIRST}' * 20_000}</article><footer>x</footer>"] = "\n".join([FIRST] * 20_000)
