@@ -15,6 +15,7 @@ of their own. They overlap every other set alike, so one of them is joined for a
 Odd input: a null, empty or blank text has the empty set and links with nothing. A row with a null
 id is not compared. Rows that share an id are one document, whose set is the largest among them.
 Shingles of equal frequency are ordered by their hash, which does not affect the result.
+Texts of any length are compared whole, no documents give no rows, and other columns are ignored.
 """
 
 from collections.abc import Callable

@@ -7,19 +7,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-
-from ratewright.llm.arrays import (
-    bounds_of,
-    from_lists,
-    mix,
-    owners_of,
-    ranges,
-    row_sums,
-    starts_run,
-    to_lists,
-    to_struct,
-)
+
+from ratewright.llm.arrays import bounds_of, mix, owners_of, ranges, row_sums, starts_run, to_lists, to_struct
+from ratewright.llm.parcels import PARCEL_ROWS, Route, by_kind
 from ratewright.llm.tasks import map_texts, text_slices
 from ratewright.llm.words import AT_SPACES, distinct_per_text, split_words
 from ratewright.runtime.parallel import apply_to_buckets, bucket_count
@@ -28,16 +18,8 @@ TEXT_BYTES_PER_BUCKET = 12 << 20
 
 _DIGEST = ("size", "sum", "mixed_sum")
 _COUNTS = pa.schema([(name, pa.int64()) for name in ("id", "n_shared", *_DIGEST)])
-_PARCELS = pa.schema(
-    [
-        ("bucket", pa.int32()),
-        ("tags", pa.list_(pa.int32())),
-        ("owner_steps", pa.list_(pa.int64())),
-        ("n_tags", pa.list_(pa.int32())),
-        ("n_repeated", pa.list_(pa.int32())),
-        ("digests", pa.list_(pa.struct(_COUNTS))),
-    ]
-)
+# The kinds of entries: a tag with its owner, a tag that is known to repeat, and a row of ``_COUNTS``.
+_OWNED, _REPEATED, _COUNTED = range(3)
 
 
 def shingle_set(text: str, shingle_words: int) -> Column:
@@ -60,9 +42,9 @@ def count_shared(texts: DataFrame, shingle_words: int, bucket_bytes: int = TEXT_
     the input travels once, so no bucket is hot. Of rows with one id, the largest set is described.
     """
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = bucket_count(texts.sparkSession, n_bytes, bucket_bytes)
-    parcels = texts.mapInArrow(partial(_parcels, shingle_words, buckets), from_arrow_schema(_PARCELS))
-    counts = apply_to_buckets(parcels, buckets, _count_bucket, _COUNTS)
+    route = Route(bucket_count(texts.sparkSession, n_bytes, bucket_bytes))
+    parcels = route.relay(texts.mapInArrow(partial(_parcels, shingle_words, route), PARCEL_ROWS))
+    counts = apply_to_buckets(parcels, route.buckets, _count_bucket, _COUNTS)
     largest = F.shiftleft("size", 32) + F.shiftrightunsigned("sum", 32)
     fingerprint = F.struct(*[F.max_by(name, largest).alias(name) for name in _DIGEST])
     return counts.groupBy("id").agg(fingerprint.alias("fingerprint"), F.sum("n_shared").alias("n_shared"))
@@ -81,63 +63,51 @@ def _digest(shingles: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
     return dict(zip(_DIGEST, [np.diff(bounds), *sums], strict=True))
 
 
-def _parcels(shingle_words: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parcels(shingle_words: int, route: Route, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in text_slices(batch["text"]):
-            yield _pack(batch["id"][rows].to_numpy(), *_shingles(texts, shingle_words), buckets)
+            yield from _pack(batch["id"][rows].to_numpy(), *_shingles(texts, shingle_words), route)
 
 
-def _pack(ids: np.ndarray, shingles: np.ndarray, bounds: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """A parcel per bucket in use.
+def _pack(ids: np.ndarray, shingles: np.ndarray, bounds: np.ndarray, route: Route) -> Iterator[pa.RecordBatch]:
+    """The parcels of one slice.
 
-    For each owner it says how many of the tags are theirs, and how many more of their shingles
-    repeat within the slice. Those have one tag each, at the end. What a bucket concludes is then the
-    same however the rows were sliced, so a task may be run again while others keep its first output.
+    Shingles that repeat within it are counted for their owners at once. Each count takes the first hop
+    that its shingles would have taken. What arrives there then means the same however the rows were
+    sliced, so a task may be run again while others keep its first output.
     """
-    repeated = _repeated(shingles)
-    unowned = np.unique(shingles[repeated], return_counts=True)[0]
-    values = np.concatenate((shingles, unowned))
-    bucket = _bucket_of(values, buckets)
-    order = np.argsort(bucket, kind="stable")
-    owners = np.append(owners_of(bounds), np.full(len(unowned), -1))[order]
-    bucket, has_tag = bucket[order], np.append(~repeated, np.ones(len(unowned), bool))[order]
-    tags_before = bounds_of(has_tag)
-
-    edges = np.append(np.flatnonzero(starts_run(bucket, owners)), len(bucket))
-    is_owned = owners[edges[:-1]] >= 0
-    runs, sizes, n_tags = edges[:-1][is_owned], np.diff(edges)[is_owned], np.diff(tags_before[edges])[is_owned]
-    owner_ids = ids[owners[runs]]
-    steps = np.where(starts_run(bucket[runs]), owner_ids, np.diff(owner_ids, prepend=0))
-
-    homes = _bucket_of(mix(ids.view(np.uint64)), buckets)
-    digests = to_struct(id=ids, n_shared=np.zeros_like(ids), **_digest(shingles, bounds)).take(np.argsort(homes))
-    in_use = np.union1d(bucket[edges[:-1]], homes)
-    firsts = np.append(np.searchsorted(bucket, in_use), len(bucket))
-    per_owner = (steps, n_tags.astype(np.int32), (sizes - n_tags).astype(np.int32))
-    columns = [
-        in_use.astype(np.int32),
-        to_lists(values[order[has_tag]].astype(np.int32), tags_before[firsts]),
-        *(to_lists(column, np.searchsorted(runs, firsts)) for column in per_owner),
-        to_lists(digests, np.append(np.searchsorted(np.sort(homes), in_use), len(ids))),
-    ]
-    return pa.record_batch(columns, schema=_PARCELS)
-
-
-def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.min_scalar_type(buckets))
+    repeated, owners = _repeated(shingles), owners_of(bounds)
+    lone, shared = shingles[~repeated], np.unique(shingles[repeated], return_counts=True)[0]
+    yield route.pack(_bucket_of(lone, route), [_tag_of(lone), ids[owners[~repeated]]], _OWNED)
+    yield route.pack(_bucket_of(shared, route), [_tag_of(shared)], _REPEATED)
+
+    homes, width = _bucket_of(mix(ids.view(np.uint64)), route), route.widths[0]
+    hops = owners[repeated] * route.buckets + _bucket_of(shingles[repeated], route) // width * width
+    hops, n_shared = np.unique(hops, return_counts=True)
+    sharing, first = np.divmod(hops, route.buckets)
+    counts = np.zeros((len(_COUNTS), len(hops)), np.int64)
+    counts[:2] = ids[sharing], n_shared
+    digests = [ids, np.zeros_like(ids), *_digest(shingles, bounds).values()]
+    buckets = np.append(first + homes[sharing] % np.minimum(width, route.buckets - first), homes)
+    yield route.pack(buckets, np.hstack((counts, digests)), _COUNTED)
+
+
+def _bucket_of(hashes: np.ndarray, route: Route) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) * np.uint64(route.buckets) >> np.uint64(32)).view(np.int64)
+
+
+def _tag_of(hashes: np.ndarray) -> np.ndarray:
+    return hashes.view(np.int64) & 0xFFFFFFFF
 
 
 def _count_bucket(parcels: pa.Table) -> pa.Table:
-    """A row for the owner of each shared shingle of the bucket, and one for each digest that rode along."""
-    (tags, tag_bounds), (steps, run_bounds) = from_lists(parcels["tags"]), from_lists(parcels["owner_steps"])
-    (n_tags, _), (n_repeated, _) = from_lists(parcels["n_tags"]), from_lists(parcels["n_repeated"])
-    climbed = bounds_of(steps)
-    owners = climbed[1:] - np.repeat(climbed[run_bounds[:-1]], np.diff(run_bounds))
-    met_another = _repeated(tags)[ranges(tag_bounds[:-1], row_sums(n_tags, run_bounds))]
-    sharing = np.repeat(owners, n_repeated + row_sums(met_another, bounds_of(n_tags)))
-    no_digest = [pa.nulls(len(sharing), pa.int64())] * len(_DIGEST)
-    digests = pa.Table.from_struct_array(parcels["digests"].combine_chunks().flatten())
-    return pa.concat_tables([pa.table([sharing, np.ones_like(sharing), *no_digest], schema=_COUNTS), digests])
+    """A row for each owner of shingles that met another in the bucket, and the rows that were counted before."""
+    entries = {kind: np.zeros((width, 0), np.int64) for kind, width in enumerate((2, 1, len(_COUNTS)))}
+    (tags, owners), (repeated,), counted = (entries | dict(by_kind(parcels))).values()
+    sharing = np.unique(owners[_repeated(np.append(tags, repeated))[: len(tags)]], return_counts=True)
+    counts = np.zeros((len(_COUNTS), len(sharing[0])), np.int64)
+    counts[:2] = sharing
+    return pa.table(list(np.hstack((counts, counted))), schema=_COUNTS)
 
 
 def _repeated(values: np.ndarray) -> np.ndarray:

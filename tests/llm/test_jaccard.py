@@ -1,5 +1,6 @@
 import random
 import re
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -7,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from ratewright.llm import jaccard, key_join
+from ratewright.llm.parcels import Route
 from ratewright.llm.shingles import count_shared
 from ratewright.runtime.scratch import materialize
 from tests.llm.plain import components
@@ -71,7 +73,9 @@ def test_the_threshold_is_inclusive_and_odd_ids_are_defined(table):
     )
 
 
-def test_shared_shingles_are_counted_across_slices_and_buckets(table, corpus):
+@pytest.mark.parametrize("fan_out", [512, 4])
+def test_shared_shingles_are_counted_across_slices_and_buckets(table, corpus, monkeypatch, fan_out):
+    monkeypatch.setattr("ratewright.llm.shingles.Route", partial(Route, fan_out=fan_out))
     sets = {doc: shingles(text) for doc, text in corpus}
     counted = count_shared(table(corpus, "id long, text string").repartition(7), 5, bucket_bytes=10_000)
     assert_rows(
