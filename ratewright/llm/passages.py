@@ -7,14 +7,19 @@ Words are separated by ASCII white space, with A to Z lower-cased.
 2. *Join.* A seed is matched with its first occurrence only, the one in the document of least id. A
    passage in a million documents therefore makes a million pairs and not their square.
 3. *Chain.* The matches of a pair are chained in order, with a cost for gaps.
-4. *Align.* Only the pages of words around a promising chain are fetched and aligned.
+4. *Retry.* Where chains lead only to partial copies, pairs of distant seeds are joined and chained in
+   the same way, which leads past any number of partial copies (see ``near_misses``).
+5. *Align.* Only the pages of words around a promising chain are fetched and aligned.
 
 Every word of an exact repeat of ``min_words`` words lies in a long seed, and so in a reported
-passage, whichever documents hold parts of it. An edited one is found through its shorter seeds,
-unless nearly all of them were first seen elsewhere, as in a passage made of common lines.
+passage, whichever documents hold parts of it. An edited one can be missed only if nearly all its seeds
+were first seen elsewhere, and then either one partial copy holds all of them or they cover less than
+half of ``min_words``.
 
 Odd input: a null or empty text has no passages, and repeats within one document are not reported.
-A row with a null id is not compared. Of rows that share an id, the longest text is compared.
+Texts of any length are compared whole. A row with a null id is not compared. Of rows that share an id,
+the longest text is compared. A seed that its source holds several times is matched at the first place,
+and of equally good chains the earliest wins. No documents give no rows, and other columns are ignored.
 """
 
 from collections.abc import Iterator
@@ -30,9 +35,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewright.llm.arrays import bounds_of, from_lists, ranges, starts_run, to_lists
-from ratewright.llm.chaining import GAP_COST, align_chain, best_chains
+from ratewright.llm.chaining import GAP_COST, Anchor, align_chain, best_chains
 from ratewright.llm.frames import attach, doc_id, one_row_per_id, rewrite_texts, row_key
-from ratewright.llm.seeds import TEXT_BYTES_PER_BUCKET, first_matches, matched_runs
+from ratewright.llm.near_misses import NearMisses, split_pairs
+from ratewright.llm.parcels import PARCELS, Route, portions, unpack
+from ratewright.llm.seeds import TEXT_BYTES_PER_BUCKET, first_matches, matched_runs, pack_seeds, runs_of, word_seeds
 from ratewright.llm.spans import merge_spans, without_words
 from ratewright.llm.tasks import map_texts, materialize_lean
 from ratewright.llm.words import AT_SPACES, split_words
@@ -48,6 +55,10 @@ _ALIGNMENT = ("start", "end", "source_start", "source_end", "n_edits")
 _CHAINS = pa.schema(
     [("doc_id", pa.int64()), ("source_doc_id", pa.int64()), ("chain", pa.int32()), ("anchors", pa.list_(pa.int32()))]
 )
+_CHAINS_AND_SEEDS = pa.unify_schemas([_CHAINS, PARCELS])
+
+# A document, its source, and the anchors that they share.
+_Chain = tuple[int, int, list[Anchor]]
 
 
 @dataclass(frozen=True)
@@ -108,15 +119,19 @@ def _comparable(documents: DataFrame) -> DataFrame:
 
 def _passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = bucket_count(texts.sparkSession, n_bytes, TEXT_BYTES_PER_BUCKET)
+    route = Route(bucket_count(texts.sparkSession, n_bytes, TEXT_BYTES_PER_BUCKET))
     # One length at a time, so that the seeds of only one are on disk.
     matches = [
-        materialize_lean(first_matches(texts, length, search.min_source_words, buckets))
+        materialize_lean(first_matches(word_seeds(texts, length, search.min_source_words, route), route))
         for length in sorted({search.seed_words, min(2 * search.seed_words, search.min_words), search.min_words})
     ]
-    chains = apply_to_buckets(stack(matches), buckets, partial(_chains, search), _CHAINS)
-    wanted = materialize_lean(_wanted_pages(chains))
+    chained = apply_to_buckets(stack(matches), route.buckets, partial(_first_try, search, route), _CHAINS_AND_SEEDS)
+    chained = materialize_lean(chained)
     discard(*matches)
+    pair_matches = first_matches(chained.select(PARCELS.names).where("size IS NOT NULL"), route)
+    retried = apply_to_buckets(pair_matches, route.buckets, partial(_second_try, search), _CHAINS)
+    wanted = materialize_lean(_wanted_pages(stack([chained.select(_CHAINS.names).where("chain IS NOT NULL"), retried])))
+    discard(chained)
     found = _excerpts(wanted, texts).select("doc_id", "source_doc_id", _alignments(search).alias("found"))
     fields = [F.col("alignment")[place].alias(name) for place, name in enumerate(_ALIGNMENT)]
     passages = found.withColumn("alignment", F.explode("found")).select("doc_id", "source_doc_id", *fields)
@@ -131,16 +146,39 @@ def _outermost(passages: DataFrame) -> DataFrame:
     return passages.withColumn("reach", F.max("end").over(earlier)).where("reach IS NULL OR reach < end").drop("reach")
 
 
-def _chains(search: PassageSearch, parcels: pa.Table) -> pa.Table:
-    """A row per promising chain. A pair has at most three matches per word of one document."""
-    runs = matched_runs(parcels)
+def _first_try(search: PassageSearch, route: Route, parcels: pa.Table) -> pa.Table:
+    """The chains of a bucket's documents, and the parcels of pair seeds around their near misses."""
+    shortest, *longer = matched_runs(parcels)
+    chains = _chains(np.hstack([shortest, *longer]), search.min_span)
+    own_sides = [(doc, anchors) for doc, _, anchors in chains]
+    misses = NearMisses(shortest, own_sides, search.seed_words, search.min_words, search.min_identity)
+    chains += [(doc, source, [anchor]) for doc, source, *anchor in misses.continuations().T.tolist()]
+    seeds = [pack_seeds(route, search.seed_words, *portion) for portion in misses.pair_seeds()]
+    return pa.concat_tables([_numbered(chains, 1), pa.Table.from_batches(seeds, PARCELS)], promote_options="default")
+
+
+def _second_try(search: PassageSearch, parcels: pa.Table) -> pa.Table:
+    """The chains from matches of pair seeds. These are hardly ever chance, so a single one is worth aligning."""
+    matches = np.hstack([split_pairs(unpack(portion)) for portion in portions(parcels.to_pylist())])
+    return _numbered(_chains(runs_of(matches, search.seed_words), search.seed_words), -1)
+
+
+def _chains(runs: np.ndarray, min_span: int) -> list[_Chain]:
+    """The promising chains of every pair of documents."""
+    runs = runs[:, np.lexsort(runs[2::-1])]
     opens = starts_run(runs[0], runs[1])
-    bounds, rows = np.append(np.flatnonzero(opens), len(opens)), []
-    for pair in _pairs_that_may_chain(np.cumsum(opens) - 1, *runs[2:], search.min_span):
+    bounds, chains = np.append(np.flatnonzero(opens), len(opens)), []
+    for pair in _pairs_that_may_chain(np.cumsum(opens) - 1, *runs[2:], min_span):
         own = runs[:, bounds[pair] : bounds[pair + 1]]
-        chains = best_chains(own[2:].T.tolist(), search.min_span)
-        flat = ([number for anchor in chain for number in anchor] for chain in chains)
-        rows += [(*own[:2, 0].tolist(), *numbered) for numbered in enumerate(flat)]
+        chains += [(*own[:2, 0].tolist(), anchors) for anchors in best_chains(own[2:].T.tolist(), min_span)]
+    return chains
+
+
+def _numbered(chains: list[_Chain], sign: int) -> pa.Table:
+    rows = [
+        (doc, source, sign * number, [value for anchor in anchors for value in anchor])
+        for number, (doc, source, anchors) in enumerate(chains, 1)
+    ]
     return pa.Table.from_struct_array(pa.array(rows, pa.struct(_CHAINS)))
 
 

@@ -1,58 +1,76 @@
 """Matching the run of words at every place of a corpus with its first occurrence.
 
-There are as many seeds as words, so they and their matches travel in compressed parcels and not as rows.
+There are as many seeds as words, so they and their matches travel in parcels and not as rows.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
-from itertools import chain, groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from ratewright.llm.arrays import mix, ranges, starts_run
+from ratewright.llm.parcels import PARCEL_ROWS, Route, by_kind, each_parcel, portions, unpack
 from ratewright.llm.tasks import text_slices
 from ratewright.llm.words import AT_SPACES, split_words
 from ratewright.runtime.session import shuffle_partitions
 
 TEXT_BYTES_PER_BUCKET = 6 << 20
 
-_SEEDS_AT_A_TIME = 1 << 19
-_PARCELS = pa.schema([("bucket", pa.int32()), ("size", pa.int32()), ("data", pa.binary())])
+_FILTER_BITS = 21
 
 
-def first_matches(texts: DataFrame, length: int, min_text_words: int, buckets: int) -> DataFrame:
-    """Parcels that match every run of ``length`` words with its first occurrence, if that has a lower ``doc_id``.
+def word_seeds(texts: DataFrame, length: int, min_text_words: int, route: Route) -> DataFrame:
+    """Parcels with a seed for every run of ``length`` words. Ids must be unique."""
+    return texts.mapInArrow(partial(_word_seeds, length, min_text_words, route), PARCEL_ROWS)
 
-    Ids must be unique. All matches of a document have the same ``bucket``, and ``matched_runs`` reads them.
+
+def pack_seeds(route: Route, length: int, hashes: np.ndarray, ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    """Parcels of seeds that are listed by ascending id.
+
+    Buckets come in twos: a seed's first occurrence among these goes to the even one, and the rest to the odd.
+    """
+    bucket = 2 * ((hashes >> np.uint64(32)) * np.uint64(route.buckets) >> np.uint64(32)).view(np.int64)
+    repeats = _repeats(hashes.view(np.int64))
+    bucket[repeats] += 1
+    bucket[np.minimum.reduceat(repeats, np.flatnonzero(starts_run(hashes[repeats])))] -= 1
+    return _in_twos(route).pack(bucket, [hashes.view(np.int64), ids, places], length)
+
+
+def first_matches(seeds: DataFrame, route: Route) -> DataFrame:
+    """Parcels that match each seed of one length with its first occurrence, if that has a lower ``doc_id``.
+
+    All matches of a document have the same ``bucket``, and ``matched_runs`` reads them.
     """
-    schema = from_arrow_schema(_PARCELS)
-    seeds = texts.mapInArrow(partial(_seed_parcels, length, min_text_words, buckets), schema)
-    partitions = min(buckets, shuffle_partitions(texts.sparkSession))
-    dealt = seeds.repartitionById(partitions, F.shiftright("bucket", 1)).sortWithinPartitions("bucket")
-    return dealt.mapInArrow(partial(_match_parcels, buckets), schema).withColumn("length", F.lit(length))
-
-
-def matched_runs(parcels: pa.Table) -> np.ndarray:
-    """Five rows, sorted in this order: document, source, place, source place and length of each run of matches."""
-    runs = []
-    for length, some in groupby(parcels.sort_by("length").to_pylist(), itemgetter("length")):
-        matches = _unpack(list(some), 4)
-        ids, sources, places, source_places = matches = matches[:, np.lexsort((matches[2], matches[0]))]
-        firsts = np.flatnonzero(starts_run(ids, sources, places - source_places, places - np.arange(len(ids))))
-        runs.append(np.vstack((matches[:, firsts], np.diff(firsts, append=len(ids)) + length - 1)))
-    runs = np.hstack(runs)
-    return runs[:, np.lexsort(runs[2::-1])]
-
-
-def _seed_parcels(
-    length: int, min_text_words: int, buckets: int, batches: Iterator[pa.RecordBatch]
+    partitions = min(route.buckets, shuffle_partitions(seeds.sparkSession))
+    dealt = _in_twos(route).relay(seeds).repartitionById(partitions, F.shiftright("bucket", 1))
+    return route.relay(dealt.sortWithinPartitions("bucket").mapInArrow(partial(_match_parcels, route), PARCEL_ROWS))
+
+
+def matched_runs(parcels: pa.Table) -> list[np.ndarray]:
+    """The ``runs_of`` a bucket's matches, for each length of seed from the shortest."""
+    return [runs_of(matches, length) for length, matches in by_kind(parcels)]
+
+
+def runs_of(matches: np.ndarray, length: int) -> np.ndarray:
+    """Five rows, sorted by document and place: document, source, place, source place and length of each run."""
+    ids, sources, places, source_places = matches = matches[:, np.lexsort((matches[2], matches[0]))]
+    firsts = np.flatnonzero(starts_run(ids, sources, places - source_places, places - np.arange(len(ids))))
+    return np.vstack((matches[:, firsts], np.diff(firsts, append=len(ids)) + length - 1))
+
+
+def _in_twos(route: Route) -> Route:
+    return replace(route, buckets=2 * route.buckets)
+
+
+def _word_seeds(
+    length: int, min_text_words: int, route: Route, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Buckets come in twos: a seed's first occurrence within a slice goes to the even one, and the rest to the odd."""
     for batch in batches:
         for rows, texts in text_slices(batch["text"]):
             words, ids = split_words(texts, AT_SPACES), batch["doc_id"][rows].to_numpy()
@@ -60,62 +78,49 @@ def _seed_parcels(
             counts = np.where(words.counts >= max(min_text_words, length), words.counts - length + 1, 0)[by_id]
             places = ranges(np.zeros_like(counts), counts)
             hashes = words.run_hashes(places + np.repeat(words.bounds[by_id], counts), length)
-            order, bucket = np.argsort(hashes), 2 * (hashes % buckets) + 1
-            bucket[np.minimum.reduceat(order, np.flatnonzero(starts_run(hashes[order])))] -= 1
-            yield _pack(bucket, [hashes.view(np.int64), np.repeat(ids[by_id], counts), places])
+            yield pack_seeds(route, length, hashes, np.repeat(ids[by_id], counts), places)
 
 
-def _match_parcels(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _match_parcels(route: Route, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Only an even bucket is held in memory. The odd one streams past it, however frequent its seeds are."""
-    parcels = chain.from_iterable(batch.to_pylist() for batch in batches)
-    for bucket, some in groupby(parcels, itemgetter("bucket")):
+    for (bucket, length), some in groupby(each_parcel(batches), itemgetter("bucket", "kind")):
         if bucket % 2 == 0:
-            firsts, later = _firsts_and_later(_unpack(list(some), 3))
-            yield _matched(later, firsts, buckets)
+            firsts, later = _firsts_and_later(unpack(list(some)))
+            yield _matched(later, firsts, route, length)
         else:
-            yield from (_matched(_unpack(few, 3), firsts, buckets) for few in _portions(some))
+            yield from (_matched(unpack(few), firsts, route, length) for few in portions(some))
 
 
 def _firsts_and_later(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(seeds[0])
-    ids, starts = seeds[1, order], np.flatnonzero(starts_run(seeds[0, order]))
-    is_first = ids == np.repeat(np.minimum.reduceat(ids, starts), np.diff(starts, append=len(ids)))
-    return seeds.take(order[is_first], axis=1), seeds.take(order[~is_first], axis=1)
-
-
-def _matched(seeds: np.ndarray, firsts: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """The occurrence of least id and place of each seed, and all others."""
+    repeats = _repeats(seeds[0])
+    starts, is_first = np.flatnonzero(starts_run(seeds[0, repeats])), np.ones(len(repeats), bool)
+    for column in seeds[1:, repeats]:
+        least = np.minimum.reduceat(np.where(is_first, column, np.iinfo(np.int64).max), starts)
+        is_first &= column == np.repeat(least, np.diff(starts, append=len(repeats)))
+    is_later = np.zeros(seeds.shape[1], bool)
+    is_later[repeats[~is_first]] = True
+    return seeds.compress(~is_later, axis=1), seeds.compress(is_later, axis=1)
+
+
+def _matched(seeds: np.ndarray, firsts: np.ndarray, route: Route, length: int) -> pa.RecordBatch:
     hashes, ids, places = seeds
+    firsts = firsts.take(_possibly_among(firsts[0], hashes), axis=1)
     sources, source_places = firsts[1:].take(np.searchsorted(firsts[0], hashes), axis=1)
     kept = np.flatnonzero(sources < ids)
-    kept = kept[np.argsort(ids[kept])]
     columns = [column[kept] for column in (ids, sources, places, source_places)]
-    return _pack(mix(columns[0].view(np.uint64)) % buckets, columns)
-
-
-def _portions(parcels: Iterable[dict]) -> Iterator[list[dict]]:
-    portion, size = [], 0
-    for parcel in parcels:
-        if size >= _SEEDS_AT_A_TIME:
-            yield portion
-            portion, size = [], 0
-        portion.append(parcel)
-        size += parcel["size"]
-    yield portion
-
-
-def _pack(bucket: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
-    """A parcel per bucket in use. Like bytes of the 64-bit columns are stored together, which compresses well."""
-    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
-    planes = np.empty((len(columns), 8, len(order)), np.uint8)
-    for plane, column in zip(planes, columns, strict=True):
-        plane[:] = column[order].view(np.uint8).reshape(-1, 8).T
-    edges, codec = np.append(np.flatnonzero(starts_run(bucket[order])), len(order)), pa.Codec("zstd", 1)
-    data = [codec.compress(planes[..., start:end].tobytes(), asbytes=True) for start, end in pairwise(edges)]
-    return pa.record_batch([bucket[order[edges[:-1]]].tolist(), np.diff(edges).tolist(), data], schema=_PARCELS)
-
-
-def _unpack(parcels: Sequence[dict], n_columns: int) -> np.ndarray:
-    codec = pa.Codec("zstd")
-    data = (codec.decompress(parcel["data"], 8 * n_columns * parcel["size"], asbytes=True) for parcel in parcels)
-    planes = np.concatenate([np.frombuffer(some, np.uint8).reshape(n_columns, 8, -1) for some in data], axis=2)
-    return np.stack([planes[:, byte] for byte in range(8)], axis=2).view(np.int64)[..., 0]
+    return route.pack(mix(columns[0].view(np.uint64)) % route.buckets, columns, length)
+
+
+def _repeats(hashes: np.ndarray) -> np.ndarray:
+    """``_possibly_among`` the hashes that repeat. Putting all places in order would take several times longer."""
+    ordered = np.sort(hashes)
+    return _possibly_among(hashes, ordered[~starts_run(ordered)])
+
+
+def _possibly_among(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """All places of the wanted hashes and of a few others, in order of their hashes."""
+    mask, may_be_wanted = (1 << _FILTER_BITS) - 1, np.zeros(1 << _FILTER_BITS, bool)
+    may_be_wanted[wanted & mask] = True
+    places = np.flatnonzero(may_be_wanted.take(hashes & mask))
+    return places[np.argsort(hashes[places])]

@@ -1,11 +1,15 @@
 import random
-from itertools import pairwise, product
+from collections import defaultdict
+from functools import partial
+from itertools import combinations, pairwise, product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ratewright.llm import chaining, passages
+from ratewright.llm.parcels import Route
+from tests.brute_force import group
 from tests.llm.texts import DOCS, ODD_TEXTS, edited, prose
 from tests.support import assert_rows, records_of
 
@@ -106,6 +110,63 @@ def test_exact_passages_are_found_behind_partial_copies_of_lower_id(table):
     assert_rows(passages.find_passages(table(rows, DOCS)), expected)
 
 
+def with_words_changed(text, seed, n_edits):
+    words = text.split()
+    for place in random.Random(seed).sample(range(len(words)), n_edits):
+        words[place] = f"changed{seed}"
+    return " ".join(words)
+
+
+def test_edited_passages_are_found_behind_partial_copies_of_lower_id(table):
+    rows = []
+    for first in range(0, 500, 10):
+        passage = prose(("passage", first), 80, 10**6)
+        rows += [(first, " ".join(passage.split()[:49])), (first + 1, " ".join(passage.split()[-49:]))]
+        for doc, text in ((first + 2, passage), (first + 3, with_words_changed(passage, first, 4))):
+            rows.append((doc, f"{prose(doc, 20)} {text} {prose(-doc, 20)}"))
+    found = {(row["doc_id"], row["source_doc_id"]) for row in records_of(passages.find_passages(table(rows, DOCS)))}
+    assert found == {(first + 3, first + 2) for first in range(0, 500, 10)}
+
+
+def repeated_words_by_brute_force(texts, search=passages.PassageSearch()):
+    """Chain and align every seed that any two texts share, and list each text's words that lie in a passage."""
+    words, repeated = [text.split() for text in texts], defaultdict(set)
+    seeds = [group(range(len(own) - 3), lambda place, own=own: tuple(own[place : place + 4])) for own in words]
+    for source, doc in combinations(range(len(texts)), 2):
+        shared = seeds[doc].keys() & seeds[source].keys()
+        matches = [(*places, 4) for seed in shared for places in product(seeds[doc][seed], seeds[source][seed])]
+        for chain in chaining.best_chains(matches, search.min_span):
+            for start, end, *_ in chaining.align_chain(chain, words[doc], words[source], 50, search.min_identity):
+                repeated[doc].update(range(start, end))
+    return repeated
+
+
+@pytest.mark.parametrize(("bucket_bytes", "fan_out"), [(1 << 30, 512), (25_000, 4)])
+def test_partial_copies_and_common_lines_give_what_all_pairs_would(table, monkeypatch, bucket_bytes, fan_out):
+    monkeypatch.setattr(passages, "TEXT_BYTES_PER_BUCKET", bucket_bytes)
+    monkeypatch.setattr(passages, "Route", partial(Route, fan_out=fan_out))
+    chance, lines = random.Random(1), [prose(("line", n), 12 + n % 9, 10**6) for n in range(40)]
+    cores = lines * 3
+    for case in range(40):
+        passage = " ".join(chance.sample(lines, 5)) if case % 2 else prose(("passage", case), 56 + 3 * case, 10**6)
+        words = passage.split()
+        parts = [" ".join(words[start : start + 44]) for start in range(0, len(words) - 30, 7 + case % 20)]
+        cores += [*parts, passage, *parts[:3], edited(passage, case, len(words) // (10 + case % 15))]
+    texts = [f"{prose(doc, 30, 10**6)} {core} {prose(-doc - 1, 30, 10**6)}" for doc, core in enumerate(cores)]
+
+    expected, found = repeated_words_by_brute_force(texts), defaultdict(set)
+    for row in records_of(passages.find_passages(table(list(enumerate(texts)), DOCS))):
+        found[row["doc_id"]].update(range(row["start"], row["end"]))
+    assert len(expected) >= 40
+    assert found == expected
+
+
+def test_a_passage_that_its_source_holds_twice_is_matched_where_it_stands_first(table):
+    passage = prose("passage", 60)
+    rows = [(1, f"{passage} {prose('gap', 200)} {passage}"), (2, passage)]
+    assert_rows(passages.find_passages(table(rows, DOCS)), [(2, 1, 0, 60, 0, 60, 0, 1.0)])
+
+
 def test_an_exact_passage_counts_even_if_it_adds_one_word_to_another(table):
     words = prose("passage", 51).split()
     rows = [(1, " ".join([*words[:50], prose("gap", 300), *words[1:]])), (2, " ".join(words))]
