@@ -7,7 +7,8 @@ nearby in the same scope: a secret needs an identifier or an endpoint, and those
 Blank lines and section headers such as ``[staging]`` end a scope.
 
 Odd input: a null or empty text holds no credentials. Rows with the same ``doc_id`` (which may be
-null) and text get the same findings, and rows that differ in text are scanned apart.
+null) and text get the same findings, and rows that differ in text are scanned apart. Texts of
+any length are scanned whole, and no documents give no rows.
 """
 
 from collections.abc import Sequence

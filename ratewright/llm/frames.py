@@ -13,6 +13,8 @@ from ratewright.runtime.session import broadcast_limit
 # Shuffling whole texts is so costly that up to this many rows and array elements are broadcast to them instead.
 BROADCAST_ENTRIES = 500_000
 
+_BYTES_PER_ENTRY = 16
+
 
 def doc_id() -> Column:
     """A document's id as a 64-bit integer."""
@@ -84,4 +86,5 @@ def rewrite_texts(
 def _entries(stored: DataFrame) -> int:
     """Counted, because the stored size of findings that repeat says little about their size in memory."""
     elements = [F.size(name) for name, sql_type in stored.dtypes if sql_type.startswith("array")]
-    return stored.agg(F.sum(sum(elements, F.lit(1)))).first()[0] or 0
+    elements += [F.octet_length(name) / _BYTES_PER_ENTRY for name, sql_type in stored.dtypes if sql_type == "string"]
+    return stored.agg(F.sum(sum(map(F.zeroifnull, elements), F.lit(1)))).first()[0] or 0

@@ -39,7 +39,7 @@ def with_token_counts(documents: DataFrame, model_path: str) -> DataFrame:
 
     The SentencePiece file at ``model_path`` gives the normalisation, the pieces and their scores,
     and is read where this is called. A null or empty text has 0 tokens. Each row is counted on its
-    own, so ids may be null or repeated.
+    own and whole, however long, so ids may be null or repeated. No documents give no rows.
     """
     model = Path(model_path).read_bytes()
     tokenizer = once_per_worker(documents.sparkSession, _load, model)
