@@ -4,6 +4,9 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_FILE_FACTS = ("path", "size", "modification_time")
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,11 @@ class Corpus:
         """``page_id``, ``url`` and raw ``html``."""
         return self._read("pages")
 
+    def version_of(self, name: str) -> str:
+        """A digest of the paths, sizes and dates of a table's files, which changes with them. No column is read."""
+        files = self._read(name).select(F.xxhash64(*[f"_metadata.file_{fact}" for fact in _FILE_FACTS]).alias("file"))
+        return "-".join(map(str, files.distinct().agg(F.count("*"), F.bit_xor("file")).first()))
+
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
