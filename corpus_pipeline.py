@@ -2,10 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder that also holds the
 ``labels`` and ``benchmark`` tables. All stages but the last return the columns that they were given.
-Null ids, null or empty texts, repeated rows and empty tables are treated as each operator describes.
+Null ids, null or empty texts and repeated rows are treated as each operator describes. Every stage reads
+texts of any length whole, and gives no rows for no documents.
 """
 
 import argparse
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -67,14 +69,27 @@ def read_stage(spark: SparkSession, output: str, name: str) -> DataFrame | None:
     return None
 
 
+def record_inputs(corpus: Corpus, output: str) -> None:
+    """Note in a new run's folder which files it reads, or refuse to go on with a run that began with others."""
+    own = {name: corpus.version_of(name) for name in ("documents", "labels", "benchmark")}
+    record = Location(corpus.spark, f"{output}/inputs.json")
+    if not record.exists():
+        record.create_text(json.dumps(own))
+    elif changed := [name for name, version in json.loads(record.read_text()).items() if own[name] != version]:
+        raise ValueError(f"The run in {output} began with other {' and '.join(changed)}; use a new folder")
+
+
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the corpus's documents, storing each one's result as a Parquet table under ``output``.
 
-    A run that was stopped resumes after its last finished stage when given the same ``output``.
-    Every attempt at a stage writes to a new subfolder, so nothing is overwritten.
+    A run that was stopped resumes after its last finished stage when given the same ``output``, and is
+    refused if an input table has changed. Every attempt at a stage writes to a new subfolder, so nothing
+    is overwritten.
     """
-    folder = output_folder(spark, output)
-    docs = Corpus(spark, sf_dir).documents
+    corpus, folder = Corpus(spark, sf_dir), output_folder(spark, output)
+    if output:
+        record_inputs(corpus, folder)
+    docs = corpus.documents
     for name, stage in STAGES:
         if (stored := read_stage(spark, folder, name)) is None:
             path = f"{folder}/{name}/rows-{uuid.uuid4().hex[:16]}"
