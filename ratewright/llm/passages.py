@@ -149,7 +149,7 @@ def _outermost(passages: DataFrame) -> DataFrame:
 def _first_try(search: PassageSearch, route: Route, parcels: pa.Table) -> pa.Table:
     """The chains of a bucket's documents, and the parcels of pair seeds around their near misses."""
     shortest, *longer = matched_runs(parcels)
-    chains = _chains(np.hstack([shortest, *longer]), search.min_span)
+    chains = _chains(_without_echoes(np.hstack([shortest, *longer]), search.min_words), search.min_span)
     own_sides = [(doc, anchors) for doc, _, anchors in chains]
     misses = NearMisses(shortest, own_sides, search.seed_words, search.min_words, search.min_identity)
     chains += [(doc, source, [anchor]) for doc, source, *anchor in misses.continuations().T.tolist()]
@@ -163,6 +163,16 @@ def _second_try(search: PassageSearch, parcels: pa.Table) -> pa.Table:
     return _numbered(_chains(runs_of(matches, search.seed_words), search.seed_words), -1)
 
 
+def _without_echoes(runs: np.ndarray, min_words: int) -> np.ndarray:
+    """A text that says one word over and over repeats the same passage of its source from every place on.
+
+    Of such runs that start within one stretch of their own length, the first and the last hold all the words.
+    """
+    ids, sources, places, source_places, lengths = runs
+    opens = starts_run(ids, sources, source_places, lengths, places // lengths)
+    return runs[:, opens | np.append(opens[1:], True) | (lengths < min_words)]
+
+
 def _chains(runs: np.ndarray, min_span: int) -> list[_Chain]:
     """The promising chains of every pair of documents."""
     runs = runs[:, np.lexsort(runs[2::-1])]

@@ -167,6 +167,13 @@ def test_a_passage_that_its_source_holds_twice_is_matched_where_it_stands_first(
     assert_rows(passages.find_passages(table(rows, DOCS)), [(2, 1, 0, 60, 0, 60, 0, 1.0)])
 
 
+def test_one_word_said_over_and_over_is_covered_by_few_passages(table):
+    rows = [(1, f"{prose(1, 9)} {'again ' * 55}"), (2, f"{prose(2, 7)} {'again ' * 2_000}{prose(3, 9)}")]
+    found = records_of(passages.find_passages(table(rows, DOCS)))
+    assert {word for row in found for word in range(row["start"], row["end"])} == set(range(7, 2_007))
+    assert len(found) <= 2 * 2_000 / 50
+
+
 def test_an_exact_passage_counts_even_if_it_adds_one_word_to_another(table):
     words = prose("passage", 51).split()
     rows = [(1, " ".join([*words[:50], prose("gap", 300), *words[1:]])), (2, " ".join(words))]
