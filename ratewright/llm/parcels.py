@@ -124,6 +124,6 @@ def _addressed(bucket: np.ndarray, columns: Sequence[np.ndarray], kind: int, wid
             planes.append(changes.view(np.uint8)[byte::8])
     planes, codec = np.array(planes, np.uint8).reshape(-1, len(order)), pa.Codec("zstd", 1)
     addresses, sizes = np.flatnonzero(sizes) + lowest, sizes[sizes > 0]
-    data = [codec.compress(planes[:, start:end].tobytes(), asbytes=True) for start, end in pairwise(bounds_of(sizes))]
+    data = [codec.compress(planes[:, start:end].flatten(), asbytes=True) for start, end in pairwise(bounds_of(sizes))]
     kinds, bases, listed = ([value] * len(data) for value in (kind, base.tobytes(), bytes(used)))
     return pa.record_batch([addresses.tolist(), kinds, sizes.tolist(), bases, listed, data], schema=PARCELS)
