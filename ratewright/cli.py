@@ -15,6 +15,7 @@ from ratewright.plans.settings import RunSettings
 from ratewright.queries.catalogue import QUERIES
 from ratewright.runtime.scratch import clear_scratch
 from ratewright.runtime.session import build_session
+from ratewright.sources.clustered import ClusteredTable
 from ratewright.sources.dataset import Dataset
 from ratewright.sources.export import FORMATS, write_results
 from ratewright.sources.table import Table
@@ -70,6 +71,11 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     table = commands.add_parser("table", parents=[common], help="show or export a published table")
     table.add_argument("path")
 
+    lookup = commands.add_parser("lookup", parents=[common], help="fetch the rows of a few ids from a clustered table")
+    lookup.add_argument("path")
+    lookup.add_argument("key", help="a column that the table is clustered by, such as user_id or movie_id")
+    lookup.add_argument("ids", type=int, nargs="+", metavar="ID")
+
     options = parser.parse_args(argv)
     if options.command == "query" and options.output and not QUERIES[options.name].publishes:
         parser.error(f"{options.name} publishes no tables; use --export to keep its result")
@@ -109,5 +115,7 @@ def _result(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         return run_experiment(data.ratings, data.movies, options.output, settings)
     if options.command == "table":
         return Table(spark, options.path).read()
+    if options.command == "lookup":
+        return ClusteredTable(spark, options.path).rows_with(options.key, options.ids)
     output = [options.output] if options.output else []
     return QUERIES[options.name].run(spark, options.data, *output)

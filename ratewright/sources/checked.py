@@ -86,7 +86,8 @@ def publish_checked(
         observation = Observation()
         observed = rows.observe(observation, *[F.count_if(test).alias(str(n)) for n, test in enumerate(tests)])
         observed.drop(*only_observed).write.options(**(options or {})).parquet(folder, partitionBy=partition_by)
-        counts = iter(observation.get.values())
+        metrics = observation.get
+        counts = (metrics[str(n)] for n in range(len(tests)))
         report = WriteReport(next(counts), dict(zip(stored.columns, counts)), dict(zip(conditions, counts)))
         if faults := checks.faults(report):
             raise PublicationRefused(faults, report, folder)

@@ -9,6 +9,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import functions as F
 
+from ratewright import cli
 from ratewright.models.additive import fit_additive
 from ratewright.models.stages import AdditiveRegression, AdditiveRegressionModel, MovieFeatures
 from ratewright.plans.history import ScoredHistory, publish_scored_history
@@ -19,8 +20,12 @@ from tests.support import assert_rows, plans_run, records_of, rows_of
 
 
 @pytest.fixture(scope="module")
-def history(spark, awkward, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("history"))
+def folder(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("history"))
+
+
+@pytest.fixture(scope="module")
+def history(spark, awkward, folder):
     publish_scored_history(awkward.ratings, awkward.movies, folder)
     return ScoredHistory(spark, folder)
 
@@ -73,6 +78,12 @@ def test_the_published_history_records_its_counts_and_serves_look_ups(history):
     assert_rows(history.of_movies([-9]), [row.values() for row in published if row["movie_id"] == -9])
 
 
+def test_the_command_line_fetches_a_movies_rows(spark, history, folder, tmp_path):
+    command = f"lookup {folder}/scores movie_id 7 8 --show 0 --format parquet --export {tmp_path}/found"
+    cli.run_command(spark, cli.parse_arguments(command.split()))
+    assert_rows(spark.read.parquet(f"{tmp_path}/found"), rows_of(history.scores.read().where("movie_id IN (7, 8)")))
+
+
 def test_rescoring_gives_the_same_rows_and_does_not_regroup_the_ratings_by_user(spark, history):
     before = rows_of(history.scores.read())
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), plans_run(spark) as plans:
