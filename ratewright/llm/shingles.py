@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.llm.arrays import bounds_of, mix, owners_of, ranges, row_sums, starts_run, to_lists, to_struct
-from ratewright.llm.parcels import PARCEL_ROWS, Route, by_kind
+from ratewright.llm.parcels import PARCEL_ROWS, PARCELS, Route, by_kind
 from ratewright.llm.tasks import map_texts, text_slices
 from ratewright.llm.words import AT_SPACES, distinct_per_text, split_words
 from ratewright.runtime.parallel import apply_to_buckets, bucket_count
@@ -44,10 +44,9 @@ def count_shared(texts: DataFrame, shingle_words: int, bucket_bytes: int = TEXT_
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     route = Route(bucket_count(texts.sparkSession, n_bytes, bucket_bytes))
     parcels = route.relay(texts.mapInArrow(partial(_parcels, shingle_words, route), PARCEL_ROWS))
-    counts = apply_to_buckets(parcels, route.buckets, _count_bucket, _COUNTS)
-    largest = F.shiftleft("size", 32) + F.shiftrightunsigned("sum", 32)
-    fingerprint = F.struct(*[F.max_by(name, largest).alias(name) for name in _DIGEST])
-    return counts.groupBy("id").agg(fingerprint.alias("fingerprint"), F.sum("n_shared").alias("n_shared"))
+    returned = route.relay(apply_to_buckets(parcels, route.buckets, partial(_count_bucket, route), PARCELS))
+    counts = apply_to_buckets(returned, route.buckets, _sum_per_owner, _COUNTS)
+    return counts.select("id", F.struct(*_DIGEST).alias("fingerprint"), "n_shared")
 
 
 def _shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,7 +80,7 @@ def _pack(ids: np.ndarray, shingles: np.ndarray, bounds: np.ndarray, route: Rout
     yield route.pack(_bucket_of(lone, route), [_tag_of(lone), ids[owners[~repeated]]], _OWNED)
     yield route.pack(_bucket_of(shared, route), [_tag_of(shared)], _REPEATED)
 
-    homes, width = _bucket_of(mix(ids.view(np.uint64)), route), route.widths[0]
+    homes, width = _home_of(ids, route), route.widths[0]
     hops = owners[repeated] * route.buckets + _bucket_of(shingles[repeated], route) // width * width
     hops, n_shared = np.unique(hops, return_counts=True)
     sharing, first = np.divmod(hops, route.buckets)
@@ -96,18 +95,32 @@ def _bucket_of(hashes: np.ndarray, route: Route) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(route.buckets) >> np.uint64(32)).view(np.int64)
 
 
+def _home_of(ids: np.ndarray, route: Route) -> np.ndarray:
+    return _bucket_of(mix(ids.view(np.uint64)), route)
+
+
 def _tag_of(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64) & 0xFFFFFFFF
 
 
-def _count_bucket(parcels: pa.Table) -> pa.Table:
-    """A row for each owner of shingles that met another in the bucket, and the rows that were counted before."""
+def _count_bucket(route: Route, parcels: pa.Table) -> pa.Table:
+    """Parcels that tell each owner how many of its shingles met another in the bucket, or were counted before."""
     entries = {kind: np.zeros((width, 0), np.int64) for kind, width in enumerate((2, 1, len(_COUNTS)))}
     (tags, owners), (repeated,), counted = (entries | dict(by_kind(parcels))).values()
     sharing = np.unique(owners[_repeated(np.append(tags, repeated))[: len(tags)]], return_counts=True)
     counts = np.zeros((len(_COUNTS), len(sharing[0])), np.int64)
     counts[:2] = sharing
-    return pa.table(list(np.hstack((counts, counted))), schema=_COUNTS)
+    counts = np.hstack((counts, counted))
+    return pa.table(route.pack(_home_of(counts[0], route), counts))
+
+
+def _sum_per_owner(parcels: pa.Table) -> pa.Table:
+    ((_, counts),) = by_kind(parcels)
+    counts = counts[:, np.lexsort(counts[[3, 2, 0]])]
+    firsts = np.flatnonzero(starts_run(counts[0]))
+    largest = counts[:, np.append(firsts[1:], counts.shape[1]) - 1]
+    largest[1] = np.add.reduceat(counts[1], firsts)
+    return pa.table(list(largest), schema=_COUNTS)
 
 
 def _repeated(values: np.ndarray) -> np.ndarray:
