@@ -34,6 +34,7 @@ BLOCK_RECORDS = 1_024
 # A record counts as one more for each so many numbers that it carries.
 _NUMBERS_PER_RECORD = 512
 _SPLIT_BLOCKS_FROM = 1 << 62
+_LANES_PER_BLOCK = 7
 _TALLIES = pa.schema([(name, pa.int64()) for name in ("id", "n_links", "root")])
 
 
@@ -75,11 +76,11 @@ def connect_on_shared_keys(
     tallies = _verified(_tiles(records, hosts, visits, block_records), verifier)
 
     labels = connected_components(tallies.selectExpr("id AS a", "root AS b")).toDF("id", "label")
-    unfinished = lookup(offers, per_key.where("n_blocks > 2"), "key", "left_semi").join(labels, "id", "left")
+    unfinished = _met(offers, per_key.where("n_blocks > 2").select("key")).join(labels, "id", "left")
     unfinished = materialize(unfinished.withColumn("label", F.coalesce("label", "id")))
     commonest = F.max_by("label", F.struct("count", "label")).alias("commonest")
     leaders = unfinished.groupBy("key", "label").count().groupBy("key").agg(commonest)
-    visits = _visits(lookup(unfinished, leaders, "key").where("label != commonest"), blocks, "own_block != block")
+    visits = _visits(materialize(_met(unfinished, leaders).where("label != commonest")), blocks, "own_block != block")
     more = _verified(_tiles(records, hosts, visits, block_records, hosts_meet=False), verifier)
     return _components(stack([tallies, more]))
 
@@ -119,11 +120,20 @@ def _in_blocks(housed: DataFrame, block_records: int) -> DataFrame:
 
 
 def _offers(hosts: DataFrame) -> DataFrame:
-    return hosts.select("id", "weight", "block", F.explode("shared_keys").alias("key"))
+    """A row per record and shared key. A ``lane`` is a fixed part of a block, so few offers agree in key and lane."""
+    lane = F.hash("block", F.pmod(F.xxhash64("id"), F.lit(_LANES_PER_BLOCK)))
+    return hosts.select("id", "weight", "block", lane.alias("lane"), F.explode("shared_keys").alias("key"))
+
+
+def _met(offers: DataFrame, of_keys: DataFrame) -> DataFrame:
+    """Join offers to rows about their keys. These go to each lane of a key, so no task gets all of a popular one."""
+    of_lanes = lookup(offers.select("key", "lane").distinct(), of_keys, "key", "inner", keys_from=offers)
+    return offers.join(of_lanes, ["key", "lane"])
 
 
 def _visits(offers: DataFrame, blocks_of_key: DataFrame, condition: str) -> DataFrame:
-    met = lookup(offers.withColumnRenamed("block", "own_block"), blocks_of_key, "key", "inner", keys_from=offers)
+    met = _met(offers, blocks_of_key.selectExpr("key", "block AS visited"))
+    met = met.withColumnRenamed("block", "own_block").withColumnRenamed("visited", "block")
     return materialize(met.where(condition).select("id", "weight", "block").distinct())
 
 
