@@ -52,15 +52,16 @@ class Route:
         """The parcels that take the entries in ``columns`` on their first hop."""
         return _addressed(bucket.astype(np.int64, copy=False), columns, kind, self.widths[0])
 
-    def relay(self, parcels: DataFrame) -> DataFrame:
-        """The same entries in parcels for single buckets. A range is shared by several tasks, which stream it."""
-        partitions = shuffle_partitions(parcels.sparkSession)
-        for width, narrower in pairwise(self.widths):
-            lanes = partitions * width // self.buckets + 1
-            dealt = parcels.withColumn("lane", F.col("bucket") * lanes + F.spark_partition_id() % lanes)
-            dealt = dealt.repartitionById(partitions, "lane").sortWithinPartitions("bucket", "kind")
-            parcels = dealt.mapInArrow(partial(repack, width, narrower), PARCEL_ROWS)
-        return parcels
+
+def relay(parcels: DataFrame, route: Route) -> DataFrame:
+    """The same entries in parcels for single buckets. A range is shared by several tasks, which stream it."""
+    partitions = shuffle_partitions(parcels.sparkSession)
+    for width, narrower in pairwise(route.widths):
+        lanes = partitions * width // route.buckets + 1
+        dealt = parcels.withColumn("lane", F.col("bucket") * lanes + F.spark_partition_id() % lanes)
+        dealt = dealt.repartitionById(partitions, "lane").sortWithinPartitions("bucket", "kind")
+        parcels = dealt.mapInArrow(partial(repack, width, narrower), PARCEL_ROWS)
+    return parcels
 
 
 def repack(width: int, narrower: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

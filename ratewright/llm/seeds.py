@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.llm.arrays import mix, ranges, starts_run
-from ratewright.llm.parcels import PARCEL_ROWS, Route, by_kind, each_parcel, portions, unpack
+from ratewright.llm.parcels import PARCEL_ROWS, Route, by_kind, each_parcel, portions, relay, unpack
 from ratewright.llm.tasks import text_slices
 from ratewright.llm.words import AT_SPACES, split_words
 from ratewright.runtime.session import shuffle_partitions
@@ -48,8 +48,8 @@ def first_matches(seeds: DataFrame, route: Route) -> DataFrame:
     All matches of a document have the same ``bucket``, and ``matched_runs`` reads them.
     """
     partitions = min(route.buckets, shuffle_partitions(seeds.sparkSession))
-    dealt = _in_twos(route).relay(seeds).repartitionById(partitions, F.shiftright("bucket", 1))
-    return route.relay(dealt.sortWithinPartitions("bucket").mapInArrow(partial(_match_parcels, route), PARCEL_ROWS))
+    dealt = relay(seeds, _in_twos(route)).repartitionById(partitions, F.shiftright("bucket", 1))
+    return relay(dealt.sortWithinPartitions("bucket").mapInArrow(partial(_match_parcels, route), PARCEL_ROWS), route)
 
 
 def matched_runs(parcels: pa.Table) -> list[np.ndarray]:

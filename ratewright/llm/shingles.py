@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.llm.arrays import bounds_of, mix, owners_of, ranges, row_sums, starts_run, to_lists, to_struct
-from ratewright.llm.parcels import PARCEL_ROWS, PARCELS, Route, by_kind
+from ratewright.llm.parcels import PARCEL_ROWS, PARCELS, Route, by_kind, relay
 from ratewright.llm.tasks import map_texts, text_slices
 from ratewright.llm.words import AT_SPACES, distinct_per_text, split_words
 from ratewright.runtime.parallel import apply_to_buckets, bucket_count
@@ -43,8 +43,8 @@ def count_shared(texts: DataFrame, shingle_words: int, bucket_bytes: int = TEXT_
     """
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     route = Route(bucket_count(texts.sparkSession, n_bytes, bucket_bytes))
-    parcels = route.relay(texts.mapInArrow(partial(_parcels, shingle_words, route), PARCEL_ROWS))
-    returned = route.relay(apply_to_buckets(parcels, route.buckets, partial(_count_bucket, route), PARCELS))
+    parcels = relay(texts.mapInArrow(partial(_parcels, shingle_words, route), PARCEL_ROWS), route)
+    returned = relay(apply_to_buckets(parcels, route.buckets, partial(_count_bucket, route), PARCELS), route)
     counts = apply_to_buckets(returned, route.buckets, _sum_per_owner, _COUNTS)
     return counts.select("id", F.struct(*_DIGEST).alias("fingerprint"), "n_shared")
 

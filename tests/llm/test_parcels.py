@@ -1,3 +1,5 @@
+import subprocess
+import sys
 from itertools import pairwise
 
 import numpy as np
@@ -6,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from ratewright.llm import seeds, shingles
 from ratewright.llm.parcels import PARCELS, Route, each_parcel, repack, unpack
@@ -44,3 +47,8 @@ def test_shingles_stay_packed_from_half_a_gigabyte_to_a_hundred_terabytes(one_sl
     # A tag has only four bytes, to which the rest of its address adds two.
     assert max(parcels.nbytes for parcels in sent) < 2 * sent[0].nbytes
     assert min(np.mean(parcels["size"]) for parcels in sent) > 250
+
+
+def test_a_route_reaches_workers_that_lack_the_library(tmp_path):
+    load = "import pickle, sys; assert pickle.load(sys.stdin.buffer).widths == [1]"
+    subprocess.run([sys.executable, "-E", "-c", load], input=cloudpickle.dumps(Route(3)), cwd=tmp_path, check=True)
