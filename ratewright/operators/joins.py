@@ -57,6 +57,21 @@ def lookup(
     return join_on_keys(rows, table, keys, how, match_nulls=match_nulls).drop(_SALT)
 
 
+def stream_lookup(rows: DataFrame, table: DataFrame, key: str, popularity: str) -> DataFrame:
+    """Left-join a stream to a stored ``table``, which Spark broadcasts if it is within the session's limit.
+
+    A stream cannot be sampled, so a larger table tells its hot keys itself: those are salted whose share
+    of the column ``popularity`` is more than that of one task.
+    """
+    spark = rows.sparkSession
+    if source_bytes(table) <= broadcast_limit(spark):
+        return join_on_keys(rows, table, [key])
+    per_task = (table.agg(F.sum(popularity)).first()[0] or 0) / shuffle_partitions(spark)
+    heavy = table.where(F.col(popularity) > per_task).orderBy(F.desc(popularity)).limit(MAX_SALTED_KEYS)
+    rows, table = _salted(rows, table, F.col(key).isin([row[key] for row in heavy.collect()]))
+    return join_on_keys(rows, table, [key, _SALT]).drop(_SALT)
+
+
 def join_on_keys(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, match_nulls: bool = False
 ) -> DataFrame:

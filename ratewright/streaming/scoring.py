@@ -7,11 +7,11 @@ from ratewright.functions.features import SECONDS_PER_DAY, epoch_day, utc_date
 from ratewright.functions.statistics import mean, merged_moments, moments, sums
 from ratewright.models.additive import TARGET_RMSE, AdditiveModel
 from ratewright.operators.enrichment import rated
-from ratewright.operators.joins import lookup, stack
+from ratewright.operators.joins import lookup, stack, stream_lookup
 from ratewright.operators.ranking import with_sums_before
 from ratewright.sources.dataset import REQUESTS_SCHEMA
-from ratewright.sources.table import KeyedTable
 from ratewright.streaming.feed import FeedJob
+from ratewright.streaming.totals import RunningTotals
 
 WINDOW_DAYS = 7
 
@@ -56,8 +56,9 @@ class ModelMonitor(FeedJob):
 class LiveUserEffects(FeedJob):
     """Predicts each event from the user's past alone, stores the prediction, and then learns from it.
 
-    ``model`` has movie and user effects. Its mean and movie effects stay fixed, and its user
-    effects are where each user starts. What was learned since is kept in ``user_totals``.
+    ``model`` has movie and user effects. Its mean and movie effects stay fixed. Its user effects seed
+    Spark's keyed state at the first start and are never read again, so a micro-batch costs nothing for
+    users who are not in it. Give ``expected_users`` if there will be many times more than the model has.
 
     A user's events must first arrive in order of ``received_at`` and ``event_id``; copies may come
     at any time. A new event that belongs before a prediction already made stops the job with an
@@ -66,40 +67,51 @@ class LiveUserEffects(FeedJob):
 
     table_name = "predictions"
 
-    def __init__(self, spark: SparkSession, inbox: str, output: str, model: AdditiveModel, **options: object):
+    def __init__(
+        self,
+        spark: SparkSession,
+        inbox: str,
+        output: str,
+        model: AdditiveModel,
+        expected_users: int = 0,
+        **options: object,
+    ):
         super().__init__(spark, inbox, output, **options)
         self._model = model
-        self._learned = KeyedTable(spark, f"{output}/user_totals", _per_user)
+        self._expected_users = expected_users
+        self._totals = RunningTotals(spark, f"{output}/starting_totals")
 
     def stream(self) -> DataFrame:
-        return rated(self.events()).drop("ts")
+        model = self._model
+        history = model.effects["user_id"].withColumn("total", F.col("effect") * (F.col("n") + model.lam))
+        self._totals.seed(history.withColumnRenamed("user_id", "key"), self._expected_users)
+
+        baseline = F.lit(model.mu).cast("double") + F.zeroifnull("effect")
+        events = stream_lookup(rated(self.events()), model.effects["movie_id"], "movie_id", popularity="n").select(
+            F.col("user_id").alias("key"),
+            F.unix_micros("received_at").alias("time"),
+            F.col("event_id").alias("id"),
+            (F.col("rating") - baseline).alias("value"),
+            baseline.alias("payload"),
+        )
+        return self._totals.track(events.dropna())
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        events = self._model.first(1).residuals(batch).where("prediction IS NOT NULL")
-        position = F.struct("received_at", "event_id").alias("position")
-        events = events.select("event_id", "user_id", position, "prediction", "residual")
-        # Predictions are committed first, so the totals they read never include their own batch.
         if not self.table.has_batch(batch_id):
-            self.table.append(self._predicted(events, batch.select("user_id")), batch_id)
-        self._learned.upsert(events.selectExpr("user_id", "1 AS n", "residual AS total", "position AS last"), batch_id)
-
-    def _predicted(self, events: DataFrame, users: DataFrame) -> DataFrame:
-        lam = self._model.lam
-        history = self._model.effects["user_id"].withColumn("total", F.col("effect") * (F.col("n") + lam))
-        history = history.withColumn("last", F.lit(None).cast(events.schema["position"].dataType))
-        known = stack([history, self._learned.read()] if self._learned.exists() else [history])
-        past = _per_user(known.join(users.distinct(), "user_id", "left_semi"))
-        earlier = {"batch_n": F.lit(1), "batch_total": F.col("residual")}
-        ordered = with_sums_before(events, ["position"], earlier, by=["user_id"])
-        refusal = F.raise_error(F.format_string("Event %d of user %d arrived out of order", "event_id", "user_id"))
+            self.table.append(self._predicted(*self._totals.split(batch)), batch_id)
+
+    def _predicted(self, events: DataFrame, past: DataFrame) -> DataFrame:
+        earlier = {"batch_n": F.lit(1), "batch_total": F.col("value")}
+        ordered = with_sums_before(events, ["position"], earlier, by=["key"])
+        refusal = F.raise_error(F.format_string("Event %d of user %d arrived out of order", "position.id", "key"))
         n_before = F.when(F.col("position") < F.col("last"), refusal).otherwise(F.zeroifnull("n") + F.col("batch_n"))
-        effect = F.zeroifnull(F.try_divide(F.zeroifnull("total") + F.col("batch_total"), n_before + lam))
-        return lookup(ordered, past, "user_id", keys_from=users).select(
-            "event_id",
-            "user_id",
+        effect = F.zeroifnull(F.try_divide(F.zeroifnull("total") + F.col("batch_total"), n_before + self._model.lam))
+        return lookup(ordered, past, "key", keys_from=events).select(
+            F.col("position.id").alias("event_id"),
+            F.col("key").alias("user_id"),
             n_before.alias("n_before"),
             effect.alias("user_effect"),
-            (F.col("prediction") + effect).alias("prediction"),
+            (F.col("payload") + effect).alias("prediction"),
         )
 
 
@@ -137,7 +149,3 @@ class RequestOutcomes(FeedJob):
     def merge(outcomes: DataFrame) -> DataFrame:
         answered, waiting = outcomes.where("event_id IS NOT NULL"), outcomes.where("event_id IS NULL")
         return answered.unionByName(waiting.join(answered.select("request_id").distinct(), "request_id", "left_anti"))
-
-
-def _per_user(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("user_id").agg(*sums("n", "total"), F.max("last").alias("last"))

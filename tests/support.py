@@ -97,12 +97,14 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopped_at_commit(table_name: str, version: int = 1) -> Iterator[None]:
-    """Expect the block to stop after a table's rows are written, but before that version is committed."""
+def stopped_at_commit(table_name: str, version: int = 1, committed: bool = False) -> Iterator[None]:
+    """Expect the block to stop after a table's rows are written, just before that version is committed or after."""
     commit = Table._commit
 
     def failing(table: Table, number: int, contents: object) -> None:
         if table.path.endswith(f"/{table_name}") and number == version:
+            if committed:
+                commit(table, number, contents)
             raise Stopped("stopped on purpose")
         commit(table, number, contents)
 

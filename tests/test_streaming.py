@@ -1,13 +1,16 @@
 """Streaming jobs give the batch answer whatever the file boundaries, and survive being stopped."""
 
 import random
+import re
+from functools import partial
 
 import pytest
 
 from ratewright.models.additive import fit_additive
 from ratewright.queries import live, loading
 from ratewright.queries.catalogue import QUERIES
-from ratewright.sources.dataset import FEED_SCHEMA, REQUESTS_SCHEMA
+from ratewright.runtime.session import session_settings
+from ratewright.sources.dataset import FEED_SCHEMA, RATINGS_SCHEMA, REQUESTS_SCHEMA
 from ratewright.sources.table import Table
 from ratewright.streaming.feed import CurrentRatings, DailyGenreProfile, EnrichFeed, LiveMovieEffects
 from ratewright.streaming.ingestion import IngestLines
@@ -15,7 +18,7 @@ from ratewright.streaming.replay import feed_arrivals
 from ratewright.streaming.scoring import LiveUserEffects, ModelMonitor, RequestOutcomes
 from tests import made_up
 from tests.made_up import DAY, instant
-from tests.support import assert_matches_sql, assert_rows, rows_of, stopped_at_commit
+from tests.support import assert_matches_sql, assert_rows, plans_run, rows_of, stopped_at_commit
 
 
 def in_three_parts(rows):
@@ -27,12 +30,12 @@ def shuffled(frame):
     return random.Random(8).sample(rows, len(rows))
 
 
-def run_with_a_stop(make_job, land, stop_at, version=2):
+def run_with_a_stop(make_job, land, stop_at, version=2, committed=False):
     """Land three arrivals, each followed by a fresh job. The second is stopped halfway through its batch."""
     land(0)
     make_job().catch_up()
     land(1)
-    with stopped_at_commit(stop_at, version):
+    with stopped_at_commit(stop_at, version, committed):
         make_job().catch_up()
     land(2)
     make_job().catch_up()
@@ -72,15 +75,51 @@ def test_the_monitor_counts_events_however_late(spark, awkward, folders, tmp_pat
     assert_matches_sql(windows, live.STREAM_MODEL_MONITOR_SQL, awkward.folder)
 
 
-@pytest.mark.parametrize("stop_at", ["predictions", "user_totals"])
-def test_user_state_survives_a_stop_at_either_commit(spark, awkward, folders, stop_at):
-    model = fit_additive(awkward.ratings)
+@pytest.mark.parametrize("committed", [False, True], ids=["predictions", "checkpoint"])
+def test_user_state_survives_a_stop_at_either_commit(spark, awkward, folders, committed):
+    make_job = partial(LiveUserEffects, spark, *folders, fit_additive(awkward.ratings))
     parts = in_three_parts(rows_of(awkward.feed.orderBy("received_at", "event_id")))
     parts[2] += parts[0][:50]
-    predictions = run_with_a_stop(lambda: LiveUserEffects(spark, *folders, model), lander(folders[0], parts), stop_at)
+    predictions = run_with_a_stop(make_job, lander(folders[0], parts), "predictions", committed=committed)
     assert_matches_sql(predictions, live.STREAM_USER_EFFECTS_SQL, awkward.folder)
 
 
+def test_user_state_is_seeded_once_and_then_read_only_for_the_users_of_a_batch(spark, folders):
+    first_user, n_users = 2**62, 50_000
+    history = spark.range(n_users).selectExpr(f"id + {first_user} AS user_id", "10L AS movie_id", "3D AS rating")
+    job = LiveUserEffects(spark, *folders, fit_additive(history))
+    land = lander(folders[0], [[(n, first_user + 1, 10, 4.0, 0, instant(n))] for n in range(2)])
+    land(0)
+    with stopped_at_commit("predictions"):
+        job.catch_up()
+    job.catch_up()
+    land(1)
+    with plans_run(spark) as plans:
+        query = job.start(availableNow=True)
+        query.awaitTermination()
+
+    (batch,) = query.recentProgress
+    assert batch.numInputRows == 1
+    assert [state.numRowsUpdated for state in batch.stateOperators] == [1, 1]
+    assert sum(state.customMetrics["rocksdbTotalBytesRead"] for state in batch.stateOperators) < n_users
+    assert not re.search(r"ReadSchema: struct<user_id:bigint,n:bigint|starting_totals", "".join(plans))
+    assert_rows(job.result(), [(0, first_user + 1, 1, 0.0, 3.0), (1, first_user + 1, 2, 1 / 7, 3 + 1 / 7)])
+
+
+def test_user_effects_are_exact_for_a_hot_user_and_a_hot_movie_without_broadcasts(spark, frame, folders):
+    history = frame([(n, 10 if n % 3 else n, 3.0, 0) for n in range(90)], RATINGS_SCHEMA)
+    events = [(n, 7 if n % 2 else 100 + n, 10 if n % 3 else n, 4.0, 0, instant(n // 5)) for n in range(3_000)]
+    job, land = LiveUserEffects(spark, *folders, fit_additive(history)), lander(folders[0], in_three_parts(events))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "20"}
+    with session_settings(spark, settings), plans_run(spark) as plans:
+        for number in range(3):
+            land(number)
+            job.catch_up()
+    assert re.search(r"hashpartitioning\(movie_id#\w+, _salt", "".join(plans))
+    pasts = [(n, user, *((1 + n // 2, n // 2 / (6 + n // 2)) if user == 7 else (0, 0.0))) for n, user, *_ in events]
+    assert_rows(job.result(), [(*past, 3 + past[-1]) for past in pasts])
+
+
 def test_requests_are_matched_whichever_side_comes_first(spark, awkward, folders, tmp_path):
     land_events = lander(folders[0], in_three_parts(shuffled(awkward.feed)))
     land_requests = lander(tmp_path / "requests", in_three_parts(shuffled(awkward.requests)), REQUESTS_SCHEMA)
@@ -146,8 +185,9 @@ def test_user_effects_predict_every_event_in_small_batches_and_across_a_stop(spa
     predictions = run_with_a_stop(
         lambda: LiveUserEffects(spark, *folders, model, maxFilesPerTrigger=1),
         lambda number: arrivals[number].land(),
-        "user_totals",
+        "predictions",
         version=5,
+        committed=True,
     )
     assert_matches_sql(predictions, live.STREAM_USER_EFFECTS_SQL, small.folder)
     assert micro_batches(folders[1]) == 9
