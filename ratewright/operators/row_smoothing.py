@@ -10,11 +10,15 @@ The curve is that of ``smoothing``, but no task ever holds the points:
    all positions, and no row is repeated per position.
 3. *Fits.* These sums are combined and solved in rational arithmetic, so that a neighbourhood far from
    its position, or far narrower than the data, loses no precision.
+4. *Band.* Squared weights are polynomials too. With higher powers, the same aggregation gives the variance
+   of every fit, the residual sum of squares and its degrees of freedom, without a matrix over the points.
 """
 
 import math
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 from functools import partial
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,14 +29,14 @@ from ratewright.functions.vectors import number_array
 from ratewright.operators.grids import literal_table
 from ratewright.operators.intervals import with_interval
 from ratewright.operators.selection import BINS_PER_PASS, Bins, refined_histogram
-from ratewright.operators.smoothing import CURVE_POINTS, MIN_POINTS, SPAN
+from ratewright.operators.smoothing import CURVE_POINTS, MIN_POINTS, SPAN, student_t_quantile
 
 _CURVE = "point_no int, x0 double, bandwidth double, fit double"
-# The coefficients of |u|^0, |u|^3, |u|^6 and |u|^9 in the tricube weight.
-_TRICUBE = (1, -3, 3, -1)
-# A quadratic fit needs weighted moments up to the fourth, and so plain power sums up to the thirteenth.
-_MOMENTS = 5
-_POWERS = _MOMENTS + 9
+_BAND = "se double, ci_low double, ci_high double"
+_WEIGHT_DEGREE = 9
+# How many powers of x each expression is summed with: five moments for the design, three for y, and those of the weight.
+_FIT_POWERS = {"1D": 5 + _WEIGHT_DEGREE, "y": 3 + _WEIGHT_DEGREE}
+_BAND_POWERS = {**_FIT_POWERS, "1D": 5 + 2 * _WEIGHT_DEGREE, "y * y": 1}
 # In a neighbourhood of so few bins each is a segment, so that a point of tiny weight is not lost in rounding.
 _FEW_BINS = 8
 
@@ -42,12 +46,70 @@ _exact = np.frompyfunc(Fraction, 1, 1)
 class _Neighbourhood(NamedTuple):
     """What a histogram tells about the points that weigh at one position."""
 
+    position: Fraction
     bandwidth: float
     inside: slice
     is_solvable: bool
     unsettled: np.ndarray
 
 
+class _Quadratic(NamedTuple):
+    """The weighted least-squares quadratic at one position, in ``u``, the signed distance from it in bandwidths."""
+
+    moments: Callable[..., np.ndarray]
+    rims: np.ndarray
+    inverse: np.ndarray
+    coefficients: np.ndarray
+
+    def errors(self, stretch: np.ndarray) -> tuple[Fraction, Fraction, Fraction]:
+        """The fit's variance per unit of noise, and the squared residuals in a stretch with their degrees of freedom.
+
+        For the matrix ``L`` that turns y into fits, these degrees are the stretch's part of ``n - 2 tr L + tr L'L``.
+        """
+        covariance = self.inverse @ _gram(self.moments, self.rims, 2) @ self.inverse
+        plain, weighted = _gram(self.moments, stretch, 0), _gram(self.moments, stretch.clip(*self.rims), 1)
+        explained = self.coefficients @ (2 * self.moments("y", 3, stretch, 0) - plain @ self.coefficients)
+        freedom = plain[0, 0] - 2 * (self.inverse * weighted).sum() + (covariance * plain).sum()
+        return covariance[0, 0], self.moments("y * y", 1, stretch, 0)[0] - explained, freedom
+
+
+class _Segments:
+    """The power sums of all points between any two rims, positions or ``further_cuts``, from one aggregation."""
+
+    def __init__(
+        self,
+        points: DataFrame,
+        bins: Bins,
+        around: Sequence[_Neighbourhood],
+        powers: Mapping[str, int],
+        further_cuts: Sequence[float] = (),
+    ):
+        self._starts = np.append(bins.low, np.nextafter(bins.high[-1], math.inf))
+        self.ends = self._starts[[0, -1]]
+        cuts = [self.ends, np.clip([*(float(near.position) for near in around), *further_cuts], *self.ends)]
+        for near in around:
+            own = self._starts[near.inside.start : near.inside.stop + 1]
+            cuts.append(own if len(own) <= _FEW_BINS else own[[0, -1]])
+        self._edges = np.unique(np.concatenate(cuts))
+        self._below = {of: sums.cumsum(axis=1) for of, sums in _power_sums(points, bins, self._edges, powers).items()}
+
+    def quadratic(self, near: _Neighbourhood) -> _Quadratic | None:
+        """The fit to a neighbourhood, if its points determine one."""
+        moments, rims = partial(self._moments, near), self._starts[[near.inside.start, near.inside.stop]]
+        if not near.is_solvable or (inverse := _inverse(_gram(moments, rims, 1))) is None:
+            return None
+        return _Quadratic(moments, rims, inverse, inverse @ moments("y", 3, rims, 1))
+
+    def _moments(self, near: _Neighbourhood, of: str, count: int, stretch: np.ndarray, weighings: int) -> np.ndarray:
+        """The sums of ``of * weight^weighings * u^k`` over a stretch of x, for the first ``count`` values of k."""
+        cuts = np.searchsorted(self._edges, [stretch[0], np.clip(float(near.position), *stretch), stretch[1]])
+        sides = np.diff(self._below[of][: count + _WEIGHT_DEGREE * weighings, cuts])
+        scale, degree = 1 / Fraction(near.bandwidth), 3 * weighings
+        left, right = _moved(sides, -near.position * scale, scale).T
+        # The weight is (1 + u^3)^3 left of the position, and (1 - u^3)^3 right of it.
+        return sum(math.comb(degree, n) * (left + (-1) ** n * right)[3 * n : 3 * n + count] for n in range(degree + 1))
+
+
 def smooth_rows(
     rows: DataFrame,
     x: str,
@@ -55,15 +117,23 @@ def smooth_rows(
     span: float = SPAN,
     curve_points: int = CURVE_POINTS,
     bins_per_pass: int = BINS_PER_PASS,
+    confidence: float | None = None,
 ) -> DataFrame:
     """``(point_no, x0, bandwidth, fit)`` at evenly spaced ``x0`` from the least ``x`` to the greatest.
 
     Every row whose ``x`` and ``y``, read as doubles, are finite is a point; repeats count. The
     bandwidth is the distance within which the nearest ``span`` of the points lie. ``fit`` is null where
     fewer than three distinct ``x`` lie inside it. Fewer than eight points give no curve.
+
+    A ``confidence`` such as 0.95 adds the pointwise band ``se``, ``ci_low`` and ``ci_high``, for independent
+    errors of equal variance. That variance is estimated from each point's residual under the quadratic of its
+    nearest position. The band is null where ``fit`` is, and everywhere if no degree of freedom is left.
     """
     if not 0 < span <= 1 or curve_points < 2:
         raise ValueError("The span must lie in (0, 1], and a curve needs two positions at least")
+    if confidence is not None and not 0 < confidence < 1:
+        raise ValueError(f"The confidence must lie between 0 and 1, not {confidence}")
+    schema = _CURVE if confidence is None else f"{_CURVE}, {_BAND}"
     points = rows.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
     points = points.where((F.abs("x") < math.inf) & (F.abs("y") < math.inf))
     around = partial(_neighbourhoods, span=span, curve_points=curve_points)
@@ -73,12 +143,14 @@ def smooth_rows(
 
     bins = refined_histogram(points, F.col("x"), unsettled, bins_per_pass)
     if bins.total < MIN_POINTS:
-        return literal_table(rows.sparkSession, [], _CURVE)
+        return literal_table(rows.sparkSession, [], schema)
     neighbourhoods = around(bins)
-    positions = Fraction(bins.low[0]) + _exact(_offsets(bins, curve_points))
-    fits = _fits(points, bins, positions, neighbourhoods)
-    curve = zip(range(1, curve_points + 1), map(float, positions), (near.bandwidth for near in neighbourhoods), fits)
-    return literal_table(rows.sparkSession, curve, _CURVE)
+    if confidence is None:
+        fits = _fits(points, bins, neighbourhoods)
+    else:
+        fits = _fits_with_band(points, bins, neighbourhoods, confidence)
+    described = [(float(near.position), near.bandwidth, *fit) for near, fit in zip(neighbourhoods, fits, strict=True)]
+    return literal_table(rows.sparkSession, [(number, *row) for number, row in enumerate(described, 1)], schema)
 
 
 def _offsets(bins: Bins, curve_points: int) -> np.ndarray:
@@ -103,32 +175,39 @@ def _neighbourhoods(bins: Bins, span: float, curve_points: int) -> list[_Neighbo
         inside = slice(first, max(first, np.searchsorted(highs, least)))
         is_solvable = len({*bins.low[inside][:3], *bins.high[inside][:3]}) >= 3
         rims = np.r_[touched[0] : inside.start, inside.stop : touched[1]]
-        found.append(_Neighbourhood(float(most), inside, is_solvable, rims if is_solvable else np.arange(*touched)))
+        unsettled = rims if is_solvable else np.arange(*touched)
+        position = Fraction(bins.low[0]) + Fraction(offset)
+        found.append(_Neighbourhood(position, float(most), inside, is_solvable, unsettled))
     return found
 
 
-def _fits(points: DataFrame, bins: Bins, positions: np.ndarray, around: list[_Neighbourhood]) -> list[float | None]:
-    starts = np.append(bins.low, np.nextafter(bins.high[-1], math.inf))
-    cuts = [starts[[0, -1]], positions.astype(float).clip(starts[0], starts[-1])]
-    for near in around:
-        own = starts[near.inside.start : near.inside.stop + 1]
-        cuts.append(own if len(own) <= _FEW_BINS else own[[0, -1]])
-    edges = np.unique(np.concatenate(cuts))
-    below = np.cumsum(_power_sums(points, bins, edges), axis=-1)
+def _fits(points: DataFrame, bins: Bins, around: Sequence[_Neighbourhood]) -> list[tuple]:
+    quadratics = map(_Segments(points, bins, around, _FIT_POWERS).quadratic, around)
+    return [(quadratic and float(quadratic.coefficients[0]),) for quadratic in quadratics]
 
-    def fit(position: Fraction, near: _Neighbourhood) -> float | None:
-        rims = starts[near.inside.start], starts[near.inside.stop]
-        sides = np.diff(below[..., np.searchsorted(edges, [rims[0], np.clip(float(position), *rims), rims[1]])])
-        scale = 1 / Fraction(near.bandwidth)
-        left, right = np.moveaxis(_moved(sides, -position * scale, scale), -1, 0)
-        moments = sum(c * (right + (-1) ** n * left)[3 * n : 3 * n + _MOMENTS] for n, c in enumerate(_TRICUBE))
-        return _intercept(*moments.T)
 
-    return [fit(*both) if both[1].is_solvable else None for both in zip(positions, around, strict=True)]
+def _fits_with_band(points: DataFrame, bins: Bins, around: Sequence[_Neighbourhood], confidence: float) -> list[tuple]:
+    # Squares are summed around the mean, so that a high level of y does not drown its noise.
+    level = points.agg(F.avg("y")).first()[0]
+    halfway = [float((earlier.position + later.position) / 2) for earlier, later in pairwise(around)]
+    segments = _Segments(points.withColumn("y", F.col("y") - level), bins, around, _BAND_POWERS, halfway)
+    borders = np.clip([-math.inf, *halfway, math.inf], *segments.ends)
 
+    table = np.full((4, len(around)), math.nan)
+    for place, quadratic in enumerate(map(segments.quadratic, around)):
+        if quadratic:
+            table[:, place] = level + quadratic.coefficients[0], *quadratic.errors(borders[place : place + 2])
+    (fit, variance), (squares, freedom) = table[:2], np.nansum(table[2:], axis=1)
+    se = reach = np.full(len(around), math.nan)
+    if freedom >= 1:
+        se = np.sqrt(np.maximum(variance * squares / freedom, 0))
+        reach = se * student_t_quantile((1 + confidence) / 2, freedom)
+    band = np.column_stack([fit, se, fit - reach, fit + reach])
+    return list(map(tuple, np.where(np.isnan(band), None, band)))
 
-def _power_sums(points: DataFrame, bins: Bins, edges: np.ndarray) -> np.ndarray:
-    """Exact sums of ``x^k`` and of ``y x^k`` over the segment that ends at each edge, as ``[k, kind, edge]``.
+
+def _power_sums(points: DataFrame, bins: Bins, edges: np.ndarray, powers: Mapping[str, int]) -> dict[str, np.ndarray]:
+    """Exact sums of each expression times ``x^k`` over the segment that ends at each edge, as ``[k, edge]``.
 
     Spark sums powers of a variable that runs from -1 to 1 within each segment, where doubles are precise.
     """
@@ -141,11 +220,12 @@ def _power_sums(points: DataFrame, bins: Bins, edges: np.ndarray) -> np.ndarray:
         return number_array(values.tolist())[F.col("segment")]
 
     local = with_interval(points, "x", edges, "segment").withColumn("t", (F.col("x") - own(centres)) / own(radii))
-    totals = [F.expr(f"sum({kind} * (1D{' * t' * power}))") for power in range(_POWERS) for kind in ("1D", "y")]
-    sums = np.zeros((len(edges), 2 * _POWERS))
+    totals = [F.expr(f"sum({of} * (1D{' * t' * power}))") for of, count in powers.items() for power in range(count)]
+    sums = np.zeros((len(edges), len(totals)))
     for segment, *values in local.groupBy("segment").agg(*totals).collect():
         sums[segment] = values
-    return _moved(_exact(sums.T.reshape(_POWERS, 2, -1)), _exact(centres), _exact(radii))
+    parts = np.split(_exact(sums.T), list(accumulate(powers.values()))[:-1])
+    return {of: _moved(part, _exact(centres), _exact(radii)) for of, part in zip(powers, parts, strict=True)}
 
 
 def _moved(sums: np.ndarray, shift: np.ndarray | Fraction, scale: np.ndarray | Fraction) -> np.ndarray:
@@ -156,8 +236,13 @@ def _moved(sums: np.ndarray, shift: np.ndarray | Fraction, scale: np.ndarray | F
     return sums
 
 
-def _intercept(moments: np.ndarray, of_y: np.ndarray) -> float | None:
-    """The value at 0 of the least-squares quadratic, by Cramer's rule."""
-    cofactors = np.cross(moments[1:4], moments[2:5])
-    determinant = cofactors @ moments[:3]
-    return float(cofactors @ of_y[:3] / determinant) if determinant else None
+def _gram(moments: Callable[..., np.ndarray], stretch: np.ndarray, weighings: int) -> np.ndarray:
+    """The weighted sums of the products of 1, ``u`` and ``u^2`` with each other."""
+    return moments("1D", 5, stretch, weighings)[np.add.outer(range(3), range(3))]
+
+
+def _inverse(matrix: np.ndarray) -> np.ndarray | None:
+    """The exact inverse of a symmetric 3-by-3 matrix, if it has one."""
+    cofactors = np.cross(matrix[[1, 2, 0]], matrix[[2, 0, 1]])
+    determinant = cofactors[0] @ matrix[0]
+    return cofactors / determinant if determinant else None

@@ -6,6 +6,7 @@ before anything here runs. The fit is solved exactly at every position, without
 
 import math
 from collections.abc import Sequence
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ MIN_POINTS = 8
 MAX_POINTS = 10_000
 
 _CURVE_COLUMNS = ("x0", "fit", "se", "ci_low", "ci_high")
+# Beyond this many degrees of freedom, a corrected normal quantile is more precise than quadrature.
+_NEARLY_NORMAL = 100_000
 
 
 def smooth(
@@ -47,7 +50,7 @@ def smooth(
 
     def curve(group: pa.Table) -> pa.Table:
         if group.num_rows > MAX_POINTS:
-            raise ValueError(f"A curve takes at most {MAX_POINTS} points; aggregate them first")
+            raise ValueError(f"A curve takes at most {MAX_POINTS} points; smooth_rows takes any number")
         values = [np.empty(0)] * len(names)
         if group.num_rows >= MIN_POINTS:
             ordered = group.sort_by("x")
@@ -68,6 +71,9 @@ def student_t_quantile(probability: float, degrees: float) -> float:
     With ``t = sqrt(degrees) * tan(angle)`` the density is a power of ``cos(angle)``. That is
     integrated by Gauss-Legendre quadrature and inverted by Newton's method.
     """
+    if degrees > _NEARLY_NORMAL:
+        normal = NormalDist().inv_cdf(probability)
+        return normal + (normal**3 + normal) / (4 * degrees)
     scale = math.exp(math.lgamma((degrees + 1) / 2) - math.lgamma(degrees / 2)) / math.sqrt(math.pi)
     nodes, weights = np.polynomial.legendre.leggauss(96)
     angle = 0.0

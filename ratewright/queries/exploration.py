@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewright.models.additive import fit_additive
 from ratewright.operators.holdout import three_way_split, working_set
 from ratewright.operators.row_smoothing import smooth_rows
+from ratewright.operators.smoothing import CONFIDENCE
 from ratewright.plans import distributions, exploration, trends
 from ratewright.queries import sql_fragments as sql
 from ratewright.runtime.scratch import materialize, output_folder
@@ -182,6 +184,14 @@ RATING_TIME_SMOOTH_SQL = f"""
     SELECT point_no, x0, bandwidth, fit FROM radii LEFT JOIN fits USING (point_no)"""
 
 
+def residual_time_drift(spark: SparkSession, data_dir: str, confidence: float = CONFIDENCE) -> DataFrame:
+    """The movie-and-user model's residual over time with a band, marking when it is biased beyond chance."""
+    ratings = Dataset(spark, data_dir).ratings
+    residuals = materialize(fit_additive(ratings).residuals(ratings.where("ts > 0")).select("ts", "residual"))
+    curve = smooth_rows(residuals, "ts", "residual", confidence=confidence)
+    return curve.withColumn("is_biased", F.expr("0 NOT BETWEEN ci_low AND ci_high"))
+
+
 def tag_years_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """A smoothed years-to-rate curve per genre tag, showing which kinds of movie gain or lose with age."""
     data = Dataset(spark, data_dir)

@@ -20,10 +20,10 @@ def rmse(errors):
     return math.sqrt(sum(error * error for error in errors) / len(errors))
 
 
-def draw(ratings, salt, one_in=10, by=2):
+def draw(ratings, salt, one_in=10, by=2, bands=4):
     """Each rated row with its band, by the column of that number, and whether it is picked."""
     rows = [tuple(row) for row in ratings if row[2] is not None]
-    edges = set(quantiles([row[by] for row in rows], [0, 0.25, 0.5, 0.75, 1]))
+    edges = set(quantiles([row[by] for row in rows], [Fraction(edge, bands) for edge in range(bands + 1)]))
 
     def band_of(row):
         return max(1, sum(edge < row[by] for edge in edges)) if is_number(row[by]) else 0
@@ -67,6 +67,23 @@ def local_quadratic(points, curve_points):
     return curve
 
 
+def local_quadratic_errors(x, y, curve_points):
+    """Each position's fit and standard error, and the degrees of freedom, from every row of the smoother's matrix."""
+    positions = x.min() + np.ptp(x) * np.arange(curve_points) / (curve_points - 1)
+    nearest = np.searchsorted((positions[:-1] + positions[1:]) / 2, x, "right")
+    fits, norms, squares, freedom = [], [], 0.0, 0.0
+    for place, x0 in enumerate(positions):
+        u = (x - x0) / np.sort(np.abs(x - x0))[3 * len(x) // 4 - 1]
+        design, root_weight = np.vander(u, 3, increasing=True), np.clip(1 - np.abs(u) ** 3, 0, None) ** 1.5
+        kernels = np.linalg.pinv(design * root_weight[:, None]) * root_weight
+        own = np.flatnonzero(nearest == place)
+        to_residuals = (own[:, None] == np.arange(len(x))) - design[own] @ kernels
+        squares, freedom = squares + np.sum((to_residuals @ y) ** 2), freedom + np.sum(to_residuals**2)
+        fits.append(kernels[0] @ y)
+        norms.append(np.linalg.norm(kernels[0]))
+    return np.array(fits), np.array(norms) * np.sqrt(squares / freedom), freedom
+
+
 def additive_predictor(train, penalties):
     """Fit effects in the order of ``penalties``, a mapping of factor to penalty, and return a predictor."""
     mu = sum(row["rating"] for row in train) / len(train)

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from ratewright.operators.intervals import even_edges, with_interval
 from ratewright.operators.row_smoothing import smooth_rows
 from ratewright.operators.selection import exact_quantiles, ordinal_key, quantile_brackets
+from ratewright.operators.smoothing import smooth, student_t_quantile
+from ratewright.queries.exploration import residual_time_drift
 from tests import brute_force
-from tests.support import assert_rows, plans_run, rows_of
+from tests.support import assert_rows, plans_run, records_of, rows_of
 
 _rng = random.Random(11)
 SHARES = [0, 0.001, 0.25, 0.5, 0.7, 0.999, 1]
@@ -102,7 +104,51 @@ def test_a_parabola_is_reproduced_wherever_the_points_lie(spark):
     assert [row[3] for row in moved] == pytest.approx([row[3] for row in curve], abs=1e-9)
 
 
+def assert_band(curve, x, y, confidence=0.95):
+    actual = np.array(rows_of(curve.orderBy("point_no").select("fit", "se", "ci_low", "ci_high")))
+    fit, se, freedom = brute_force.local_quadratic_errors(x, y, len(actual))
+    reach = se * student_t_quantile((1 + confidence) / 2, freedom)
+    assert actual == pytest.approx(np.column_stack([fit, se, fit - reach, fit + reach]), rel=1e-8, abs=1e-10)
+
+
+@pytest.mark.parametrize("shape", ["wave", "fractions"])
+def test_the_band_equals_that_of_the_whole_smoother_matrix(frame, shape):
+    rows = frame([*CURVES[shape], (None, 1.0), (2.0, math.nan)], "time double, value double")
+    curve = smooth_rows(rows, "time", "value", curve_points=9, bins_per_pass=64, confidence=0.9)
+    assert_band(curve, *np.array(CURVES[shape]).T, confidence=0.9)
+
+
+def test_the_band_agrees_with_refitting_at_every_point_however_high_the_level(frame):
+    rows = frame(CURVES["wave"], "time double, value double").withColumn("raised", F.col("value") + 1e9)
+    curves = smooth_rows(rows, "time", "raised", confidence=0.95), smooth(rows, "time", "value")
+    widths, refitted = (np.array(rows_of(curve.selectExpr("se", "ci_high - ci_low"))) for curve in curves)
+    assert widths == pytest.approx(refitted, rel=0.01)
+
+
+def test_the_band_is_null_exactly_where_the_fit_is(frame):
+    rows = frame(CURVES["crowded instant"], "time double, value double")
+    curve = smooth_rows(rows, "time", "value", curve_points=9, confidence=0.95)
+    assert_rows(curve.select(curve.columns[:4]), brute_force.local_quadratic(CURVES["crowded instant"], 9))
+    assert {row[3:].count(None) for row in rows_of(curve)} == {0, 4}
+
+
+def test_the_t_quantile_stays_precise_for_any_number_of_rows():
+    assert student_t_quantile(0.975, 100_001) == pytest.approx(student_t_quantile(0.975, 100_000), abs=1e-8)
+    assert student_t_quantile(0.975, 1e13) == pytest.approx(1.959963984540054, abs=1e-12)
+
+
+def test_the_drift_of_residuals_equals_brute_force(spark, small, lonely, empty):
+    train = records_of(small.ratings.where("rating IS NOT NULL"))
+    predict = brute_force.additive_predictor(train, {"movie_id": 5, "user_id": 5})
+    drift = residual_time_drift(spark, small.folder)
+    assert_band(drift, *np.array([(row["ts"], row["rating"] - predict(row)) for row in train if row["ts"]]).T)
+    assert all(row["is_biased"] == (row["ci_low"] > 0 or row["ci_high"] < 0) for row in records_of(drift))
+    assert all(residual_time_drift(spark, few.folder).isEmpty() for few in (lonely, empty))
+
+
 def test_too_few_points_give_no_curve(spark):
+    with pytest.raises(ValueError, match="confidence"):
+        smooth_rows(spark.range(9), "id", "id", confidence=95)
     assert smooth_rows(spark.range(7), "id", "id").isEmpty()
     with pytest.raises(ValueError, match="span"):
         smooth_rows(spark.range(9), "id", "id", span=0)
