@@ -1,4 +1,4 @@
-"""Exact, reproducible holdouts, stratified by the quartile bands of the rating or of any numeric column.
+"""Exact, reproducible holdouts, stratified by the quantile bands of the rating or of any numeric column.
 
 A draw orders each band by a salted MD5 of user and movie, then by rating and time, and picks
 the first tenth. Sorting the bands would push the table through four tasks. Instead, counting
@@ -25,10 +25,12 @@ from ratewright.runtime.scratch import materialize
 from ratewright.runtime.session import spread
 from ratewright.sources.dataset import RATING_COLUMNS
 
-# The default draw: its seed, the share it picks, and the rating quantiles that bound its bands.
+# The default draw: its seed, the share it picks, and the number of its bands, which makes them quartiles.
 SEED = 1
 HOLDOUT_SHARE = Fraction(1, 10)
-BAND_QUANTILES = (Fraction(0), Fraction(1, 4), Fraction(1, 2), Fraction(3, 4), Fraction(1))
+BANDS = 4
+# The edge and the cut of every band are literals of the plan.
+MAX_BANDS = 100
 
 # Ratings from a scale this short are banded in the pass that counts the draw.
 SHORT_SCALE_VALUES = 101
@@ -46,12 +48,13 @@ _FLAGS = ("band", "picked", "held_out")
 
 @dataclass(frozen=True)
 class Draw:
-    """One seeded draw within the bands of the column ``by``. Draws with different salts are independent."""
+    """A seeded draw within quantile ``bands`` of the column ``by``. Draws with different salts are independent."""
 
     salt: str
     seed: int = SEED
     share: Fraction = HOLDOUT_SHARE
     by: str = "rating"
+    bands: int = BANDS
 
     def __post_init__(self):
         if self.by in _FLAGS:
@@ -60,6 +63,8 @@ class Draw:
             raise ValueError(f"The salt must be a plain word, not {self.salt!r}")
         if not 0 < self.share <= 1:
             raise ValueError(f"The share to draw must lie in (0, 1], not {self.share}")
+        if not 1 <= self.bands <= MAX_BANDS:
+            raise ValueError(f"A draw takes 1 to {MAX_BANDS} bands, not {self.bands}")
 
     @property
     def ticket(self) -> str:
@@ -111,7 +116,7 @@ class _Cut:
 def stratified_draw(ratings: DataFrame, draw: Draw, sortable_rows: int = SORTABLE_ROWS) -> DataFrame:
     """Every rated row with its ``band`` and whether the draw ``picked`` it.
 
-    The distinct quartiles of the draw's column bound the bands, which count from 1, are closed on the
+    The distinct quantiles of the draw's column bound the bands, which count from 1, are closed on the
     right and include the lowest edge. Rows where the column is null or NaN form band 0. The column is
     kept beside the four of a rating.
     """
@@ -161,7 +166,7 @@ def with_coverage(candidates: DataFrame, training: DataFrame) -> DataFrame:
     return checked
 
 
-def rating_bands(counts: Mapping[float, int]) -> dict[float, int]:
+def rating_bands(counts: Mapping[float, int], bands: int = BANDS) -> dict[float, int]:
     """The band, from 1, of each rating value. Bands are closed on the right and include the lowest edge."""
     values = sorted(counts)
     ends = list(accumulate(counts[value] for value in values))
@@ -171,10 +176,14 @@ def rating_bands(counts: Mapping[float, int]) -> dict[float, int]:
         below, above = (Fraction(values[bisect_right(ends, at(position))]) for at in (math.floor, math.ceil))
         return below + (above - below) * (position % 1)
 
-    edges = sorted({quantile(share) for share in BAND_QUANTILES})
+    edges = sorted({quantile(share) for share in _edge_shares(bands)})
     return {value: max(1, bisect_left(edges, value)) for value in values}
 
 
+def _edge_shares(bands: int) -> list[Fraction]:
+    return [Fraction(edge, bands) for edge in range(bands + 1)]
+
+
 def _with_tickets(ratings: DataFrame, *draws: Draw) -> DataFrame:
     """Hash each row once, so that the counting passes only read small integers."""
     tickets = {draw.ticket: F.expr(f"int(conv(left({draw.digest}, {_TICKET_HEX_LENGTH}), 16, 10))") for draw in draws}
@@ -244,7 +253,7 @@ def _short_scale_bands(rows: DataFrame, draw: Draw) -> tuple[Column, list[tuple]
         per_rating[rating] += count
     if len(per_rating) > SHORT_SCALE_VALUES:
         return None
-    bands = rating_bands(per_rating) if per_rating else {}
+    bands = rating_bands(per_rating, draw.bands) if per_rating else {}
     highest = {band: rating for rating, band in sorted(bands.items())}
     cases = "".join(f"if(rating <= {sql_literal(top)}, {band}, " for band, top in highest.items())
     return F.expr(f"{cases}0{')' * len(highest)}"), [(bands[rating], *counted) for rating, *counted in histogram]
@@ -254,8 +263,13 @@ def _quantile_bands(rows: DataFrame, draw: Draw) -> tuple[Column, list[tuple]]:
     """A row's band, and the number of rows in each band and hash bucket."""
     key = ordinal_key(rows, draw.by)
     # No value lies inside a bracket, so a value is beyond an edge if it is beyond the bracket's lower end.
-    inner_edges = sorted(set(quantile_brackets(rows, key, BAND_QUANTILES)[1]))[1:-1]
-    band = F.when(key.isNull(), 0).otherwise(sum(((key > edge.lower).cast("int") for edge in inner_edges), F.lit(1)))
+    inner_edges = sorted(set(quantile_brackets(rows, key, _edge_shares(draw.bands))[1]))[1:-1]
+    # The key of a further column is stored, and need not be derived again for every edge.
+    known = F.col(_STRATUM) if _STRATUM in rows.columns else key
+    band = F.when(key.isNull(), 0)
+    for number, edge in enumerate(inner_edges, 1):
+        band = band.when(known <= edge.lower, number)
+    band = band.otherwise(len(inner_edges) + 1)
     return band, rows.groupBy(band, F.expr(draw.order[0])).count().collect()
 
 

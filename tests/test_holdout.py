@@ -51,6 +51,12 @@ def test_a_draw_by_time_equals_sorting_each_band(frame, shape):
     assert_rows(drawn, brute_force.draw(SHAPES[shape], "outer", by=3))
 
 
+@pytest.mark.parametrize(("by", "column", "bands"), [("rating", 2, 7), ("ts", 3, 1), ("ts", 3, 100)])
+def test_any_number_of_bands_equals_sorting_each_band(frame, by, column, bands):
+    drawn = stratified_draw(frame(SHAPES["typical"], RATINGS_SCHEMA), Draw("outer", by=by, bands=bands))
+    assert_rows(drawn, brute_force.draw(SHAPES["typical"], "outer", by=column, bands=bands))
+
+
 def test_rows_that_differ_only_in_a_further_stratifying_column_keep_their_values(frame):
     rows = [(1, 2, 3.0, 7, price) for price in [*(_rng.gauss(0, 1e-3) for _ in range(150)), *[None, math.nan] * 13]]
     drawn = stratified_draw(frame(rows, f"{RATINGS_SCHEMA}, price double"), Draw("outer", by="price"))
@@ -75,6 +81,8 @@ def test_only_numbers_can_stratify(frame):
         stratified_draw(frame([], f"{RATINGS_SCHEMA}, note string"), Draw("outer", by="note"))
     with pytest.raises(ValueError, match="band"):
         Draw("outer", by="band")
+    with pytest.raises(ValueError, match="1 to 100 bands"):
+        Draw("outer", bands=0)
 
 
 def test_quotas_are_exact():
