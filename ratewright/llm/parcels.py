@@ -7,7 +7,8 @@ relay gathers the parcels of a range and cuts them anew for narrower ranges. Two
 hundred million buckets, and parcels stay as large at that size as they are without any.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, count, groupby, pairwise
@@ -15,7 +16,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -53,17 +54,30 @@ class Route:
         return _addressed(bucket.astype(np.int64, copy=False), columns, kind, self.widths[0])
 
 
-def relay(parcels: DataFrame, route: Route) -> DataFrame:
-    """The same entries in parcels for single buckets. A range is shared by several tasks, which stream it."""
+def relay(parcels: DataFrame, route: Route, helpers: Mapping[int, int] | None = None) -> DataFrame:
+    """The same entries in parcels for single buckets. A range is shared by several tasks, which stream it.
+
+    ``helpers`` says how many further tasks a crowded bucket needs. Its range gets them on every hop.
+    """
     partitions = shuffle_partitions(parcels.sparkSession)
     for width, narrower in pairwise(route.widths):
         lanes = partitions * width // route.buckets + 1
-        dealt = parcels.withColumn("lane", F.col("bucket") * lanes + F.spark_partition_id() % lanes)
+        sharing = lanes + helpers_of(F.col("bucket"), helpers or {}, width)
+        dealt = parcels.withColumn("lane", F.col("bucket") * lanes + F.spark_partition_id() % sharing)
         dealt = dealt.repartitionById(partitions, "lane").sortWithinPartitions("bucket", "kind")
         parcels = dealt.mapInArrow(partial(repack, width, narrower), PARCEL_ROWS)
     return parcels
 
 
+def helpers_of(address: Column, helpers: Mapping[int, int], width: int = 1) -> Column:
+    """The further tasks that the buckets in a range of ``width`` need together."""
+    per_range: Counter = Counter()
+    for bucket, tasks in helpers.items():
+        per_range[bucket // width] += tasks
+    entries = ", ".join(map(str, chain.from_iterable(per_range.items())))
+    return F.zeroifnull(F.try_element_at(F.expr(f"map({entries})"), address)) if per_range else F.lit(0)
+
+
 def repack(width: int, narrower: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What a relay does with its sorted parcels."""
     for (address, kind), some in groupby(each_parcel(batches), itemgetter("bucket", "kind")):

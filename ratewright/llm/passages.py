@@ -39,12 +39,21 @@ from ratewright.llm.chaining import GAP_COST, Anchor, align_chain, best_chains
 from ratewright.llm.frames import attach, doc_id, one_row_per_id, rewrite_texts, row_key
 from ratewright.llm.near_misses import NearMisses, split_pairs
 from ratewright.llm.parcels import PARCELS, Route, portions, unpack
-from ratewright.llm.seeds import TEXT_BYTES_PER_BUCKET, first_matches, matched_runs, pack_seeds, runs_of, word_seeds
+from ratewright.llm.seeds import (
+    TEXT_BYTES_PER_BUCKET,
+    crowded_buckets,
+    crowding_sample,
+    first_matches,
+    matched_runs,
+    pack_seeds,
+    runs_of,
+    word_seeds,
+)
 from ratewright.llm.spans import merge_spans, without_words
 from ratewright.llm.tasks import map_texts, materialize_lean
 from ratewright.llm.words import AT_SPACES, split_words
 from ratewright.operators.joins import lookup, stack
-from ratewright.runtime.parallel import apply_to_buckets, bucket_count
+from ratewright.runtime.parallel import apply_to_buckets, bucket_count, in_parallel
 from ratewright.runtime.scratch import discard, materialize
 from ratewright.runtime.session import spread
 
@@ -120,15 +129,12 @@ def _comparable(documents: DataFrame) -> DataFrame:
 def _passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     route = Route(bucket_count(texts.sparkSession, n_bytes, TEXT_BYTES_PER_BUCKET))
-    # One length at a time, so that the seeds of only one are on disk.
-    matches = [
-        materialize_lean(first_matches(word_seeds(texts, length, search.min_source_words, route), route))
-        for length in sorted({search.seed_words, min(2 * search.seed_words, search.min_words), search.min_words})
-    ]
+    matches = _word_matches(texts, search, route)
     chained = apply_to_buckets(stack(matches), route.buckets, partial(_first_try, search, route), _CHAINS_AND_SEEDS)
     chained = materialize_lean(chained)
     discard(*matches)
-    pair_matches = first_matches(chained.select(PARCELS.names).where("size IS NOT NULL"), route)
+    pair_seeds = chained.select(PARCELS.names).where("size IS NOT NULL")
+    pair_matches = first_matches(pair_seeds, route, crowded_buckets(crowding_sample(pair_seeds, route), route))
     retried = apply_to_buckets(pair_matches, route.buckets, partial(_second_try, search), _CHAINS)
     wanted = materialize_lean(_wanted_pages(stack([chained.select(_CHAINS.names).where("chain IS NOT NULL"), retried])))
     discard(chained)
@@ -139,6 +145,19 @@ def _passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
     return _outermost(passages).withColumn("identity", 1 - F.col("n_edits") / longer)
 
 
+def _word_matches(texts: DataFrame, search: PassageSearch, route: Route) -> list[DataFrame]:
+    """The stored matches of each length of seed. They are found in turn, so that the seeds of only one are on disk."""
+    lengths = sorted({search.seed_words, min(2 * search.seed_words, search.min_words), search.min_words})
+    seeds_of = partial(word_seeds, min_text_words=search.min_source_words, route=route)
+    sample = materialize(crowding_sample(texts, route))
+    crowded = in_parallel(texts.sparkSession, *[partial(crowded_buckets, seeds_of(sample, n), route) for n in lengths])
+    discard(sample)
+    return [
+        materialize_lean(first_matches(seeds_of(texts, length), route, helpers))
+        for length, helpers in zip(lengths, crowded, strict=True)
+    ]
+
+
 def _outermost(passages: DataFrame) -> DataFrame:
     """Several chains of a pair can align the same words, so drop each passage that lies within another of its pair."""
     order = ["start", F.desc("end"), "n_edits", "source_start", "source_end"]

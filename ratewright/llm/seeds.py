@@ -1,9 +1,11 @@
 """Matching the run of words at every place of a corpus with its first occurrence.
 
-There are as many seeds as words, so they and their matches travel in parcels and not as rows.
+There are as many seeds as words, so they and their matches travel in parcels and not as rows. A bucket
+that is crowded by a very frequent seed is shared by several tasks: each gets the bucket's first occurrences
+and a part of its repeats.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import replace
 from functools import partial
 from itertools import groupby
@@ -15,14 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.llm.arrays import mix, ranges, starts_run
-from ratewright.llm.parcels import PARCEL_ROWS, Route, by_kind, each_parcel, portions, relay, unpack
+from ratewright.llm.parcels import PARCEL_ROWS, Route, by_kind, each_parcel, helpers_of, portions, relay, unpack
 from ratewright.llm.tasks import text_slices
 from ratewright.llm.words import AT_SPACES, split_words
+from ratewright.operators.joins import MAX_SALTED_KEYS
 from ratewright.runtime.session import shuffle_partitions
 
 TEXT_BYTES_PER_BUCKET = 6 << 20
 
 _FILTER_BITS = 21
+# A bucket is crowded if it holds the seeds of this many average tasks.
+_CROWDED_TASKS = 3
+# A sample as large as one bucket tells the crowded ones among this many tasks.
+_TASKS_PER_SAMPLED_BUCKET = 64
 
 
 def word_seeds(texts: DataFrame, length: int, min_text_words: int, route: Route) -> DataFrame:
@@ -42,14 +49,33 @@ def pack_seeds(route: Route, length: int, hashes: np.ndarray, ids: np.ndarray, p
     return _in_twos(route).pack(bucket, [hashes.view(np.int64), ids, places], length)
 
 
-def first_matches(seeds: DataFrame, route: Route) -> DataFrame:
+def crowding_sample(rows: DataFrame, route: Route) -> DataFrame:
+    """Enough of the texts or parcels to find the crowded buckets. It steers where seeds go, never a result."""
+    wanted = _matching_tasks(rows, route) // _TASKS_PER_SAMPLED_BUCKET + 1
+    return rows.sample(min(1.0, wanted / route.buckets), seed=1)
+
+
+def crowded_buckets(sampled_seeds: DataFrame, route: Route) -> dict[int, int]:
+    """How many further tasks each of the most crowded buckets needs, judged by the parcels of a sample."""
+    tasks = _matching_tasks(sampled_seeds, route)
+    if tasks < _CROWDED_TASKS:
+        return {}
+    sizes = relay(sampled_seeds, _in_twos(route)).select(F.shiftright("bucket", 1).alias("bucket"), "size")
+    sizes = sizes.rollup("bucket").agg(F.sum("size").alias("size"))
+    largest = dict(sizes.orderBy(F.desc("size")).limit(MAX_SALTED_KEYS + 1).collect())
+    total = largest.pop(None, 0)
+    needed = {bucket: size * tasks // total for bucket, size in largest.items()}
+    return {bucket: own - 1 for bucket, own in needed.items() if own >= _CROWDED_TASKS}
+
+
+def first_matches(seeds: DataFrame, route: Route, helpers: Mapping[int, int]) -> DataFrame:
     """Parcels that match each seed of one length with its first occurrence, if that has a lower ``doc_id``.
 
-    All matches of a document have the same ``bucket``, and ``matched_runs`` reads them.
+    ``helpers`` comes from ``crowded_buckets``. All matches of a document have the same ``bucket``, and
+    ``matched_runs`` reads them.
     """
-    partitions = min(route.buckets, shuffle_partitions(seeds.sparkSession))
-    dealt = relay(seeds, _in_twos(route)).repartitionById(partitions, F.shiftright("bucket", 1))
-    return relay(dealt.sortWithinPartitions("bucket").mapInArrow(partial(_match_parcels, route), PARCEL_ROWS), route)
+    dealt = _dealt(seeds, route, helpers).sortWithinPartitions("bucket")
+    return relay(dealt.mapInArrow(partial(_match_parcels, route), PARCEL_ROWS), route)
 
 
 def matched_runs(parcels: pa.Table) -> list[np.ndarray]:
@@ -64,6 +90,22 @@ def runs_of(matches: np.ndarray, length: int) -> np.ndarray:
     return np.vstack((matches[:, firsts], np.diff(firsts, append=len(ids)) + length - 1))
 
 
+def _matching_tasks(rows: DataFrame, route: Route) -> int:
+    return min(route.buckets, shuffle_partitions(rows.sparkSession))
+
+
+def _dealt(seeds: DataFrame, route: Route, helpers: Mapping[int, int]) -> DataFrame:
+    """Parcels in the partitions that match them. An even bucket goes to every ``lane``, and an odd one is divided."""
+    arrived = relay(seeds, _in_twos(route), {2 * bucket + 1: tasks for bucket, tasks in helpers.items()})
+    both = F.shiftright("bucket", 1)
+    further = helpers_of(both, helpers)
+    # Unlike the contents of a relayed parcel, the entries of a partition are the same on a task retry.
+    own = F.spark_partition_id() % (further + 1)
+    lanes = F.when(F.col("bucket") % 2 == 0, F.sequence(F.lit(0), further)).otherwise(F.array(own))
+    laned = arrived.withColumn("lane", lanes).withColumn("lane", F.explode("lane"))
+    return laned.repartitionById(_matching_tasks(seeds, route), both + F.col("lane"))
+
+
 def _in_twos(route: Route) -> Route:
     return replace(route, buckets=2 * route.buckets)
 
@@ -83,10 +125,11 @@ def _word_seeds(
 
 def _match_parcels(route: Route, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Only an even bucket is held in memory. The odd one streams past it, however frequent its seeds are."""
-    for (bucket, length), some in groupby(each_parcel(batches), itemgetter("bucket", "kind")):
+    for (bucket, length, lane), some in groupby(each_parcel(batches), itemgetter("bucket", "kind", "lane")):
         if bucket % 2 == 0:
             firsts, later = _firsts_and_later(unpack(list(some)))
-            yield _matched(later, firsts, route, length)
+            if lane == 0:
+                yield _matched(later, firsts, route, length)
         else:
             yield from (_matched(unpack(few), firsts, route, length) for few in portions(some))
 

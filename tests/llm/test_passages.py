@@ -6,9 +6,11 @@ from itertools import combinations, pairwise, product
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ratewright.llm import chaining, passages
-from ratewright.llm.parcels import Route
+from ratewright.llm.parcels import Route, unpack
+from ratewright.llm.seeds import _dealt, crowded_buckets, crowding_sample, first_matches, word_seeds
 from tests.brute_force import group
 from tests.llm.texts import DOCS, ODD_TEXTS, edited, prose
 from tests.support import assert_rows, records_of
@@ -161,6 +163,28 @@ def test_partial_copies_and_common_lines_give_what_all_pairs_would(table, monkey
     assert found == expected
 
 
+@pytest.mark.parametrize("fan_out", [512, 4])
+def test_a_seed_with_half_of_all_places_is_shared_by_several_tasks_and_loses_no_match(spark, fan_out):
+    texts = [f"{prose(doc, 40, 10**6)} {'again ' * 50}{prose(doc % 7, 6, 10**5)}" for doc in range(400)]
+    documents, route = spark.createDataFrame(enumerate(texts), DOCS).repartition(24), Route(8, fan_out)
+    helpers = crowded_buckets(word_seeds(crowding_sample(documents, route), 4, 0, route), route)
+    seeds = word_seeds(documents, 4, 0, route)
+
+    def largest_load(given):
+        loads = _dealt(seeds, route, given).groupBy(F.spark_partition_id()).sum("size")
+        return max(load for _, load in loads.collect())
+
+    assert len(helpers) == 1
+    assert largest_load(helpers) < 0.6 * largest_load({})
+
+    first, expected = {}, []
+    for doc, words in enumerate(map(str.split, texts)):
+        for place in range(len(words) - 3):
+            source, source_place = first.setdefault(tuple(words[place : place + 4]), (doc, place))
+            expected += [[doc, source, place, source_place]] * (source < doc)
+    assert sorted(unpack(records_of(first_matches(seeds, route, helpers))).T.tolist()) == sorted(expected)
+
+
 def test_a_passage_that_its_source_holds_twice_is_matched_where_it_stands_first(table):
     passage = prose("passage", 60)
     rows = [(1, f"{passage} {prose('gap', 200)} {passage}"), (2, passage)]
