@@ -3,15 +3,17 @@
 A draw orders each band by a salted MD5 of user and movie, then by rating and time, and picks
 the first tenth. Sorting the bands would push the table through four tasks. Instead, counting
 passes find the edges of the bands and then the last picked row of each, and every row compares
-itself with that one. The ratings are neither shuffled nor sorted.
+itself with that one. The ratings are neither shuffled nor sorted. Folds for cross-validation are
+cut from the same order, with one such row per border.
 """
 
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +23,7 @@ from ratewright.operators.enrichment import rated
 from ratewright.operators.grids import sql_literal
 from ratewright.operators.joins import lookup, stack
 from ratewright.operators.selection import ordinal_key, quantile_brackets
+from ratewright.runtime.parallel import in_parallel
 from ratewright.runtime.scratch import materialize
 from ratewright.runtime.session import spread
 from ratewright.sources.dataset import RATING_COLUMNS
@@ -29,8 +32,10 @@ from ratewright.sources.dataset import RATING_COLUMNS
 SEED = 1
 HOLDOUT_SHARE = Fraction(1, 10)
 BANDS = 4
-# The edge and the cut of every band are literals of the plan.
+FOLDS = 5
+# The edge and the cuts of every band are literals of the plan.
 MAX_BANDS = 100
+MAX_FOLDS = 20
 
 # Ratings from a scale this short are banded in the pass that counts the draw.
 SHORT_SCALE_VALUES = 101
@@ -43,7 +48,8 @@ _FIRST_PASS_BUCKETS = 256
 # This many digits of a draw's order come from the ticket alone.
 _TICKET_DIGITS = 3
 _STRATUM = "_stratum"
-_FLAGS = ("band", "picked", "held_out")
+_COPY_NO = "_copy_no"
+_FLAGS = ("band", "picked", "held_out", "fold_no")
 
 
 @dataclass(frozen=True)
@@ -129,6 +135,35 @@ def covered_draw(ratings: DataFrame, draw: Draw) -> DataFrame:
     return stack([unpicked.withColumn("held_out", F.lit(False)), picked]).drop(draw.ticket, _STRATUM)
 
 
+def stratified_folds(
+    ratings: DataFrame, draw: Draw, folds: int = FOLDS, sortable_rows: int = SORTABLE_ROWS
+) -> DataFrame:
+    """Every rated row with its ``band``, as in ``stratified_draw``, and its ``fold_no`` from 1.
+
+    Each band is cut, in the order of the draw, into ``folds`` runs whose sizes differ by one row at most.
+    The draw's own share plays no part.
+    """
+    if not 2 <= folds <= MAX_FOLDS:
+        raise ValueError(f"Rows are divided into 2 to {MAX_FOLDS} folds, not {folds}")
+    banded, histogram = _banded(_with_tickets(ratings, draw), draw)
+    leading = [replace(draw, share=Fraction(count, folds)) for count in range(1, folds)]
+    searches = [partial(_final_cuts, banded, histogram, part, sortable_rows) for part in leading]
+    borders = in_parallel(ratings.sparkSession, *searches)
+    passed = [(~_compared(draw, "<=", cuts)).cast("int") for cuts in borders]
+    others = banded.withColumn("fold_no", sum(passed, F.lit(1)))
+
+    # The copies of one row can lie across several borders.
+    among_copies, divided = defaultdict(list), []
+    for band, cut in (entry for cuts in borders for entry in _unclean(cuts).items()):
+        among_copies[band, cut.digits].append(cut)
+    for (band, _), cuts in among_copies.items():
+        is_copy = _compared(draw, "=", {band: cuts[0]})
+        fold_no = sum(((F.col(_COPY_NO) >= cut.wanted).cast("int") for cut in cuts), F.col("fold_no"))
+        divided.append(_numbered_copies(others.where(is_copy), cuts[0]).withColumn("fold_no", fold_no))
+        others = others.where(~is_copy)
+    return stack([others, *divided]).drop(draw.ticket, _STRATUM, _COPY_NO)
+
+
 def working_and_validation(ratings: DataFrame, seed: int = SEED, share: Fraction = HOLDOUT_SHARE) -> DataFrame:
     """Every rated row with its ``subset``. Validation is that of ``three_way_split``."""
     outer = Draw("outer", seed, share)
@@ -218,28 +253,42 @@ def _labelled(column: str, **parts: DataFrame) -> DataFrame:
 
 def _pick(rows: DataFrame, draw: Draw, sortable_rows: int) -> DataFrame:
     """Add ``band`` and ``picked`` to rows that carry the draw's ticket."""
-    order = draw.order
+    banded, histogram = _banded(rows, draw)
+    cuts = _final_cuts(banded, histogram, draw, sortable_rows)
+    copies = []
+    for band, cut in _unclean(cuts).items():
+        numbered = _numbered_copies(banded.where(_compared(draw, "=", {band: cut})), cut)
+        copies.append(numbered.withColumn("picked", F.col(_COPY_NO) < cut.wanted).drop(_COPY_NO))
+    others = banded.where(~_compared(draw, "=", _unclean(cuts))) if copies else banded
+    return stack([others.withColumn("picked", _compared(draw, "<=", cuts)), *copies])
+
+
+def _banded(rows: DataFrame, draw: Draw) -> tuple[DataFrame, list[tuple]]:
+    """The rows with their ``band``, and the number of rows in each band and hash bucket."""
     band, histogram = _short_scale_bands(rows, draw) or _quantile_bands(rows, draw)
-    banded, cuts = rows.withColumn("band", band), _first_cuts(histogram, draw)
-    if not cuts:
-        return banded.withColumn("picked", F.lit(False))
+    return rows.withColumn("band", band), histogram
 
-    def compared(operator: str, some_cuts: dict[int, _Cut]) -> Column:
-        cases = " ".join(f"WHEN {band} THEN {cut.compared(order, operator)}" for band, cut in some_cuts.items())
-        return F.expr(f"CASE band {cases} ELSE false END")
 
-    known = 1
-    while (unclean := {band: cut for band, cut in cuts.items() if not cut.is_clean}) and known < len(order):
+def _final_cuts(banded: DataFrame, histogram: Iterable[tuple], draw: Draw, sortable_rows: int) -> dict[int, _Cut]:
+    """Each band's cut. One that is still unclean lies among copies of one row, which no comparison can separate."""
+    order, cuts, known = draw.order, _first_cuts(histogram, draw), 1
+    while (unclean := _unclean(cuts)) and known < len(order):
         if any(cut.size > sortable_rows for cut in unclean.values()):
             known += 1
         else:
             known = _TICKET_DIGITS if known < _TICKET_DIGITS else len(order)
-        cuts |= _narrowed(banded.where(compared("=", unclean)), unclean, order[:known])
+        cuts |= _narrowed(banded.where(_compared(draw, "=", unclean)), unclean, order[:known])
+    return cuts
+
+
+def _unclean(cuts: Mapping[int, _Cut]) -> dict[int, _Cut]:
+    return {band: cut for band, cut in cuts.items() if not cut.is_clean}
+
 
-    # A cut that is still unclean lies among copies of one row, which no comparison can separate.
-    copies = [_numbered_copies(banded.where(compared("=", {band: cut})), cut) for band, cut in unclean.items()]
-    others = banded.where(~compared("=", unclean)) if unclean else banded
-    return stack([others.withColumn("picked", compared("<=", cuts)), *copies])
+def _compared(draw: Draw, operator: str, cuts: Mapping[int, _Cut]) -> Column:
+    """Whether a row is ``=`` or ``<=`` the cut of its band; false in a band without one."""
+    cases = " ".join(f"WHEN {band} THEN {cut.compared(draw.order, operator)}" for band, cut in cuts.items())
+    return F.expr(f"CASE band {cases} ELSE false END" if cuts else "false")
 
 
 def _short_scale_bands(rows: DataFrame, draw: Draw) -> tuple[Column, list[tuple]] | None:
@@ -304,4 +353,4 @@ def _numbered_copies(copies: DataFrame, cut: _Cut) -> DataFrame:
     row = copies.first()
     values = [F.lit(row[name]).cast(sql_type).alias(name) for name, sql_type in copies.dtypes]
     numbers = copies.sparkSession.range(cut.size, numPartitions=cut.size // SORTABLE_ROWS + 1)
-    return numbers.select(*values, (F.col("id") < cut.wanted).alias("picked"))
+    return numbers.select(*values, F.col("id").alias(_COPY_NO))

@@ -25,6 +25,18 @@ def continuous_holdout(spark: SparkSession, data_dir: str, by: str = "ts") -> Da
 CONTINUOUS_HOLDOUT_SQL = f"SELECT *, {sql.PICKED_AND_COVERED} AS held_out FROM {sql.draw(sql.RATED, 'outer', by='ts')}"
 
 
+def stratified_folds(spark: SparkSession, data_dir: str, by: str = "ts", folds: int = holdout.FOLDS) -> DataFrame:
+    """Divide the ratings into five folds that share each quartile band of a column, by default the time, evenly."""
+    return holdout.stratified_folds(Dataset(spark, data_dir).ratings, holdout.Draw("folds", by=by), folds)
+
+
+STRATIFIED_FOLDS_SQL = f"""
+    SELECT * EXCLUDE (picked),
+           CAST((row_number() OVER in_order - 1) * 5 // count(*) OVER (PARTITION BY band) + 1 AS INT) AS fold_no
+    FROM {sql.draw(sql.RATED, "folds", by="ts")}
+    WINDOW in_order AS (PARTITION BY band ORDER BY md5('folds:1:' || user_id || ':' || movie_id), rating, ts)"""
+
+
 def three_way_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish train, test and validation folds in which train covers every held-out user and movie."""
     return preparation.publish_folds(Dataset(spark, data_dir).ratings, output_folder(spark, output))
