@@ -9,6 +9,7 @@ from ratewright.models.additive import fit_additive
 from ratewright.operators.enrichment import with_features
 from ratewright.operators.selection import exact_quantiles
 from ratewright.plans import audits, profiling, reshaping, sketches
+from ratewright.plans.tiling import TiledRatings
 from ratewright.queries import sql_fragments as sql
 from ratewright.runtime.scratch import materialize, output_folder
 from ratewright.sources import export
@@ -149,6 +150,25 @@ TRANSPOSE_RATING_MATRIX_SQL = f"""
     GROUP BY movie_id, piece_no"""
 
 
+def rating_matrix_tiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the whole matrix in tiles of 256 by 256, fullest first, and return it turned, with each one's density."""
+    path = f"{output_folder(spark, output)}/rating_matrix"
+    return TiledRatings.publish(Dataset(spark, data_dir).ratings, path).movie_tiles()
+
+
+RATING_MATRIX_TILES_SQL = f"""
+    WITH cells AS {_LATEST_RATINGS},
+    of_movies AS (SELECT movie_id, row_number() OVER (ORDER BY count(*) DESC, movie_id) - 1 AS m,
+                         least(256, count(*) OVER () - m // 256 * 256) AS height FROM cells GROUP BY movie_id),
+    of_users AS (SELECT user_id, row_number() OVER (ORDER BY count(*) DESC, user_id) - 1 AS u,
+                        least(256, count(*) OVER () - u // 256 * 256) AS width FROM cells GROUP BY user_id)
+    SELECT m // 256 AS movie_block, u // 256 AS user_block, CAST(count(*) AS INT) AS n_cells,
+           count(*) / (height * width) AS density, list(CAST(m % 256 AS INT) ORDER BY m, u) AS movie_offsets,
+           list(CAST(u % 256 AS INT) ORDER BY m, u) AS user_offsets, list(rating ORDER BY m, u) AS cell_ratings
+    FROM cells JOIN of_movies USING (movie_id) JOIN of_users USING (user_id)
+    GROUP BY movie_block, user_block, height, width"""
+
+
 def column_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Exact quantiles of the rating, its time and its residual, for cut dates and outlier limits."""
     ratings = Dataset(spark, data_dir).ratings
