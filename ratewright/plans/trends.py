@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.features import MAX_PLAUSIBLE_YEARS, genre_tags, tag_count, utc_year
 from ratewright.functions.statistics import mean, merged_moments, moments, standard_error, sums
+from ratewright.operators.curves import with_curve
 from ratewright.operators.enrichment import (
     describe_totals,
     movie_totals,
@@ -17,6 +18,7 @@ from ratewright.operators.enrichment import (
 )
 from ratewright.operators.joins import join_on_keys, lookup
 from ratewright.operators.ranking import with_position
+from ratewright.operators.row_smoothing import smooth_rows
 from ratewright.operators.smoothing import smooth
 from ratewright.runtime.scratch import materialize
 
@@ -95,6 +97,18 @@ def tag_years_trends(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return smooth(points.withColumn("mean_rating", mean()), "years_to_rate", "mean_rating", ["tag"], confidence=None)
 
 
+def detrended_means(ratings: DataFrame, key: str) -> DataFrame:
+    """``(key, n, mean_rating, usual_rating, excess)``, so that ids which were rated in different years can be compared.
+
+    ``usual_rating`` averages the smooth curve through all ratings at the times of the id's own, and is null
+    if there are too few for a curve. Rows without a rating or a time, or with the time 0, play no part.
+    """
+    dated = rated(ratings).where("ts > 0")
+    means = F.avg("rating").alias("mean_rating"), F.avg("fit").alias("usual_rating")
+    groups = with_curve(dated, smooth_rows(dated, "ts", "rating"), "ts").groupBy(key)
+    return groups.agg(F.count("*").alias("n"), *means).withColumn("excess", F.expr("mean_rating - usual_rating"))
+
+
 def genre_string_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Rows and movies per exact genre string, with its ``place`` in code point order, null last."""
     groups = describe_totals(movie_totals(ratings), movies).groupBy("genres")

@@ -184,6 +184,21 @@ RATING_TIME_SMOOTH_SQL = f"""
     SELECT point_no, x0, bandwidth, fit FROM radii LEFT JOIN fits USING (point_no)"""
 
 
+def detrended_movie_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's mean rating against what was usual when it was rated, which takes the drift over time out."""
+    return trends.detrended_means(Dataset(spark, data_dir).ratings, "movie_id")
+
+
+DETRENDED_MOVIE_MEANS_SQL = f"""
+    WITH curve AS MATERIALIZED (
+        SELECT x0, fit, coalesce((lead(fit) OVER onward - fit) / (lead(x0) OVER onward - x0), 0) AS slope
+        FROM ({RATING_TIME_SMOOTH_SQL}) WHERE fit IS NOT NULL WINDOW onward AS (ORDER BY x0)),
+    dated AS (SELECT movie_id, rating, greatest(ts, (SELECT min(x0) FROM curve)) AS x FROM {sql.RATED} WHERE ts > 0)
+    SELECT movie_id, count(*) AS n, avg(rating) AS mean_rating, avg(fit + slope * (x - x0)) AS usual_rating,
+           mean_rating - usual_rating AS excess
+    FROM dated ASOF LEFT JOIN curve ON x >= x0 GROUP BY movie_id"""
+
+
 def residual_time_drift(spark: SparkSession, data_dir: str, confidence: float = CONFIDENCE) -> DataFrame:
     """The movie-and-user model's residual over time with a band, marking when it is biased beyond chance."""
     ratings = Dataset(spark, data_dir).ratings
