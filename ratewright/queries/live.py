@@ -117,6 +117,7 @@ def stream_request_outcomes(spark: SparkSession, data_dir: str, output: str | No
     """Match live prediction requests with the ratings that follow within a day."""
     data = Dataset(spark, data_dir)
     job = RequestOutcomes(spark, *_folders(spark, output), scratch_folder(spark, "inbox"))
+    job.spread_busy_pairs(data.requests, data.feed)
     requests = row_arrivals(data.requests, F.col("ts"), job.request_inbox)
     return replay(job, requests, feed_arrivals(data.feed, job.inbox))
 

@@ -7,10 +7,11 @@ from ratewright.functions.features import SECONDS_PER_DAY, epoch_day, utc_date
 from ratewright.functions.statistics import mean, merged_moments, moments, sums
 from ratewright.models.additive import TARGET_RMSE, AdditiveModel
 from ratewright.operators.enrichment import rated
-from ratewright.operators.joins import lookup, stack, stream_lookup
+from ratewright.operators.joins import HOT_KEY_ROWS, lookup, stack, stream_lookup
 from ratewright.operators.ranking import with_sums_before
 from ratewright.sources.dataset import REQUESTS_SCHEMA
 from ratewright.streaming.feed import FeedJob
+from ratewright.streaming.lanes import Lanes
 from ratewright.streaming.totals import RunningTotals
 
 WINDOW_DAYS = 7
@@ -127,6 +128,13 @@ class RequestOutcomes(FeedJob):
     def __init__(self, spark: SparkSession, inbox: str, output: str, request_inbox: str, **options: object):
         super().__init__(spark, inbox, output, **options)
         self.request_inbox = str(request_inbox)
+        self._lanes = Lanes(spark, f"{output}/lanes", ["user_id", "movie_id"])
+
+    def spread_busy_pairs(self, requests: DataFrame, events: DataFrame, rows_per_lane: int = HOT_KEY_ROWS) -> None:
+        """Let several tasks share each user and movie that is busy in this stored traffic, from the first start on."""
+        if self.has_run():
+            raise FileExistsError(f"The job in {self.output} already has state, which cannot be spread anew")
+        self._lanes.plan(requests, events, rows_per_lane)
 
     def stream(self) -> DataFrame:
         requests = self._parquet_stream(self.request_inbox, REQUESTS_SCHEMA).withColumnRenamed("ts", "asked_ts")
@@ -134,8 +142,9 @@ class RequestOutcomes(FeedJob):
         # With the day in the key, a busy pair compares only rows that are close enough to match.
         asked_day = epoch_day(F.col("asked_ts"))
         open_days = requests.withColumn("day", F.explode(F.array(asked_day, asked_day + 1)))
+        dated = events.withColumn("day", epoch_day(F.col("ts")))
         matches = (
-            open_days.join(events.withColumn("day", epoch_day(F.col("ts"))), ["user_id", "movie_id", "day"])
+            self._lanes.join(open_days, dated, ("request_id", "event_id"), also_on=["day"])
             .withColumn("wait_seconds", F.col("ts") - F.col("asked_ts"))
             .where(F.col("wait_seconds").between(0, SECONDS_PER_DAY))
             .select("request_id", "event_id", "rating", "wait_seconds")

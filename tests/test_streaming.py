@@ -5,15 +5,17 @@ import re
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratewright.models.additive import fit_additive
 from ratewright.queries import live, loading
 from ratewright.queries.catalogue import QUERIES
 from ratewright.runtime.session import session_settings
-from ratewright.sources.dataset import FEED_SCHEMA, RATINGS_SCHEMA, REQUESTS_SCHEMA
+from ratewright.sources.dataset import FEED_SCHEMA, RATINGS_SCHEMA, REQUESTS_SCHEMA, Dataset
 from ratewright.sources.table import Table
 from ratewright.streaming.feed import CurrentRatings, DailyGenreProfile, EnrichFeed, LiveMovieEffects
 from ratewright.streaming.ingestion import IngestLines
+from ratewright.streaming.lanes import Lanes
 from ratewright.streaming.replay import feed_arrivals
 from ratewright.streaming.scoring import LiveUserEffects, ModelMonitor, RequestOutcomes
 from tests import made_up
@@ -131,6 +133,41 @@ def test_requests_are_matched_whichever_side_comes_first(spark, awkward, folders
     assert_matches_sql(outcomes, live.STREAM_REQUEST_OUTCOMES_SQL, awkward.folder)
 
 
+def test_busy_pairs_are_matched_exactly_once_in_their_lanes(spark, folders, tmp_path):
+    def user(number):
+        return (1, 1, 2, number)[number % 4]
+
+    requests = [(n, user(n) if n % 50 else None, 10, n * 997 % (4 * DAY)) for n in range(400)]
+    events = [(n, user(n) if n % 4 != 2 else 3, 10, n % 11 / 2, n * 4001 % (5 * DAY), instant(n)) for n in range(200)]
+    events += [(200, 2, 10, 4.0, DAY, instant(200)), *events[:9]]
+    (tmp_path / "data").mkdir()
+    data = Dataset(spark, made_up.write_dataset(tmp_path / "data", score_requests=requests, rating_feed=events))
+    make_job = partial(RequestOutcomes, spark, *folders, tmp_path / "requests")
+    make_job().spread_busy_pairs(data.requests, data.feed, rows_per_lane=30)
+    grids = Table(spark, folders[1] / "lanes").read().select("user_id", "_lanes.*")
+    assert_rows(grids, [(1, 7, 4), (2, 4, 1), (3, 1, 2)])
+
+    land_events = lander(folders[0], in_three_parts(shuffled(data.feed)))
+    land_requests = lander(tmp_path / "requests", in_three_parts(shuffled(data.requests)), REQUESTS_SCHEMA)
+    outcomes = run_with_a_stop(make_job, lambda number: (land_events(number), land_requests(number)), "outcomes")
+    assert_matches_sql(outcomes, live.STREAM_REQUEST_OUTCOMES_SQL, data.folder)
+    with pytest.raises(FileExistsError, match="already has state"):
+        make_job().spread_busy_pairs(data.requests, data.feed)
+
+
+def test_a_key_with_a_third_of_the_rows_is_joined_in_many_tasks(spark, tmp_path):
+    left = spark.range(30_000).selectExpr("id AS left_id", "if(id % 3 = 0, 0, id) AS key")
+    right = spark.range(30_000).selectExpr("id AS right_id", "id AS key")
+    lanes = Lanes(spark, tmp_path / "lanes", ["key"])
+    lanes.plan(left, right, rows_per_lane=100)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = lanes.join(left, right, ("left_id", "right_id"))
+        per_task = dict(rows_of(joined.groupBy(F.spark_partition_id()).count()))
+    assert joined.columns == ["key", "left_id", "right_id"]
+    assert sum(per_task.values()) == 30_000
+    assert max(per_task.values()) < 1.5 * 30_000 / len(per_task)
+
+
 def test_lines_are_loaded_once_however_they_are_cut_into_files(spark, awkward, folders):
     parts = in_three_parts(rows_of(awkward.rating_lines.orderBy("batch_no")))
 
