@@ -2,9 +2,9 @@
 
 A movie's score is its ``effect`` plus the inner product of its ``factors`` with the user's. By
 the Cauchy-Schwarz inequality that is at most ``effect + radius * |factors|`` for any user whose
-factors are no longer than ``radius``. The catalogue is walked in broadcast blocks, the most
-promising movies first. Each block raises a user's ``k``-th best score, and the user retires as soon
-as that exceeds the bound of every movie still to come.
+factors are no longer than ``radius``. The catalogue is walked in broadcast blocks, beginning with
+the movies that lead at any radius. Each block raises a user's ``k``-th best score, and the user retires
+as soon as that exceeds the bound of every movie still to come.
 """
 
 import math
@@ -32,6 +32,8 @@ MAX_BLOCK_MOVIES = 131_072
 # Users fall into this many radii, and those of one radius share an order of each block.
 _RADII = 24
 _SCORES_PER_STEP = 100_000
+_SAMPLED_MOVIES = 50_000
+_TIERS = 200
 _LISTS = {"movie_ids": "array<bigint>", "scores": "array<double>"}
 
 
@@ -43,10 +45,10 @@ def best_unseen_by_factors(
     Both sides are ``(<id>, effect, factors)``. The user's own effect is added to the returned score.
     """
     length = norm("factors", rank)
-    typical, longest = users.agg(F.avg(length), F.max(length)).first()
+    (longest,) = users.agg(F.max(length)).first()
     step = (longest or 1.0) / (_RADII - 1)
-    promise = F.col("effect") + 2 * (typical or 0.0) * length
-    catalogue = materialize(with_position(movies.withColumn("length", length), [promise.desc(), "movie_id"], "slot"))
+    tiered = materialize(_with_tiers(movies.withColumn("length", length), step))
+    catalogue = materialize(with_position(tiered, ["tier", "movie_id"], "slot").drop("tier"))
     no_lists = {name: F.array().cast(sql_type) for name, sql_type in _LISTS.items()}
     waiting = users.withColumns({"level": F.ceil(length / step).cast("int"), **no_lists})
 
@@ -65,6 +67,25 @@ def best_unseen_by_factors(
     return entries.selectExpr("user_id", "at + 1 AS place", "movie_id", "effect + scores[at] AS score")
 
 
+def _with_tiers(movies: DataFrame, step: float) -> DataFrame:
+    """Add ``tier``, which is low if the bound on a movie's score is among the highest at some radius.
+
+    The tiers' borders come from a sample. They only steer the order of the walk, never a result.
+    """
+    sample = movies.select("effect", "length").orderBy(F.xxhash64("movie_id")).limit(_SAMPLED_MOVIES).toArrow()
+    if not len(sample):
+        return movies.withColumn("tier", F.lit(0))
+    radii = step * np.arange(_RADII)[:, None]
+    bounds = sample["effect"].to_numpy() + radii * sample["length"].to_numpy()
+    borders = np.quantile(-bounds, np.geomspace(1 / len(sample), 1, _TIERS), axis=1).T
+
+    def tier(effect: pa.Array, length: pa.Array) -> pa.Array:
+        own = effect.to_numpy() + radii * length.to_numpy()
+        return pa.array(np.min(list(map(np.searchsorted, borders, -own)), axis=0))
+
+    return movies.withColumn("tier", F.arrow_udf(tier, "bigint")("effect", "length"))
+
+
 def _is_settled(rest: DataFrame, k: int, step: float) -> Column:
     """Whether none of the movies in ``rest`` can enter a user's list."""
     levels = rest.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_RADII))))
@@ -113,33 +134,34 @@ class _Block:
         self._effects, self._factors = effects[order], factors[order]
         self._position_of_slot = np.argsort(order)
 
-    def contenders(self, users: pa.RecordBatch, pending: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Rows, movies and scores that include the ``k`` best of each ``pending`` row of ``users``.
+    def contenders(self, users: pa.RecordBatch, rows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Rows, movies and scores that include the ``k`` best of each of these ``rows`` of ``users``.
 
-        A growing head of the list is scored until no later movie can do better.
+        Ever longer stretches of the list are scored, each once, until no later movie can do better.
         """
-        depth, to_beat = 4 * self._k, users["to_beat"].to_numpy()
-        while len(pending):
-            depth *= 4
-            unsettled = []
-            for rows in np.array_split(pending, min(len(pending), len(pending) * depth // _SCORES_PER_STEP + 1)):
-                scores, threshold = self._scores(users.take(rows), depth), to_beat[rows]
-                if scores.shape[1] >= self._k:
-                    threshold = np.maximum(threshold, np.partition(scores, -self._k, axis=1)[:, -self._k])
-                settled = threshold > self._bounds[depth] if depth < len(self._ids) else np.ones(len(rows), bool)
-                row, position = np.nonzero(scores >= np.where(settled, threshold, math.inf)[:, None])
-                yield rows[row], self._ids[position], scores[row, position]
-                unsettled.append(rows[~settled])
-            pending = np.concatenate(unsettled)
-
-    def _scores(self, users: pa.RecordBatch, depth: int) -> np.ndarray:
-        """One row per user over the first ``depth`` movies, with minus infinity for those seen."""
-        scores = users["factors"].flatten().to_numpy().reshape(-1, self._rank) @ self._factors[:depth].T
-        scores += self._effects[:depth]
-        row = users["seen"].value_parent_indices().to_numpy()
-        position = self._position_of_slot[users["seen"].flatten().to_numpy() - 1]
-        scores[row[position < depth], position[position < depth]] = -math.inf
-        return scores
+        users = users.select(["factors", "seen", "to_beat"]).take(rows)
+        factors = users["factors"].flatten().to_numpy().reshape(-1, self._rank)
+        seen_by = users["seen"].value_parent_indices().to_numpy()
+        seen_at = self._position_of_slot[users["seen"].flatten().to_numpy() - 1]
+        threshold, best = users["to_beat"].to_numpy().copy(), np.full((len(rows), self._k), -math.inf)
+        start, pending = 0, np.arange(len(rows))
+        while start < len(self._ids) and len(pending := pending[threshold[pending] <= self._bounds[start]]):
+            end = max(16 * self._k, 2 * start)
+            inside = (seen_at >= start) & (seen_at < end) & np.isin(seen_by, pending)
+            by, at = seen_by[inside], seen_at[inside] - start
+            steps = min(len(pending), len(pending) * (end - start) // _SCORES_PER_STEP + 1)
+            for some in np.array_split(pending, steps):
+                scores = factors[some] @ self._factors[start:end].T
+                scores += self._effects[start:end]
+                theirs = slice(*np.searchsorted(by, [some[0], some[-1] + 1]))
+                scores[np.searchsorted(some, by[theirs]), at[theirs]] = -math.inf
+                improves = scores.max(axis=1) >= threshold[some]
+                improved, scores = some[improves], scores[improves]
+                best[improved] = np.partition(np.hstack([best[improved], scores]), -self._k, axis=1)[:, -self._k :]
+                threshold[improved] = np.maximum(threshold[improved], best[improved, 0])
+                row, position = np.nonzero(scores >= threshold[improved, None])
+                yield rows[improved[row]], self._ids[start + position], scores[row, position]
+            start = end
 
 
 def _with_lists(users: pa.RecordBatch, k: int, row: np.ndarray, movie: np.ndarray, score: np.ndarray) -> pa.RecordBatch:
