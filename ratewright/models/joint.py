@@ -11,7 +11,7 @@ from ratewright.models.additive import DEFAULT_PENALTY, fit_additive
 from ratewright.operators.enrichment import rated
 from ratewright.operators.joins import lookup, stack
 from ratewright.operators.linear_systems import conjugate_gradient
-from ratewright.runtime.scratch import discard, materialize
+from ratewright.operators.routing import RoutedMatrix
 
 TOLERANCE = 5e-5
 
@@ -36,18 +36,16 @@ def joint_effects(ratings: DataFrame, lam: float = DEFAULT_PENALTY, tolerance: f
         terms = lookup(rows, movie_effects.withColumnRenamed("key", "movie_id"), "movie_id")
         return terms.groupBy("user_id").agg((F.sum("value") / (F.count("*") + lam)).alias("absorbed"))
 
-    spent = []
+    incidence = RoutedMatrix(rows.drop("rating").withColumn("value", F.lit(1.0)), "user_id", "movie_id", width=1)
 
     def multiply(movie_effects: DataFrame) -> DataFrame:
-        discard(*spent)
-        spent.append(materialize(absorbed_by_users(movie_effects)))
-        per_movie = lookup(rows, spent[-1], "user_id").groupBy(F.col("movie_id").alias("key"))
-        returned = per_movie.agg(F.count("*").alias("n"), F.sum("absorbed").alias("absorbed"))
-        product = (F.col("n") + lam) * F.col("value") - F.col("absorbed")
-        return returned.join(movie_effects, "key").select("key", product.alias("value"))
+        vectors = movie_effects.selectExpr("key AS movie_id", "array(value) AS vector")
+        returned = incidence.gram_product(vectors, 1, damping=lam).withColumnRenamed("movie_id", "key")
+        terms = returned.join(movie_effects, "key").join(equations, "key")
+        return terms.selectExpr("key", "scale * value - vector[0] AS value")
 
     solution = conjugate_gradient(equations, multiply, tolerance)
-    discard(*spent)
+    incidence.discard()
     movies = users_first.effects["movie_id"].join(solution.withColumnRenamed("key", "movie_id"), "movie_id")
     users = users_first.effects["user_id"].join(absorbed_by_users(solution), "user_id")
     return stack(
