@@ -1,25 +1,30 @@
 """Replaying history: each year is scored by a movie-and-user model fitted on all earlier years.
 
-All years are replayed in one pass. A rating is repeated only for the later years in which its
-own user is active, as no other year needs that user's effect.
+All years are replayed in one pass. The ratings are shuffled once, by user, and each task receives the
+yearly effects of the movies that it holds. No rating is repeated for later years outside that task.
 """
 
 import math
+from collections.abc import Iterable
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.features import utc_year
-from ratewright.functions.statistics import merged_moments
+from ratewright.functions.statistics import merged_moments, sums
 from ratewright.models.additive import DEFAULT_PENALTY
 from ratewright.operators.enrichment import movie_year_totals, rated
 from ratewright.operators.grids import literal_table
-from ratewright.operators.joins import lookup
-from ratewright.runtime.parallel import in_parallel
+from ratewright.operators.routing import ROWS_PER_SLICE, Page, RoutedMatrix
+from ratewright.runtime.parallel import ship_with_tasks
 from ratewright.runtime.scratch import collect_at_most, materialize
 
+ship_with_tasks(__name__)
+
 # Unix seconds of at most ten digits span the years 1970 to 2286.
 MAX_YEARS = 317
 
@@ -35,9 +40,12 @@ class _Fit(NamedTuple):
 
 
 _FIT_SCHEMA = "target int, slot int, n_train bigint, mu double, baseline_rmse double"
+# Of a user's residuals in one fit: their count and sum before its year, and their figures in that year.
+_TALLIES = ("n_before", "total_before", "n", "n_cold", "total", "squares")
+_TALLY_SCHEMA = pa.schema({"user_id": pa.int64(), "slot": pa.int64()} | dict.fromkeys(_TALLIES, pa.float64()))
 
 
-def yearly_backtest(ratings: DataFrame, lam: float = DEFAULT_PENALTY) -> DataFrame:
+def yearly_backtest(ratings: DataFrame, lam: float = DEFAULT_PENALTY, slice_ratings: int = ROWS_PER_SLICE) -> DataFrame:
     """``(year_rated, n_train, n_scored, n_cold, baseline_rmse, rmse)`` for every year but the first.
 
     A row is cold if its user or movie has no earlier rating. The baseline predicts the earlier mean.
@@ -45,27 +53,11 @@ def yearly_backtest(ratings: DataFrame, lam: float = DEFAULT_PENALTY) -> DataFra
     dated = rated(ratings).where("ts IS NOT NULL").withColumn("year_rated", utc_year(F.col("ts")))
     totals = materialize(movie_year_totals(dated))
     fits = _fits(totals)
-    user_years = dated.select("user_id", "year_rated").distinct().groupBy("user_id")
-    active_years, movie_effects = in_parallel(
-        ratings.sparkSession,
-        partial(materialize, user_years.agg(F.collect_list("year_rated").alias("active_years"))),
-        partial(materialize, _movie_effects(totals, fits, lam)),
-    )
+    by_user = RoutedMatrix(dated, "user_id", "movie_id", max(len(fits), 1), slice_ratings, ["rating", "year_rated"])
+    movie_effects = _movie_effects(totals, fits, lam).where(F.lit(bool(fits)))
+    tallies = by_user.apply(movie_effects, partial(_tally, fits, lam), _TALLY_SCHEMA)
     targets = F.broadcast(literal_table(ratings.sparkSession, fits, _FIT_SCHEMA))
-    replayed = (
-        lookup(lookup(dated, active_years, "user_id"), movie_effects, "movie_id", keys_from=dated)
-        .withColumn("target", F.explode("active_years"))
-        .where("target >= year_rated")
-        .join(targets, "target")
-        .selectExpr(
-            "user_id",
-            "target",
-            "target = year_rated AS scored",
-            "effects[slot] IS NULL AS new_movie",
-            "rating - mu - coalesce(effects[slot], 0) AS residual",
-        )
-    )
-    errors = _errors_after_user_effects(replayed, lam).join(targets, "target")
+    errors = _errors_after_user_effects(tallies, lam).join(targets, "slot")
     return errors.selectExpr("target AS year_rated", "n_train", "n_scored", "n_cold", "baseline_rmse", "rmse")
 
 
@@ -91,18 +83,32 @@ def _movie_effects(totals: DataFrame, fits: list[_Fit], lam: float) -> DataFrame
     return totals.groupBy("movie_id").agg(F.expr(f"CAST(array({effects}) AS array<double>) AS effects"))
 
 
-def _errors_after_user_effects(replayed: DataFrame, lam: float) -> DataFrame:
+def _tally(fits: list[_Fit], lam: float, pages: Iterable[Page], movie_effects: np.ndarray) -> pa.Table:
+    """The tallies of each sliced user and, without an id, those of all whole users after their own effects."""
+    targets, means = np.array([[fit.target] for fit in fits]), np.array([[fit.mu] for fit in fits])
+    finished, tables = np.zeros((3, len(fits))), []
+    for page in pages:
+        (rating, year), effects = page.values, np.ascontiguousarray(movie_effects.take(page.places, axis=0).T)
+        before, scored, is_new = year < targets, year == targets, np.isnan(effects)
+        residual = rating - means - np.where(is_new, 0.0, effects)
+        terms = before, before * residual, scored, scored & is_new, scored * residual, scored * residual**2
+        n_before, total_before, n, n_cold, total, squares = tallies = [page.sums(1.0 * term) for term in terms]
+        effect = total_before / (np.maximum(n_before, 1) + lam)
+        errors = n, np.where(n_before > 0, n_cold, n), squares + effect * (n * effect - 2 * total)
+        finished += np.sum(errors, axis=-1, where=~page.sliced)
+        slot, user = np.nonzero(np.broadcast_to(page.sliced, n.shape))
+        tables.append(pa.table([page.ids[user], slot, *(tally[slot, user] for tally in tallies)], schema=_TALLY_SCHEMA))
+    whole = pa.table([np.arange(len(fits)), *finished], ["slot", "n", "n_cold", "squares"])
+    return pa.concat_tables([*tables, whole], promote_options="default").combine_chunks()
+
+
+def _errors_after_user_effects(tallies: DataFrame, lam: float) -> DataFrame:
     """A user's effect and the moments of their scored residuals give their errors without a join back."""
-    per_user = replayed.groupBy("user_id", "target").agg(
-        F.expr(f"try_divide(sum(residual) FILTER (WHERE NOT scored), count_if(NOT scored) + {lam}D) AS effect"),
-        F.expr("count_if(scored) AS n"),
-        F.expr("count_if(scored AND new_movie) AS n_new_movie"),
-        F.expr("sum(residual) FILTER (WHERE scored) AS total"),
-        F.expr("sum(residual * residual) FILTER (WHERE scored) AS squares"),
-    )
+    effect = F.when(F.col("n_before") > 0, F.try_divide("total_before", F.col("n_before") + lam))
+    per_user = tallies.groupBy("user_id", "slot").agg(*sums(*_TALLIES)).withColumn("effect", effect)
     squared_errors = F.expr("sum(squares + coalesce(effect * (n * effect - 2 * total), 0))")
-    return per_user.groupBy("target").agg(
-        F.sum("n").alias("n_scored"),
-        F.expr("sum(if(effect IS NULL, n, n_new_movie)) AS n_cold"),
+    return per_user.groupBy("slot").agg(
+        F.expr("bigint(sum(n)) AS n_scored"),
+        F.expr("bigint(sum(if(n_before = 0, n, n_cold))) AS n_cold"),
         F.sqrt(F.greatest(squared_errors, F.lit(0.0)) / F.sum("n")).alias("rmse"),
     )
