@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.features import MAX_PLAUSIBLE_YEARS, genre_tags, tag_count, utc_year
 from ratewright.functions.statistics import mean, merged_moments, moments, standard_error, sums
+from ratewright.operators.audiences import audience_sizes
 from ratewright.operators.curves import with_curve
 from ratewright.operators.enrichment import (
     describe_totals,
@@ -16,7 +17,7 @@ from ratewright.operators.enrichment import (
     rated,
     with_features,
 )
-from ratewright.operators.joins import join_on_keys, lookup
+from ratewright.operators.joins import join_on_keys
 from ratewright.operators.ranking import with_position
 from ratewright.operators.row_smoothing import smooth_rows
 from ratewright.operators.smoothing import smooth
@@ -122,8 +123,7 @@ def genre_tag_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     tagged = movies.select("movie_id", genre_tags("genres").alias("tags"))
     per_movie = movie_totals(rows).join(tagged, "movie_id").select("*", tag)
     stats = per_movie.groupBy("tag").agg(*merged_moments(), F.count("*").alias("n_movies"))
-    per_rating = lookup(rows, tagged, "movie_id").select("user_id", tag)
-    audience = per_rating.groupBy("tag").agg(F.count_distinct("user_id").alias("n_users"))
+    audience = audience_sizes(rows, tagged.toDF("movie_id", "labels")).withColumnRenamed("label", "tag")
     return stats.join(audience, "tag").select(
         "tag", "n", "n_movies", "n_users", mean().alias("mean_rating"), standard_error().alias("se")
     )
