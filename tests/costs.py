@@ -3,10 +3,12 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from ratewright.runtime.scratch import shared_folder
 from ratewright.runtime.session import session_settings
 
 
@@ -32,6 +34,16 @@ def shuffles_of_at_least(stages: list[JavaObject], n_rows: int) -> int:
     return sum(stage.shuffleWriteRecords() >= n_rows for stage in stages)
 
 
+def stored_steps(spark: SparkSession) -> set[Path]:
+    """The folders of the intermediate results that are on disk now."""
+    return set(Path(shared_folder(spark)).glob("*/step-*"))
+
+
+def dated_movies(n_movies: int) -> list[tuple]:
+    """A made-up catalogue with one release a year and four genre strings."""
+    return [(movie, f"Tide ({1950 + movie})", f"Kind {movie % 4}") for movie in range(n_movies)]
+
+
 def dense_ratings(n_users: int, n_movies: int) -> list[tuple]:
     """Made-up ratings of every movie by every user, spread over three years."""
     pairs = [(user, movie) for user in range(n_users) for movie in range(n_movies)]
