@@ -1,18 +1,17 @@
 """Judging the additive model by refitting it: across folds and without each factor."""
 
 from collections.abc import Sequence
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewright.models.additive import ALL_FACTORS, DEFAULT_PENALTY, AdditiveModel, fit_additive
+from ratewright.models.additive import ALL_FACTORS, DEFAULT_PENALTY, ID_FACTORS, AdditiveModel, fit_variants
 from ratewright.models.sweep import Penalties, PenaltySweep
-from ratewright.operators.enrichment import rated, with_features
+from ratewright.operators.enrichment import rated
 from ratewright.operators.holdout import SEED, Draw, in_folds
 from ratewright.operators.joins import stack
 from ratewright.plans.tuning import COARSE_GRID
-from ratewright.runtime.parallel import in_parallel
 from ratewright.runtime.scratch import materialize
 from ratewright.runtime.session import spread
 
@@ -46,22 +45,23 @@ def factor_ablation(folds: DataFrame, movies: DataFrame, lam: float = DEFAULT_PE
     """``(dropped, n_test, rmse, mse_increase, se)`` for the full model and for each factor left out.
 
     Errors are compared row by row with the full model, so ``se`` tells whether an increase exceeds
-    noise. Factors before the dropped one are unaffected by it and are not fitted again.
+    noise. All five fits share their passes over the ratings, and an id effect that a fit has in
+    common with the full model is joined to the test rows only once.
     """
-    train = in_folds(folds, "train")
-    full = fit_additive(train, movies, lam=lam)
+    variants = [[factor for factor in ALL_FACTORS if factor != dropped] for dropped in (None, *ALL_FACTORS)]
+    full, *reduced = fit_variants(in_folds(folds, "train"), movies, variants, lam)
+    kept = [*ALL_FACTORS, *[f"{factor}_effect" for factor in ID_FACTORS], "rating"]
+    scored = full.residuals(in_folds(folds, "test"), movies)
+    test = materialize(scored.selectExpr(*kept, "residual * residual AS full_error"))
 
-    def without(position: int) -> AdditiveModel:
-        return full.first(position).extended(train, movies, ALL_FACTORS[position + 1 :])
+    def residuals(model: AdditiveModel) -> DataFrame:
+        own = {factor: table for factor, table in model.effects.items() if table is not full.effects[factor]}
+        shared = sum(F.zeroifnull(f"{factor}_effect") for factor in model.effects if factor not in own)
+        remaining = test.select("full_error", *own, (F.col("rating") - shared).alias("rating"))
+        return replace(model, effects=own).residuals(remaining)
 
-    def scored_by_full() -> DataFrame:
-        scored = full.residuals(with_features(in_folds(folds, "test"), movies))
-        return materialize(scored.selectExpr(*ALL_FACTORS, "rating", "residual * residual AS full_error"))
-
-    refits = [partial(without, position) for position in range(len(ALL_FACTORS))]
-    test, *reduced = in_parallel(folds.sparkSession, scored_by_full, *refits)
     errors = [test.selectExpr("'none' AS dropped", "full_error", "full_error AS error")] + [
-        model.residuals(test).selectExpr(f"'{factor}' AS dropped", "full_error", "residual * residual AS error")
+        residuals(model).selectExpr(f"'{factor}' AS dropped", "full_error", "residual * residual AS error")
         for factor, model in zip(ALL_FACTORS, reduced, strict=True)
     ]
     return stack(errors).groupBy("dropped").agg(
