@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.statistics import mean, merged_moments, moments, standard_error
+from ratewright.operators.distinct_counts import distinct_per_value
 from ratewright.operators.enrichment import describe_totals, movie_year_totals, with_features
 from ratewright.operators.joins import stack
 from ratewright.operators.sampling import incidence_sample
@@ -17,26 +18,27 @@ from ratewright.sources.table import Table
 SECTIONS = ("rating", "year_released", "years_to_rate", "genres")
 
 
-def group_profiles(ratings: DataFrame, movies: DataFrame, totals: DataFrame) -> DataFrame:
+def group_profiles(
+    ratings: DataFrame, movies: DataFrame, totals: DataFrame, enriched: DataFrame | None = None
+) -> DataFrame:
     """Rows, users, movies, mean and standard error, overall and by each column of ``SECTIONS``.
 
     The column's name is the ``section``, or ``all``, and its value as text is the ``group_value``.
-    ``totals`` are the ratings' ``movie_year_totals``.
+    ``totals`` are the ratings' ``movie_year_totals``. Pass the ratings with their features as
+    ``enriched`` if they are already stored.
     """
-    described, enriched = describe_totals(totals, movies), with_features(ratings, movies)
-    sources = {
-        "all": (totals, ratings),
-        "rating": (ratings.groupBy("rating", "movie_id").agg(*moments()), ratings),
-    }
-    parts = []
+    described = describe_totals(totals, movies)
+    enriched = _stored_features(ratings, movies) if enriched is None else enriched
+    sources = {"all": totals, "rating": enriched.groupBy("rating", "movie_id").agg(*moments())}
+    users = distinct_per_value(enriched, "user_id", SECTIONS)
+    parts = [users.toDF("section", "group_value", "n_users").fillna("all", ["section"])]
     for section in ("all", *SECTIONS):
-        per_movie, per_rating = sources.get(section, (described, enriched))
+        per_movie = sources.get(section, described)
         keys = [] if section == "all" else [section]
         labels = [f"'{section}' AS section", f"string({section if keys else 'NULL'}) AS group_value"]
         stats = per_movie.groupBy(*keys).agg(*merged_moments(), F.count_distinct("movie_id").alias("n_movies"))
-        users = per_rating.groupBy(*keys).agg(F.count_distinct("user_id").alias("n_users"))
-        parts += [stats.selectExpr(*labels, "n", "total", "squares", "n_movies"), users.selectExpr(*labels, "n_users")]
-    distinct = [F.max(name).alias(name) for name in ("n_users", "n_movies")]
+        parts.append(stats.selectExpr(*labels, "n", "total", "squares", "n_movies"))
+    distinct = [F.zeroifnull(F.max(name)).alias(name) for name in ("n_users", "n_movies")]
     groups = stack(parts).groupBy("section", "group_value").agg(*merged_moments(), *distinct)
     return groups.where("n > 0").select(
         "section", "group_value", "n", "n_users", "n_movies", mean().alias("mean_rating"), standard_error().alias("se")
@@ -48,13 +50,15 @@ def publish_report(working: DataFrame, movies: DataFrame, output: str) -> DataFr
     """Publish the report's tables under ``report``, and return ``group_profiles``, which comes last.
 
     ``working`` should be the stored train and test rows, so that nothing about validation can shape
-    the models. The tables about years and genres share one reduction of these ratings.
+    the models. The tables about years and genres share one reduction of these ratings, and those
+    that need single ratings share one join to the catalogue.
     """
     spark = working.sparkSession
-    totals = materialize(movie_year_totals(working))
+    enriched = _stored_features(working, movies)
+    totals = materialize(movie_year_totals(enriched))
     side_tables = {
         "column_profile": partial(profiling.column_profile, working, movies, totals),
-        "correlation_matrix": partial(profiling.feature_correlations, working, movies),
+        "correlation_matrix": partial(profiling.feature_correlations, working, movies, enriched=enriched),
         "preview_rows": partial(profiling.preview_rows, working, movies),
         "incidence_sample": partial(incidence_sample, working),
         "movie_popularity_histogram": partial(distributions.movie_popularity_histogram, working),
@@ -70,7 +74,11 @@ def publish_report(working: DataFrame, movies: DataFrame, output: str) -> DataFr
         Table(spark, f"{output}/report/{name}").replace(side_tables[name]())
 
     def profile() -> DataFrame:
-        return materialize(group_profiles(working, movies, totals))
+        return materialize(group_profiles(working, movies, totals, enriched))
 
     profiles, *_ = in_parallel(spark, profile, *[partial(publish, name) for name in side_tables])
     return Table(spark, f"{output}/report/group_profiles").replace(profiles)
+
+
+def _stored_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    return materialize(with_features(ratings, movies).select(*profiling.CORRELATED_COLUMNS, "genres"))

@@ -65,9 +65,14 @@ def preview_rows(ratings: DataFrame, movies: DataFrame, count: int = PREVIEW_ROW
     return with_features(materialize(first), movies).orderBy("row_no")
 
 
-def feature_correlations(ratings: DataFrame, movies: DataFrame, columns=CORRELATED_COLUMNS) -> DataFrame:
-    """Pairwise correlations among ``columns`` of the enriched ratings. Unknown names only warn."""
-    return correlation_matrix(with_features(spread(ratings), movies), columns)
+def feature_correlations(
+    ratings: DataFrame, movies: DataFrame, columns=CORRELATED_COLUMNS, enriched: DataFrame | None = None
+) -> DataFrame:
+    """Pairwise correlations among ``columns`` of the enriched ratings. Unknown names only warn.
+
+    Pass those rows as ``enriched`` if they are already stored.
+    """
+    return correlation_matrix(with_features(spread(ratings), movies) if enriched is None else spread(enriched), columns)
 
 
 def movie_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
