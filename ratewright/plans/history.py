@@ -39,7 +39,7 @@ class ScoredHistory:
         described = with_features(ratings, movies)
         incomplete = is_missing(described.select(*BASE_COLUMNS)).alias("any_missing")
         rows = described.select(*RATING_COLUMNS, *CATALOGUE_FACTORS, incomplete)
-        return self.ratings.replace(rows, "user_id", source_rows=ratings.count())
+        return self.ratings.replace(rows, "user_id", keys_from=ratings, source_rows=ratings.count())
 
     @transient_scratch()
     def fit(self, lam: float = DEFAULT_PENALTY) -> str:
@@ -56,11 +56,13 @@ class ScoredHistory:
         """
         model = AdditiveRegressionModel.load(model_path)
         model.setParams(effectCols=EFFECT_COLUMNS, predictionCol="prediction")
-        scored = model.transform(self.ratings.read()).withColumn("residual", F.col("rating") - F.col("prediction"))
+        stored = self.ratings.read()
+        scored = model.transform(stored)
         unscored = F.isnotnull("rating") & is_missing(scored.select("prediction"))
         checks = Checks(self.ratings.properties["source_rows"], forbidden={"rated but unscored": unscored})
-        rows = scored.select(*RATING_COLUMNS, *EFFECT_COLUMNS, "prediction", "residual", "any_missing")
-        return self.scores.replace(rows, ID_FACTORS, checks, model=model_path)
+        residual = (F.col("rating") - F.col("prediction")).alias("residual")
+        columns = [*RATING_COLUMNS, *EFFECT_COLUMNS, "prediction", residual, "any_missing"]
+        return self.scores.replace(scored, ID_FACTORS, checks, keys_from=stored, columns=columns, model=model_path)
 
     def of_users(self, user_ids: Iterable[int] | DataFrame) -> DataFrame:
         """The published rows of some users."""

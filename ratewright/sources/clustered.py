@@ -53,24 +53,33 @@ class ClusteredTable:
         keys: Sequence[str],
         checks: Checks = Checks(),
         rows_per_file: int = ROWS_PER_FILE,
+        keys_from: DataFrame | None = None,
+        columns: Sequence[Column | str] = (),
         **properties: object,
     ) -> DataFrame:
-        """Make ``rows`` the whole table and read it back. A hot key, or a much repeated row, spans many files."""
+        """Make ``rows`` the whole table and read it back. A hot key, or a much repeated row, spans many files.
+
+        Given ``keys_from``, a stored frame with the same keys, the order is planned on that and the rows are
+        written only once. Any ``columns`` are selected after the sort, so what they derive is not shuffled.
+        """
         if not 0 < len(keys) <= _MAX_KEYS or _ZONE in rows.columns:
             raise ValueError(f"A clustered table needs one to {_MAX_KEYS} keys, and no column named {_ZONE}")
-        # The rows are sampled twice, which must not repeat the work that made them.
-        rows = materialize(rows)
-        n_rows = rows.count()
+        if keys_from is None:
+            # The rows are sampled twice, which must not repeat the work that made them.
+            rows = keys_from = materialize(rows)
+        n_rows = keys_from.count()
         group_rows = min(max(n_rows // _WANTED_GROUPS, MIN_GROUP_ROWS), MAX_GROUP_ROWS, rows_per_file)
         bits = min(_bits_per_key(n_rows / group_rows, len(keys)) + 2, MAX_INTERVALS.bit_length() - 1)
         zone_bits = min(_bits_per_key(n_rows / rows_per_file, len(keys)), _MAX_ZONE_BITS // len(keys))
 
-        edges = dict(zip(keys, even_edges(rows, keys, 1 << bits, n_rows), strict=True))
+        edges = dict(zip(keys, even_edges(keys_from, keys, 1 << bits, n_rows), strict=True))
         placed = _with_z_order(rows, edges, bits)
         placed = placed.withColumn(_ZONE, F.shiftright(_ORDER, (bits - zone_bits) * len(keys)).cast("int"))
         files = bucket_count(rows.sparkSession, n_rows, rows_per_file)
         dealt = placed.withColumn(_TIE, F.spark_partition_id()).repartitionByRange(files, _ORDER, _TIE)
         ordered = dealt.sortWithinPartitions(_ZONE, _ORDER, *keys).drop(_ORDER, _TIE)
+        if columns:
+            ordered = ordered.select(*columns, _ZONE)
 
         cells_per_zone = 1 << bits - zone_bits
         zones = {key: own[cells_per_zone - 1 :: cells_per_zone] for key, own in edges.items()}
