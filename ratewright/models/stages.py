@@ -9,6 +9,8 @@ billions of users. Parameters are named as in the rest of Spark ML.
 """
 
 from abc import abstractmethod
+from collections.abc import Sequence
+from functools import reduce
 from typing import Self
 
 from pyspark.ml import Estimator, Model, Transformer
@@ -27,10 +29,12 @@ from pyspark.ml.util import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewright.models.additive import ALL_FACTORS, DEFAULT_PENALTY, AdditiveModel, fit_additive
-from ratewright.operators.colocation import is_sliced, slice_column
+from ratewright.models.additive import ALL_FACTORS, DEFAULT_PENALTY, ID_FACTORS, AdditiveModel, fit_additive
+from ratewright.operators.colocation import is_sliced, lookup_in_place, slice_column
 from ratewright.operators.enrichment import FEATURE_COLUMNS, with_features
+from ratewright.operators.joins import lookup
 from ratewright.runtime.files import Location
+from ratewright.runtime.scratch import materialize
 
 UNSEEN_POLICIES = ("zero", "null")
 
@@ -150,6 +154,10 @@ class AdditiveRegressionModel(Model, _AdditiveParams, _HoldsTables):
     def load_tables(self, spark: SparkSession, path: str) -> None:
         self.additive = AdditiveModel.load(spark, path)
 
+    def attached_column(self, factor: str) -> str:
+        """The column in which ``with_id_effects`` leaves this stage's effect of ``factor``."""
+        return f"_{self.uid}_{factor}"
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         factors = list(self.additive.effects)
         outputs = {name: F.col(f"{factor}_effect") for factor, name in self._effect_columns(factors).items()}
@@ -158,7 +166,32 @@ class AdditiveRegressionModel(Model, _AdditiveParams, _HoldsTables):
 
         # Columns that the model does not read travel under other names, so that they clash with none it adds.
         read = {*factors, *map(slice_column, factors)}
-        aside = [name if name in read else f"_own_{place}" for place, name in enumerate(dataset.columns)]
-        kept = [F.col(held).alias(name) for held, name in zip(aside, dataset.columns) if name not in outputs]
-        scored = self.additive.predict(dataset.toDF(*aside))
+        attached = {column: name for name in factors if (column := self.attached_column(name)) in dataset.columns}
+        names = {name: name for name in read} | {column: f"{factor}_effect" for column, factor in attached.items()}
+        aside = [names.get(name, f"_own_{place}") for place, name in enumerate(dataset.columns)]
+        kept = [F.col(held).alias(name) for held, name in zip(aside, dataset.columns) if name not in outputs | attached]
+        scored = self.additive.predict(dataset.toDF(*aside), attached=list(attached.values()))
         return scored.select(*kept, *[value.alias(name) for name, value in outputs.items()])
+
+
+def with_id_effects(dataset: DataFrame, stages: Sequence[AdditiveRegressionModel]) -> DataFrame:
+    """Prepare rows for several ``stages`` in a row, so that they are shuffled once per id instead of once per stage.
+
+    Each stage uses up the columns that are added for it, and gives the same result as it would without them.
+    """
+    if len({stage.uid for stage in stages}) < len(stages):
+        raise ValueError("The stages must not be copies of one another")
+    rows = dataset
+    for factor in sorted(ID_FACTORS, key=lambda factor: not is_sliced(dataset, factor)):
+        tables = [
+            stage.additive.effects[factor].select(factor, F.col("effect").alias(stage.attached_column(factor)))
+            for stage in stages
+            if factor in stage.additive.effects
+        ]
+        if is_sliced(dataset, factor):
+            for table in tables:
+                rows = lookup_in_place(rows, table, factor)
+        elif tables:
+            merged = materialize(reduce(lambda left, right: left.join(right, factor, "full"), tables))
+            rows = lookup(rows, merged, factor, keys_from=dataset)
+    return rows

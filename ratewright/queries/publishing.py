@@ -6,14 +6,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewright.models.stages import AdditiveRegression, MovieFeatures
+from ratewright.models.stages import AdditiveRegression, MovieFeatures, with_id_effects
 from ratewright.operators.enrichment import FEATURE_COLUMNS, rated_events, with_features
 from ratewright.operators.joins import stack
 from ratewright.operators.sampling import sample_keys
 from ratewright.plans import history
 from ratewright.queries import sql_fragments as sql
 from ratewright.runtime.parallel import in_parallel
-from ratewright.runtime.scratch import output_folder
+from ratewright.runtime.scratch import materialize, output_folder
 from ratewright.sources.checked import Checks, WriteReport, publish_checked
 from ratewright.sources.clustered import ClusteredTable
 from ratewright.sources.dataset import RATING_COLUMNS, Dataset
@@ -42,14 +42,14 @@ def retraining_shifts(spark: SparkSession, data_dir: str, output: str | None = N
     """How each stored rating's prediction moves when the model also learns from the feed."""
     data = Dataset(spark, data_dir)
     stored = history.ScoredHistory(spark, output_folder(spark, output)).store(data.ratings, data.movies)
-    newer = with_features(rated_events(data.feed), data.movies)
+    newer = materialize(with_features(rated_events(data.feed), data.movies).select(*sql.FOUR_FACTORS, "rating"))
     everything = stack(rows.select(*sql.FOUR_FACTORS, "rating") for rows in (stored, newer))
     models = in_parallel(
         spark,
         lambda: AdditiveRegression().fit(stored),
         lambda: AdditiveRegression(predictionCol="new_prediction").fit(everything),
     )
-    rescored = PipelineModel(models).transform(stored)
+    rescored = PipelineModel(models).transform(with_id_effects(stored, models))
     return rescored.selectExpr(*RATING_COLUMNS, "prediction", "new_prediction", "new_prediction - prediction AS shift")
 
 
