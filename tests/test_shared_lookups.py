@@ -1,10 +1,10 @@
 from pyspark.ml import PipelineModel
 
-from ratewright.models.additive import ID_FACTORS
+from ratewright.models.additive import ID_FACTORS, fit_additive
 from ratewright.models.stages import AdditiveRegression, with_id_effects
-from ratewright.sources.dataset import RATINGS_SCHEMA
-from tests.costs import dense_ratings, shuffles_of_at_least, stages_without_broadcasts
-from tests.support import assert_rows, rows_of
+from ratewright.sources.dataset import MOVIES_SCHEMA, RATINGS_SCHEMA
+from tests.costs import dated_movies, dense_ratings, shuffles_of_at_least, stages_without_broadcasts
+from tests.support import assert_rows, plan_nodes, rows_of
 
 
 def test_two_stages_share_one_shuffle_per_id(spark, frame):
@@ -21,3 +21,16 @@ def test_two_stages_share_one_shuffle_per_id(spark, frame):
     assert shared.columns == plain.columns
     assert_rows(plain, found)
     assert shuffles_of_at_least(stages, len(rows)) == 2
+
+
+def test_rows_meet_the_catalogue_and_the_movie_effects_in_one_join(spark, frame):
+    rows = [*dense_ratings(30, 10), (1, None, 3.0, 0)]
+    ratings, movies = frame(rows, RATINGS_SCHEMA), frame(dated_movies(8), MOVIES_SCHEMA)
+    model = fit_additive(ratings.where("movie_id BETWEEN 2 AND 8"), factors=["movie_id"])
+    with stages_without_broadcasts(spark):
+        shuffled = model.predict(ratings, movies)
+        joins = [node for node, _ in plan_nodes(shuffled) if "Join" in node.nodeName()]
+    assert sum(node.metrics().apply("numOutputRows").value() >= len(rows) for node in joins) == 1
+    broadcast = model.predict(ratings, movies)
+    assert shuffled.columns == broadcast.columns
+    assert_rows(shuffled, rows_of(broadcast))
