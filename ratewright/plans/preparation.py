@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.functions.statistics import is_missing
-from ratewright.operators.enrichment import FEATURE_COLUMNS, rated, rated_events, with_features
+from ratewright.operators.enrichment import rated, rated_events, with_features
 from ratewright.operators.grids import literal_table
 from ratewright.operators.holdout import three_way_split, with_coverage, working_and_validation
-from ratewright.operators.joins import stack
+from ratewright.operators.joins import lookup, stack
 from ratewright.plans.ingestion import ingest_movies, ingest_ratings
 from ratewright.plans.settings import RunSettings
 from ratewright.runtime.parallel import in_parallel
@@ -34,7 +34,8 @@ def prepare_holdout(spark: SparkSession, rating_delivery: str, movie_delivery: s
     )
     enriched = with_features(working_and_validation(ratings.accepted), movies.accepted)
     subset_last = enriched.select(*enriched.drop("subset").columns, "subset")
-    table, checks = Table(spark, f"{output}/holdout"), _completeness(subset_last, F.col("subset") == "validation")
+    table = Table(spark, f"{output}/holdout")
+    checks = _completeness(is_missing(subset_last.select(*BASE_COLUMNS)), F.col("subset") == "validation")
     holdout = publish_checked(table, subset_last, checks, "subset")
     publish_missing_values(table, output)
     return holdout
@@ -63,9 +64,13 @@ def publish_folds(
     table = Table(ratings.sparkSession, f"{output}/folds")
     if movies is None:
         return table.replace(folds, "fold")
-    described = with_features(folds, movies)
-    checks = _completeness(described, F.col("fold") == "validation")
-    return publish_checked(table, described, checks, "fold", only_observed=FEATURE_COLUMNS)
+    # Usually few movies lack a text, so the ratings can meet those without being shuffled.
+    complete = movies.where(~is_missing(movies.select("title", "genres")))
+    gaps = materialize(ratings.select("movie_id").distinct().join(complete, "movie_id", "left_anti"))
+    marked = lookup(folds, gaps.withColumn("lacks_text", F.lit(True)), "movie_id", keys_from=ratings)
+    incomplete = is_missing(folds.select(*RATING_COLUMNS)) | F.isnotnull("lacks_text")
+    checks = _completeness(incomplete, F.col("fold") == "validation")
+    return publish_checked(table, marked, checks, "fold", only_observed=("lacks_text",))
 
 
 def holdout_from_feed(ratings: DataFrame, feed: DataFrame, output: str) -> DataFrame:
@@ -86,7 +91,6 @@ def holdout_from_feed(ratings: DataFrame, feed: DataFrame, output: str) -> DataF
     return events.drop("rating", "ts")
 
 
-def _completeness(described: DataFrame, is_validation: Column) -> Checks:
+def _completeness(incomplete: Column, is_validation: Column) -> Checks:
     sets = {"working": ~is_validation, "validation": is_validation}
-    incomplete = is_missing(described.select(*BASE_COLUMNS))
     return Checks(counted=sets | {f"incomplete {name}": member & incomplete for name, member in sets.items()})
