@@ -1,6 +1,6 @@
 """Jobs that predict live ratings, watch the error and label served predictions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.functions.features import SECONDS_PER_DAY, epoch_day, utc_date
@@ -120,10 +120,13 @@ class RequestOutcomes(FeedJob):
     """Matches the requests in ``request_inbox`` with the same pair's ratings within the next day.
 
     Either side may be arbitrarily late, so no request can be declared unanswered for good. Each
-    enters the table as unanswered at once, and that row gives way when a match is found.
+    enters the table as unanswered at once, and that row gives way when a match is found. A copy of
+    an event only repeats matches, which the table keeps once, so no state is spent on finding copies.
     """
 
     table_name = "outcomes"
+    # Rows meet within periods of this many days. Only a request of a period's last day waits in the next one too.
+    period_days = 4
 
     def __init__(self, spark: SparkSession, inbox: str, output: str, request_inbox: str, **options: object):
         super().__init__(spark, inbox, output, **options)
@@ -138,13 +141,13 @@ class RequestOutcomes(FeedJob):
 
     def stream(self) -> DataFrame:
         requests = self._parquet_stream(self.request_inbox, REQUESTS_SCHEMA).withColumnRenamed("ts", "asked_ts")
-        events = self.events().dropna(subset=["rating", "ts"]).drop("received_at")
-        # With the day in the key, a busy pair compares only rows that are close enough to match.
-        asked_day = epoch_day(F.col("asked_ts"))
-        open_days = requests.withColumn("day", F.explode(F.array(asked_day, asked_day + 1)))
-        dated = events.withColumn("day", epoch_day(F.col("ts")))
+        events = self.deliveries().dropna(subset=["rating", "ts"]).drop("received_at")
+        # With the period in the key, a busy pair compares only rows that are close in time.
+        first, last = (self._period(epoch_day(F.col("asked_ts")) + days) for days in (0, 1))
+        open_periods = requests.withColumn("period", F.explode(F.array_distinct(F.array(first, last))))
+        dated = events.withColumn("period", self._period(epoch_day(F.col("ts"))))
         matches = (
-            self._lanes.join(open_days, dated, ("request_id", "event_id"), also_on=["day"])
+            self._lanes.join(open_periods, dated, ("request_id", "event_id"), also_on=["period"])
             .withColumn("wait_seconds", F.col("ts") - F.col("asked_ts"))
             .where(F.col("wait_seconds").between(0, SECONDS_PER_DAY))
             .select("request_id", "event_id", "rating", "wait_seconds")
@@ -157,4 +160,9 @@ class RequestOutcomes(FeedJob):
     @staticmethod
     def merge(outcomes: DataFrame) -> DataFrame:
         answered, waiting = outcomes.where("event_id IS NOT NULL"), outcomes.where("event_id IS NULL")
-        return answered.unionByName(waiting.join(answered.select("request_id").distinct(), "request_id", "left_anti"))
+        unanswered = waiting.join(answered.select("request_id").distinct(), "request_id", "left_anti")
+        return answered.distinct().unionByName(unanswered)
+
+    def _period(self, day: Column) -> Column:
+        # A nullable key would give the state another schema when a run starts with no new file on one side.
+        return F.coalesce(F.floor(day / self.period_days), F.lit(0))
