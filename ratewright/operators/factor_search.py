@@ -56,12 +56,13 @@ def best_unseen_by_factors(
     while True:
         block = catalogue.withColumn("slot", F.col("slot") - walked).where(F.col("slot").between(1, size))
         walked, size = walked + size, min(4 * size, MAX_BLOCK_MOVIES)
-        listed = _with_block(waiting, seen, block, rank, k, step)
         settled = _is_settled(catalogue.where(F.col("slot") > walked), k, step)
+        listed = _with_block(waiting, seen, block, rank, k, step, settled)
         retired.append(listed.where(settled))
         if (waiting := listed.where(~settled)).isEmpty():
             break
-        theirs = lookup(seen, waiting.select("user_id"), "user_id", "left_semi")
+        # Stored by themselves, the ids show their real size, and a few are broadcast to the history.
+        theirs = lookup(seen, materialize(waiting.select("user_id")), "user_id", "left_semi")
         seen = materialize(theirs.select("user_id", "movie_id"))
     entries = stack(retired).select("user_id", "effect", "scores", F.posexplode("movie_ids").alias("at", "movie_id"))
     return entries.selectExpr("user_id", "at + 1 AS place", "movie_id", "effect + scores[at] AS score")
@@ -96,8 +97,13 @@ def _is_settled(rest: DataFrame, k: int, step: float) -> Column:
     return F.coalesce(F.get("scores", k - 1) > best_to_come, F.lit(False))
 
 
-def _with_block(users: DataFrame, seen: DataFrame, block: DataFrame, rank: int, k: int, step: float) -> DataFrame:
-    """The stored users, with their best unseen movies of ``block`` merged into their lists."""
+def _with_block(
+    users: DataFrame, seen: DataFrame, block: DataFrame, rank: int, k: int, step: float, settled: Column
+) -> DataFrame:
+    """The stored users, with their best unseen movies of ``block`` merged into their lists.
+
+    Users whose lists are then ``settled`` need their factors no more, and are stored without them.
+    """
     spark = users.sparkSession
     movies = spark.sparkContext.broadcast(block.toArrow().sort_by("slot"))
 
@@ -116,7 +122,8 @@ def _with_block(users: DataFrame, seen: DataFrame, block: DataFrame, rank: int,
     seen_slots = seen.join(slots, "movie_id").groupBy("user_id").agg(F.collect_set("slot").alias("seen"))
     prepared = users.repartition(shuffle_partitions(spark), "user_id").join(seen_slots, "user_id", "left")
     prepared = prepared.withColumn("to_beat", F.coalesce(F.get("scores", k - 1), F.lit(-math.inf)))
-    listed = materialize(prepared.sortWithinPartitions("level").mapInArrow(per_partition, schema))
+    merged = prepared.sortWithinPartitions("level").mapInArrow(per_partition, schema)
+    listed = materialize(merged.withColumn("factors", F.when(~settled, F.col("factors"))))
     movies.unpersist()
     return listed
 
